@@ -1,0 +1,195 @@
+"""Finding the column names in one statement, and the tables that each of them might belong to.
+
+Nested queries are beyond regular expressions, so this step is Python. It knows no schema: which
+candidate is the real table, and what lies behind a view, is settled afterwards by joins.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+# MySQL's own limit on nested SELECTs.
+MAX_NESTING = 63
+
+_NAME = r"(?:`[^`]+`|[^\W\d][\w$]*)"
+_TOKEN = re.compile(rf"{_NAME}(?:\.{_NAME})*(?:\.\*)?|[@\w][\w.]*|[<>=!]+|\S")
+_NAME_PART = re.compile(r"`([^`]+)`|([^.`]+)")
+
+# SQL keywords: those that open a clause, how a clause uses its columns, and the rest that are never columns.
+_CLAUSES = {
+    **{word: word for word in "with select where having group order on using set".split()},
+    **dict.fromkeys("from join straight_join update".split(), "from"),
+    **dict.fromkeys("into values limit for lock window duplicate".split(), "skip"),
+}
+_USAGES = {"where": "filter", "having": "filter", "on": "filter", "using": "join", "group": "group", "order": "sort"}
+_KEYWORDS = frozenset(
+    """all and any as asc between binary by case collate cross current_date current_time current_timestamp desc distinct
+    div else end escape exists false force from ignore in inner interval is lateral left like low_priority mod natural not
+    null or outer over partition recursive regexp right rlike rollup then true use when xor""".split()
+)
+_COMPARISONS = {
+    **dict.fromkeys(["=", "<=>", "in", "is"], "equality"),
+    **dict.fromkeys(["<", "<=", ">", ">=", "between", "like"], "range"),
+}
+
+
+@dataclass
+class _Select:
+    """One SELECT: its sources by alias (a table's name parts, or inner selects) and its output expressions."""
+
+    outer: "_Select | None"
+    sources: dict = field(default_factory=dict)
+    outputs: list = field(default_factory=list)
+
+    def candidates(self, name: list[str], distance: int = 0) -> Iterator[tuple]:
+        """Yield (distance, db, table, column) for each source, here or further out, that may own the name."""
+        for alias, source in self.sources.items():
+            if len(name) > 1 and name[-2].lower() != alias:
+                continue
+            if isinstance(source, tuple):
+                yield distance, source[-2] if len(source) > 1 else None, source[-1], name[-1].lower()
+            else:
+                yield from ((distance, *found[1:]) for inner in source for found in inner.behind(name[-1]))
+        if self.outer and not (len(name) > 1 and name[-2].lower() in self.sources):
+            yield from self.outer.candidates(name, distance + 1)
+
+    def behind(self, output: str) -> Iterator[tuple]:
+        """Yield the candidates for the columns that an output of this SELECT is made of."""
+        for alias, names in self.outputs:
+            for name in names if alias in (output.lower(), "*") else ():
+                yield from self.candidates([*name[:-1], output] if alias == "*" else name)
+
+
+def mentions(text: str) -> list[tuple]:
+    """Return (mention_no, usage, detail, distance, db, table, column) for a statement with blanked literals.
+
+    `usage` is filter, join, group or sort, with the kind of comparison as `detail`; or output,
+    with the name of the result column.
+    """
+    found = []
+    for select in _read_query(_nest(_TOKEN.findall(text)), None, {}, found):
+        found += [("output", alias, list(select.candidates(name))) for alias, names in select.outputs for name in names]
+    return [(no, usage, detail, *owner) for no, (usage, detail, owners) in enumerate(found) for owner in set(owners)]
+
+
+def _word(token: str | list) -> str:
+    return token.lower() if isinstance(token, str) else ""
+
+
+def _is_name(token: str | list) -> bool:
+    return re.match(_NAME, _word(token)) is not None and _word(token) not in _KEYWORDS
+
+
+def _parts(token: str) -> list[str]:
+    return [quoted or plain for quoted, plain in _NAME_PART.findall(token)]
+
+
+def _nest(tokens: list[str]) -> list:
+    """Replace each parenthesised query by a list of its tokens."""
+    queries, opened = [[]], []
+    for token, following in zip(tokens, [*tokens[1:], ""]):
+        if token == "(":
+            opened.append(following.lower() in ("select", "with") and len(queries) <= MAX_NESTING)
+        if token == "(" and opened[-1]:
+            queries[-1].append([])
+            queries.append(queries[-1][-1])
+        elif token == ")" and opened and opened.pop():
+            queries.pop()
+        else:
+            queries[-1].append(token)
+    return queries[0]
+
+
+def _clause_items(tokens: list) -> list[list[tuple[str, list]]]:
+    """Split a query at UNION and the like, and each part into (clause, tokens) at keywords and commas."""
+    selects, depth, clause_depth = [[("skip", [])]], 0, 0
+    for token in tokens:
+        word, clause = _word(token), selects[-1][-1][0]
+        depth += (word == "(") - (word == ")")
+        if word in ("union", "except", "intersect"):
+            selects.append([("skip", [])])
+        elif word in _CLAUSES and (depth <= clause_depth or clause == "from"):
+            if clause != "skip" or word != "update" or len(selects[-1]) == 1:
+                selects[-1].append((_CLAUSES[word], []))
+                clause_depth = depth
+        elif word == "," and depth <= clause_depth:
+            selects[-1].append(("from" if clause in ("on", "using") else clause, []))
+        elif word != "by":
+            selects[-1][-1][1].append(token)
+    return selects
+
+
+def _read_query(tokens: list, outer: _Select | None, named_queries: dict, found: list) -> list[_Select]:
+    selects, named_queries = [], dict(named_queries)
+    for items in _clause_items(tokens):
+        select = _Select(outer)
+        selects.append(select)
+        for clause, item in sorted(items, key=lambda entry: entry[0] not in ("with", "from")):
+            scope = outer if clause in ("with", "from") else select
+            nested = (token for token in item if isinstance(token, list))
+            inner = [each for query in nested for each in _read_query(query, scope, named_queries, found)]
+            if clause in ("with", "from"):
+                _add_source(item, inner, named_queries, named_queries if clause == "with" else select.sources)
+            elif clause == "select":
+                select.outputs.append(_output(item))
+            elif clause in _USAGES:
+                found += _uses(select, clause, item, inner)
+    return selects
+
+
+def _add_source(item: list, inner: list[_Select], named_queries: dict, sources: dict) -> None:
+    hints = [index for index, token in enumerate(item) if index and _word(token) in ("use", "force", "ignore")]
+    names = [_parts(token) for token in item[: min(hints, default=None)] if _is_name(token)]
+    if names and inner:
+        sources[names[0][-1].lower()] = inner
+    elif names:
+        named = named_queries.get(names[0][0].lower()) if len(names[0]) == 1 else None
+        sources[names[:2][-1][-1].lower()] = named or tuple(names[0])
+
+
+def _column_positions(item: list) -> list[int]:
+    """Where the names stand that are neither functions nor the unit of an INTERVAL."""
+    padded = ["", "", *item, ""]
+    return [
+        index
+        for index, token in enumerate(item)
+        if _is_name(token) and padded[index + 3] not in ("(", "?") and _word(padded[index]) != "interval"
+    ]
+
+
+def _output(item: list) -> tuple[str, list[list[str]]]:
+    """Return the name of a select item and the columns in it."""
+    if item[-1:] == ["*"]:
+        return "*", [["*"]]
+    positions = _column_positions(item)
+    if len(item) - 1 not in positions:
+        return "", [_parts(item[index]) for index in positions]
+    aliased = len(item) > 1 and (_word(item[-2]) in ("as", ")", "end", "") or len(item) - 2 in positions)
+    return _parts(item[-1])[-1].lower(), [_parts(item[index]) for index in (positions[:-1] if aliased else positions)]
+
+
+def _uses(select: _Select, clause: str, item: list, inner: list[_Select]) -> Iterator[tuple]:
+    """Yield (usage, comparison, candidates) for the columns of one condition, grouping or sort item."""
+    usage, positions = _USAGES[clause], set(_column_positions(item))
+    words = [*map(_word, item), "", ""]
+    if usage in ("group", "sort") and words[0].isdecimal() and words[1] in ("", "asc", "desc"):
+        for alias, names in select.outputs[int(words[0]) - 1 : int(words[0])]:
+            plain = [name[-1].lower() for name in names] == [alias]
+            yield from ((usage, "order" if plain else "other", list(select.candidates(name))) for name in names)
+    for index in sorted(positions):
+        name = _parts(item[index])
+        by_alias = clause in ("group", "order", "having") and len(name) == 1 and name[0].lower() in dict(select.outputs)
+        owners = list(select.behind(name[0]) if by_alias else select.candidates(name))
+        side = 1 if words[index + 1] in _COMPARISONS else -1
+        comparison = _COMPARISONS.get(words[index + side], "other")
+        if usage in ("group", "sort"):
+            yield usage, "order" if index == 0 and words[1] in ("", "asc", "desc") else "other", owners
+        elif usage == "join" or (comparison != "other" and index + 2 * side in positions):
+            yield "join", "equality" if clause == "using" else comparison, owners
+        elif words[index + 1] == "in" and index + 2 < len(item) and isinstance(item[index + 2], list):
+            yield "join", "equality", owners
+        else:
+            yield usage, "other" if clause == "having" or "or" in words else comparison, owners
+    if "in" in words:
+        outputs = (each.candidates(name) for each in inner for alias, names in each.outputs for name in names if alias != "*")
+        yield from (("join", "equality", list(owners)) for owners in outputs)

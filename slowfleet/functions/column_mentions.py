@@ -7,6 +7,7 @@ candidate is the real table, and what lies behind a view, is settled afterwards
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # MySQL's own limit on nested SELECTs.
 MAX_NESTING = 63
@@ -33,31 +34,47 @@ _COMPARISONS = {
 }
 
 
-@dataclass
+class _Output(NamedTuple):
+    """A select item: its name, the columns in it, and whether it is one column and nothing more."""
+
+    alias: str
+    names: list[list[str]]
+    is_plain: bool = False
+
+
+@dataclass(eq=False)
 class _Select:
     """One SELECT: its sources by alias (a table's name parts, or inner selects) and its output expressions."""
 
     outer: "_Select | None"
     sources: dict = field(default_factory=dict)
     outputs: list = field(default_factory=list)
+    traced: dict = field(default_factory=dict)
 
-    def candidates(self, name: list[str], distance: int = 0) -> Iterator[tuple]:
+    def candidates(self, name: list[str], distance: int = 0, level: int = 0) -> Iterator[tuple]:
         """Yield (distance, db, table, column) for each source, here or further out, that may own the name."""
+        column = name[-1].lower()
         for alias, source in self.sources.items():
             if len(name) > 1 and name[-2].lower() != alias:
                 continue
             if isinstance(source, tuple):
-                yield distance, source[-2] if len(source) > 1 else None, source[-1], name[-1].lower()
-            else:
-                yield from ((distance, *found[1:]) for inner in source for found in inner.behind(name[-1]))
+                yield distance, source[-2] if len(source) > 1 else None, source[-1], column
+            elif level < MAX_NESTING:
+                yield from ((distance, *found[1:]) for inner in source for found in inner.behind(column, level + 1))
         if self.outer and not (len(name) > 1 and name[-2].lower() in self.sources):
-            yield from self.outer.candidates(name, distance + 1)
+            yield from self.outer.candidates(name, distance + 1, level)
 
-    def behind(self, output: str) -> Iterator[tuple]:
-        """Yield the candidates for the columns that an output of this SELECT is made of."""
-        for alias, names in self.outputs:
-            for name in names if alias in (output.lower(), "*") else ():
-                yield from self.candidates([*name[:-1], output] if alias == "*" else name)
+    def behind(self, output: str, level: int = 0) -> set[tuple]:
+        """Return the candidates for the columns that an output of this SELECT is made of."""
+        if output not in self.traced:
+            self.traced[output] = {
+                found
+                for alias, names, _ in self.outputs
+                if alias in (output, "*")
+                for name in names
+                for found in self.candidates([*name[:-1], output] if alias == "*" else name, level=level)
+            }
+        return self.traced[output]
 
 
 def mentions(text: str) -> list[tuple]:
@@ -68,7 +85,8 @@ def mentions(text: str) -> list[tuple]:
     """
     found = []
     for select in _read_query(_nest(_TOKEN.findall(text)), None, {}, found):
-        found += [("output", alias, list(select.candidates(name))) for alias, names in select.outputs for name in names]
+        for alias, names, _ in select.outputs:
+            found += [("output", alias, list(select.candidates(name))) for name in names]
     return [(no, usage, detail, *owner) for no, (usage, detail, owners) in enumerate(found) for owner in set(owners)]
 
 
@@ -140,8 +158,8 @@ def _read_query(tokens: list, outer: _Select | None, named_queries: dict, found:
 def _add_source(item: list, inner: list[_Select], named_queries: dict, sources: dict) -> None:
     hints = [index for index, token in enumerate(item) if index and _word(token) in ("use", "force", "ignore")]
     names = [_parts(token) for token in item[: min(hints, default=None)] if _is_name(token)]
-    if names and inner:
-        sources[names[0][-1].lower()] = inner
+    if inner:
+        sources[names[0][-1].lower() if names else ""] = inner
     elif names:
         named = named_queries.get(names[0][0].lower()) if len(names[0]) == 1 else None
         sources[names[:2][-1][-1].lower()] = named or tuple(names[0])
@@ -157,29 +175,44 @@ def _column_positions(item: list) -> list[int]:
     ]
 
 
-def _output(item: list) -> tuple[str, list[list[str]]]:
-    """Return the name of a select item and the columns in it."""
+def _output(item: list) -> _Output:
     if item[-1:] == ["*"]:
-        return "*", [["*"]]
+        return _Output("*", [["*"]])
     positions = _column_positions(item)
+    names = [_parts(item[index]) for index in positions]
     if len(item) - 1 not in positions:
-        return "", [_parts(item[index]) for index in positions]
+        return _Output("", names)
     aliased = len(item) > 1 and (_word(item[-2]) in ("as", ")", "end", "") or len(item) - 2 in positions)
-    return _parts(item[-1])[-1].lower(), [_parts(item[index]) for index in (positions[:-1] if aliased else positions)]
+    is_plain = all(_is_name(token) or _word(token) in ("as", "distinct") for token in item)
+    return _Output(names[-1][-1].lower(), names[:-1] if aliased else names, is_plain)
+
+
+def _under_or(words: list[str]) -> set[int]:
+    """Return the positions that are only one alternative of an OR, and so can't narrow a search by themselves."""
+    groups, positions = [[0, False]], set()
+    for index, word in enumerate(words):
+        if word == "(":
+            groups.append([index, False])
+        elif word in ("or", "xor"):
+            groups[-1][1] = True
+        elif word == ")" and len(groups) > 1:
+            start, has_or = groups.pop()
+            positions.update(range(start, index) if has_or else ())
+    return set(range(len(words))) if groups[0][1] else positions
 
 
 def _uses(select: _Select, clause: str, item: list, inner: list[_Select]) -> Iterator[tuple]:
     """Yield (usage, comparison, candidates) for the columns of one condition, grouping or sort item."""
     usage, positions = _USAGES[clause], set(_column_positions(item))
     words = [*map(_word, item), "", ""]
-    if usage in ("group", "sort") and words[0].isdecimal() and words[1] in ("", "asc", "desc"):
-        for alias, names in select.outputs[int(words[0]) - 1 : int(words[0])]:
-            plain = [name[-1].lower() for name in names] == [alias]
+    alternatives, aliases = _under_or(words), {output.alias for output in select.outputs}
+    if usage in ("group", "sort") and re.fullmatch("[0-9]{1,4}", words[0]) and words[1] in ("", "asc", "desc"):
+        for _, names, plain in select.outputs[int(words[0]) - 1 : int(words[0])]:
             yield from ((usage, "order" if plain else "other", list(select.candidates(name))) for name in names)
     for index in sorted(positions):
         name = _parts(item[index])
-        by_alias = clause in ("group", "order", "having") and len(name) == 1 and name[0].lower() in dict(select.outputs)
-        owners = list(select.behind(name[0]) if by_alias else select.candidates(name))
+        by_alias = clause in ("group", "order", "having") and len(name) == 1 and name[0].lower() in aliases
+        owners = list(select.behind(name[0].lower()) if by_alias else select.candidates(name))
         side = 1 if words[index + 1] in _COMPARISONS else -1
         comparison = _COMPARISONS.get(words[index + side], "other")
         if usage in ("group", "sort"):
@@ -189,7 +222,8 @@ def _uses(select: _Select, clause: str, item: list, inner: list[_Select]) -> Ite
         elif words[index + 1] == "in" and index + 2 < len(item) and isinstance(item[index + 2], list):
             yield "join", "equality", owners
         else:
-            yield usage, "other" if clause == "having" or "or" in words else comparison, owners
+            yield usage, "other" if clause == "having" or index in alternatives else comparison, owners
     if "in" in words:
-        outputs = (each.candidates(name) for each in inner for alias, names in each.outputs for name in names if alias != "*")
-        yield from (("join", "equality", list(owners)) for owners in outputs)
+        for subquery in inner:
+            listed = [name for alias, names, plain in subquery.outputs if plain and alias != "*" for name in names]
+            yield from (("join", "equality", list(subquery.candidates(name))) for name in listed)

@@ -15,9 +15,9 @@ def is_plan_file(file_name: Column) -> Column:
     return file_name.endswith(PLAN_SUFFIX) & file_name.rlike("[A-Z0-9,]")
 
 
-def plan_file_name(query_id: Column) -> Column:
-    """The name of the file that holds a shape's plan."""
-    return F.concat(query_id, F.lit(PLAN_SUFFIX))
+def planned_query_id(file_name: Column) -> Column:
+    """The shape that a plan file is named after."""
+    return F.left(file_name, F.length(file_name) - len(PLAN_SUFFIX))
 
 
 def table_accesses(plan_text: Column) -> Column:

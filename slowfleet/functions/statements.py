@@ -19,18 +19,24 @@ _COMMENT = r"/\*(?:[^*]++|\*(?!/))*+\*/|(?:-- |#)[^\n]*+"
 _UP_TO_STRING = rf"""(?s)\G((?:[^'"`/#-]++|{_BACKTICKED}|{_COMMENT}|(?!{_STRING}).)*+)(?:{_STRING})"""
 _UP_TO_COMMENT = rf"(?s)\G((?:[^`/#-]++|{_BACKTICKED}|(?!{_COMMENT}).)*+)(?:{_COMMENT})"
 
-_NUMBER = r"(?=[0-9])(?<!\w)(?:0x[0-9a-f]++|[0-9]++(?:\.[0-9]++)?(?:e[+-]?[0-9]++)?)(?!\w)"
+# These match a word's first character before looking behind it, which lets the search skip ahead quickly.
+_NUMBER = r"[0-9](?<!\w.)(?:(?<=0)x[0-9a-f]++|[0-9]*+(?:\.[0-9]++)?(?:e[+-]?[0-9]++)?)(?!\w)"
 _UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
 _MARK_LIST = r"\( ?\?(?: ?, ?\?)*+ ?\)"
-_VALUE_LISTS = rf"(?=[iv])(?<!\w)(in|values) ?{_MARK_LIST}(?: ?, ?{_MARK_LIST})*+"
+_VALUE_LISTS = rf"([iv](?<!\w.)(?:(?<=i)n|(?<=v)alues)) ?{_MARK_LIST}(?: ?, ?{_MARK_LIST})*+"
 
 _TABLE_NAME = rf"(?i)(?:(?=[fji])(?<!\w)(?:from|join|into)|\A\W*+update)\s++({QUALIFIED_NAME})"
-_LIKE_OPERAND = rf"(?s){_BACKTICKED}|{_COMMENT}|{_STRING}|(?<!\w)(?i:like)\s*+({_STRING})"
+_LIKE = r"(?<!\w)(?i:like)\s*+"
+_UP_TO_LIKE_OPERAND = (
+    rf"""(?s)\G(?:[^'"`/#lL-]++|{_BACKTICKED}|{_COMMENT}|{_STRING}|(?!{_LIKE}(?:{_STRING})).)*+{_LIKE}({_STRING})"""
+)
 
 
 def blank_literals(sql_text: Column) -> Column:
     """Turn quoted strings into `?` and comments into a space. Case, names and unclosed openers stay."""
-    return F.regexp_replace(F.regexp_replace(sql_text, _UP_TO_STRING, "$1?"), _UP_TO_COMMENT, "$1 ")
+    without_strings = F.regexp_replace(sql_text, _UP_TO_STRING, "$1?")
+    may_have_comment = sql_text.contains("/*") | sql_text.contains("-- ") | sql_text.contains("#")
+    return F.when(may_have_comment, F.regexp_replace(without_strings, _UP_TO_COMMENT, "$1 ")).otherwise(without_strings)
 
 
 def fingerprint(blanked: Column) -> Column:
@@ -77,7 +83,7 @@ def named_tables(blanked: Column, default_db: Column) -> Column:
 
 def like_patterns(sql_text: Column) -> Column:
     """The non-empty quoted strings that directly follow LIKE, as written and without their quotes."""
-    quoted = F.filter(F.regexp_extract_all(sql_text, F.lit(_LIKE_OPERAND), 1), lambda text: F.length(text) > 2)
+    quoted = F.filter(F.regexp_extract_all(sql_text, F.lit(_UP_TO_LIKE_OPERAND), 1), lambda text: F.length(text) > 2)
     return F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
 
 

@@ -17,7 +17,7 @@ def publish_reports(fleet: Fleet, output_dir: str | None, only: str | None = Non
     if only:
         reports = reports.where(reports["report"] == only)
     publication = Publication(fleet.spark, output_dir or scratch_folder(fleet.spark, "reports"))
-    publication.publish(report_files(reports), fleet.runs, split=False)
+    publication.publish(report_files(reports), fleet.runs, fits=True)
     return publication
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slowfleet.filesystem import require_outside
 from slowfleet.functions.formats import text_line
 from slowfleet.operators.digest import anonymous_digest
-from slowfleet.operators.events import SHAPE, has_large_collection, unique_events, with_shape
+from slowfleet.operators.events import SHAPE, collections_fit, unique_events, with_shape
 from slowfleet.operators.slow_log import MEASURES, parse_records, record_texts
 from slowfleet.plans.inputs import Fleet
 from slowfleet.scaling.staging import materialize, scratch_folder
@@ -60,7 +60,7 @@ def digest_log_folder(
     )
     summary = collections.join(counts, "collection_id", "left").fillna(0)
     summary = summary.withColumn("status", F.expr("if(valid_records > 0, 'ok', 'no_queries')"))
-    digest = materialize(anonymous_digest(records.where("valid"), has_large_collection(records)))
+    digest = materialize(anonymous_digest(records.where("valid"), collections_fit(records)))
     publication = Publication(spark, output_dir, LOG_SUMMARY)
     publication.publish(digest_file(digest), collections, Change(LOG_SUMMARY, summary))
     return read_digests(publication)
@@ -68,9 +68,9 @@ def digest_log_folder(
 
 def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
     """Write shipped chunks back as one log per collection. A long log is rotated into several files between records."""
-    texts, split = record_texts(chunks)
+    texts, fits = record_texts(chunks)
     records = file_records(texts, LOG_FILE, text_line(F.col("text")), F.col("place"))
-    write_text_files(records, log_dir, split).write.format("noop").mode("append").save()
+    write_text_files(records, log_dir, fits).write.format("noop").mode("append").save()
 
 
 def digest_slow_log_files(
@@ -86,7 +86,7 @@ def write_digest_json(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Publish the anonymous digest of the servers that ship their log as rows, and return what the files hold."""
     events = Fleet(spark, input_dir).events
     shaped = unique_events(events, "query_id", "fingerprint", "ts", *MEASURES)
-    digest = materialize(anonymous_digest(shaped, has_large_collection(events)))
+    digest = materialize(anonymous_digest(shaped, collections_fit(events)))
     publication = Publication(spark, output_dir or scratch_folder(spark, "digests"))
     publication.publish(digest_file(digest), events)
     return read_digests(publication)

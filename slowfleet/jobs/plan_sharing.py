@@ -25,5 +25,5 @@ def _publish_masked(plan_files: DataFrame, collections: DataFrame, output_dir: s
     spark = plan_files.sparkSession
     masked = materialize(sanitize(plan_files))
     publication = Publication(spark, output_dir or scratch_folder(spark, "plans"))
-    publication.publish(masked_plan_files(masked), collections, split=False)
+    publication.publish(masked_plan_files(masked), collections, fits=True)
     return masked

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from slowfleet.functions.plan_text import is_stored_table
 from slowfleet.operators.events import SHAPE, unique_events
-from slowfleet.operators.masking import FILE
-from slowfleet.operators.plan_analysis import with_plan_file_name
+from slowfleet.operators.plan_analysis import by_shape
 from slowfleet.scaling.staging import materialize
 
 logger = logging.getLogger(__name__)
@@ -52,8 +51,9 @@ def score_shapes(events: DataFrame, accesses: DataFrame) -> DataFrame:
     Scores come from the digest's statistics and the fingerprint alone; plans only label the training rows.
     """
     labels = (
-        accesses.where(F.col("access_type").isNotNull() & is_stored_table(F.col("table_name")))
-        .groupBy(*FILE)
+        by_shape(accesses)
+        .where(F.col("access_type").isNotNull() & is_stored_table(F.col("table_name")))
+        .groupBy(*SHAPE)
         .agg(F.expr("bool_or(access_type = 'ALL') AS full_scan"))
     )
     split = (
@@ -62,8 +62,8 @@ def score_shapes(events: DataFrame, accesses: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     examples = materialize(
-        with_plan_file_name(_describe_shapes(events))
-        .join(labels, FILE, "left")
+        _describe_shapes(events)
+        .join(labels, SHAPE, "left")
         .select(*SHAPE, split.alias("split"), "full_scan", "features")
     ).withColumns({"features": array_to_vector("features"), "label": F.col("full_scan").cast("double")})
 

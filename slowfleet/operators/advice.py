@@ -11,8 +11,7 @@ from slowfleet.functions.statements import backticked
 from slowfleet.operators.column_usage import resolve_columns, table_columns
 from slowfleet.operators.events import SHAPE, TABLE, unique_events
 from slowfleet.operators.indexes import COLUMN_PREFIXES, list_indexes
-from slowfleet.operators.masking import FILE
-from slowfleet.operators.plan_analysis import with_plan_file_name
+from slowfleet.operators.plan_analysis import by_shape
 from slowfleet.operators.tables import quoted_table
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize
@@ -136,15 +135,16 @@ def _with_savings(wishes: DataFrame, events: DataFrame, accesses: DataFrame, siz
     )
     choices = " ".join(f"WHEN '{access_type}' THEN {share}D" for access_type, share in HEADROOM.items())
     planned = (
-        accesses.where("access_type IS NOT NULL")
-        .groupBy(*FILE, "table_name")
+        by_shape(accesses)
+        .where("access_type IS NOT NULL")
+        .groupBy(*SHAPE, "table_name")
         .agg(
             F.expr(f"max(CASE access_type {choices} ELSE 0D END) AS headroom"),
             F.expr("bool_or(access_type = 'ALL') AS scans"),
             F.expr("max(estimated_rows) FILTER (WHERE access_type = 'ALL') AS scanned_rows"),
         )
     )
-    evidence = with_plan_file_name(wishes.join(shapes, SHAPE)).join(planned, [*FILE, "table_name"], "left")
+    evidence = wishes.join(shapes, SHAPE).join(planned, [*SHAPE, "table_name"], "left")
     gain = f"coalesce(headroom, {HEADROOM_WITHOUT_PLAN}) * greatest(1 - greatest(selectivity, needed_share), 0)"
     return (
         lookup(evidence, sizes, TABLE, "left")

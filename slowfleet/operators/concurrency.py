@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from slowfleet.functions.statements import is_write
 from slowfleet.functions.times import MICROS_PER_SECOND, epoch_micros
 from slowfleet.operators.digest import count_and_time
-from slowfleet.operators.events import has_large_collection, touched_tables, unique_events
-from slowfleet.scaling.groups import has_large_group
+from slowfleet.operators.events import collections_fit, touched_tables, unique_events
+from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import last_before, min_before, running, sum_before
 from slowfleet.scaling.staging import materialize
@@ -27,7 +27,7 @@ def concurrency_peaks(events: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("max(ts) AS ts"))
     )
     folds = {"running_before": sum_before(F.col("step")), "previous_us": last_before(F.col("at_us"))}
-    swept = running(changes, ["collection_id"], ["at_us"], folds, split=has_large_collection(events))
+    swept = running(changes, ["collection_id"], ["at_us"], folds, fits=collections_fit(events))
     return swept.groupBy("collection_id").agg(
         F.expr("max(running_before + step) AS peak_running"),
         F.expr("max_by(ts, struct(running_before + step, -at_us)) AS peak_at"),
@@ -119,7 +119,7 @@ def repeated_runs(events: DataFrame, max_pause_seconds: int = 5, min_length: int
         ["ts", "event_id"],
         {"previous": last_before(F.expr("struct(query_id, start_us + query_time_us AS end_us)"))},
         {"open_run": last_before(F.expr(opener))},
-        split=has_large_group(threaded, connection),
+        fits=groups_fit(threaded, connection),
     )
     return (
         swept.withColumn("run", F.expr(f"coalesce({opener}, open_run)"))

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slowfleet.functions.plan_text import plan_file_name
+from slowfleet.functions.plan_text import PLAN_SUFFIX, planned_query_id
 from slowfleet.functions.statements import is_explainable
 from slowfleet.operators.events import (
     IS_VALID,
     SHAPE,
-    has_large_collection,
+    collections_fit,
     touched_tables,
     unique_events,
     valid_events,
@@ -53,7 +53,7 @@ def slowest_event() -> Column:
 
 def full_digest(events: DataFrame) -> DataFrame:
     """Return each collection's shapes with six statistics per measure, a sample event and a rank by total time."""
-    split = has_large_collection(events)
+    fits = collections_fit(events)
     aggregates = [F.expr("count(*) AS query_count"), *seen_range(), slowest_event()]
     percentiles = {}
     for name, column in MEASURES.items():
@@ -62,15 +62,15 @@ def full_digest(events: DataFrame) -> DataFrame:
         percentiles |= {f"{name}_{label}": Percentile(column, percent) for label, percent in PERCENTS.items()}
 
     shaped = unique_events(events, "query_id", "fingerprint", "ts", *MEASURES.values())
-    digest = aggregate_with_percentiles(shaped, [*SHAPE, "fingerprint"], aggregates, percentiles, split)
-    return with_time_rank(digest, "query_time_sum", split).selectExpr(
+    digest = aggregate_with_percentiles(shaped, [*SHAPE, "fingerprint"], aggregates, percentiles, fits)
+    return with_time_rank(digest, "query_time_sum", fits).selectExpr(
         *SHAPE,
         *["fingerprint", "query_count", "first_seen", "last_seen", "sample_event_id", "time_rank"],
         *[f"{name}_{statistic}" for name in MEASURES for statistic in STATISTICS],
     )
 
 
-def anonymous_digest(statements: DataFrame, split: bool | None = None) -> DataFrame:
+def anonymous_digest(statements: DataFrame, fits: bool = False) -> DataFrame:
     """Return the shareable digest of shaped statements: statistics and ranks, but nothing about any one statement."""
     aggregates = [
         *count_and_time(),
@@ -83,13 +83,13 @@ def anonymous_digest(statements: DataFrame, split: bool | None = None) -> DataFr
     ]
     percentiles = {f"{label}_time_us": Percentile("query_time_us", percent) for label, percent in PERCENTS.items()}
     narrow = statements.select(*SHAPE, "fingerprint", "ts", *MEASURES.values())
-    digest = aggregate_with_percentiles(narrow, [*SHAPE, "fingerprint"], aggregates, percentiles, split)
-    return with_time_rank(digest, "total_time_us", split).select("collection_id", *ANONYMOUS_DIGEST_COLUMNS)
+    digest = aggregate_with_percentiles(narrow, [*SHAPE, "fingerprint"], aggregates, percentiles, fits)
+    return with_time_rank(digest, "total_time_us", fits).select("collection_id", *ANONYMOUS_DIGEST_COLUMNS)
 
 
-def with_time_rank(digest: DataFrame, total: str, split: bool | None) -> DataFrame:
+def with_time_rank(digest: DataFrame, total: str, fits: bool) -> DataFrame:
     """Add `time_rank`, which numbers a collection's shapes by descending total and then by id."""
-    return numbered(digest, ["collection_id"], [F.desc(total), "query_id"], "time_rank", split=split)
+    return numbered(digest, ["collection_id"], [F.desc(total), "query_id"], "time_rank", fits=fits)
 
 
 def shape_totals(events: DataFrame, *attributes: str | Column) -> DataFrame:
@@ -105,7 +105,7 @@ def shape_medians(events: DataFrame, measure: str) -> DataFrame:
         SHAPE,
         [F.expr("count(*) AS query_count")],
         {"median": Percentile(measure, 50)},
-        has_large_collection(events),
+        collections_fit(events),
     )
 
 
@@ -148,13 +148,16 @@ def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) ->
         digest.withColumn("time_rank", F.row_number().over(by_time))
         .where(f"time_rank <= {top}")
         .withColumn("time_so_far", F.sum("total_time_us").over(by_time))
-        .withColumn("file_name", plan_file_name(F.col("query_id")))
     )
     totals = digest.groupBy("collection_id").agg(F.sum("total_time_us").alias("collection_time"))
-    plans = plan_files.where("plan_text != ''").selectExpr("collection_id", "file_name", "true AS planned").distinct()
+    plans = (
+        plan_files.where(F.col("file_name").endswith(PLAN_SUFFIX) & (F.col("plan_text") != ""))
+        .select("collection_id", planned_query_id(F.col("file_name")).alias("query_id"), F.lit(True).alias("planned"))
+        .distinct()
+    )
     return (
         leaders.join(totals, "collection_id")
-        .join(plans, ["collection_id", "file_name"], "left")
+        .join(plans, SHAPE, "left")
         .selectExpr(
             *["collection_id", "time_rank", "query_id", "fingerprint", "query_count", "total_time_us"],
             "try_divide(total_time_us, collection_time) AS time_share",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowfleet.functions.statements import blank_literals, fingerprint, named_tables, query_id
-from slowfleet.scaling.groups import has_large_group
+from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.staging import spread
 
 IS_VALID = "parse_error IS NULL AND sql_text IS NOT NULL AND ts IS NOT NULL AND query_time_us >= 0"
@@ -45,6 +45,6 @@ def unique_events(events: DataFrame, *columns: str | Column) -> DataFrame:
     return narrow.dropDuplicates(["event_id"]) if events.isStreaming else narrow.distinct()
 
 
-def has_large_collection(rows: DataFrame) -> bool:
-    """Say whether some collection has too many rows for one task, which bounds all groups within collections."""
-    return has_large_group(rows, ["collection_id"])
+def collections_fit(rows: DataFrame) -> bool:
+    """Say whether each collection's rows fit one task, in which case every group within a collection does."""
+    return groups_fit(rows, ["collection_id"])

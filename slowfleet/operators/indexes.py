@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from slowfleet.functions.definitions import index_columns, index_kind, index_lines, index_name, is_table
 from slowfleet.operators.digest import shape_totals
-from slowfleet.operators.events import TABLE
-from slowfleet.operators.masking import FILE
-from slowfleet.operators.plan_analysis import with_plan_file_name
+from slowfleet.operators.events import SHAPE, TABLE
+from slowfleet.operators.plan_analysis import by_shape
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import spread
 
@@ -49,10 +48,11 @@ def usage_by_index(indexes: DataFrame, accesses: DataFrame, events: DataFrame) -
     """Return the plans, statements and slow time that each index serves. Plans name no database, so none is matched."""
     named_index = ["collection_id", "table_name", "index_name"]
     served = (
-        accesses.where("index_name IS NOT NULL")
-        .select(*named_index, "file_name")
+        by_shape(accesses)
+        .where("index_name IS NOT NULL")
+        .select(*named_index, "query_id")
         .distinct()
-        .join(with_plan_file_name(shape_totals(events)), FILE, "left")
+        .join(shape_totals(events), SHAPE, "left")
         .groupBy(*named_index)
         .agg(
             F.expr("count(*) AS plan_count"),

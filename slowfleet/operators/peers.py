@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from slowfleet.operators.counters import METRICS
 from slowfleet.operators.history import newest_runs
-from slowfleet.operators.settings import setting
-from slowfleet.scaling.groups import has_large_group
+from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import running, sum_before
 from slowfleet.scaling.staging import materialize
@@ -38,7 +37,7 @@ def unusual_settings(settings: DataFrame, runs: DataFrame, servers: DataFrame) -
 
 def flag_usage(servers: DataFrame) -> DataFrame:
     """Count, per version and optimizer flag, the supported collections that have it on and off."""
-    items = F.posexplode(F.split(F.lower(setting("optimizer_switch")), ",")).alias("index", "item")
+    items = F.posexplode(F.split(F.lower("optimizer_switch"), ",")).alias("index", "item")
     version = ["major_version", "is_mariadb"]
     return (
         servers.where("supported")
@@ -58,7 +57,7 @@ def rank_metrics(servers_with_metrics: DataFrame) -> DataFrame:
     values = materialize(servers_with_metrics.unpivot(["collection_id", "major_version"], list(METRICS), "metric", "value"))
     counts = values.groupBy(*peers, "value").agg(F.count("*").alias("holders"))
     totals = values.groupBy(*peers).agg(F.count("*").alias("peer_count"))
-    ranked = running(counts, peers, ["value"], {"below": sum_before(F.col("holders"))}, split=has_large_group(values, peers))
+    ranked = running(counts, peers, ["value"], {"below": sum_before(F.col("holders"))}, fits=groups_fit(values, peers))
     ranked = materialize(lookup(ranked, totals, peers))
     medians = ranked.where("2 * below < peer_count").groupBy(*peers).agg(F.max("value").alias("peer_median"))
     return lookup(values, lookup(ranked, medians, peers), [*peers, "value"]).selectExpr(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowfleet.functions.plan_text import is_stored_table, plan_file_name, table_accesses
+from slowfleet.functions.plan_text import is_stored_table, planned_query_id, table_accesses
 from slowfleet.operators.digest import shape_medians, shape_totals, with_time_rank
-from slowfleet.operators.events import SHAPE, has_large_collection
+from slowfleet.operators.events import SHAPE, collections_fit
 from slowfleet.operators.masking import FILE
 from slowfleet.operators.settings import statistics_sampling
 from slowfleet.scaling.joins import lookup
@@ -13,9 +13,9 @@ from slowfleet.scaling.percentiles import Percentile, aggregate_with_percentiles
 from slowfleet.scaling.running import numbered
 
 
-def with_plan_file_name(shapes: DataFrame) -> DataFrame:
-    """Add `file_name`, under which each shape's plan would be stored."""
-    return shapes.withColumn("file_name", plan_file_name(F.col("query_id")))
+def by_shape(plan_rows: DataFrame) -> DataFrame:
+    """Replace `file_name` by the `query_id` that the plan is named after, so that the rows join to a digest."""
+    return plan_rows.withColumn("query_id", planned_query_id(F.col("file_name"))).drop("file_name")
 
 
 def list_accesses(plans: DataFrame) -> DataFrame:
@@ -26,21 +26,20 @@ def list_accesses(plans: DataFrame) -> DataFrame:
 
 def attach_plans(events: DataFrame, masked_plans: DataFrame) -> DataFrame:
     """Return each collection's ranked shapes with their `masked_plan`, null where none was captured."""
-    digest = with_time_rank(shape_totals(events, "fingerprint"), "total_time_us", has_large_collection(events))
-    return (
-        with_plan_file_name(digest)
-        .join(masked_plans, FILE, "left")
-        .selectExpr(*SHAPE, "fingerprint", "query_count", "time_rank", "masked_text AS masked_plan")
+    digest = with_time_rank(shape_totals(events, "fingerprint"), "total_time_us", collections_fit(events))
+    return digest.join(by_shape(masked_plans), SHAPE, "left").selectExpr(
+        *SHAPE, "fingerprint", "query_count", "time_rank", "masked_text AS masked_plan"
     )
 
 
 def full_scans(events: DataFrame, accesses: DataFrame) -> DataFrame:
     """Rank each collection's whole-table reads by the total time of the shape that does them."""
     scans = (
-        accesses.where((F.col("access_type") == "ALL") & is_stored_table(F.col("table_name")))
-        .groupBy(*FILE, "table_name")
+        by_shape(accesses)
+        .where((F.col("access_type") == "ALL") & is_stored_table(F.col("table_name")))
+        .groupBy(*SHAPE, "table_name")
         .agg(F.max("estimated_rows").alias("estimated_rows"))
-        .join(with_plan_file_name(shape_totals(events, "fingerprint")), FILE)
+        .join(shape_totals(events, "fingerprint"), SHAPE)
         .select(*SHAPE, "table_name", "fingerprint", "estimated_rows", "query_count", "total_time_us")
     )
     return numbered(scans, ["collection_id"], [F.desc("total_time_us"), "query_id", "table_name"], "scan_rank")
@@ -49,12 +48,13 @@ def full_scans(events: DataFrame, accesses: DataFrame) -> DataFrame:
 def estimate_errors(events: DataFrame, accesses: DataFrame, servers: DataFrame) -> DataFrame:
     """Per way of sampling statistics, return by what factor single-table plans miss the rows really examined."""
     estimates = (
-        accesses.groupBy(*FILE)
+        by_shape(accesses)
+        .groupBy(*SHAPE)
         .agg(F.expr("count(*) AS accesses"), F.expr("max(estimated_rows) AS estimate"))
         .where("accesses = 1 AND estimate IS NOT NULL")
     )
-    examined = with_plan_file_name(shape_medians(events, "rows_examined")).where("median IS NOT NULL")
-    errors = lookup(estimates.join(examined, FILE), statistics_sampling(servers), ["collection_id"]).selectExpr(
+    examined = shape_medians(events, "rows_examined").where("median IS NOT NULL")
+    errors = lookup(estimates.join(examined, SHAPE), statistics_sampling(servers), ["collection_id"]).selectExpr(
         "mode", "sample_pages", "greatest(estimate, median, 1) / greatest(least(estimate, median), 1) AS error"
     )
     return aggregate_with_percentiles(

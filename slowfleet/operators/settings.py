@@ -1,5 +1,7 @@
 """Server settings: one clean value each, the server's profile, and what they say about logging and statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,41 +80,34 @@ def clean_settings(variables: DataFrame) -> DataFrame:
 
 
 def profile_servers(runs: DataFrame, variables: DataFrame) -> DataFrame:
-    """Return each run with the profile columns and a map `settings` of its known settings.
+    """Return each run with the profile columns and one column per known setting, null where it is absent.
 
     The major version comes from `innodb_version`, since the storage engine decides which settings
     exist. From 5.7 on, statement counts live in performance_schema, unless 5.7 runs in its
     compatibility mode.
     """
-    known = clean_settings(variables).where(F.col("name").isin(KNOWN_SETTINGS))
-    settings = known.groupBy("collection_id").agg(F.expr("map_from_entries(collect_list((name, value))) AS settings"))
-    major_version = F.substring_index(setting("innodb_version"), ".", 2)
+    settings = (
+        successful_reads(variables)
+        .selectExpr("collection_id", "name", "struct(fetched_at, value) AS latest")
+        .groupBy("collection_id")
+        .agg(*[F.expr(f"(max(latest) FILTER (WHERE name = '{name}')).value AS {name}") for name in KNOWN_SETTINGS])
+    )
+    major_version = F.substring_index("innodb_version", ".", 2)
     supported = F.coalesce(major_version.isin(*SUPPORTED_VERSIONS), F.lit(False))
-    native_counters = (major_version == "8.0") | ((major_version == "5.7") & (setting("show_compatibility_56") == "0"))
+    native_counters = (major_version == "8.0") | ((major_version == "5.7") & (F.col("show_compatibility_56") == "0"))
     return runs.join(settings, "collection_id", "left").withColumns(
         {
-            "version": setting("version"),
             "major_version": major_version,
-            "is_mariadb": F.coalesce(setting("version").rlike("(?i)mariadb"), F.lit(False)),
+            "is_mariadb": F.coalesce(F.col("version").rlike("(?i)mariadb"), F.lit(False)),
             "supported": supported,
             "counter_source": F.when(native_counters, "performance_schema").when(supported, "information_schema"),
         }
     )
 
 
-def setting(name: str) -> Column:
-    """A known setting of a `profile_servers` row; null if it is absent."""
-    return F.expr(f"settings['{name}']")
-
-
 def is_on(name: str) -> Column:
     """Say whether a switch reads exactly `1`; an absent one doesn't."""
-    return F.expr(f"settings['{name}'] <=> '1'")
-
-
-def isolation_setting_name() -> Column:
-    """MySQL 8.0 renamed the setting that holds the isolation level."""
-    return F.expr("if(major_version = '8.0', 'transaction_isolation', 'tx_isolation')")
+    return F.expr(f"{name} <=> '1'")
 
 
 def uses_mariadb_statistics() -> Column:
@@ -125,23 +120,20 @@ def defers_schemas() -> Column:
     return is_on("innodb_stats_on_metadata") & ~F.col("schema_answer").eqNullSafe("Y")
 
 
-def name_array(names: tuple[str, ...] | list[str]) -> Column:
-    """A constant array of setting or metric names."""
-    return F.split(F.lit(",".join(names)), ",")
-
-
 def absent_settings() -> Column:
     """The settings that a `profile_servers` row needs but lacks, as array<struct<name, severity>>."""
-    nothing = F.array()
-    if_supported = F.concat(
-        name_array(COMMON_SETTINGS),
-        F.array(isolation_setting_name()),
-        F.when(uses_mariadb_statistics(), name_array(MARIADB_STATISTICS_SETTINGS)).otherwise(nothing),
-        F.when(F.col("major_version") == "5.7", name_array(["show_compatibility_56"])).otherwise(nothing),
-    )
-    needed = F.concat(name_array(VERSION_SETTINGS), F.when(F.col("supported"), if_supported).otherwise(nothing))
+    supported, major_version = F.col("supported"), F.col("major_version")
+    needs = [
+        (F.lit(True), VERSION_SETTINGS),
+        (supported, COMMON_SETTINGS),
+        (supported & uses_mariadb_statistics(), MARIADB_STATISTICS_SETTINGS),
+        (supported & (major_version != "8.0"), ["tx_isolation"]),
+        (major_version == "8.0", ["transaction_isolation"]),
+        (major_version == "5.7", ["show_compatibility_56"]),
+    ]
+    absent = [F.when(applies, _names_of_nulls(names)).otherwise(F.array()) for applies, names in needs]
     return F.transform(
-        F.array_except(needed, F.coalesce(F.map_keys("settings"), nothing)),
+        F.array_compact(F.concat(*absent)),
         lambda name: F.struct(
             name.alias("name"), F.when(name.isin(*OPTIONAL_SETTINGS), "WARN").otherwise("ERROR").alias("severity")
         ),
@@ -158,12 +150,12 @@ def audit_slow_log(servers: DataFrame) -> DataFrame:
     return servers.select(
         "collection_id",
         is_on("slow_query_log").alias("enabled"),
-        unsigned_number(F.trim(setting("long_query_time"))).alias("long_query_time"),
-        (setting("log_slow_admin_statements") != "0").alias("logs_admin"),
-        (setting("log_slow_slave_statements") != "0").alias("logs_replica"),
-        unsigned_integer(setting("min_examined_row_limit")).alias("min_examined_rows"),
-        setting("log_output").alias("log_output"),
-        setting("slow_query_log_file").alias("log_path"),
+        unsigned_number(F.trim("long_query_time")).alias("long_query_time"),
+        (F.col("log_slow_admin_statements") != "0").alias("logs_admin"),
+        (F.col("log_slow_slave_statements") != "0").alias("logs_replica"),
+        unsigned_integer(F.col("min_examined_row_limit")).alias("min_examined_rows"),
+        "log_output",
+        F.col("slow_query_log_file").alias("log_path"),
     )
 
 
@@ -176,9 +168,13 @@ def statistics_sampling(servers: DataFrame) -> DataFrame:
         .when(is_on("innodb_stats_traditional"), "dynamic")
         .otherwise("unreported")
     )
-    pages = F.when(persistent, setting("innodb_stats_persistent_sample_pages")).when(
-        ~F.col("is_mariadb"), setting("innodb_stats_transient_sample_pages")
+    pages = F.when(persistent, F.col("innodb_stats_persistent_sample_pages")).when(
+        ~F.col("is_mariadb"), F.col("innodb_stats_transient_sample_pages")
     )
     return servers.where("supported").select(
         "collection_id", mode.alias("mode"), unsigned_integer(pages).alias("sample_pages")
     )
+
+
+def _names_of_nulls(names: Sequence[str]) -> Column:
+    return F.expr("array(" + ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in names) + ")")

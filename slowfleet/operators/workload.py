@@ -8,8 +8,8 @@ from slowfleet.functions.statements import is_write, like_patterns
 from slowfleet.functions.text import unsigned_integer
 from slowfleet.operators.digest import count_and_time, shape_totals
 from slowfleet.operators.events import SHAPE, TABLE, touched_tables, unique_events
-from slowfleet.operators.settings import audit_slow_log, setting
-from slowfleet.scaling.groups import has_large_group
+from slowfleet.operators.settings import audit_slow_log
+from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.percentiles import Percentile, aggregate_with_percentiles
 from slowfleet.scaling.running import last_before, running, sum_before
@@ -79,14 +79,14 @@ def latency_buckets(events: DataFrame) -> DataFrame:
 def unusually_slow_events(events: DataFrame, min_events: int = 10, deviations: int = 10) -> DataFrame:
     """Return the events that exceed their shape's median by more than `deviations` median absolute deviations."""
     shaped = materialize(unique_events(events, "query_id", "query_time_us", "lock_time_us"))
-    split = has_large_group(shaped, SHAPE)
+    fits = groups_fit(shaped, SHAPE)
     counted = [F.expr("count(*) AS events")]
-    medians = aggregate_with_percentiles(shaped, SHAPE, counted, {"median_us": Percentile("query_time_us", 50)}, split)
+    medians = aggregate_with_percentiles(shaped, SHAPE, counted, {"median_us": Percentile("query_time_us", 50)}, fits)
     distances = lookup(shaped, medians.where(f"events >= {min_events}"), SHAPE).selectExpr(
         *SHAPE, "median_us", "abs(query_time_us - median_us) AS distance"
     )
     usual = aggregate_with_percentiles(
-        distances, [*SHAPE, "median_us"], counted, {"deviation_us": Percentile("distance", 50)}, split
+        distances, [*SHAPE, "median_us"], counted, {"deviation_us": Percentile("distance", 50)}, fits
     )
     return (
         lookup(shaped, usual, SHAPE)
@@ -145,11 +145,11 @@ def sorting_pressure(events: DataFrame, servers_with_metrics: DataFrame) -> Data
             F.expr("sum(total_time_us) AS all_time_us"),
         )
     )
-    temporary, heap = (unsigned_integer(setting(name)) for name in ("tmp_table_size", "max_heap_table_size"))
+    temporary, heap = (unsigned_integer(F.col(name)) for name in ("tmp_table_size", "max_heap_table_size"))
     return servers_with_metrics.join(sorting, "collection_id", "left").select(
         "collection_id",
         F.when(temporary < heap, temporary).when(heap <= temporary, heap).alias("memory_table_limit"),
-        unsigned_integer(setting("sort_buffer_size")).alias("sort_buffer_size"),
+        unsigned_integer(F.col("sort_buffer_size")).alias("sort_buffer_size"),
         "tmp_tables_on_disk_perc",
         "sort_merge_passes_per_sec",
         F.expr("coalesce(sorting_shapes, 0) AS sorting_shapes"),

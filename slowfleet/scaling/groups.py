@@ -1,12 +1,24 @@
 """Measuring groups, so that only those of a checked size are handed to a single task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowfleet.scaling.joins import lookup
+from slowfleet.scaling.staging import materialize
+
 MAX_GROUP_ROWS = "spark.slowfleet.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+class GroupsBySize(NamedTuple):
+    """The rows of the groups that fit one task, and those of the others (None if there are none)."""
+
+    small: DataFrame
+    large: DataFrame | None
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -14,12 +26,30 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """Return the keys of the groups above the limit. `weight` says how many rows each row stands for."""
-    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
-    return sizes.where(f"_size > {max_group_rows(rows.sparkSession)}").drop("_size")
+def groups_fit(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> bool:
+    """Say whether every group is within the limit. This reads only the key columns and shuffles only counts.
+
+    `weight` says how many rows each row stands for.
+    """
+    return _large_keys(rows, keys, weight).isEmpty()
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> bool:
-    """Say whether any group is above the limit. This reads only the key columns and shuffles only counts."""
-    return not large_groups(rows, keys, weight).isEmpty()
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
+    """Compute the rows once and separate the groups above the limit from the rest."""
+    rows = materialize(rows)
+    if groups_fit(rows, keys):
+        return GroupsBySize(rows, None)
+    large_keys = broadcast_if_small(_large_keys(rows, keys))
+    return GroupsBySize(lookup(rows, large_keys, keys, "left_anti"), lookup(rows, large_keys, keys, "left_semi"))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure the rows, and mark them for broadcast only if they are small; otherwise a join shuffles."""
+    rows = materialize(rows)
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def _large_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+    return sizes.where(f"_size > {max_group_rows(rows.sparkSession)}").drop("_size")

@@ -1,6 +1,6 @@
 """Ordered window calculations (numbering, running sums, carry-forward) over groups of any size.
 
-A plain window sorts each group in one task. When a group is too large for that, the rows are
+A plain window sorts each group in one task. The groups that are too large for that are
 range-partitioned into balanced blocks instead. Each block is folded on its own, and the folds of
 the blocks before it are then merged in.
 """
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slowfleet.scaling.groups import has_large_group
+from slowfleet.scaling.groups import split_by_size
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize
 
@@ -54,38 +54,36 @@ def last_before(value: Column) -> Fold:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Fold], split: bool | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Fold], fits: bool = False
 ) -> DataFrame:
     """Add one column per fold. A pass may use the columns of the passes before it.
 
-    `split` says whether some group is too large for one task. A caller that can bound the groups
-    from a cheaper table passes the answer; otherwise the rows are materialized and measured.
+    A caller that has shown from a cheaper table that every group fits one task says so with `fits`,
+    and gets a lazy window. Otherwise the rows are computed and measured first.
     """
-    if split is None:
-        rows = materialize(rows)
-        split = has_large_group(rows, keys)
-    if not split:
-        window = _earlier_rows(keys, order)
-        for folds in passes:
-            rows = rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
-        return rows
+    small, large = (rows, None) if fits else split_by_size(rows, keys)
+    window = _earlier_rows(keys, order)
+    for folds in passes:
+        small = small.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+    if large is None:
+        return small
 
     # Range borders come from a sample, so the blocks are fixed in a checkpoint before they are read twice.
-    rows = materialize(
-        rows.repartitionByRange(*keys, *order)
+    large = materialize(
+        large.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
     for folds in passes:
-        rows = _fold_blocks(rows, keys, folds)
-    return rows.drop("_block", "_position")
+        large = _fold_blocks(large, keys, folds)
+    return small.unionByName(large.drop("_block", "_position"))
 
 
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, dtype: str = "int", split: bool | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, dtype: str = "int", fits: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1."""
-    counted = running(rows, keys, order, {name: sum_before(F.lit(1))}, split=split)
+    counted = running(rows, keys, order, {name: sum_before(F.lit(1))}, fits=fits)
     return counted.withColumn(name, F.expr(f"CAST(`{name}` + 1 AS {dtype})"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowfleet.filesystem import make_folder, open_with_arrow, qualified
-from slowfleet.scaling.groups import has_large_group, max_group_rows
+from slowfleet.scaling.groups import groups_fit, max_group_rows
 from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
 from slowfleet.scaling.running import running, sum_before
 
@@ -37,23 +37,21 @@ def file_records(
     )
 
 
-def write_text_files(records: DataFrame, folder: str, split: bool | None = None) -> DataFrame:
+def write_text_files(records: DataFrame, folder: str, fits: bool = False) -> DataFrame:
     """Return one row per file under `folder/collection_id=N/`; computing the rows writes the files.
 
-    A file too long for one task continues in `name_00000001.ext` and so on; the parts
-    concatenate in name order. Unless `split` says whether there is such a file, the records are read
+    A file too long for one task continues in `name_00000001.ext` and so on, and the parts
+    concatenate in name order. Unless the caller knows that each file `fits`, the records are read
     once more to find out. Each file is renamed into place when complete, so retried and
     speculative tasks are harmless.
     """
     spark = records.sparkSession
     weight = F.expr(f"1 + octet_length(text) DIV {BYTES_PER_ROW}")
-    if split is None:
-        split = has_large_group(records, FILE, weight)
-    if split:
-        records = running(records, FILE, ["position", "text"], {"part": sum_before(weight)}, split=True)
-        records = records.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}"))
-    else:
+    if fits or groups_fit(records, FILE, weight):
         records = records.withColumn("part", F.lit(0))
+    else:
+        records = running(records, FILE, ["position", "text"], {"part": sum_before(weight)})
+        records = records.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}"))
     make_folder(spark, folder)
     writer = _FileWriter(qualified(spark, folder))
     return stream_groups(records, [*FILE, "part"], ["position", "text"], writer, WRITTEN_SCHEMA)

@@ -45,10 +45,10 @@ def start_log_tail(chunks: DataFrame, store_dir: str, interval: str | None = Non
         new_records = materialize(_parsed(slow_log.inner_texts(fresh)))
 
         edges = materialize(new_edges.unionByName(store.read(CHUNK_EDGES, within=grown)))
-        split = slow_log.has_long_log(edges)
+        fits = slow_log.logs_fit(edges)
         records = new_records.unionByName(store.read(INNER_RECORDS, within=grown))
         totals = (
-            slow_log.in_log_order(records.unionByName(_parsed(slow_log.seam_texts(edges, split))), split)
+            slow_log.in_log_order(records.unionByName(_parsed(slow_log.seam_texts(edges, fits))), fits)
             .where("valid")
             .groupBy("collection_id", "db", "query_id")
             .agg(*count_and_time(), F.max("ts").alias("last_seen"))

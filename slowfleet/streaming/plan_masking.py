@@ -40,7 +40,7 @@ def start_plan_masking(plan_files: DataFrame, output_dir: str, private_dir: str,
         plans = new_plans.unionByName(store.read(RAW_PLANS, within=revealing))
         masked = mask_plans(plans, new_literals.unionByName(known)).selectExpr("*", "sha2(masked_text, 256) AS checksum")
         changed = materialize(masked.join(store.read(PUBLISHED_PLANS, within=revealing), [*FILE, "checksum"], "left_anti"))
-        written = write_text_files(masked_plan_files(changed), output_dir, split=False).join(changed, FILE)
+        written = write_text_files(masked_plan_files(changed), output_dir, fits=True).join(changed, FILE)
         return [Change(PUBLISHED_PLANS, written), Change(RAW_PLANS, new_plans), Change(LITERALS, new_literals)]
 
     return start_committing(plan_files, store, changes, interval)

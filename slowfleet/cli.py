@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation is bool:
                 command.add_argument(flag, action="store_true")
             else:
-                command.add_argument(flag, type=int if parameter.annotation is int else str, default=parameter.default)
+                kind = int if parameter.annotation in (int, int | None) else str
+                command.add_argument(flag, type=kind, default=parameter.default)
         command.add_argument("--save", metavar="DIR", help="write the whole result to this new folder as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser

@@ -41,6 +41,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
+def private_sibling(published_dir: str) -> str:
+    """Return the default place for the raw values that belong to a published folder: beside it, not in it."""
+    return f"{str(published_dir).rstrip('/')}-private"
+
+
 def require_outside(spark: SparkSession, private_dir: str, published_dir: str) -> None:
     """Refuse a folder for raw values that lies in a folder meant for sharing."""
     if f"{qualified(spark, private_dir)}/".startswith(f"{qualified(spark, published_dir)}/"):

@@ -49,7 +49,7 @@ def fingerprint(blanked: Column) -> Column:
 
 def query_id(shape: Column) -> Column:
     """The identifier of a fingerprint: its MD5 in upper-case hex."""
-    return F.hex(F.unhex(F.md5(shape)))
+    return F.upper(F.md5(shape))
 
 
 def is_write(shape: Column) -> Column:

@@ -29,7 +29,7 @@ DAILY_HISTORY = Table(
     "max_time_us bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
     replaced_by=("server_name", "event_day", "query_id"),
 )
-MERGED_EVENTS = Table("merged_events", "event_id bigint")
+MERGED_EVENTS = Table("merged_events", "event_id bigint, event_day date")
 
 
 def publish_latest(runs: DataFrame, events: DataFrame, store_dir: str) -> None:
@@ -58,19 +58,19 @@ def merge_delivery(events: DataFrame, runs: DataFrame, store_dir: str) -> None:
     """Add a delivery's events to the days on which they ran, rewriting only the rows that they change.
 
     The ids of merged events are committed together with the history, so an event or a whole
-    delivery that comes again changes nothing.
+    delivery that comes again changes nothing. Both tables are read only for the delivery's range of
+    days, which Parquet's statistics turn into skipping the older files.
     """
     store = Store(events.sparkSession, store_dir, [DAILY_HISTORY, MERGED_EVENTS])
-    shaped = with_server_name(unique_events(events, "query_id", "ts", "query_time_us"), runs)
-    fresh = materialize(shaped.join(store.read(MERGED_EVENTS), "event_id", "left_anti"))
+    day = F.col("ts").cast("date")
+    same_days = F.col("event_day").between(*events.agg(F.min(day), F.max(day)).first())
+    shaped = with_server_name(unique_events(events, "query_id", "ts", "query_time_us", day.alias("event_day")), runs)
+    fresh = materialize(shaped.join(store.read(MERGED_EVENTS).where(same_days), "event_id", "left_anti"))
+
     key = list(DAILY_HISTORY.replaced_by)
-    added = (
-        fresh.withColumn("event_day", F.col("ts").cast("date"))
-        .groupBy(*key)
-        .agg(*count_and_time(), F.max("query_time_us").alias("max_time_us"), *seen_range())
-    )
+    added = fresh.groupBy(*key).agg(*count_and_time(), F.max("query_time_us").alias("max_time_us"), *seen_range())
     merged = (
-        added.unionByName(store.read(DAILY_HISTORY, within=added.select(*key)))
+        added.unionByName(store.read(DAILY_HISTORY, within=added.select(*key)).where(same_days))
         .groupBy(*key)
         .agg(
             F.expr("sum(query_count) AS query_count"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowfleet.filesystem import require_outside
-from slowfleet.functions.formats import text_line
+from slowfleet.filesystem import private_sibling, require_outside
 from slowfleet.operators.digest import anonymous_digest
 from slowfleet.operators.events import SHAPE, collections_fit, unique_events, with_shape
 from slowfleet.operators.slow_log import MEASURES, parse_records, record_texts
@@ -40,7 +39,7 @@ def digest_log_folder(
     the logs that gave no queries, and their earlier digests are withdrawn.
     """
     output_dir = output_dir or scratch_folder(spark, "digests")
-    private_dir = private_dir or scratch_folder(spark, "broken-records")
+    private_dir = private_dir or private_sibling(output_dir)
     require_outside(spark, private_dir, output_dir)
 
     records = materialize(
@@ -69,7 +68,7 @@ def digest_log_folder(
 def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
     """Write shipped chunks back as one log per collection. A long log is rotated into several files between records."""
     texts, fits = record_texts(chunks)
-    records = file_records(texts, LOG_FILE, text_line(F.col("text")), F.col("place"))
+    records = file_records(texts, LOG_FILE, F.col("text"), F.col("place"))
     write_text_files(records, log_dir, fits).write.format("noop").mode("append").save()
 
 

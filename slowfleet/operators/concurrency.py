@@ -4,7 +4,7 @@ Each question is answered by one ordered sweep over a timeline. Overlapping stat
 paired, so a busy table costs no more per statement than a quiet one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowfleet.functions.statements import is_write
@@ -16,6 +16,8 @@ from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import last_before, min_before, running, sum_before
 from slowfleet.scaling.staging import materialize
 
+TIMELINE = ["collection_id", "timeline"]
+
 
 def concurrency_peaks(events: DataFrame) -> DataFrame:
     """Return each collection's greatest number of running statements, when it was first reached, and its busy time."""
@@ -38,9 +40,9 @@ def concurrency_peaks(events: DataFrame) -> DataFrame:
 def lock_suspects(events: DataFrame, min_wait_us: int = 100_000) -> DataFrame:
     """For each statement that waited for a lock, count the writes then running on its tables and name the oldest.
 
-    Writes are grouped by the exact set of tables that they touch. A waiter probes the timeline of
-    every set that it shares a table with, and since a write is in one set only, the counts add up
-    without counting any write twice.
+    A write stands on the timeline of each of its tables and on that of its exact set of tables. A
+    waiter probes the timeline of its most widely written table, and those of the sets that hold
+    another of its tables but not that one. These share no write, so their counts add up.
     """
     shaped = materialize(
         unique_events(
@@ -55,51 +57,16 @@ def lock_suspects(events: DataFrame, min_wait_us: int = 100_000) -> DataFrame:
     )
     writes = shaped.where("holds_locks AND size(tables) > 0")
     waiters = shaped.where(f"lock_time_us >= {min_wait_us}")
+    probes = materialize(_probes(waiters, writes))
 
-    table_sets = (
-        writes.groupBy("collection_id", F.col("tables").alias("table_set"))
-        .agg(F.expr("min(start_us) AS active_from"), F.expr("max(start_us + query_time_us) AS active_to"))
-        .withColumn("shared_table", F.explode("table_set"))
-    )
-    probes = (
-        lookup(waiters.withColumn("shared_table", F.explode("tables")), table_sets, ["collection_id", "shared_table"])
-        .where("start_us >= active_from AND start_us < active_to")
-        .selectExpr(
-            *["collection_id", "table_set", "event_id", "start_us"],
-            "holds_locks AND tables = table_set AS own_set",
-            "start_us AS at_us",
-            "0 AS step",
-        )
-        .distinct()
-    )
-    # Time runs backwards: a write enters at its end and leaves at its start, after the probes of that instant.
-    write_steps = writes.selectExpr(
-        *["collection_id", "tables", "event_id", "start_us", "false"],
-        "stack(2, start_us + query_time_us, 1, start_us, -1)",
-    )
-    write = "struct(start_us, event_id)"
-    swept = running(
-        probes.unionAll(write_steps),
-        ["collection_id", "table_set"],
-        [F.desc("at_us"), F.abs("step"), F.desc("event_id")],
-        {
-            "active": sum_before(F.col("step")),
-            "oldest_unfinished": min_before(F.expr(f"if(step = 1, {write}, NULL)")),
-            "next_started": last_before(F.expr(f"if(step = -1, {write}, NULL)")),
-        },
-    )
-    # A waiter that is itself the oldest write can only have suspects that started at the same instant.
-    first_suspect = "CASE step WHEN 0 THEN oldest_unfinished WHEN -1 THEN next_started END"
-    suspects = (
-        swept.where("step <= 0")
-        .withColumn("suspect", F.expr(first_suspect))
-        .groupBy("event_id")
-        .agg(
-            F.expr("sum(active - int(own_set)) FILTER (WHERE step = 0) AS suspects"),
-            F.expr("min(suspect) FILTER (WHERE suspect.start_us <= start_us AND suspect.event_id != event_id) AS oldest"),
-        )
+    timelines = f"array_append(transform(tables, one -> {_table_timeline('one')}), {_set_timeline('tables')})"
+    posted = lookup(
+        writes.withColumn("timeline", F.explode(F.expr(timelines))),
+        probes.select(*TIMELINE).distinct(),
+        TIMELINE,
+        "left_semi",
     )
-    return waiters.join(suspects, "event_id", "left").selectExpr(
+    return waiters.join(_sweep_backwards(probes, posted), "event_id", "left").selectExpr(
         *["event_id", "collection_id", "query_id", "lock_time_us"],
         "coalesce(suspects, 0) AS suspect_count",
         "oldest.event_id AS first_suspect_id",
@@ -127,3 +94,68 @@ def repeated_runs(events: DataFrame, max_pause_seconds: int = 5, min_length: int
         .agg(*count_and_time())
         .where(f"query_count >= {min_length}")
     )
+
+
+def _table_timeline(table_sql: str) -> str:
+    return f"struct(array({table_sql}) AS tables, false AS exactly)"
+
+
+def _set_timeline(tables_sql: str) -> str:
+    return f"struct({tables_sql} AS tables, true AS exactly)"
+
+
+def _probes(waiters: DataFrame, writes: DataFrame) -> DataFrame:
+    """Return the timelines that each waiter looks at, and whether it stands on them itself."""
+    table = ["collection_id", "shared_table"]
+    table_sets = (
+        writes.groupBy("collection_id", F.col("tables").alias("table_set"))
+        .agg(F.expr("min(start_us) AS active_from"), F.expr("max(start_us + query_time_us) AS active_to"))
+        .withColumn("shared_table", F.explode("table_set"))
+    )
+    set_counts = table_sets.groupBy(*table).agg(F.count("*").alias("sets"))
+    widest = F.max(F.struct("sets", "shared_table")).over(Window.partitionBy("event_id"))["shared_table"]
+    waits = lookup(waiters.withColumn("shared_table", F.explode("tables")), set_counts, table).withColumn("widest", widest)
+
+    waiter = ["collection_id", "event_id", "start_us"]
+    on_tables = waits.where("shared_table = widest").selectExpr(
+        *waiter, f"{_table_timeline('widest')} AS timeline", "holds_locks AS sees_itself"
+    )
+    on_sets = (
+        lookup(waits.where("shared_table != widest"), table_sets, table)
+        .where("NOT array_contains(table_set, widest) AND start_us >= active_from AND start_us < active_to")
+        .selectExpr(*waiter, f"{_set_timeline('table_set')} AS timeline", "false AS sees_itself")
+    )
+    return on_tables.unionByName(on_sets.distinct())
+
+
+def _sweep_backwards(probes: DataFrame, writes: DataFrame) -> DataFrame:
+    """Return each waiter's number of `suspects` and the `oldest` of them.
+
+    Going back in time, a write enters at its end and leaves at its start, in both cases after the
+    probes of that instant. The oldest write that has entered is then the oldest one still running.
+    """
+    steps = writes.selectExpr(
+        *TIMELINE, "event_id", "start_us", "stack(2, start_us + query_time_us, 1, start_us, -1) AS (at_us, step)"
+    )
+    write = "struct(start_us, event_id)"
+    swept = running(
+        probes.selectExpr("*", "start_us AS at_us", "0 AS step").unionByName(steps, allowMissingColumns=True),
+        TIMELINE,
+        [F.desc("at_us"), F.abs("step"), F.desc("event_id")],
+        {
+            "active": sum_before(F.col("step")),
+            "oldest_entered": min_before(F.expr(f"if(step = 1, {write}, NULL)")),
+            "next_started": last_before(F.expr(f"if(step = -1, {write}, NULL)")),
+        },
+    )
+    # A waiter that is itself the oldest write can only have suspects that started at the same instant.
+    is_suspect = "other.start_us <= start_us AND other.event_id != event_id"
+    return (
+        swept.where("step <= 0")
+        .withColumn("other", F.expr("if(step = 0, oldest_entered, next_started)"))
+        .groupBy("event_id")
+        .agg(
+            F.expr("sum(active - int(sees_itself)) AS suspects"),
+            F.expr(f"min(other) FILTER (WHERE {is_suspect}) AS oldest"),
+        )
+    )

@@ -38,11 +38,15 @@ def clean_counters(status: DataFrame, statements: DataFrame) -> DataFrame:
     return _counter_reads(status, statements).groupBy("collection_id", "name").agg(F.max("value").alias("value"))
 
 
-def with_workload_metrics(servers: DataFrame, status: DataFrame, statements: DataFrame) -> DataFrame:
+def with_workload_metrics(
+    servers: DataFrame, status: DataFrame, statements: DataFrame, missing_qcache_as_zero: bool = False
+) -> DataFrame:
     """Return the supported rows of `profile_servers` with the ten metrics added.
 
     Rates are averages since server start, with two decimals. A metric whose counters are absent is
-    0, apart from the two hit ratios, which are 100 when nothing was requested.
+    0, apart from the two hit ratios, which are 100 when nothing was requested. Under
+    performance_schema the select rate also needs the query cache's counter, which MySQL 8.0 lacks;
+    `missing_qcache_as_zero` gives those servers their real rate.
     """
     names = [*STATUS_COUNTERS, *(prefix + kind for prefix in STATEMENT_PREFIXES.values() for kind in STATEMENT_TYPES)]
     counters = (
@@ -50,7 +54,8 @@ def with_workload_metrics(servers: DataFrame, status: DataFrame, statements: Dat
         .groupBy("collection_id")
         .agg(*[F.expr(f"max(if(name = '{name}', value, NULL)) AS `{name}`") for name in names])
     )
-    # performance_schema gives no select rate without the query cache's counter.
+    if missing_qcache_as_zero:
+        counters = counters.fillna({"qcache_hits": 0})
     selects = (
         f"if(counter_source = 'performance_schema', {_executed('select')} + qcache_hits,"
         f" {_total(_executed('select'), 'qcache_hits')})"

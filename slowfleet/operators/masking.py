@@ -33,9 +33,12 @@ ship_with_tasks(replacement.__name__)
 
 
 def selected_plans(plan_files: DataFrame) -> DataFrame:
-    """Return each readable plan once, leaving out the other files in a collection's folder."""
+    """Return the readable plans, leaving out the other files in a collection's folder.
+
+    Resent copies remain. Most steps remove them from a far smaller result, or aren't changed by them.
+    """
     plans = plan_files.where(F.col("plan_text").isNotNull() & is_plan_file(F.col("file_name")))
-    return spread(plans.select(*FILE, "plan_text"), *FILE).distinct()
+    return spread(plans.select(*FILE, "plan_text"), *FILE)
 
 
 def numbered_lines(files: DataFrame, text: str = "plan_text") -> DataFrame:
@@ -63,7 +66,7 @@ def build_dictionary(lines: DataFrame) -> DataFrame:
 
 def sanitize(plan_files: DataFrame) -> DataFrame:
     """Return (collection_id, file_name, masked_text) for every plan, masked with its collection's literals."""
-    plans = materialize(selected_plans(plan_files))
+    plans = selected_plans(plan_files)
     return mask_plans(plans, build_dictionary(numbered_lines(plans)))
 
 
@@ -83,7 +86,8 @@ def mask_plans(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("collection_id")
         .agg(F.expr(f"sum(text_bytes) DIV {limit} + 1 AS buckets"), F.expr(f"sum(literal_bytes) <= {limit} AS fits"))
     )
-    plans = lookup(plans, sizes, ["collection_id"]).withColumn("bucket", F.expr("pmod(xxhash64(file_name), buckets)"))
+    plans = lookup(plans.distinct(), sizes, ["collection_id"])
+    plans = plans.withColumn("bucket", F.expr("pmod(xxhash64(file_name), buckets)"))
     dictionary = lookup(dictionary, sizes, ["collection_id"])
 
     routed = dictionary.where("fits").selectExpr(

@@ -21,7 +21,7 @@ def by_shape(plan_rows: DataFrame) -> DataFrame:
 def list_accesses(plans: DataFrame) -> DataFrame:
     """Return one numbered row per table access of each plan, with its access type, index and estimated rows."""
     listed = plans.select(*FILE, F.posexplode(table_accesses(F.col("plan_text"))).alias("index", "access"))
-    return listed.selectExpr(*FILE, "index + 1 AS access_no", "access.*")
+    return listed.selectExpr(*FILE, "index + 1 AS access_no", "access.*").distinct()
 
 
 def attach_plans(events: DataFrame, masked_plans: DataFrame) -> DataFrame:

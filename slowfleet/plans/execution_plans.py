@@ -9,22 +9,22 @@ from slowfleet.plans.inputs import Fleet
 
 def scan_plan_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """The plans in each collection's folder as numbered lines, without its other files."""
-    return masking.numbered_lines(Fleet(spark, input_dir).plans)
+    return masking.numbered_lines(Fleet(spark, input_dir).plans.distinct())
 
 
 def quoted_literals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distinct single-quoted values in each collection's plans."""
-    return masking.single_quoted_literals(scan_plan_files(spark, input_dir))
+    return masking.single_quoted_literals(masking.numbered_lines(Fleet(spark, input_dir).plans))
 
 
 def condition_literals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distinct double-quoted values in the condition and message lines of each collection's plans."""
-    return masking.condition_line_literals(scan_plan_files(spark, input_dir))
+    return masking.condition_line_literals(masking.numbered_lines(Fleet(spark, input_dir).plans))
 
 
 def literal_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every literal in a collection's plans with the code that hides it. No job publishes this."""
-    return masking.build_dictionary(scan_plan_files(spark, input_dir))
+    return masking.build_dictionary(masking.numbered_lines(Fleet(spark, input_dir).plans))
 
 
 def mask_literals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ class Fleet(Exports):
 
     @property
     def plans(self) -> DataFrame:
-        """Each readable plan file once, unmasked."""
+        """The readable plan files, unmasked and with resent copies."""
         return selected_plans(self.table("plan_files"))
 
     @property

@@ -12,9 +12,15 @@ def scan_counters(spark: SparkSession, input_dir: str) -> DataFrame:
     return Fleet(spark, input_dir).counters
 
 
-def statement_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Selects, inserts, updates and deletes per second, and the query cache hit ratio."""
-    return _metrics(spark, input_dir, *counters.STATEMENT_METRICS)
+def statement_rates(spark: SparkSession, input_dir: str, missing_qcache_as_zero: bool = False) -> DataFrame:
+    """Selects, inserts, updates and deletes per second, and the query cache hit ratio.
+
+    A MySQL 8.0 server has no query cache counter, and so a select rate of 0 unless `missing_qcache_as_zero` is set.
+    """
+    fleet = Fleet(spark, input_dir)
+    status, statements = fleet.table("status_counters"), fleet.table("statement_counters")
+    measured = counters.with_workload_metrics(fleet.servers, status, statements, missing_qcache_as_zero)
+    return measured.select("collection_id", *counters.STATEMENT_METRICS)
 
 
 def engine_ratios(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -27,10 +27,13 @@ def table_list(spark: SparkSession, input_dir: str) -> DataFrame:
     return entries.where("table_entry IS NOT NULL").drop("command_text")
 
 
-def schema_info(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each table in the slow workload with its definition, unless that is missing or must wait for off-peak hours."""
+def schema_info(spark: SparkSession, input_dir: str, allow_refresh: bool = False) -> DataFrame:
+    """Each table in the slow workload with its definition, unless that is missing or deferred.
+
+    Definitions wait where reading them would refresh statistics; `allow_refresh` agrees to that for all servers.
+    """
     fleet = Fleet(spark, input_dir)
-    deferred = tables.deferred_collections(fleet.servers)
+    deferred = None if allow_refresh else tables.deferred_collections(fleet.servers)
     return tables.with_definitions(tables.workload_tables(fleet.events), fleet.definitions, deferred)
 
 

@@ -71,7 +71,7 @@ class Store:
         schema = f"{table.schema}, _cleared boolean, commit string"
         rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         if within is not None:
-            rows = lookup(rows, within, within.columns, "left_semi")
+            rows = lookup(rows, within.distinct(), within.columns, "left_semi")
         if table.replaced_by and len(paths) > 1:
             newest = rows.groupBy(*table.replaced_by).agg(F.max("commit").alias("commit"))
             rows = lookup(rows, newest, newest.columns, "left_semi")

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slowfleet.filesystem import list_names
+from slowfleet.sources.folders import read_plan_folders
 from slowfleet.sources.schemas import SCHEMAS
 
 # Reader options by format, in order of preference. In CSV, \N is a null, as in MySQL's own dumps.
@@ -17,7 +18,10 @@ FORMAT_OPTIONS = {
 
 
 class Exports:
-    """Reads `<table>.parquet`, `.orc`, `.json` or `.csv`, a file or a folder, with its declared schema."""
+    """Reads `<table>.parquet`, `.orc`, `.json` or `.csv`, a file or a folder, with its declared schema.
+
+    Plans may instead lie as raw files in `plan_files/collection_id=<n>/`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -29,6 +33,8 @@ class Exports:
             if f"{name}.{file_format}" in self._entries:
                 path = f"{self.folder}/{name}.{file_format}"
                 return self.spark.read.load(path, file_format, SCHEMAS[name], **options)
+        if name == "plan_files" and name in self._entries:
+            return read_plan_folders(self.spark, f"{self.folder}/{name}")
         raise FileNotFoundError(f"{self.folder} has no export of {name} as {', '.join(FORMAT_OPTIONS)}")
 
     @cached_property

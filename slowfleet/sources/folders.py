@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,14 +12,21 @@ from pyspark.sql import functions as F
 
 from slowfleet.filesystem import open_with_arrow, qualified
 from slowfleet.functions.log_records import RECORD_MARKER
-from slowfleet.scaling.python_tasks import ship_with_tasks
+from slowfleet.functions.plan_text import PLAN_SUFFIX
+from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
 from slowfleet.session import session_settings
+from slowfleet.sources.schemas import SCHEMAS
 
 COLLECTION_FOLDER = re.compile("collection_id=(-?[0-9]+)")
 
 
 def read_collection_files(
-    spark: SparkSession, folders: Sequence[str], name_glob: str, file_format: str, schema: str, **options: str
+    spark: SparkSession,
+    folders: Sequence[str],
+    name_glob: str,
+    file_format: str,
+    schema: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read matching files below the folders, adding `collection_id`, `file_name`, `file_path` and `block_start`."""
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_glob, **options)
@@ -44,12 +52,12 @@ def list_collections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_plan_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the `*.txt` files of each collection's folder in the form of the `plan_files` table.
-
-    Spark's readers pass over files of zero bytes, so these have no row.
-    """
-    files = read_collection_files(spark, [folder], "*.txt", "text", "plan_text string", wholetext="true")
-    return files.select("collection_id", "file_name", "plan_text")
+    """Return the `*.txt` files of each collection's folder in the form of the `plan_files` table."""
+    files = read_collection_files(spark, [folder], f"*{PLAN_SUFFIX}", "binaryFile")
+    with_text = files.selectExpr("collection_id", "file_name", "CAST(content AS string) AS plan_text")
+    find_empty = partial(_empty_plans, qualified(spark, folder))
+    empty = stream_groups(list_collections(spark, folder), ["collection_id"], [], find_empty, SCHEMAS["plan_files"])
+    return with_text.unionByName(empty)
 
 
 def read_log_folders(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
@@ -69,6 +77,14 @@ def read_log_folders(spark: SparkSession, folder: str, name_glob: str = "*") ->
     )
 
 
+def _empty_plans(folder_uri: str, key: tuple, _: Iterator[tuple]) -> Iterator[tuple]:
+    """List a collection's plan files of zero bytes, which Spark's readers pass over."""
+    filesystem, folder = open_with_arrow(folder_uri)
+    for entry in filesystem.get_file_info(FileSelector(f"{folder}/collection_id={key[0]}", recursive=True)):
+        if entry.size == 0 and entry.base_name.endswith(PLAN_SUFFIX):
+            yield key[0], entry.base_name, ""
+
+
 def _flag_file_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Flag each file's first piece, the only one that follows no marker. Spark gives text rows no index."""
     last = pa.array([""])

@@ -16,7 +16,7 @@ from slowfleet.scaling.running import last_before, running
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sources.exports import Exports
-from slowfleet.streaming.runner import backfill, start_committing
+from slowfleet.streaming.runner import arriving, start_committing
 
 QUIET_SECONDS = 60
 MIN_BURST_EVENTS = 10
@@ -43,7 +43,7 @@ def start_burst_detection(events: DataFrame, store_dir: str, interval: str | Non
 
     def changes(batch: DataFrame) -> list[Change]:
         added = materialize(batch.groupBy(*MINUTE, "query_id").agg(*count_and_time(), *seen_range()))
-        earlier = store.read(MINUTE_LOAD, within=added.select("collection_id").distinct())
+        earlier = store.read(MINUTE_LOAD, within=added.select("collection_id"))
         load = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         minutes = materialize(_minutes_of_changed_bursts(load))
         bursts = (
@@ -68,12 +68,14 @@ def read_bursts(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_table(spark, store_dir, BURSTS).drop("first_minute")
 
 
-def stream_slow_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Detect the bursts in the exported events, and return the final table."""
-    store_dir = scratch_folder(spark, "bursts")
-    with backfill(Exports(spark, input_dir), "slow_events") as events:
-        start_burst_detection(events, store_dir).awaitTermination()
-    return read_bursts(spark, store_dir)
+def stream_slow_bursts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Bring the table of bursts up to date with the exported events, and return it."""
+    output_dir = output_dir or scratch_folder(spark, "bursts")
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+        start_burst_detection(events, output_dir, interval).awaitTermination()
+    return read_bursts(spark, output_dir)
 
 
 def _minutes_of_changed_bursts(load: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slowfleet.filesystem import require_outside
+from slowfleet.filesystem import private_sibling, require_outside
 from slowfleet.operators.events import IS_VALID, unique_events
 from slowfleet.scaling.staging import scratch_folder
 from slowfleet.sources.exports import Exports
-from slowfleet.streaming.runner import backfill, start
+from slowfleet.streaming.runner import arriving, await_all, start
 
 IS_LATE = "coalesce(shipped_at > ts + INTERVAL 1 HOUR, false) AS late"
 REJECTION_REASON = """
@@ -58,10 +58,16 @@ def read_routed_events(spark: SparkSession, output_dir: str, private_dir: str) -
     )
 
 
-def stream_event_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_event_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    private_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Ingest the exported events as a stream, and return where each one went."""
-    output_dir, private_dir = scratch_folder(spark, "events"), scratch_folder(spark, "quarantine")
-    with backfill(Exports(spark, input_dir), "slow_events") as events:
-        for query in start_ingest(events, output_dir, private_dir):
-            query.awaitTermination()
+    output_dir = output_dir or scratch_folder(spark, "events")
+    private_dir = private_dir or private_sibling(output_dir)
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+        await_all(start_ingest(events, output_dir, private_dir, interval))
     return read_routed_events(spark, output_dir, private_dir)

@@ -15,12 +15,12 @@ from slowfleet.operators.events import with_shape
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sources.exports import Exports
-from slowfleet.streaming.runner import backfill, start_committing
+from slowfleet.streaming.runner import arriving, start_committing
 
 CHUNK_EDGES = Table(
     "chunk_edges",
     "collection_id bigint, chunk_no bigint, head string, tail string, starts_with_marker boolean, "
-    "ends_line boolean, piece_count int",
+    "ends_in_marker boolean, ends_line boolean, piece_count int",
 )
 INNER_RECORDS = Table(
     "inner_records",
@@ -40,7 +40,7 @@ def start_log_tail(chunks: DataFrame, store_dir: str, interval: str | None = Non
 
     def changes(batch: DataFrame) -> list[Change]:
         fresh = materialize(batch.distinct().join(store.read(CHUNK_EDGES), slow_log.CHUNK, "left_anti"))
-        grown = fresh.select("collection_id").distinct()
+        grown = fresh.select("collection_id")
         new_edges = slow_log.chunk_edges(fresh)
         new_records = materialize(_parsed(slow_log.inner_texts(fresh)))
 
@@ -58,12 +58,14 @@ def start_log_tail(chunks: DataFrame, store_dir: str, interval: str | None = Non
     return start_committing(chunks, store, changes, interval)
 
 
-def stream_log_tail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow the exported chunks in the order of their delivery, and return the final totals."""
-    store_dir = scratch_folder(spark, "log-tail")
-    with backfill(Exports(spark, input_dir), "slow_log_chunks") as chunks:
-        start_log_tail(chunks, store_dir).awaitTermination()
-    return read_table(spark, store_dir, LOG_TOTALS)
+def stream_log_tail(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Follow the exported log chunks in their order of delivery, and return the totals per database and shape."""
+    output_dir = output_dir or scratch_folder(spark, "log-tail")
+    with arriving(Exports(spark, input_dir), "slow_log_chunks", output_dir) as chunks:
+        start_log_tail(chunks, output_dir, interval).awaitTermination()
+    return read_table(spark, output_dir, LOG_TOTALS)
 
 
 def _parsed(texts: DataFrame) -> DataFrame:

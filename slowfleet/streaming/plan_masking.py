@@ -7,7 +7,7 @@ their raw text and rewritten under the same name, so no less masked copy stays i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slowfleet.filesystem import require_outside
+from slowfleet.filesystem import private_sibling, require_outside
 from slowfleet.operators.masking import FILE, build_dictionary, mask_plans, numbered_lines, selected_plans
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.package_files import masked_plan_files
@@ -15,7 +15,7 @@ from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sinks.text_files import write_text_files
 from slowfleet.sources.exports import Exports
 from slowfleet.sources.folders import read_plan_folders
-from slowfleet.streaming.runner import backfill, start_committing
+from slowfleet.streaming.runner import arriving, start_committing
 
 RAW_PLANS = Table("raw_plans", "collection_id bigint, file_name string, plan_text string")
 LITERALS = Table("literals", "collection_id bigint, literal string, code string")
@@ -31,12 +31,12 @@ def start_plan_masking(plan_files: DataFrame, output_dir: str, private_dir: str,
     store = Store(spark, private_dir, [RAW_PLANS, LITERALS, PUBLISHED_PLANS])
 
     def changes(batch: DataFrame) -> list[Change]:
-        new_plans = materialize(selected_plans(batch).join(store.read(RAW_PLANS), FILE, "left_anti"))
-        known = store.read(LITERALS, within=new_plans.select("collection_id").distinct())
+        new_plans = materialize(selected_plans(batch).distinct().join(store.read(RAW_PLANS), FILE, "left_anti"))
+        known = store.read(LITERALS, within=new_plans.select("collection_id"))
         found = build_dictionary(numbered_lines(new_plans))
         new_literals = materialize(found.join(known, ["collection_id", "literal"], "left_anti"))
 
-        revealing = new_literals.select("collection_id").distinct()
+        revealing = new_literals.select("collection_id")
         plans = new_plans.unionByName(store.read(RAW_PLANS, within=revealing))
         masked = mask_plans(plans, new_literals.unionByName(known)).selectExpr("*", "sha2(masked_text, 256) AS checksum")
         changed = materialize(masked.join(store.read(PUBLISHED_PLANS, within=revealing), [*FILE, "checksum"], "left_anti"))
@@ -50,12 +50,19 @@ def read_masked_plans(spark: SparkSession, output_dir: str, private_dir: str) ->
     """Return (collection_id, file_name, masked_text) as the shared files hold it, empty files included."""
     names = read_table(spark, private_dir, PUBLISHED_PLANS).selectExpr(*FILE, "substring_index(path, '/', -1) AS on_disk")
     texts = read_plan_folders(spark, output_dir).withColumnRenamed("file_name", "on_disk")
-    return names.join(texts, ["collection_id", "on_disk"], "left").selectExpr(*FILE, "nvl(plan_text, '') AS masked_text")
+    return names.join(texts, ["collection_id", "on_disk"]).selectExpr(*FILE, "plan_text AS masked_text")
 
 
-def stream_plan_masking(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mask the exported plans as a stream in which a collection's files come apart, and return the final files."""
-    output_dir, private_dir = scratch_folder(spark, "masked-plans"), scratch_folder(spark, "raw-plans")
-    with backfill(Exports(spark, input_dir), "plan_files") as plan_files:
-        start_plan_masking(plan_files, output_dir, private_dir).awaitTermination()
+def stream_plan_masking(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    private_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Mask the exported plans as a stream in which a collection's files come apart, and return the shared files."""
+    output_dir = output_dir or scratch_folder(spark, "masked-plans")
+    private_dir = private_dir or private_sibling(output_dir)
+    with arriving(Exports(spark, input_dir), "plan_files", output_dir) as plan_files:
+        start_plan_masking(plan_files, output_dir, private_dir, interval).awaitTermination()
     return read_masked_plans(spark, output_dir, private_dir)

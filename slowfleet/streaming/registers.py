@@ -16,7 +16,7 @@ from slowfleet.operators.settings import successful_reads
 from slowfleet.plans.inputs import Fleet
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
-from slowfleet.streaming.runner import backfill, start_committing
+from slowfleet.streaming.runner import arriving, start_committing
 
 SHAPE_REGISTER = Table(
     "shape_register",
@@ -59,20 +59,26 @@ def start_current_settings(reads: DataFrame, runs: DataFrame, store_dir: str, in
     return start_committing(successful_reads(reads), store, changes, interval)
 
 
-def stream_new_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the register of first slow sightings from the exported events, and return its final state."""
-    fleet, store_dir = Fleet(spark, input_dir), scratch_folder(spark, "shape-register")
-    with backfill(fleet, "slow_events") as events:
-        start_shape_register(events, fleet.runs, store_dir).awaitTermination()
-    return read_table(spark, store_dir, SHAPE_REGISTER)
+def stream_new_shapes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Update and return the register of when each shape first turned slow on each server."""
+    fleet = Fleet(spark, input_dir)
+    output_dir = output_dir or scratch_folder(spark, "shape-register")
+    with arriving(fleet, "slow_events", output_dir) as events:
+        start_shape_register(events, fleet.runs, output_dir, interval).awaitTermination()
+    return read_table(spark, output_dir, SHAPE_REGISTER)
 
 
-def stream_current_settings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the table of current settings from the exported reads, and return its final state."""
-    fleet, store_dir = Fleet(spark, input_dir), scratch_folder(spark, "current-settings")
-    with backfill(fleet, "server_variables") as reads:
-        start_current_settings(reads, fleet.runs, store_dir).awaitTermination()
-    return read_table(spark, store_dir, CURRENT_SETTINGS)
+def stream_current_settings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Bring every server's current settings up to date with the exported reads, and return them."""
+    fleet = Fleet(spark, input_dir)
+    output_dir = output_dir or scratch_folder(spark, "current-settings")
+    with arriving(fleet, "server_variables", output_dir) as reads:
+        start_current_settings(reads, fleet.runs, output_dir, interval).awaitTermination()
+    return read_table(spark, output_dir, CURRENT_SETTINGS)
 
 
 def _new_winners(

@@ -1,23 +1,26 @@
-"""Starting streaming jobs, and backfilling them from an exported table."""
+"""Starting streaming jobs, and feeding them from an exported table."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slowfleet.filesystem import list_names
+from slowfleet.filesystem import list_names, qualified
 from slowfleet.functions.times import epoch_micros
-from slowfleet.scaling.staging import input_bytes, scratch_folder
+from slowfleet.scaling.staging import input_bytes, shared_folder, spread
 from slowfleet.session import session_settings
 from slowfleet.sinks.store import Change, Store
 from slowfleet.sources.deliveries import in_batches, read_inbox
 from slowfleet.sources.exports import Exports
 
-BACKFILL_BATCHES = 3
+MIN_BATCHES = 3
+POLL_SECONDS = 5
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+MAX_STATE_PARTITIONS = 20_000
 # When each table's rows arrived. Plan files carry no time and are dealt out by name.
 ARRIVAL_TIMES = {"slow_events": "shipped_at", "slow_log_chunks": "shipped_at", "server_variables": "fetched_at"}
 
@@ -28,6 +31,16 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_committing(
     stream: DataFrame, store: Store, changes: Callable[[DataFrame], list[Change]], interval: str | None
 ) -> StreamingQuery:
@@ -47,20 +60,33 @@ def start_committing(
 
 
 @contextmanager
-def backfill(exports: Exports, table: str, batches: int = BACKFILL_BATCHES) -> Iterator[DataFrame]:
-    """Yield all rows of an exported table, unchanged, as a stream of several batches in their order of arrival.
+def arriving(exports: Exports, table: str, output_dir: str) -> Iterator[DataFrame]:
+    """Yield all rows of an exported table, unchanged, as a stream of several batches for the job in `output_dir`.
 
-    A query keeps the number of state partitions that it starts with, so inside the block that
-    number follows the size of the table.
+    A folder of Parquet files is followed where it lies, so a later run reads only the new files.
+    Any other export is first cut back into deliveries, in their order of arrival. A query keeps the
+    number of state partitions that it starts with, so inside the block that follows the table's size.
     """
     spark = exports.spark
     rows = exports.table(table)
-    arrival = epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
-    inbox_dir = scratch_folder(spark, "inbox")
-    for delivery in in_batches(rows, arrival, batches):
-        delivery.write.mode("append").parquet(inbox_dir)
-    files = sum(name.endswith(".parquet") for name in list_names(spark, inbox_dir))
+    inbox_dir = f"{exports.folder}/{table}.parquet"
+    files = _count_data_files(spark, inbox_dir)
+    if files < MIN_BATCHES:
+        # The job's checkpoint names the inbox, so a restart must find it in the same place.
+        job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, output_dir))
+        inbox_dir = f"{shared_folder(spark)}/inbox-{job.hex}"
+        for delivery in in_batches(rows, _arrival(table), MIN_BATCHES):
+            spread(delivery).write.mode("append").parquet(inbox_dir)
+        files = _count_data_files(spark, inbox_dir)
 
     partitions = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_STATE_PARTITION)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        yield read_inbox(spark, table, inbox_dir, math.ceil(files / batches))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": min(partitions, MAX_STATE_PARTITIONS)}):
+        yield read_inbox(spark, table, inbox_dir, math.ceil(files / MIN_BATCHES))
+
+
+def _arrival(table: str) -> Column:
+    return epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
+
+
+def _count_data_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in list_names(spark, folder))

@@ -13,7 +13,7 @@ from slowfleet.operators.events import SHAPE, unique_events
 from slowfleet.scaling.staging import scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sources.exports import Exports
-from slowfleet.streaming.runner import backfill, start_committing
+from slowfleet.streaming.runner import arriving, start_committing
 
 RUNNING_DIGEST = Table(
     "running_digest",
@@ -54,20 +54,24 @@ def start_load_windows(events: DataFrame, store_dir: str, interval: str | None =
     return _start_storing(windows, LOAD_WINDOWS, store_dir, interval)
 
 
-def stream_running_digest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the running digest from the exported events, and return its final state."""
-    store_dir = scratch_folder(spark, "running-digest")
-    with backfill(Exports(spark, input_dir), "slow_events") as events:
-        start_running_digest(events, store_dir).awaitTermination()
-    return read_table(spark, store_dir, RUNNING_DIGEST)
+def stream_running_digest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Bring the running digest up to date with the exported events, and return it."""
+    output_dir = output_dir or scratch_folder(spark, "running-digest")
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+        start_running_digest(events, output_dir, interval).awaitTermination()
+    return read_table(spark, output_dir, RUNNING_DIGEST)
 
 
-def stream_load_windows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the load windows from the exported events, and return their final state."""
-    store_dir = scratch_folder(spark, "load-windows")
-    with backfill(Exports(spark, input_dir), "slow_events") as events:
-        start_load_windows(events, store_dir).awaitTermination()
-    return read_table(spark, store_dir, LOAD_WINDOWS)
+def stream_load_windows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Bring each collection's sliding windows of load up to date with the exported events, and return them."""
+    output_dir = output_dir or scratch_folder(spark, "load-windows")
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+        start_load_windows(events, output_dir, interval).awaitTermination()
+    return read_table(spark, output_dir, LOAD_WINDOWS)
 
 
 def _start_storing(totals: DataFrame, table: Table, store_dir: str, interval: str | None) -> StreamingQuery:

@@ -3,6 +3,7 @@ import random
 from slowfleet.functions.literals import condition_values, literal_code, single_quoted_values
 from slowfleet.jobs.plan_sharing import sanitize_plan_folder
 from slowfleet.operators.masking import audit_leaks, sanitize
+from slowfleet.plans.execution_plans import scan_plan_files
 from slowfleet.sinks.publication import Publication
 from tests import brute_force
 from tests.support import evaluate, frame, published_texts, rows_of
@@ -82,13 +83,18 @@ def test_a_very_long_literal_is_masked_wherever_it_stands(spark, any_group_size)
 
 
 def test_plan_folders_are_published_masked_under_their_own_names(spark, tmp_path):
-    folder = tmp_path / "Raw 1" / "collection_id=7"
+    folder = tmp_path / "Raw 1" / "plan_files" / "collection_id=7"
     folder.mkdir(parents=True)
-    for name, text in {"A1.txt": "n = 'bob'\r\n", "slow,late+.txt": "bob", "notes.txt": "'n'", "B.TXT": "'n'"}.items():
+    files = {"A1.txt": "n = 'bob'\r\n", "slow,late+.txt": "bob", "E.txt": "", "notes.txt": "'n'", "B.TXT": "'n'"}
+    for name, text in files.items():
         (folder / name).write_bytes(text.encode())
+    lines = scan_plan_files(spark, tmp_path / "Raw 1")
+    assert rows_of(lines) == [(7, "A1.txt", 1, "n = 'bob'\r"), (7, "slow,late+.txt", 1, "bob")]
+
     sanitize_plan_folder(spark, folder.parent, tmp_path / "shared 50%")
     assert published_texts(Publication(spark, tmp_path / "shared 50%")) == {
         "collection_id=7/plans/A1.txt": "n = 'alpha'\r\n",
+        "collection_id=7/plans/E.txt": "",
         "collection_id=7/plans/slow,late+.txt": "alpha",
     }
 

@@ -49,8 +49,9 @@ def test_records_do_not_depend_on_where_chunks_are_cut(spark, any_group_size, si
     assert rows_of(scan_chunks(in_chunks(spark, LOG, size))) == RECORDS
 
 
-def test_a_log_shipped_record_by_record_is_not_sewn_into_one_piece(spark):
-    chunks = in_chunks(spark, log_record() * 20, len(log_record()))
+@pytest.mark.parametrize("piece", [log_record(), "this is no slow log\n"], ids=["one record each", "no records"])
+def test_chunks_without_an_inner_record_break_are_not_sewn_into_one_piece(spark, piece):
+    chunks = in_chunks(spark, piece * 20, len(piece))
     assert rows_of(seam_texts(chunk_edges(chunks), fits=True), "place.index") == [(0,)] * 20
 
 
@@ -66,7 +67,7 @@ def test_files_give_the_same_records_however_they_are_split_or_compressed(spark,
 
 def test_restored_files_hold_the_shipped_log(spark, any_group_size, tmp_path):
     restore_log_files(in_chunks(spark, LOG, 100), tmp_path)
-    assert "".join(path.read_text() for path in sorted(tmp_path.glob("collection_id=1/slow*.log"))) == LOG + "\n"
+    assert "".join(path.read_text() for path in sorted(tmp_path.glob("collection_id=1/slow*.log"))) == LOG
 
 
 def test_digest_sets_broken_records_aside_and_reports_logs_without_queries(spark, tmp_path):

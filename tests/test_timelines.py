@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from slowfleet.operators.concurrency import concurrency_peaks, lock_suspects, repeated_runs
 from tests.support import START, at, event, frame, rows_of
 
@@ -23,8 +25,9 @@ def test_suspects_are_counted_once_and_never_include_the_waiter(spark, any_group
 
 
 def test_a_pile_up_on_one_table_is_counted_without_pairing_its_statements(spark):
-    one = frame(spark, "slow_events", [event(0, "UPDATE a SET x = 1", **WAITED)])
+    one = frame(spark, "slow_events", [event(0, **WAITED)])
     pile = one.selectExpr("explode(sequence(1L, 60000L)) AS event_id", "* EXCEPT (event_id)")
+    pile = pile.withColumn("sql_text", F.expr("concat('INSERT INTO tmp_', event_id, ' SELECT * FROM a')"))
     counts = lock_suspects(pile).groupBy("suspect_count", "first_suspect_id").count()
     assert rows_of(counts) == [(59_999, 1, 59_999), (59_999, 2, 1)]
 

@@ -24,9 +24,9 @@ _CLAUSES = {
 }
 _USAGES = {"where": "filter", "having": "filter", "on": "filter", "using": "join", "group": "group", "order": "sort"}
 _KEYWORDS = frozenset(
-    """all and any as asc between binary by case collate cross current_date current_time current_timestamp desc distinct
-    div else end escape exists false force from ignore in inner interval is lateral left like low_priority mod natural not
-    null or outer over partition recursive regexp right rlike rollup then true use when xor""".split()
+    """all and any as asc between binary by case collate cross current_date current_time current_timestamp desc
+    distinct div else end escape exists false force from ignore in inner interval is lateral left like low_priority mod
+    natural not null or outer over partition recursive regexp right rlike rollup then true use when xor""".split()
 )
 _COMPARISONS = {
     **dict.fromkeys(["=", "<=>", "in", "is"], "equality"),

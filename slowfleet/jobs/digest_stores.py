@@ -45,7 +45,9 @@ def publish_latest(runs: DataFrame, events: DataFrame, store_dir: str) -> None:
     store.commit(Change(LATEST_RUNS, winners), Change(LATEST_DIGEST, digest, cleared=winners))
 
 
-def republish_latest_digest(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def republish_latest_digest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Publish the collections in the order of their registration, and return the one current digest per server."""
     fleet = Fleet(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark, "latest-digest")
@@ -83,7 +85,9 @@ def merge_delivery(events: DataFrame, runs: DataFrame, store_dir: str) -> None:
     store.commit(Change(DAILY_HISTORY, merged), Change(MERGED_EVENTS, fresh))
 
 
-def merge_digest_history(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_digest_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the events in the order of their delivery, and return each server's daily history of shapes."""
     fleet = Fleet(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark, "digest-history")

@@ -21,7 +21,9 @@ BROKEN_RECORDS = Table(
     "broken_records", "collection_id bigint, file_path string, parse_error string, text string", ("collection_id",)
 )
 LOG_SUMMARY = Table(
-    "log_summary", "collection_id bigint, status string, valid_records bigint, broken_records bigint", ("collection_id",)
+    "log_summary",
+    "collection_id bigint, status string, valid_records bigint, broken_records bigint",
+    ("collection_id",),
 )
 
 
@@ -30,7 +32,11 @@ class BrokenLogError(ValueError):
 
 
 def digest_log_folder(
-    spark: SparkSession, log_dir: str, output_dir: str | None = None, private_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    log_dir: str,
+    output_dir: str | None = None,
+    private_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Digest the log files in `log_dir/collection_id=<n>/`, publish the digests and return what they hold.
 
@@ -44,7 +50,11 @@ def digest_log_folder(
 
     records = materialize(
         with_shape(parse_records(read_log_folders(spark, log_dir))).selectExpr(
-            *[*SHAPE, "fingerprint", "ts", *MEASURES, "valid"],
+            *SHAPE,
+            "fingerprint",
+            "ts",
+            *MEASURES,
+            "valid",
             "if(valid, NULL, struct(place.file_path, parse_error, text)) AS broken",
         )
     )
@@ -73,7 +83,11 @@ def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
 
 
 def digest_slow_log_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, private_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    private_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Restore the shipped raw logs as files, and publish and return their digests as `digest_log_folder` does."""
     log_dir = scratch_folder(spark, "slow-logs")

@@ -36,7 +36,8 @@ def predict_held_out(events: DataFrame) -> DataFrame:
     features = F.expr(f"array({', '.join([*logs, *(f'pow({log}, 2)' for log in logs), *flags])})")
     examples = materialize(
         shaped.select(
-            *["event_id", *SHAPE],
+            "event_id",
+            *SHAPE,
             features.alias("features"),
             F.expr("log1p(query_time_us) AS log_time"),
             F.expr(f"event_id % {HOLD_OUT_EVERY} = 0 AS held_out"),
@@ -61,7 +62,11 @@ def predict_held_out(events: DataFrame) -> DataFrame:
         scored = lookup(scored, offsets, keys, "left")
         scored = scored.withColumn("prediction", F.expr("prediction + coalesce(`offset`, 0)")).drop("offset")
     return scored.where("held_out").select(
-        "event_id", "collection_id", "log_time", F.col("prediction").alias("predicted_log_time"), baseline.alias("baseline")
+        "event_id",
+        "collection_id",
+        "log_time",
+        F.col("prediction").alias("predicted_log_time"),
+        baseline.alias("baseline"),
     )
 
 

@@ -42,4 +42,6 @@ def cluster_workloads(servers_with_metrics: DataFrame, clusters: int = 4) -> Dat
     )
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(METRICS)))
     # There is one centre per cluster.
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr("collection_id", "cluster", f"sqrt({squares}) AS distance")
+    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
+        "collection_id", "cluster", f"sqrt({squares}) AS distance"
+    )

@@ -4,7 +4,7 @@ The savings are estimates for ranking the proposals. They follow the usual rules
 takes the columns compared for equality, then one range column or else the sort columns.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowfleet.functions.statements import backticked
@@ -61,15 +61,22 @@ def propose_indexes(
         merged.withColumn("advice_rank", F.row_number().over(by_saving))
         .where(f"advice_rank <= {per_collection}")
         .select(
-            *["collection_id", "advice_rank", "db", "table_name", "index_columns"],
-            *["shape_count", "full_scan_shapes", "query_count", "total_time_us"],
+            "collection_id",
+            "advice_rank",
+            "db",
+            "table_name",
+            "index_columns",
+            "shape_count",
+            "full_scan_shapes",
+            "query_count",
+            "total_time_us",
             F.col("saving_us").alias("estimated_saving_us"),
             F.format_string("ALTER TABLE %s ADD INDEX (%s)", quoted_table(), column_list).alias("command_text"),
         )
     )
 
 
-def _summed_figures() -> list:
+def _summed_figures() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("full_scan_shapes", "query_count", "total_time_us", "saving_us")]
 
 
@@ -78,7 +85,7 @@ def _wished_indexes(events: DataFrame, definitions: DataFrame) -> DataFrame:
     indexable = table_columns(definitions).where(~F.col("column_type").rlike(UNINDEXABLE_TYPES))
     usable = resolve_columns(events, definitions).where("comparison != 'other'")
 
-    def columns(name: str, condition: str, order: str) -> F.Column:
+    def columns(name: str, condition: str, order: str) -> Column:
         listed = f"collect_list(struct({order} AS place, column_name)) FILTER (WHERE {condition})"
         return F.expr(f"array_distinct(sort_array({listed}).column_name) AS {name}")
 
@@ -92,14 +99,17 @@ def _wished_indexes(events: DataFrame, definitions: DataFrame) -> DataFrame:
             columns("ordered", "usage IN ('group', 'sort')", "position"),
         )
     )
+    selectivity = f"pow({EQUALITY_SELECTIVITY}, size(equal)) * if(size(`trailing`) > 0, {RANGE_SELECTIVITY}, 1)"
     # A table with filters of its own leads the join; one without is looked up by its join columns.
     return (
         roles.withColumn("equal", F.expr("if(size(filtered) + size(ranged) > 0, filtered, joined)"))
         .withColumn("trailing", F.expr("array_except(if(size(ranged) > 0, slice(ranged, 1, 1), ordered), equal)"))
         .selectExpr(
-            *[*TABLE, "query_id", "equal"],
+            *TABLE,
+            "query_id",
+            "equal",
             f"slice(concat(equal, `trailing`), 1, {MAX_INDEX_COLUMNS}) AS index_columns",
-            f"pow({EQUALITY_SELECTIVITY}, size(equal)) * if(size(`trailing`) > 0, {RANGE_SELECTIVITY}, 1) AS selectivity",
+            f"{selectivity} AS selectivity",
         )
         .where("size(index_columns) > 0")
     )

@@ -37,7 +37,11 @@ def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
         lookup(resolved, lineage, COLUMN, "left")
         .where("in_view IS NOT TRUE OR base IS NOT NULL")
         .selectExpr(
-            *[*SHAPE, "usage", "detail AS comparison", "mention_no", "base IS NOT NULL AS via_view"],
+            *SHAPE,
+            "usage",
+            "detail AS comparison",
+            "mention_no",
+            "base IS NOT NULL AS via_view",
             "coalesce(base, struct(db, table_name, column_name, verified)) AS stored",
         )
         .groupBy(*SHAPE, "stored.db", "stored.table_name", "stored.column_name", "usage", "comparison")
@@ -56,7 +60,7 @@ def table_columns(definitions: DataFrame) -> DataFrame:
 
 
 def _slowest_texts(events: DataFrame) -> DataFrame:
-    """One text per shape and `variant`, since a shape may run in several databases or name its tables in another case."""
+    """One text per shape and `variant`: a shape may run in several databases, or name tables in another case."""
     slowest = (
         valid_events(events)
         .groupBy(*SHAPE, F.struct("db", touched_tables()).alias("variant"))
@@ -127,7 +131,10 @@ def _view_lineage(catalog: DataFrame) -> DataFrame:
         shortest_reach(edges, ["collection_id"])
         .where("NOT target.in_view")
         .selectExpr(
-            *["collection_id", "source.db", "source.table_name", "source.column_name AS column_key"],
+            "collection_id",
+            "source.db",
+            "source.table_name",
+            "source.column_name AS column_key",
             "struct(target.db, target.table_name, target.column_name, target.verified) AS base",
         )
     )

@@ -24,7 +24,9 @@ def concurrency_peaks(events: DataFrame) -> DataFrame:
     spans = unique_events(events.where("query_time_us > 0"), "ts", "query_time_us")
     changes = (
         spans.withColumn("start_us", epoch_micros(F.col("ts")))
-        .selectExpr("collection_id", "stack(2, start_us, 1, ts, start_us + query_time_us, -1, NULL) AS (at_us, step, ts)")
+        .selectExpr(
+            "collection_id", "stack(2, start_us, 1, ts, start_us + query_time_us, -1, NULL) AS (at_us, step, ts)"
+        )
         .groupBy("collection_id", "at_us")
         .agg(F.expr("sum(step) AS step"), F.expr("max(ts) AS ts"))
     )
@@ -67,7 +69,10 @@ def lock_suspects(events: DataFrame, min_wait_us: int = 100_000) -> DataFrame:
         "left_semi",
     )
     return waiters.join(_sweep_backwards(probes, posted), "event_id", "left").selectExpr(
-        *["event_id", "collection_id", "query_id", "lock_time_us"],
+        "event_id",
+        "collection_id",
+        "query_id",
+        "lock_time_us",
         "coalesce(suspects, 0) AS suspect_count",
         "oldest.event_id AS first_suspect_id",
     )
@@ -78,7 +83,8 @@ def repeated_runs(events: DataFrame, max_pause_seconds: int = 5, min_length: int
     connection = ["collection_id", "thread_id"]
     threaded = events.where("thread_id IS NOT NULL")
     shaped = unique_events(threaded, "thread_id", "query_id", "ts", "query_time_us")
-    continues = f"previous.query_id = query_id AND start_us - previous.end_us <= {max_pause_seconds * MICROS_PER_SECOND}"
+    max_pause_us = max_pause_seconds * MICROS_PER_SECOND
+    continues = f"previous.query_id = query_id AND start_us - previous.end_us <= {max_pause_us}"
     opener = f"if({continues}, NULL, struct(event_id, ts))"
     swept = running(
         shaped.withColumn("start_us", epoch_micros(F.col("ts"))),
@@ -114,7 +120,8 @@ def _probes(waiters: DataFrame, writes: DataFrame) -> DataFrame:
     )
     set_counts = table_sets.groupBy(*table).agg(F.count("*").alias("sets"))
     widest = F.max(F.struct("sets", "shared_table")).over(Window.partitionBy("event_id"))["shared_table"]
-    waits = lookup(waiters.withColumn("shared_table", F.explode("tables")), set_counts, table).withColumn("widest", widest)
+    waits = lookup(waiters.withColumn("shared_table", F.explode("tables")), set_counts, table)
+    waits = waits.withColumn("widest", widest)
 
     waiter = ["collection_id", "event_id", "start_us"]
     on_tables = waits.where("shared_table = widest").selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slowfleet.functions.definitions import cascade_parents, is_view
 from slowfleet.functions.statements import blank_literals, named_tables
 from slowfleet.operators.events import touched_tables, valid_events
+from slowfleet.scaling.expressions import one_row_each
 from slowfleet.scaling.graphs import connected_components, shortest_reach
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize, spread
@@ -26,8 +27,12 @@ def base_tables_of_views(definitions: DataFrame) -> DataFrame:
         lookup(shortest_reach(reads, ["collection_id"]), defined.distinct(), ["collection_id", "target"], "left")
         .where("is_view IS NOT TRUE")
         .selectExpr(
-            *["collection_id", "source.db", "source.table_name AS view_name"],
-            *["target.db AS base_db", "target.table_name AS base_table", "depth"],
+            "collection_id",
+            "source.db",
+            "source.table_name AS view_name",
+            "target.db AS base_db",
+            "target.table_name AS base_table",
+            "depth",
             "is_view IS NOT NULL AS has_definition",
         )
     )
@@ -51,11 +56,13 @@ def tables_used_together(events: DataFrame) -> DataFrame:
     table_sets = valid_events(events).select("collection_id", known.alias("tables")).distinct()
     # Linking each table to the first of its statement connects the same tables as linking all pairs would.
     links = materialize(
-        table_sets.selectExpr("collection_id", "explode_outer(tables) AS member", "get(tables, 0) AS hub").selectExpr(
-            "collection_id", "member", "to_json(struct(collection_id, member)) AS a",
-            "to_json(struct(collection_id, hub AS member)) AS b",
+        one_row_each(table_sets, "tables", "member").selectExpr(
+            "collection_id",
+            "member",
+            "to_json(struct(collection_id, member)) AS a",
+            "to_json(struct(collection_id, tables[0] AS member)) AS b",
         )
-    ).where("member IS NOT NULL")
+    )
     members = materialize(
         links.selectExpr("collection_id", "member", "a AS node")
         .distinct()
@@ -64,5 +71,9 @@ def tables_used_together(events: DataFrame) -> DataFrame:
     )
     groups = members.groupBy("component").agg(F.min("member").alias("first_member"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["component"]).selectExpr(
-        "collection_id", "member.*", "first_member.db AS group_db", "first_member.table_name AS group_table", "group_size"
+        "collection_id",
+        "member.*",
+        "first_member.db AS group_db",
+        "first_member.table_name AS group_table",
+        "group_size",
     )

@@ -65,7 +65,12 @@ def full_digest(events: DataFrame) -> DataFrame:
     digest = aggregate_with_percentiles(shaped, [*SHAPE, "fingerprint"], aggregates, percentiles, fits)
     return with_time_rank(digest, "query_time_sum", fits).selectExpr(
         *SHAPE,
-        *["fingerprint", "query_count", "first_seen", "last_seen", "sample_event_id", "time_rank"],
+        "fingerprint",
+        "query_count",
+        "first_seen",
+        "last_seen",
+        "sample_event_id",
+        "time_rank",
         *[f"{name}_{statistic}" for name in MEASURES for statistic in STATISTICS],
     )
 
@@ -131,7 +136,7 @@ def explain_statements(events: DataFrame, servers: DataFrame) -> DataFrame:
 
 
 def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) -> DataFrame:
-    """Return each collection's `top` shapes with their share of its slow time, their tables and whether a plan exists."""
+    """Return each collection's `top` shapes with their share of time, their tables and whether a plan exists."""
     names = touched_tables()["table_name"].alias("table_names")
     shaped = unique_events(events, "query_id", "fingerprint", names, "query_time_us", "rows_sent", "rows_examined")
     # One shape's table names can differ only in case and numbers, so the collected set stays small.
@@ -159,7 +164,12 @@ def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) ->
         leaders.join(totals, "collection_id")
         .join(plans, SHAPE, "left")
         .selectExpr(
-            *["collection_id", "time_rank", "query_id", "fingerprint", "query_count", "total_time_us"],
+            "collection_id",
+            "time_rank",
+            "query_id",
+            "fingerprint",
+            "query_count",
+            "total_time_us",
             "try_divide(total_time_us, collection_time) AS time_share",
             "try_divide(time_so_far, collection_time) AS cumulative_share",
             "examined_per_sent",

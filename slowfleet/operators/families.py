@@ -16,7 +16,8 @@ MIN_SIMILARITY = Fraction(3, 4)
 
 def similar_shapes(events: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Return every pair of the fleet's shapes with a Jaccard similarity of at least `threshold`."""
-    members, links = _similar(_with_features(valid_events(events).select("query_id", "fingerprint").distinct()), threshold)
+    shapes = _with_features(valid_events(events).select("query_id", "fingerprint").distinct())
+    members, links = _similar(shapes, threshold)
     for side in "ab":
         of_class = members.selectExpr(f"id AS id_{side}", f"class_id AS class_{side}")
         links = lookup(links, of_class, [f"class_{side}"])
@@ -37,10 +38,14 @@ def group_into_families(events: DataFrame, threshold: Fraction = MIN_SIMILARITY)
     components = connected_components(links.selectExpr("class_a AS a", "class_b AS b"))
     linked = lookup(members.selectExpr("id AS query_id", "class_id AS node"), components, ["node"])
     labelled = materialize(
-        shapes.join(linked, "query_id", "left").selectExpr("query_id", "time_us", "coalesce(component, query_id) AS family")
+        shapes.join(linked, "query_id", "left").selectExpr(
+            "query_id", "time_us", "coalesce(component, query_id) AS family"
+        )
     )
     families = labelled.groupBy("family").agg(
-        F.expr("min(query_id) AS family_id"), F.expr("count(*) AS family_size"), F.expr("sum(time_us) AS family_time_us")
+        F.expr("min(query_id) AS family_id"),
+        F.expr("count(*) AS family_size"),
+        F.expr("sum(time_us) AS family_time_us"),
     )
     return lookup(labelled, families, ["family"]).select("query_id", "family_id", "family_size", "family_time_us")
 

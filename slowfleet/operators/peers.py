@@ -54,13 +54,20 @@ def flag_usage(servers: DataFrame) -> DataFrame:
 def rank_metrics(servers_with_metrics: DataFrame) -> DataFrame:
     """Place each collection's metrics among those of all collections of its major version."""
     peers = ["major_version", "metric"]
-    values = materialize(servers_with_metrics.unpivot(["collection_id", "major_version"], list(METRICS), "metric", "value"))
+    values = materialize(
+        servers_with_metrics.unpivot(["collection_id", "major_version"], list(METRICS), "metric", "value")
+    )
     counts = values.groupBy(*peers, "value").agg(F.count("*").alias("holders"))
     totals = values.groupBy(*peers).agg(F.count("*").alias("peer_count"))
     ranked = running(counts, peers, ["value"], {"below": sum_before(F.col("holders"))}, fits=groups_fit(values, peers))
     ranked = materialize(lookup(ranked, totals, peers))
     medians = ranked.where("2 * below < peer_count").groupBy(*peers).agg(F.max("value").alias("peer_median"))
     return lookup(values, lookup(ranked, medians, peers), [*peers, "value"]).selectExpr(
-        *["collection_id", "metric", "major_version", "value", "peer_count", "peer_median"],
+        "collection_id",
+        "metric",
+        "major_version",
+        "value",
+        "peer_count",
+        "peer_median",
         "below / peer_count AS share_below",
     )

@@ -7,8 +7,9 @@ from slowfleet.functions.literals import literal_code
 from slowfleet.functions.statements import is_write, like_patterns
 from slowfleet.functions.text import unsigned_integer
 from slowfleet.operators.digest import count_and_time, shape_totals
-from slowfleet.operators.events import SHAPE, TABLE, touched_tables, unique_events
+from slowfleet.operators.events import SHAPE, touched_tables, unique_events
 from slowfleet.operators.settings import audit_slow_log
+from slowfleet.scaling.expressions import one_row_each
 from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.percentiles import Percentile, aggregate_with_percentiles
@@ -20,7 +21,7 @@ THRESHOLDS_MS = (100, 500, 1000, 2000, 5000, 10000)
 
 
 def load_by_table(events: DataFrame) -> DataFrame:
-    """Return each table's slow statements, writes, time and lock waits. An event counts fully for each of its tables."""
+    """Return each table's statements, writes, time and lock waits. An event counts fully for each of its tables."""
     shaped = unique_events(
         events,
         "query_id",
@@ -30,8 +31,8 @@ def load_by_table(events: DataFrame) -> DataFrame:
         touched_tables().alias("tables"),
     )
     load = (
-        shaped.selectExpr("*", "inline(tables)")
-        .groupBy(*TABLE)
+        one_row_each(shaped, "tables", "touched")
+        .groupBy("collection_id", "touched.db", "touched.table_name")
         .agg(
             F.expr("count(DISTINCT query_id) AS shape_count"),
             F.expr("count(*) AS query_count"),
@@ -92,7 +93,11 @@ def unusually_slow_events(events: DataFrame, min_events: int = 10, deviations: i
         lookup(shaped, usual, SHAPE)
         .where(f"query_time_us - median_us > try_multiply(deviation_us, {deviations})")
         .selectExpr(
-            *["event_id", *SHAPE, "query_time_us", "median_us", "deviation_us"],
+            "event_id",
+            *SHAPE,
+            "query_time_us",
+            "median_us",
+            "deviation_us",
             "coalesce(lock_time_us > query_time_us DIV 2, false) AS lock_bound",
         )
     )
@@ -101,9 +106,9 @@ def unusually_slow_events(events: DataFrame, min_events: int = 10, deviations: i
 def like_patterns_by_shape(events: DataFrame) -> DataFrame:
     """Return each shape's LIKE patterns as codes, with the events and time of each."""
     codes = F.array_distinct(F.transform(like_patterns(F.col("sql_text")), literal_code))
+    with_like = events.where(F.col("sql_text").rlike("(?i)like"))
     return (
-        unique_events(events.where(F.col("sql_text").rlike("(?i)like")), "query_id", "query_time_us", codes.alias("codes"))
-        .withColumn("code", F.explode("codes"))
+        one_row_each(unique_events(with_like, "query_id", "query_time_us", codes.alias("codes")), "codes", "code")
         .groupBy(*SHAPE, "code", F.expr("left(code, 1) IN ('%', '_') AS leading_wildcard"))
         .agg(*count_and_time())
     )

@@ -37,17 +37,17 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], weight: Column | None = Non
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
     """Compute the rows once and separate the groups above the limit from the rest."""
     rows = materialize(rows)
-    if groups_fit(rows, keys):
+    large_keys = materialize(_large_keys(rows, keys))
+    if large_keys.isEmpty():
         return GroupsBySize(rows, None)
-    large_keys = broadcast_if_small(_large_keys(rows, keys))
+    large_keys = broadcast_if_small(large_keys)
     return GroupsBySize(lookup(rows, large_keys, keys, "left_anti"), lookup(rows, large_keys, keys, "left_semi"))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and measure the rows, and mark them for broadcast only if they are small; otherwise a join shuffles."""
-    rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+def broadcast_if_small(materialized: DataFrame) -> DataFrame:
+    """Measure the rows and mark them for broadcast only if they are small; otherwise a join shuffles them."""
+    size = materialized.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(materialized) if size <= MAX_BROADCAST_BYTES else materialized
 
 
 def _large_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:

@@ -71,9 +71,10 @@ def _leads(classes: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = _ceiling(threshold, "size")
     spare = f"CAST(size(shared) - {least_overlap} AS int)"
     alone = f"shared[first].holders <= {RARE_FEATURE_SETS}"
+    last_second = f"if({alone}, first, least({spare} + 1, size(shared) - 1))"
     return (
         classes.selectExpr("*", f"explode(sequence(0, {spare})) AS first")
-        .selectExpr("*", f"explode(sequence(first, if({alone}, first, least({spare} + 1, size(shared) - 1)))) AS second")
+        .selectExpr("*", f"explode(sequence(first, {last_second})) AS second")
         .where(f"second > first OR {alone} OR {least_overlap} = 1")
         .selectExpr(
             "class_id",

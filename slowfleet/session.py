@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The streaming jobs keep their state for good, so it lives in RocksDB and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,9 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses well and is costly per byte, so even small shuffles are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_ON_DISK,
 }
 
 

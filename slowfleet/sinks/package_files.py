@@ -20,7 +20,7 @@ PLANS_FOLDER = "plans"
 def report_files(reports: DataFrame) -> DataFrame:
     """One headerless CSV file per report, in the report's order."""
     record = text_line(csv_record(F.col("name"), F.col("value")))
-    return file_records(reports, F.concat("report", F.lit(REPORT_SUFFIX)), record, F.col("position"))
+    return file_records(reports, F.concat("report", F.lit(REPORT_SUFFIX)), record, F.col("position"), divisible=False)
 
 
 def digest_file(digest: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class Store:
         written = set(list_names(self.spark, folder))
         paths = [f"{folder}/commit={commit}" for commit in self._live_commits() if f"commit={commit}" in written]
         if not paths:
-            return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{table.schema}>>))").limit(0)
+            # The limit tells the optimizer that there are no rows, so it drops joins against them.
+            return self.spark.createDataFrame([], table.schema).limit(0)
 
         schema = f"{table.schema}, _cleared boolean, commit string"
         rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)

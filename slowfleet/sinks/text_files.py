@@ -25,15 +25,24 @@ MAX_NAME_BYTES = 200
 
 
 def file_records(
-    rows: DataFrame, file_name: str | Column, text: Column, position: Column | None = None, subfolder: str = ""
+    rows: DataFrame,
+    file_name: str | Column,
+    text: Column,
+    position: Column | None = None,
+    subfolder: str = "",
+    divisible: bool = True,
 ) -> DataFrame:
-    """Describe file content: each row's `text`, line ending included, ordered by `position` and then by itself."""
+    """Describe file content: each row's `text`, line ending included, ordered by `position` and then by itself.
+
+    A file that is not `divisible` is never written in parts, so it must have a bounded number of rows.
+    """
     return rows.select(
         "collection_id",
         F.lit(subfolder).alias("subfolder"),
         F.lit(file_name).alias("file_name"),
         (F.lit(0) if position is None else position).alias("position"),
         text.alias("text"),
+        F.lit(divisible).alias("divisible"),
     )
 
 
@@ -46,7 +55,7 @@ def write_text_files(records: DataFrame, folder: str, fits: bool = False) -> Dat
     speculative tasks are harmless.
     """
     spark = records.sparkSession
-    weight = F.expr(f"1 + octet_length(text) DIV {BYTES_PER_ROW}")
+    weight = F.expr(f"if(divisible, 1 + octet_length(text) DIV {BYTES_PER_ROW}, 0)")
     if fits or groups_fit(records, FILE, weight):
         records = records.withColumn("part", F.lit(0))
     else:
@@ -54,7 +63,7 @@ def write_text_files(records: DataFrame, folder: str, fits: bool = False) -> Dat
         records = records.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}"))
     make_folder(spark, folder)
     writer = _FileWriter(qualified(spark, folder))
-    return stream_groups(records, [*FILE, "part"], ["position", "text"], writer, WRITTEN_SCHEMA)
+    return stream_groups(records.drop("divisible"), [*FILE, "part"], ["position", "text"], writer, WRITTEN_SCHEMA)
 
 
 def stored_name(file_name: str, part: int = 0) -> str:

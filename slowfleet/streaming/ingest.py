@@ -23,7 +23,9 @@ ROUTED_SCHEMA = (
 STATE_PARTITIONS_PER_WRITER = 8
 
 
-def start_ingest(events: DataFrame, output_dir: str, private_dir: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_ingest(
+    events: DataFrame, output_dir: str, private_dir: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Append valid events, without their text, to a table laid out by day, and broken ones to a private quarantine.
 
     There is no watermark: a late event is never dropped and a copy is recognised at any distance.
@@ -44,7 +46,10 @@ def start_ingest(events: DataFrame, output_dir: str, private_dir: str, interval:
         "accepted": by_day.writeStream.partitionBy("event_day").option("path", str(output_dir)),
         "quarantined": quarantined.writeStream.option("path", f"{private_dir}/quarantine"),
     }
-    return [start(sink.format("parquet"), f"{private_dir}/_checkpoint/{route}", interval) for route, sink in sinks.items()]
+    return [
+        start(sink.format("parquet"), f"{private_dir}/_checkpoint/{route}", interval)
+        for route, sink in sinks.items()
+    ]
 
 
 def read_routed_events(spark: SparkSession, output_dir: str, private_dir: str) -> DataFrame:

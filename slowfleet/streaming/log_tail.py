@@ -29,7 +29,8 @@ INNER_RECORDS = Table(
 )
 LOG_TOTALS = Table(
     "log_totals",
-    "collection_id bigint, db string, query_id string, query_count bigint, total_time_us bigint, last_seen timestamp_ntz",
+    "collection_id bigint, db string, query_id string, query_count bigint, total_time_us bigint, "
+    "last_seen timestamp_ntz",
     replaced_by=("collection_id",),
 )
 

@@ -24,7 +24,9 @@ PUBLISHED_PLANS = Table(
 )
 
 
-def start_plan_masking(plan_files: DataFrame, output_dir: str, private_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_plan_masking(
+    plan_files: DataFrame, output_dir: str, private_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep masked plans in `output_dir`, and the raw plans and their literals in `private_dir`."""
     spark = plan_files.sparkSession
     require_outside(spark, private_dir, output_dir)
@@ -38,8 +40,10 @@ def start_plan_masking(plan_files: DataFrame, output_dir: str, private_dir: str,
 
         revealing = new_literals.select("collection_id")
         plans = new_plans.unionByName(store.read(RAW_PLANS, within=revealing))
-        masked = mask_plans(plans, new_literals.unionByName(known)).selectExpr("*", "sha2(masked_text, 256) AS checksum")
-        changed = materialize(masked.join(store.read(PUBLISHED_PLANS, within=revealing), [*FILE, "checksum"], "left_anti"))
+        masked = mask_plans(plans, new_literals.unionByName(known))
+        masked = masked.selectExpr("*", "sha2(masked_text, 256) AS checksum")
+        published = store.read(PUBLISHED_PLANS, within=revealing)
+        changed = materialize(masked.join(published, [*FILE, "checksum"], "left_anti"))
         written = write_text_files(masked_plan_files(changed), output_dir, fits=True).join(changed, FILE)
         return [Change(PUBLISHED_PLANS, written), Change(RAW_PLANS, new_plans), Change(LITERALS, new_literals)]
 
@@ -48,7 +52,9 @@ def start_plan_masking(plan_files: DataFrame, output_dir: str, private_dir: str,
 
 def read_masked_plans(spark: SparkSession, output_dir: str, private_dir: str) -> DataFrame:
     """Return (collection_id, file_name, masked_text) as the shared files hold it, empty files included."""
-    names = read_table(spark, private_dir, PUBLISHED_PLANS).selectExpr(*FILE, "substring_index(path, '/', -1) AS on_disk")
+    names = read_table(spark, private_dir, PUBLISHED_PLANS).selectExpr(
+        *FILE, "substring_index(path, '/', -1) AS on_disk"
+    )
     texts = read_plan_folders(spark, output_dir).withColumnRenamed("file_name", "on_disk")
     return names.join(texts, ["collection_id", "on_disk"]).selectExpr(*FILE, "plan_text AS masked_text")
 

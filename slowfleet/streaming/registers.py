@@ -24,7 +24,9 @@ SHAPE_REGISTER = Table(
     "first_seen timestamp_ntz, first_time_us bigint",
     replaced_by=("server_name", "query_id"),
 )
-ANNOUNCEMENTS = Table("announcements", "server_name string, query_id string, fingerprint string, first_seen timestamp_ntz")
+ANNOUNCEMENTS = Table(
+    "announcements", "server_name string, query_id string, fingerprint string, first_seen timestamp_ntz"
+)
 CURRENT_SETTINGS = Table(
     "current_settings",
     "server_name string, name string, value string, collection_id bigint, fetched_at timestamp_ntz",
@@ -32,14 +34,20 @@ CURRENT_SETTINGS = Table(
 )
 
 
-def start_shape_register(events: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_shape_register(
+    events: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the earliest slow event of each server and shape, and append each pair to `announcements` once."""
     store = Store(events.sparkSession, store_dir, [SHAPE_REGISTER, ANNOUNCEMENTS])
 
     def changes(batch: DataFrame) -> list[Change]:
         sightings = valid_events(batch).selectExpr(
-            *["collection_id", "query_id", "fingerprint"],
-            *["event_id AS first_event_id", "ts AS first_seen", "query_time_us AS first_time_us"],
+            "collection_id",
+            "query_id",
+            "fingerprint",
+            "event_id AS first_event_id",
+            "ts AS first_seen",
+            "query_time_us AS first_time_us",
         )
         order = ["first_seen", "first_event_id"]
         earliest = materialize(_new_winners(with_server_name(sightings, runs), store, SHAPE_REGISTER, F.min, order))
@@ -48,13 +56,16 @@ def start_shape_register(events: DataFrame, runs: DataFrame, store_dir: str, int
     return start_committing(events, store, changes, interval)
 
 
-def start_current_settings(reads: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_current_settings(
+    reads: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the latest successful read of each server's settings. An older read that comes late changes nothing."""
     store = Store(reads.sparkSession, store_dir, [CURRENT_SETTINGS])
 
     def changes(batch: DataFrame) -> list[Change]:
         order = ["fetched_at", "collection_id", "value"]
-        return [Change(CURRENT_SETTINGS, _new_winners(with_server_name(batch, runs), store, CURRENT_SETTINGS, F.max, order))]
+        latest = _new_winners(with_server_name(batch, runs), store, CURRENT_SETTINGS, F.max, order)
+        return [Change(CURRENT_SETTINGS, latest)]
 
     return start_committing(successful_reads(reads), store, changes, interval)
 

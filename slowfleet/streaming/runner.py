@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from slowfleet.filesystem import list_names, qualified
 from slowfleet.functions.times import epoch_micros
 from slowfleet.scaling.staging import input_bytes, shared_folder, spread
-from slowfleet.session import session_settings
+from slowfleet.session import STATE_ON_DISK, session_settings
 from slowfleet.sinks.store import Change, Store
 from slowfleet.sources.deliveries import in_batches, read_inbox
 from slowfleet.sources.exports import Exports
@@ -56,7 +56,8 @@ def start_committing(
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             store.commit(*changes(batch), label=label)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(commit), f"{store.folder}/_checkpoint", interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    return start(writer, f"{store.folder}/_checkpoint", interval)
 
 
 @contextmanager
@@ -65,7 +66,7 @@ def arriving(exports: Exports, table: str, output_dir: str) -> Iterator[DataFram
 
     A folder of Parquet files is followed where it lies, so a later run reads only the new files.
     Any other export is first cut back into deliveries, in their order of arrival. A query keeps the
-    number of state partitions that it starts with, so inside the block that follows the table's size.
+    layout of state that it starts with, so inside the block that layout suits the table's size.
     """
     spark = exports.spark
     rows = exports.table(table)
@@ -79,11 +80,16 @@ def arriving(exports: Exports, table: str, output_dir: str) -> Iterator[DataFram
             spread(delivery).write.mode("append").parquet(inbox_dir)
         files = _count_data_files(spark, inbox_dir)
 
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_STATE_PARTITION)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": min(partitions, MAX_STATE_PARTITIONS)}):
+    with session_settings(spark, _state_settings(spark, input_bytes(rows))):
         yield read_inbox(spark, table, inbox_dir, math.ceil(files / MIN_BATCHES))
 
 
+def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
+    needed = min(table_bytes // INPUT_BYTES_PER_STATE_PARTITION, MAX_STATE_PARTITIONS)
+    partitions = {"spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism)}
+    return partitions | STATE_ON_DISK if needed else partitions
+
+
 def _arrival(table: str) -> Column:
     return epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
 

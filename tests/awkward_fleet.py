@@ -45,7 +45,11 @@ def awkward_fleet(seed: int = 5) -> dict[str, list]:
     tables = {
         "server_variables": [row for collection in COLLECTIONS[1:] for row in _settings(rng, collection)],
         "status_counters": [
-            (collection, rng.choice([name, f" {name.upper()}"]), rng.choice(["0", "8", " 125 ", "1000", "2.5", "-1", None]))
+            (
+                collection,
+                rng.choice([name, f" {name.upper()}"]),
+                rng.choice(["0", "8", " 125 ", "1000", "2.5", "-1", None]),
+            )
             for collection in COLLECTIONS[:-3]
             for name in [*STATUS_COUNTERS, "uptime", *(f"com_{kind}" for kind in STATEMENT_TYPES)]
         ],
@@ -55,7 +59,12 @@ def awkward_fleet(seed: int = 5) -> dict[str, list]:
             for kind in STATEMENT_TYPES
         ],
         "log_files": [
-            (collection, attempt, rng.choice(["/log/slow.log", None]), rng.choice([None, 0, 2**30, 2**30 + 1, 2**31 - 1]))
+            (
+                collection,
+                attempt,
+                rng.choice(["/log/slow.log", None]),
+                rng.choice([None, 0, 2**30, 2**30 + 1, 2**31 - 1]),
+            )
             for collection in COLLECTIONS[2:]
             for attempt in (1, 2)
         ],
@@ -130,9 +139,19 @@ def _events(rng: random.Random) -> list[dict]:
 
 
 def _chunks(rng: random.Random, collection: int) -> list[tuple]:
-    statements = ["SELECT * FROM t1;", "UPDATE a.b SET c = 'x\nuse y;\nz';", " SELECT\n 2 ;\t", "SELECT cut", "x # User@Host: y;"]
+    statements = [
+        "SELECT * FROM t1;",
+        "UPDATE a.b SET c = 'x\nuse y;\nz';",
+        " SELECT\n 2 ;\t",
+        "SELECT cut",
+        "x # User@Host: y;",
+    ]
     records = [
-        log_record(rng.choice(statements), rng.choice(["0.000001", "2", "3.25", "?.??"]), rng.choice([None] * 4 + ["a", "`b-c`"]))
+        log_record(
+            rng.choice(statements),
+            rng.choice(["0.000001", "2", "3.25", "?.??"]),
+            rng.choice([None] * 4 + ["a", "`b-c`"]),
+        )
         for _ in range(20)
     ]
     pieces = records + rng.choices(LOG_LINES, k=8)
@@ -146,13 +165,16 @@ def _chunks(rng: random.Random, collection: int) -> list[tuple]:
 
 def _script_line(rng: random.Random) -> str | None:
     forms = ["SHOW CREATE TABLE {}\\G", "show create table {}", "-- SHOW CREATE TABLE {0}\\G SHOW CREATE TABLE {0}\\G"]
-    return _sometimes_null(rng, rng.choice([*forms, "SHOW CREATE TABLE", "", "SHOW INDEX FROM {}\\G"]).format(_name(rng)))
+    forms += ["SHOW CREATE TABLE", "", "SHOW INDEX FROM {}\\G"]
+    return _sometimes_null(rng, rng.choice(forms).format(_name(rng)))
 
 
 def _definition(rng: random.Random, name: str) -> str | None:
     if name.startswith("v"):
         source = rng.choice([_name(rng), "`v1`", "`v2`", "`Shop`.`v1`"])
-        return _sometimes_null(rng, f"CREATE ALGORITHM=MERGE VIEW `{name}` AS select 'from x' from {source} join {_name(rng)}")
+        return _sometimes_null(
+            rng, f"CREATE ALGORITHM=MERGE VIEW `{name}` AS select 'from x' from {source} join {_name(rng)}"
+        )
     indexes = [
         f"  {rng.choice(['', '', '', 'UNIQUE ', 'FULLTEXT '])}KEY `{rng.choice(['k1', 'k2', 'K3', 'k4'])}` "
         + rng.choice(["(`a`)", "(`a`) COMMENT 'x)'", "(`a`, `b`)", "(`a`(32))", "(`id`)", "((lower(`a`)),`b`)", "(`a`"])
@@ -169,7 +191,9 @@ def _definition(rng: random.Random, name: str) -> str | None:
 def _plan_files(rng: random.Random, events: list[dict]) -> list[tuple]:
     names = sorted({(fields["collection_id"], shape_id(fields["sql_text"] or "") + ".txt") for fields in events})
     others = ["notes.txt", "A.TXT", "B.txt.bak", "a,b.txt", "../Up.txt", "_Hidden 50%+.txt", "Ü:1.txt"]
-    files = rng.sample(names, len(names) * 3 // 4) + [(collection, name) for collection in (3, 5, 19) for name in others]
+    files = rng.sample(names, len(names) * 3 // 4) + [
+        (collection, name) for collection in (3, 5, 19) for name in others
+    ]
     return [(*file, _sometimes_null(rng, _plan_text(rng))) for file in files]
 
 

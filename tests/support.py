@@ -121,4 +121,6 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, input_dir: str |
 def published_texts(publication) -> dict[str, str]:
     """The content of each currently published file, by its path inside its release."""
     files = publication.files().collect()
-    return {row.path: Path(publication.folder, f"release={row.release}", row.path).read_bytes().decode() for row in files}
+    return {
+        row.path: Path(publication.folder, f"release={row.release}", row.path).read_bytes().decode() for row in files
+    }

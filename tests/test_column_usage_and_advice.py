@@ -20,7 +20,9 @@ def view(name, query):
 DEFINITIONS = {
     "orders": table("orders", "id user_id state total Created note", "  KEY `by_user` (`user_id`,`state`)"),
     "users": table("users", "id town email"),
-    "big": view("big", "select `o`.`total` AS `amount`,`u`.`town` AS `town` from (`orders` `o` join `users` `u` on(1))"),
+    "big": view(
+        "big", "select `o`.`total` AS `amount`,`u`.`town` AS `town` from (`orders` `o` join `users` `u` on(1))"
+    ),
     "bigger": view("bigger", "select `big`.`amount` AS `Sum` from `shop`.`big`"),
     "circle": view("circle", "select `c`.`x` AS `x` from `circle` `c`"),
 }
@@ -47,7 +49,9 @@ USES = {
     "SELECT EXTRACT(YEAR FROM created) FROM orders WHERE state = 1 AND (total = 1 OR id = 2)": (
         "orders.state filter equality, orders.total filter other, orders.id filter other"
     ),
-    "UPDATE shop.orders SET total = 1 WHERE created BETWEEN NOW() - INTERVAL 1 DAY AND NOW()": "orders.Created filter range",
+    "UPDATE shop.orders SET total = 1 WHERE created BETWEEN NOW() - INTERVAL 1 DAY AND NOW()": (
+        "orders.Created filter range"
+    ),
     "DELETE FROM orders WHERE note IS NULL AND state <> 1 AND no_such_column = 2": (
         "orders.note filter equality, orders.state filter other"
     ),
@@ -65,7 +69,9 @@ USES = {
 def usage(spark):
     events = [event(number, statement, collection_id=number) for number, statement in enumerate(USES)]
     definitions = [(number, "shop", name, ddl) for number in range(len(USES)) for name, ddl in DEFINITIONS.items()]
-    return resolve_columns(frame(spark, "slow_events", events * 2), frame(spark, "table_definitions", definitions * 2)).collect()
+    return resolve_columns(
+        frame(spark, "slow_events", events * 2), frame(spark, "table_definitions", definitions * 2)
+    ).collect()
 
 
 @pytest.mark.parametrize(("number", "statement"), list(enumerate(USES)))
@@ -73,12 +79,16 @@ def test_columns_are_traced_to_their_stored_tables(usage, number, statement):
     rows = [row for row in usage if row.collection_id == number]
     found = [f"{row.table_name}.{row.column_name} {row.usage} {row.comparison}" for row in rows]
     assert sorted(found) == sorted(filter(None, USES[statement].split(", ")))
-    assert all(row.via_view == ("bigger" in statement) and row.verified == (row.table_name != "unknown") for row in rows)
+    assert all(
+        row.via_view == ("bigger" in statement) and row.verified == (row.table_name != "unknown") for row in rows
+    )
 
 
 def test_broken_and_deeply_nested_statements_never_raise():
     rng = random.Random(9)
-    words = "select from where ( ( ) ) , . * a b.c `d` ` as on join with union in = order group by 1 0 or using ? é".split()
+    words = "select from where as on join with union in order group by or using a b.c `d`".split() + list(
+        "(()),.*`=10?é"
+    )
     for _ in range(20_000):
         mentions(" ".join(rng.choices(words, k=rng.randrange(30))))
     assert mentions("select a from (" * 2000 + "select a from t")
@@ -98,15 +108,26 @@ def test_advice_proposes_only_missing_indexes_and_merges_those_that_lead_others(
         "SELECT * FROM users WHERE email LIKE '%x'": 900,
     }
     events = [
-        event(collection * 100 + number, text, collection_id=collection, query_time_us=seconds * 10**6, rows_examined=10**6)
+        event(
+            collection * 100 + number,
+            text,
+            collection_id=collection,
+            query_time_us=seconds * 10**6,
+            rows_examined=10**6,
+        )
         for collection in (1, 2)
         for number, (text, seconds) in enumerate(seconds_by_statement.items())
     ]
-    tiny = [{"field_name": k, "field_value": v} for k, v in (("db_name", "shop"), ("table_name", "orders"), ("cardinality", "9"))]
+    tiny = [
+        {"field_name": k, "field_value": v}
+        for k, v in (("db_name", "shop"), ("table_name", "orders"), ("cardinality", "9"))
+    ]
     input_dir = write_exports(
         tmp_path,
         slow_events=events,
-        table_definitions=[(collection, "shop", name, ddl) for collection in (1, 2) for name, ddl in DEFINITIONS.items()],
+        table_definitions=[
+            (collection, "shop", name, ddl) for collection in (1, 2) for name, ddl in DEFINITIONS.items()
+        ],
         plan_files=[(1, shape_id(events[0]["sql_text"]) + ".txt", '"table_name": "orders",\n"access_type": "ALL"')],
         cost_rows=[(2, "mariadb", "table_stats", tiny)],
     )

@@ -22,11 +22,23 @@ METRICS = [
     ("5.6", {"Com_select": 900}, {"select_rate": 0.9, "qchit_ratio": 0.0}),
     ("8.0", {"statement/sql/select": 900}, {"select_rate": 0.0}),
     ("8.0", {"statement/sql/insert": 200, "statement/sql/insert_select": 50, "Com_insert": 1}, {"insert_rate": 0.25}),
-    ("5.6", {"Com_update": 120, "Com_update_multi": 5, "Com_delete_multi": 40}, {"update_rate": 0.12, "delete_rate": 0.04}),
-    ("5.6", {"Innodb_log_waits": 20, "SORT_MERGE_PASSES": 70}, {"idb_log_waits_per_sec": 0.02, "sort_merge_passes_per_sec": 0.07}),
+    (
+        "5.6",
+        {"Com_update": 120, "Com_update_multi": 5, "Com_delete_multi": 40},
+        {"update_rate": 0.12, "delete_rate": 0.04},
+    ),
+    (
+        "5.6",
+        {"Innodb_log_waits": 20, "SORT_MERGE_PASSES": 70},
+        {"idb_log_waits_per_sec": 0.02, "sort_merge_passes_per_sec": 0.07},
+    ),
     ("5.6", {"Uptime": 0, "Com_select": 900}, {"select_rate": 0.0}),
     ("5.6", {"Created_tmp_disk_tables": 1, "Created_tmp_tables": 3}, {"tmp_tables_on_disk_perc": 33.0}),
-    ("5.6", {"Innodb_buffer_pool_reads": 25, "Innodb_buffer_pool_read_requests": 10_000}, {"bufferpool_hit_ratio": 99.75}),
+    (
+        "5.6",
+        {"Innodb_buffer_pool_reads": 25, "Innodb_buffer_pool_read_requests": 10_000},
+        {"bufferpool_hit_ratio": 99.75},
+    ),
     ("5.6", {"Key_reads": 1, "Key_read_requests": 3}, {"key_cache_hit_ratio": 66.67}),
     ("5.6", {"Key_reads": 0, "Key_read_requests": 0}, {"key_cache_hit_ratio": 100.0, "bufferpool_hit_ratio": 100.0}),
 ]
@@ -40,11 +52,19 @@ def servers_of(spark, reads):
 def with_counters(spark, servers, counters=()):
     status = [(collection, name, str(value)) for collection, name, value in counters if "/" not in name]
     statements = [counter for counter in counters if "/" in counter[1]]
-    return with_workload_metrics(servers, frame(spark, "status_counters", status), frame(spark, "statement_counters", statements))
+    return with_workload_metrics(
+        servers, frame(spark, "status_counters", status), frame(spark, "statement_counters", statements)
+    )
 
 
 def test_latest_successful_read_wins_and_ties_take_the_greatest_value(spark):
-    reads = [(1, "a", "old", at(-1)), (1, " A ", "X", START), (1, "a", " y", START), (1, "a", None, at(1)), (1, "b", "", START)]
+    reads = [
+        (1, "a", "old", at(-1)),
+        (1, " A ", "X", START),
+        (1, "a", " y", START),
+        (1, "a", None, at(1)),
+        (1, "b", "", START),
+    ]
     assert rows_of(clean_settings(frame(spark, "server_variables", reads))) == [(1, "a", "X"), (1, "b", "")]
 
 
@@ -80,7 +100,9 @@ def test_general_report_keeps_a_row_for_an_absent_setting(spark):
 
 def test_mariadb_needs_its_own_statistics_settings_only_without_persistent_statistics(spark):
     mariadb = {"version": "10.5.1-MariaDB", "innodb_version": "10.5.1", "use_stat_tables": None}
-    servers = servers_of(spark, complete_settings(1, **mariadb) + complete_settings(2, innodb_stats_persistent="0", **mariadb))
+    servers = servers_of(
+        spark, complete_settings(1, **mariadb) + complete_settings(2, innodb_stats_persistent="0", **mariadb)
+    )
     assert rows_of(missing_settings(servers)) == [(2, "use_stat_tables", "ERROR")]
     assert rows_of(statistics_report(servers).groupBy("collection_id").count()) == [(1, 8), (2, 10)]
     assert rows_of(statistics_sampling(servers)) == [(1, "persistent", 1), (2, "dynamic", None)]

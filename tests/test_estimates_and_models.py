@@ -28,7 +28,11 @@ WITHOUT_SQL = [
 ]
 DEGENERATE_FLEETS = {
     "empty": dict,
-    "one row": lambda: {"collection_runs": [run(1)], "server_variables": complete_settings(1), "slow_events": [event(5)]},
+    "one row": lambda: {
+        "collection_runs": [run(1)],
+        "server_variables": complete_settings(1),
+        "slow_events": [event(5)],
+    },
     "awkward": awkward_fleet,
 }
 
@@ -45,7 +49,7 @@ def many_events(spark, count, **expressions):
 
 
 def test_estimated_percentiles_are_within_one_percent_of_rank(spark, fleet):
-    sql = f"SELECT query_id, list(query_time_us ORDER BY query_time_us) FROM ({portable_sql('shaped_events')}) GROUP BY ALL"
+    sql = f"SELECT query_id, list_sort(list(query_time_us)) FROM ({portable_sql('shaped_events')}) GROUP BY ALL"
     times = dict(query_exports(fleet.folder, sql).fetchall())
     frequent = many_events(spark, 120_000, event_id="-event_id", sql_text="'DO 1'", query_time_us="event_id")
     estimates = rows_of(estimate_percentiles(fleet.events.unionByName(frequent)))
@@ -62,7 +66,9 @@ def test_estimated_distinct_selects_are_within_five_percent(spark, fleet):
     sql = f"""SELECT collection_id, count(*), count(DISTINCT (db, sql_text)) FROM ({portable_sql("shaped_events")})
               WHERE fingerprint LIKE 'select%' GROUP BY ALL ORDER BY 1"""
     exact = [(0, 120_000, 80_000), *query_exports(fleet.folder, sql).fetchall()]
-    busy = many_events(spark, 120_000, event_id="-event_id", collection_id="0L", sql_text="'SELECT ' || event_id % 80000")
+    busy = many_events(
+        spark, 120_000, event_id="-event_id", collection_id="0L", sql_text="'SELECT ' || event_id % 80000"
+    )
     estimates = rows_of(estimate_distinct_selects(fleet.events.unionByName(busy)))
     for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:2] == true[:2] and 1 <= estimated[2] <= true[1]
@@ -98,7 +104,8 @@ def test_full_scan_labels_come_from_the_plans(fleet):
         SELECT digest.collection_id, query_id, bool_or(access_type = 'ALL') AS full_scan,
             CASE WHEN full_scan IS NULL THEN 'unlabelled' WHEN query_id < '4' THEN 'test' ELSE 'train' END
         FROM ({portable_sql("query_digest")}) digest LEFT JOIN ({portable_sql("plan_table_access")}) accesses
-            ON accesses.collection_id = digest.collection_id AND file_name = query_id || '.txt' AND table_name NOT LIKE '<%'
+            ON accesses.collection_id = digest.collection_id AND file_name = query_id || '.txt'
+            AND table_name NOT LIKE '<%'
         GROUP BY 1, 2 ORDER BY 1, 2"""
     labelled = rows_of(score_shapes(fleet.events, fleet.accesses), "collection_id", "query_id", "full_scan", "split")
     assert labelled == query_exports(fleet.folder, sql).fetchall()
@@ -107,7 +114,9 @@ def test_full_scan_labels_come_from_the_plans(fleet):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_workload_clusters_are_tight_and_settled(spark, data_dir, scale):
     metrics = query_exports(data_dir / scale, portable_sql("workload_metrics") + " ORDER BY collection_id").df()
-    points = np.column_stack([np.log1p(metrics[m]) if m.endswith(("_rate", "_per_sec")) else metrics[m] for m in METRICS])
+    points = np.column_stack(
+        [np.log1p(metrics[m]) if m.endswith(("_rate", "_per_sec")) else metrics[m] for m in METRICS]
+    )
     points = (points - points.mean(axis=0)) / np.where(points.std(axis=0) > 0, points.std(axis=0), 1)
     result = workload_clusters(spark, data_dir / scale).orderBy("collection_id").toPandas()
 

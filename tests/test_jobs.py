@@ -1,17 +1,38 @@
 import json
+import re
+from collections import Counter
 
 import pytest
 
 from slowfleet.cli import main
 from slowfleet.jobs.config_reports import export_config_reports
 from slowfleet.jobs.digest_stores import DAILY_HISTORY, LATEST_DIGEST, merge_delivery, publish_latest
-from slowfleet.jobs.review_package import collect_review_package
-from slowfleet.jobs.schema_collection import collect_schema_info, finish_deferred_schemas, script_table_list, store_schema_info
+from slowfleet.jobs.review_package import collect_review_package, publish_collection
+from slowfleet.jobs.schema_collection import (
+    collect_schema_info,
+    finish_deferred_schemas,
+    script_table_list,
+    store_schema_info,
+)
+from slowfleet.plans.digests import query_digest
+from slowfleet.plans.metrics import statement_rates
+from slowfleet.plans.schemas import schema_info
 from slowfleet.session import session_settings
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import read_table
 from slowfleet.sources.packages import read_general_reports
-from tests.support import START, at, complete_settings, event, frame, log_record, published_texts, rows_of, run, write_exports
+from tests.support import (
+    START,
+    at,
+    complete_settings,
+    event,
+    frame,
+    log_record,
+    published_texts,
+    rows_of,
+    run,
+    write_exports,
+)
 
 # A made-up value that must never reach a published file.
 SECRET = "hunter2-planted"
@@ -23,12 +44,21 @@ def small_fleet():
     changes = {2: {"innodb_stats_on_metadata": "1"}, 3: {"innodb_version": "5.5.1"}, 4: {"log_output": None}}
     return {
         "collection_runs": [run(collection, f"db-{collection}") for collection in range(1, 7)],
-        "server_variables": [read for number in range(1, 7) for read in complete_settings(number, **changes.get(number, {}))],
+        "server_variables": [
+            read for number in range(1, 7) for read in complete_settings(number, **changes.get(number, {}))
+        ],
         "log_files": [(collection, 1, "/slow.log", 100) for collection in (1, 2, 3, 4, 6)],
-        "slow_events": [event(number, f"SELECT * FROM orders WHERE a = '{SECRET}'", collection_id=number) for number in range(1, 6)],
+        "slow_events": [
+            event(number, f"SELECT * FROM orders WHERE a = '{SECRET}'", collection_id=number) for number in range(1, 6)
+        ],
         "slow_log_chunks": [(1, 0, START, log_record(f"DELETE FROM gone WHERE a = '{SECRET}';", use="crm"))],
         "table_definitions": [(collection, "shop", "orders", ORDERS) for collection in (1, 2)],
-        "plan_files": [(1, "A.txt", f"a = '{SECRET}'"), (1, "B.txt", SECRET), (1, "notes.txt", SECRET), (3, "A.txt", "x")],
+        "plan_files": [
+            (1, "A.txt", f"a = '{SECRET}'"),
+            (1, "B.txt", SECRET),
+            (1, "notes.txt", SECRET),
+            (3, "A.txt", "x"),
+        ],
         "cost_rows": [(1, "mysql", "server_cost", [{"field_name": "cost_value", "field_value": None}])],
     }
 
@@ -55,14 +85,18 @@ def test_review_packages_hold_everything_but_raw_values_and_are_replaced_as_a_wh
 
     tables |= {"plan_files": tables["plan_files"][:1], "log_files": tables["log_files"][:1]}
     collect_review_package(spark, write_exports(tmp_path / "second", **tables), output)
-    remaining = {path: text for path, text in files.items() if path.startswith("collection_id=1/") and "B.txt" not in path}
+    remaining = {
+        path: text for path, text in files.items() if path.startswith("collection_id=1/") and "B.txt" not in path
+    }
     assert published_texts(Publication(spark, output)) == remaining
 
 
 def test_report_values_survive_the_csv_files(spark, tmp_path):
     values = ["", " padded ", 'a,"b"', "two\r\nlines", "größe 😀", "\\", '","']
     reads = [read for number, value in enumerate(values) for read in complete_settings(number, query_cache_type=value)]
-    input_dir = write_exports(tmp_path / "in", collection_runs=[run(n) for n in range(len(values))], server_variables=reads)
+    input_dir = write_exports(
+        tmp_path / "in", collection_runs=[run(n) for n in range(len(values))], server_variables=reads
+    )
     export_config_reports(spark, input_dir, tmp_path / "out")
 
     publication = Publication(spark, tmp_path / "out")
@@ -80,8 +114,16 @@ def test_schema_files_list_deferred_tables_but_hold_no_definition_of_them(spark,
 
 
 def test_scripts_and_table_lists_are_written_in_script_order(spark, tmp_path):
-    lines = ["SHOW CREATE TABLE b\\G", "SHOW INDEX FROM b\\G", "-- SHOW CREATE TABLE z\\G\\G", "SHOW CREATE TABLE b\\G", None]
-    script_table_list(spark, write_exports(tmp_path / "in", script_lines=[(1, line) for line in lines]), tmp_path / "out")
+    lines = [
+        "SHOW CREATE TABLE b\\G",
+        "SHOW INDEX FROM b\\G",
+        "-- SHOW CREATE TABLE z\\G\\G",
+        "SHOW CREATE TABLE b\\G",
+        None,
+    ]
+    script_table_list(
+        spark, write_exports(tmp_path / "in", script_lines=[(1, line) for line in lines]), tmp_path / "out"
+    )
     assert published_texts(Publication(spark, tmp_path / "out")) == {
         "collection_id=1/sql_commands.sql": f"{lines[2]}\n{lines[0]}\n{lines[1]}\n",
         "collection_id=1/table_list.txt": "-- z\\G\nb\n",
@@ -131,7 +173,29 @@ def test_command_line_runs_a_job_and_saves_its_result(spark, tmp_path, capsys):
     input_dir = write_exports(tmp_path / "in", **small_fleet())
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         main(["sanitize_plan_files", input_dir, "--output-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == len(published_texts(Publication(spark, tmp_path / "out"))) == 3
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+    assert len(published_texts(Publication(spark, tmp_path / "out"))) == 3
     with pytest.raises(SystemExit):
         main(["--help"])
     assert "digest_log_folder" in capsys.readouterr().out
+
+
+def test_options_limit_the_digest_allow_a_refresh_and_excuse_a_missing_query_cache(spark, tmp_path):
+    tables = small_fleet()
+    tables["slow_events"].append(event(9, "COMMIT", query_time_us=1))
+    counters = {"status_counters": [(1, "Uptime", "100")], "statement_counters": [(1, "statement/sql/select", 90)]}
+    input_dir = write_exports(tmp_path, **tables, **counters)
+
+    assert (query_digest(spark, input_dir).count(), query_digest(spark, input_dir, top_n=1).count()) == (6, 5)
+    assert (2, "found") in rows_of(schema_info(spark, input_dir, allow_refresh=True), "collection_id", "status")
+    rates = statement_rates(spark, input_dir, missing_qcache_as_zero=True)
+    assert (1, 0.9) in rows_of(rates, "collection_id", "select_rate")
+
+
+def test_the_listing_of_packages_matches_the_files(spark, any_group_size, tmp_path):
+    listing = publish_collection(spark, write_exports(tmp_path / "in", **small_fleet()), tmp_path / "out")
+    lines = Counter()
+    for path in tmp_path.glob("out/release=*/collection_id=1/**/*.*"):
+        lines[re.sub(r"_\d{8}", "", path.name)] += len(path.read_text().splitlines())
+    assert dict(rows_of(listing.where("collection_id = 1"), "file_name", "record_count")) == lines
+    assert rows_of(read_general_reports(Publication(spark, tmp_path / "out")), "max_sort_length") == [(1,), (1,)]

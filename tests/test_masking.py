@@ -53,7 +53,9 @@ def test_known_codes(spark):
 
 
 def test_known_lines(spark):
-    quoted, conditions = (evaluate(spark, rule, list(VALUES_BY_LINE)) for rule in (single_quoted_values, condition_values))
+    quoted, conditions = (
+        evaluate(spark, rule, list(VALUES_BY_LINE)) for rule in (single_quoted_values, condition_values)
+    )
     assert [one + other for one, other in zip(quoted, conditions)] == list(VALUES_BY_LINE.values())
 
 

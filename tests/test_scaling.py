@@ -23,7 +23,9 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 def skewed_rows(spark, count=30_000):
     """A third of the rows share key 0."""
-    return spark.range(count, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS text")
+    return spark.range(count, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS text"
+    )
 
 
 def test_folds_equal_a_loop_over_each_group(spark, any_group_size):
@@ -41,7 +43,9 @@ def test_folds_equal_a_loop_over_each_group(spark, any_group_size):
     expected, seen, totals = [], defaultdict(list), {}
     for place, key, number in reversed(rows):
         earlier = seen[key]
-        expected.append((place, sum(earlier), min(earlier, default=None), earlier[-1] if earlier else None, totals.get(key)))
+        expected.append(
+            (place, sum(earlier), min(earlier, default=None), earlier[-1] if earlier else None, totals.get(key))
+        )
         totals[key] = sum(earlier)
         earlier += [] if number is None else [number]
     assert rows_of(folded, "place", "total", "least", "latest", "previous_total") == expected[::-1]
@@ -121,9 +125,13 @@ def test_shortest_reach_equals_breadth_first_search(spark):
         for source, target in edges:
             neighbours[source].add(target)
         for source in list(neighbours):
-            expected += [(scope, source, target, depth) for target, depth in depths_from(source, neighbours).items() if depth]
+            expected += [
+                (scope, source, target, depth) for target, depth in depths_from(source, neighbours).items() if depth
+            ]
     rows = [(scope, *edge) for scope, edges in graphs.items() for edge in edges]
-    assert rows_of(shortest_reach(frame(spark, "scope string, source int, target int", rows), ["scope"])) == sorted(expected)
+    assert rows_of(shortest_reach(frame(spark, "scope string, source int, target int", rows), ["scope"])) == sorted(
+        expected
+    )
 
 
 @pytest.mark.parametrize("edges_per_slice", [40, 100_000])
@@ -145,24 +153,30 @@ def test_components_equal_breadth_first_search(spark, edges_per_slice):
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2)])
 def test_similar_sets_equal_comparing_all_pairs(spark, any_group_size, threshold):
     rng = random.Random(8)
-    sets = {
-        f"s{number}": {f"f{int(rng.expovariate(0.2))}" for _ in range(rng.randrange(14))} | {f"own{number}"} - {f"own{number // 3 * 3}"}
-        for number in range(500)
-    }
+    sets = {}
+    for number in range(500):
+        common = {f"f{int(rng.expovariate(0.2))}" for _ in range(rng.randrange(14))}
+        sets[f"s{number}"] = common | {f"own{number}"} if number % 3 else common
     expected = {
         frozenset((a, b)): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in itertools.combinations(sets, 2)
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     }
-    rows = frame(spark, "id string, features array<string>", [(name, sorted(features)) for name, features in sets.items()])
+    rows = frame(
+        spark, "id string, features array<string>", [(name, sorted(features)) for name, features in sets.items()]
+    )
     members, links = similar_sets(rows, threshold)
     by_class = dict(members.groupBy("class_id").agg(F.collect_list("id")).collect())
-    found = {frozenset((a, b)): share for x, y, share in links.collect() for a in by_class[x] for b in by_class[y] if a != b}
+    found = {
+        frozenset((a, b)): share for x, y, share in links.collect() for a in by_class[x] for b in by_class[y] if a != b
+    }
     assert found == expected and len(expected) > 20
 
 
 def test_one_statement_over_many_sharded_tables_is_a_single_class(spark):
-    sharded = spark.range(20_000).selectExpr("string(id) AS id", "concat(split('a b c d e f g', ' '), array(string(id))) AS features")
+    sharded = spark.range(20_000).selectExpr(
+        "string(id) AS id", "concat(split('a b c d e f g', ' '), array(string(id))) AS features"
+    )
     members, links = similar_sets(sharded, Fraction(3, 4))
     assert (members.count(), links.count()) == (20_000, 1)
 

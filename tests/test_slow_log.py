@@ -4,7 +4,14 @@ from datetime import datetime
 import pytest
 
 from slowfleet.jobs.log_digest import BROKEN_RECORDS, LOG_SUMMARY, BrokenLogError, digest_log_folder, restore_log_files
-from slowfleet.operators.slow_log import RECORD_COLUMNS, chunk_edges, in_log_order, parse_records, scan_chunks, seam_texts
+from slowfleet.operators.slow_log import (
+    RECORD_COLUMNS,
+    chunk_edges,
+    in_log_order,
+    parse_records,
+    scan_chunks,
+    seam_texts,
+)
 from slowfleet.session import session_settings
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import read_table
@@ -74,7 +81,9 @@ def test_digest_sets_broken_records_aside_and_reports_logs_without_queries(spark
     logs = write_logs(tmp_path / "logs", {1: LOG, 2: "", 3: "no records here\n"})
     digest = digest_log_folder(spark, logs, tmp_path / "out", tmp_path / "private")
 
-    assert rows_of(digest, "fingerprint", "query_count", "median_time_us", "first_seen") == [("select ?", 3, 1_500_000, TS)]
+    assert rows_of(digest, "fingerprint", "query_count", "median_time_us", "first_seen") == [
+        ("select ?", 3, 1_500_000, TS)
+    ]
     assert rows_of(read_table(spark, tmp_path / "out", LOG_SUMMARY)) == [
         (1, "ok", 3, 2),
         (2, "no_queries", 0, 0),

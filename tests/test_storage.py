@@ -39,7 +39,9 @@ def test_a_commit_that_stops_halfway_changes_nothing(spark, tmp_path):
     store.commit(Change(CURRENT, frame(spark, PAIRS, [("a", 1)])))
     update = frame(spark, PAIRS, [("a", 2)])
     with pytest.raises(PySparkException, match="stopped"):
-        store.commit(Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), label="x")
+        store.commit(
+            Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), label="x"
+        )
     assert rows_of(store.read(CURRENT)) == [("a", 1)]
     assert not store.has_committed("x") and store.unused_folders()
 
@@ -57,7 +59,9 @@ def test_snapshots_keep_the_rows_and_shorten_reads(spark, tmp_path, monkeypatch)
 
 def test_publishing_again_replaces_only_the_covered_collections(spark, tmp_path):
     publication = Publication(spark, tmp_path)
-    publish(publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3])
+    publish(
+        publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3]
+    )
     publish(publication, [(1, "a.txt", "new")], [1, 2])
     with pytest.raises(PySparkException, match="stopped"):
         publish(publication, [(1, "a.txt", "newer"), (3, "a.txt", "fail")], [1, 3])
@@ -89,7 +93,9 @@ def test_file_names_from_the_data_cannot_leave_their_folder_or_collide():
 def test_exports_are_read_in_every_format(spark, tmp_path, file_format):
     reads = [(1, "a", 'x, "y"\nz', at(0.25)), (1, "b", "", at(0)), (1, "c", None, at(0))]
     variables = frame(spark, "server_variables", reads)
-    variables.write.save(f"{tmp_path}/server_variables.{file_format}", file_format, **FORMAT_OPTIONS[file_format] | {"mode": None})
+    variables.write.save(
+        f"{tmp_path}/server_variables.{file_format}", file_format, **FORMAT_OPTIONS[file_format] | {"mode": None}
+    )
     assert rows_of(Exports(spark, tmp_path).table("server_variables")) == reads
     with pytest.raises(FileNotFoundError, match="slow_events"):
         Exports(spark, tmp_path).table("slow_events")

@@ -18,7 +18,13 @@ from slowfleet.streaming.registers import (
     start_current_settings,
     start_shape_register,
 )
-from slowfleet.streaming.totals import LOAD_WINDOWS, RUNNING_DIGEST, start_load_windows, start_running_digest
+from slowfleet.streaming.totals import (
+    LOAD_WINDOWS,
+    RUNNING_DIGEST,
+    start_load_windows,
+    start_running_digest,
+    stream_running_digest,
+)
 from tests.support import START, arrow_table, at, event, frame, log_record, rows_of, run
 
 
@@ -47,13 +53,20 @@ def test_ingest_routes_each_event_once_and_publishes_no_text(spark, deliver, sto
         for query in start_ingest(deliver("slow_events", rows), tmp_path / "out", store):
             query.awaitTermination()
     routed = read_routed_events(spark, tmp_path / "out", store)
-    assert rows_of(routed, "event_id", "route", "late") == [(1, "accepted", False), (2, "quarantined", False), (3, "accepted", True)]
-    assert sorted(path.name for path in tmp_path.glob("out/event_day=*")) == ["event_day=2024-03-09", "event_day=2024-03-10"]
+    assert rows_of(routed, "event_id", "route", "late") == [
+        (1, "accepted", False),
+        (2, "quarantined", False),
+        (3, "accepted", True),
+    ]
+    assert sorted(path.name for path in tmp_path.glob("out/event_day=*")) == [
+        "event_day=2024-03-09",
+        "event_day=2024-03-10",
+    ]
     assert "private" not in str(spark.read.parquet(f"{tmp_path}/out").collect())
     assert rows_of(spark.read.parquet(f"{store}/quarantine"), "reason") == [("no start time",)]
 
 
-def test_running_digest_survives_a_stop_before_and_after_a_commit(spark, deliver, store, stop_before_commit, monkeypatch):
+def test_running_digest_survives_stops_around_a_commit(spark, deliver, store, stop_before_commit, monkeypatch):
     start_running_digest(deliver("slow_events", [event(5)]), store).awaitTermination()
     with stop_before_commit():
         start_running_digest(deliver("slow_events", [event(5), event(4)]), store).awaitTermination()
@@ -110,15 +123,17 @@ def test_a_late_chunk_corrects_torn_records_and_the_database_after_it(spark, del
     start_log_tail(deliver("slow_log_chunks", [chunks[2], chunks[0]]), store).awaitTermination()
     assert rows_of(read_table(spark, store, LOG_TOTALS), "db", "query_count") == [("first", 4)]
     start_log_tail(deliver("slow_log_chunks", chunks[:2]), store).awaitTermination()
-    assert rows_of(read_table(spark, store, LOG_TOTALS), "db", "query_count") == [("first", 1), ("second", 1), ("second", 3)]
+    totals = read_table(spark, store, LOG_TOTALS)
+    assert rows_of(totals, "db", "query_count") == [("first", 1), ("second", 1), ("second", 3)]
 
 
 def test_a_late_plan_gets_earlier_files_masked_again(spark, deliver, store, tmp_path, stop_before_commit):
     output = tmp_path / "out"
     early = [(1, "A.txt", "n = '7' or bob"), (1, "E.txt", ""), (2, "A.txt", "pha")]
     start_plan_masking(deliver("plan_files", early), output, store).awaitTermination()
+    late = [(1, "B.txt", "'bob' 'float' 'pha'"), early[0]]
     with stop_before_commit():
-        start_plan_masking(deliver("plan_files", [(1, "B.txt", "'bob' 'float' 'pha'"), early[0]]), output, store).awaitTermination()
+        start_plan_masking(deliver("plan_files", late), output, store).awaitTermination()
     start_plan_masking(deliver("plan_files", []), output, store).awaitTermination()
     assert rows_of(read_masked_plans(spark, output, store)) == [
         (1, "A.txt", "n = 'intfloat' or alpha"),
@@ -127,3 +142,17 @@ def test_a_late_plan_gets_earlier_files_masked_again(spark, deliver, store, tmp_
         (2, "A.txt", "pha"),
     ]
     assert not [path for path in output.rglob("*") if path.is_file() and b"bob" in path.read_bytes()]
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_running_a_stream_again_adds_what_has_arrived_since(spark, store, tmp_path, as_folder):
+    export = tmp_path / "slow_events.parquet"
+    for count in (4, 6):
+        events = [event(number) for number in range(count)]
+        if as_folder:
+            export.mkdir(exist_ok=True)
+            for number in range(len(list(export.iterdir())), count):
+                pq.write_table(arrow_table("slow_events", [events[number]]), export / f"{number}.parquet")
+        else:
+            pq.write_table(arrow_table("slow_events", events), export)
+        assert rows_of(stream_running_digest(spark, tmp_path, store), "query_count") == [(count,)]

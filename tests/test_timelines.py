@@ -7,7 +7,13 @@ WAITED = {"lock_time_us": 100_000}
 
 
 def test_a_statement_that_ends_as_another_starts_does_not_overlap_it(spark):
-    events = [event(1), event(2, ts=at(1)), event(3, ts=at(1.5)), event(4, ts=at(9)), event(5, ts=at(1.5), query_time_us=0)]
+    events = [
+        event(1),
+        event(2, ts=at(1)),
+        event(3, ts=at(1.5)),
+        event(4, ts=at(9)),
+        event(5, ts=at(1.5), query_time_us=0),
+    ]
     assert rows_of(concurrency_peaks(frame(spark, "slow_events", events))) == [(1, 2, at(1.5), 3_500_000)]
 
 
@@ -21,7 +27,12 @@ def test_suspects_are_counted_once_and_never_include_the_waiter(spark, any_group
         event(6, "SELECT * FROM a", db="other", **WAITED),
     ]
     suspects = lock_suspects(frame(spark, "slow_events", events))
-    assert rows_of(suspects, "event_id", "suspect_count", "first_suspect_id") == [(1, 1, 2), (4, 3, 1), (5, 0, None), (6, 0, None)]
+    assert rows_of(suspects, "event_id", "suspect_count", "first_suspect_id") == [
+        (1, 1, 2),
+        (4, 3, 1),
+        (5, 0, None),
+        (6, 0, None),
+    ]
 
 
 def test_a_pile_up_on_one_table_is_counted_without_pairing_its_statements(spark):

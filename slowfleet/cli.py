@@ -19,7 +19,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slowfleet").setLevel(logging.INFO)
 
-    result = function(build_session(master), **options)
+    try:
+        result = function(build_session(master), **options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"slowfleet: {error}") from error
     if save:
         result.write.parquet(save)
     else:

@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Say whether the path exists and is a folder."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder, or none if the folder doesn't exist."""
     filesystem, hadoop_path = _resolve(spark, folder)

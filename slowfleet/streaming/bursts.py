@@ -73,7 +73,7 @@ def stream_slow_bursts(
 ) -> DataFrame:
     """Bring the table of bursts up to date with the exported events, and return it."""
     output_dir = output_dir or scratch_folder(spark, "bursts")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
         start_burst_detection(events, output_dir, interval).awaitTermination()
     return read_bursts(spark, output_dir)
 

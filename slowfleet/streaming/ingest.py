@@ -73,6 +73,6 @@ def stream_event_ingest(
     """Ingest the exported events as a stream, and return where each one went."""
     output_dir = output_dir or scratch_folder(spark, "events")
     private_dir = private_dir or private_sibling(output_dir)
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
         await_all(start_ingest(events, output_dir, private_dir, interval))
     return read_routed_events(spark, output_dir, private_dir)

@@ -64,7 +64,7 @@ def stream_log_tail(
 ) -> DataFrame:
     """Follow the exported log chunks in their order of delivery, and return the totals per database and shape."""
     output_dir = output_dir or scratch_folder(spark, "log-tail")
-    with arriving(Exports(spark, input_dir), "slow_log_chunks", output_dir) as chunks:
+    with arriving(Exports(spark, input_dir), "slow_log_chunks", output_dir, interval) as chunks:
         start_log_tail(chunks, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, LOG_TOTALS)
 

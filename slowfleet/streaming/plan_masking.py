@@ -69,6 +69,6 @@ def stream_plan_masking(
     """Mask the exported plans as a stream in which a collection's files come apart, and return the shared files."""
     output_dir = output_dir or scratch_folder(spark, "masked-plans")
     private_dir = private_dir or private_sibling(output_dir)
-    with arriving(Exports(spark, input_dir), "plan_files", output_dir) as plan_files:
+    with arriving(Exports(spark, input_dir), "plan_files", output_dir, interval) as plan_files:
         start_plan_masking(plan_files, output_dir, private_dir, interval).awaitTermination()
     return read_masked_plans(spark, output_dir, private_dir)

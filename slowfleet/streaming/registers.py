@@ -76,7 +76,7 @@ def stream_new_shapes(
     """Update and return the register of when each shape first turned slow on each server."""
     fleet = Fleet(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark, "shape-register")
-    with arriving(fleet, "slow_events", output_dir) as events:
+    with arriving(fleet, "slow_events", output_dir, interval) as events:
         start_shape_register(events, fleet.runs, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, SHAPE_REGISTER)
 
@@ -87,7 +87,7 @@ def stream_current_settings(
     """Bring every server's current settings up to date with the exported reads, and return them."""
     fleet = Fleet(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark, "current-settings")
-    with arriving(fleet, "server_variables", output_dir) as reads:
+    with arriving(fleet, "server_variables", output_dir, interval) as reads:
         start_current_settings(reads, fleet.runs, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, CURRENT_SETTINGS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slowfleet.filesystem import list_names, qualified
+from slowfleet.filesystem import is_folder, list_names, qualified
 from slowfleet.functions.times import epoch_micros
 from slowfleet.scaling.staging import input_bytes, shared_folder, spread
 from slowfleet.session import STATE_ON_DISK, session_settings
@@ -61,27 +61,38 @@ def start_committing(
 
 
 @contextmanager
-def arriving(exports: Exports, table: str, output_dir: str) -> Iterator[DataFrame]:
-    """Yield all rows of an exported table, unchanged, as a stream of several batches for the job in `output_dir`.
+def arriving(exports: Exports, table: str, output_dir: str, interval: str | None) -> Iterator[DataFrame]:
+    """Yield all rows of an exported table, unchanged, as a stream for the job in `output_dir`.
 
-    A folder of Parquet files is followed where it lies, so a later run reads only the new files.
-    Any other export is first cut back into deliveries, in their order of arrival. A query keeps the
-    layout of state that it starts with, so inside the block that layout suits the table's size.
+    A folder of Parquet files is followed where it lies, so a later run reads only the new files. A
+    job that only catches up takes several batches, and an export with too few files for that is
+    first cut back into deliveries. A query keeps the layout of state that it starts with, so inside
+    the block that layout suits the table's size.
     """
     spark = exports.spark
     rows = exports.table(table)
     inbox_dir = f"{exports.folder}/{table}.parquet"
-    files = _count_data_files(spark, inbox_dir)
-    if files < MIN_BATCHES:
-        # The job's checkpoint names the inbox, so a restart must find it in the same place.
-        job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, output_dir))
-        inbox_dir = f"{shared_folder(spark)}/inbox-{job.hex}"
-        for delivery in in_batches(rows, _arrival(table), MIN_BATCHES):
-            spread(delivery).write.mode("append").parquet(inbox_dir)
-        files = _count_data_files(spark, inbox_dir)
-
+    if interval:
+        if not is_folder(spark, inbox_dir):
+            raise ValueError(f"To be followed at an interval, {inbox_dir} must be a folder")
+        stream = read_inbox(spark, table, inbox_dir)
+    else:
+        if _count_data_files(spark, inbox_dir) < MIN_BATCHES:
+            inbox_dir = _deliver(rows, table, output_dir)
+        stream = read_inbox(spark, table, inbox_dir, math.ceil(_count_data_files(spark, inbox_dir) / MIN_BATCHES))
     with session_settings(spark, _state_settings(spark, input_bytes(rows))):
-        yield read_inbox(spark, table, inbox_dir, math.ceil(files / MIN_BATCHES))
+        yield stream
+
+
+def _deliver(rows: DataFrame, table: str, output_dir: str) -> str:
+    """Write the rows in their order of arrival. The job's checkpoint names the inbox, so its place must not change."""
+    spark = rows.sparkSession
+    job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, output_dir))
+    inbox_dir = f"{shared_folder(spark)}/inbox-{job.hex}"
+    arrival = epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
+    for delivery in in_batches(rows, arrival, MIN_BATCHES):
+        spread(delivery).write.mode("append").parquet(inbox_dir)
+    return inbox_dir
 
 
 def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
@@ -90,9 +101,5 @@ def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
     return partitions | STATE_ON_DISK if needed else partitions
 
 
-def _arrival(table: str) -> Column:
-    return epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
-
-
 def _count_data_files(spark: SparkSession, folder: str) -> int:
     return sum(name.endswith(".parquet") for name in list_names(spark, folder))

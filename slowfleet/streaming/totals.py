@@ -59,7 +59,7 @@ def stream_running_digest(
 ) -> DataFrame:
     """Bring the running digest up to date with the exported events, and return it."""
     output_dir = output_dir or scratch_folder(spark, "running-digest")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
         start_running_digest(events, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, RUNNING_DIGEST)
 
@@ -69,7 +69,7 @@ def stream_load_windows(
 ) -> DataFrame:
     """Bring each collection's sliding windows of load up to date with the exported events, and return them."""
     output_dir = output_dir or scratch_folder(spark, "load-windows")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
         start_load_windows(events, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, LOAD_WINDOWS)
 

@@ -7,6 +7,7 @@ import pytest
 
 from slowfleet.sinks.store import Store, read_table
 from slowfleet.sources.deliveries import read_inbox
+from slowfleet.sources.exports import Exports
 from slowfleet.streaming.bursts import read_bursts, start_burst_detection
 from slowfleet.streaming.ingest import read_routed_events, start_ingest
 from slowfleet.streaming.log_tail import LOG_TOTALS, start_log_tail
@@ -18,6 +19,7 @@ from slowfleet.streaming.registers import (
     start_current_settings,
     start_shape_register,
 )
+from slowfleet.streaming.runner import arriving
 from slowfleet.streaming.totals import (
     LOAD_WINDOWS,
     RUNNING_DIGEST,
@@ -156,3 +158,12 @@ def test_running_a_stream_again_adds_what_has_arrived_since(spark, store, tmp_pa
         else:
             pq.write_table(arrow_table("slow_events", events), export)
         assert rows_of(stream_running_digest(spark, tmp_path, store), "query_count") == [(count,)]
+
+
+def test_a_live_job_follows_the_export_itself_however_few_files_it_has(spark, store, tmp_path):
+    export = tmp_path / "slow_events.parquet"
+    export.mkdir()
+    with arriving(Exports(spark, tmp_path), "slow_events", store, "1 second") as events:
+        pq.write_table(arrow_table("slow_events", [event(1)]), export / "later.parquet")
+        start_running_digest(events, store).awaitTermination()
+    assert read_table(spark, store, RUNNING_DIGEST).count() == 1

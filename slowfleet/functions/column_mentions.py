@@ -9,9 +9,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import pyarrow as pa
+
 # MySQL's own limit on nested SELECTs.
 MAX_NESTING = 63
 
+MENTION = pa.struct(
+    {
+        "mention_no": pa.int32(),
+        "usage": pa.string(),
+        "detail": pa.string(),
+        "distance": pa.int32(),
+        "named_db": pa.string(),
+        "table_name": pa.string(),
+        "column_key": pa.string(),
+    }
+)
+
 _NAME = r"(?:`[^`]+`|[^\W\d][\w$]*)"
 _TOKEN = re.compile(rf"{_NAME}(?:\.{_NAME})*(?:\.\*)?|[@\w][\w.]*|[<>=!]+|\S")
 _NAME_PART = re.compile(r"`([^`]+)`|([^.`]+)")
@@ -78,7 +92,7 @@ class _Select:
 
 
 def mentions(text: str) -> list[tuple]:
-    """Return (mention_no, usage, detail, distance, db, table, column) for a statement with blanked literals.
+    """Return one `MENTION` per column name and candidate table, for a statement with blanked literals.
 
     `usage` is filter, join, group or sort, with the kind of comparison as `detail`; or output,
     with the name of the result column.
@@ -90,6 +104,13 @@ def mentions(text: str) -> list[tuple]:
     return [(no, usage, detail, *owner) for no, (usage, detail, owners) in enumerate(found) for owner in set(owners)]
 
 
+def mentions_of_batch(texts: pa.Array) -> pa.Array:
+    """Apply `mentions` to a batch. Servers share their applications' statements, so each distinct one is read once."""
+    distinct = texts.dictionary_encode()
+    found = pa.array([mentions(text) for text in distinct.dictionary.to_pylist()], pa.list_(MENTION))
+    return found.take(distinct.indices)
+
+
 def _word(token: str | list) -> str:
     return token.lower() if isinstance(token, str) else ""
 

@@ -79,7 +79,7 @@ def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
     """Write shipped chunks back as one log per collection. A long log is rotated into several files between records."""
     texts, fits = record_texts(chunks)
     records = file_records(texts, LOG_FILE, F.col("text"), F.col("place"))
-    write_text_files(records, log_dir, fits).write.format("noop").mode("append").save()
+    write_text_files(records if fits else materialize(records), log_dir, fits).count()
 
 
 def digest_slow_log_files(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
 from slowfleet.functions import column_mentions
 from slowfleet.functions.definitions import declared_columns, is_table, is_view
@@ -13,10 +15,6 @@ from slowfleet.scaling.python_tasks import ship_with_tasks
 from slowfleet.scaling.staging import materialize, spread
 
 COLUMN = [*TABLE, "column_key"]
-MENTIONS_TYPE = (
-    "array<struct<mention_no: int, usage: string, detail: string, distance: int, "
-    "named_db: string, table_name: string, column_key: string>>"
-)
 
 ship_with_tasks(column_mentions.__name__)
 
@@ -71,18 +69,22 @@ def _slowest_texts(events: DataFrame) -> DataFrame:
     return slowest.select(*SHAPE, "variant", "variant.db", blank_literals(marked).alias("text"))
 
 
+def _find_mentions(text: Column) -> Column:
+    return F.arrow_udf(column_mentions.mentions_of_batch, ArrayType(from_arrow_type(column_mentions.MENTION)))(text)
+
+
 def _mentions(texts: DataFrame, kept: list[str]) -> DataFrame:
-    find = F.udf(column_mentions.mentions, MENTIONS_TYPE, useArrow=True)
-    found = texts.select("collection_id", *kept, "db", F.inline_outer(find("text"))).where("usage IS NOT NULL")
+    found = texts.select("collection_id", *kept, "db", F.inline_outer(_find_mentions(F.col("text")))).where(
+        "usage IS NOT NULL"
+    )
     return found.withColumn("db", F.coalesce("named_db", "db")).drop("named_db")
 
 
 def _catalog(definitions: DataFrame) -> DataFrame:
     """One row per defined table or view, with its `column_names` and, for a view, the mentions behind them."""
     defined = spread(definitions.where(is_table(F.col("ddl")) | is_view(F.col("ddl"))), *TABLE).distinct()
-    find = F.udf(column_mentions.mentions, MENTIONS_TYPE, useArrow=True)
     in_view = is_view(F.col("ddl"))
-    outputs = F.filter(find(F.when(in_view, blank_literals(F.col("ddl"))).otherwise("")), _is_output)
+    outputs = F.filter(_find_mentions(F.when(in_view, blank_literals(F.col("ddl")))), _is_output)
     described = defined.select(*TABLE, "ddl", in_view.alias("in_view"), outputs.alias("outputs"))
     names = F.when(F.col("in_view"), F.col("outputs.detail")).otherwise(declared_columns(F.col("ddl"))["column_name"])
     return described.withColumn("column_names", names).drop("ddl")

@@ -25,7 +25,7 @@ MEASURES = {
     "rows_sent": "rows_sent",
     "rows_examined": "rows_examined",
 }
-STATISTICS = ("sum", "min", "max", "mean", "median", "p95")
+FORMULAS = {"sum": "try_sum({0})", "min": "min({0})", "max": "max({0})", "mean": "try_divide(try_sum({0}), count({0}))"}
 PERCENTS = {"median": 50, "p95": 95}
 
 ANONYMOUS_DIGEST_SCHEMA = (
@@ -37,8 +37,8 @@ ANONYMOUS_DIGEST_COLUMNS = [field.split()[0] for field in ANONYMOUS_DIGEST_SCHEM
 
 
 def count_and_time() -> list[Column]:
-    """The aggregates `query_count` and `total_time_us`."""
-    return [F.expr("count(*) AS query_count"), F.expr("sum(query_time_us) AS total_time_us")]
+    """The aggregates `query_count` and `total_time_us`. A sum that overflows is null and stops nothing."""
+    return [F.expr("count(*) AS query_count"), F.expr("try_sum(query_time_us) AS total_time_us")]
 
 
 def seen_range() -> list[Column]:
@@ -57,8 +57,7 @@ def full_digest(events: DataFrame) -> DataFrame:
     aggregates = [F.expr("count(*) AS query_count"), *seen_range(), slowest_event()]
     percentiles = {}
     for name, column in MEASURES.items():
-        aggregates += [F.expr(f"{function}({column}) AS {name}_{function}") for function in ("sum", "min", "max")]
-        aggregates.append(F.expr(f"try_divide(sum({column}), count({column})) AS {name}_mean"))
+        aggregates += [F.expr(f"{formula.format(column)} AS {name}_{label}") for label, formula in FORMULAS.items()]
         percentiles |= {f"{name}_{label}": Percentile(column, percent) for label, percent in PERCENTS.items()}
 
     shaped = unique_events(events, "query_id", "fingerprint", "ts", *MEASURES.values())
@@ -71,7 +70,7 @@ def full_digest(events: DataFrame) -> DataFrame:
         "last_seen",
         "sample_event_id",
         "time_rank",
-        *[f"{name}_{statistic}" for name in MEASURES for statistic in STATISTICS],
+        *[f"{name}_{statistic}" for name in MEASURES for statistic in (*FORMULAS, *PERCENTS)],
     )
 
 
@@ -82,9 +81,9 @@ def anonymous_digest(statements: DataFrame, fits: bool = False) -> DataFrame:
         *seen_range(),
         F.expr("min(query_time_us) AS min_time_us"),
         F.expr("max(query_time_us) AS max_time_us"),
-        F.expr("sum(lock_time_us) AS total_lock_us"),
-        F.expr("sum(rows_sent) AS total_rows_sent"),
-        F.expr("sum(rows_examined) AS total_rows_examined"),
+        F.expr("try_sum(lock_time_us) AS total_lock_us"),
+        F.expr("try_sum(rows_sent) AS total_rows_sent"),
+        F.expr("try_sum(rows_examined) AS total_rows_examined"),
     ]
     percentiles = {f"{label}_time_us": Percentile("query_time_us", percent) for label, percent in PERCENTS.items()}
     narrow = statements.select(*SHAPE, "fingerprint", "ts", *MEASURES.values())

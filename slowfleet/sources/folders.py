@@ -54,7 +54,7 @@ def list_collections(spark: SparkSession, folder: str) -> DataFrame:
 def read_plan_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Return the `*.txt` files of each collection's folder in the form of the `plan_files` table."""
     files = read_collection_files(spark, [folder], f"*{PLAN_SUFFIX}", "binaryFile")
-    with_text = files.selectExpr("collection_id", "file_name", "CAST(content AS string) AS plan_text")
+    with_text = files.selectExpr("collection_id", "file_name", "make_valid_utf8(string(content)) AS plan_text")
     find_empty = partial(_empty_plans, qualified(spark, folder))
     empty = stream_groups(list_collections(spark, folder), ["collection_id"], [], find_empty, SCHEMAS["plan_files"])
     return with_text.unionByName(empty)

@@ -1,31 +1,37 @@
 """Following raw slow logs as their chunks arrive, late, out of order or twice.
 
-The records inside a chunk are parsed and fingerprinted once, on arrival. A late chunk can change
-the records at its edges and the database of those after it, so for the logs that grew, the stored
-edges are sewn again and the totals are summed anew from the parsed records.
+A log is kept as stretches of consecutive chunk numbers, each reduced to its two ragged edges and
+its totals per database and shape. A batch parses again only the stretches that gained a chunk. The
+log's totals then follow from the stored ones, without going back to the records seen before.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slowfleet.operators import slow_log
 from slowfleet.operators.digest import count_and_time
-from slowfleet.operators.events import with_shape
+from slowfleet.operators.events import collections_fit, with_shape
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sources.exports import Exports
 from slowfleet.streaming.runner import arriving, start_committing
 
-CHUNK_EDGES = Table(
-    "chunk_edges",
-    "collection_id bigint, chunk_no bigint, head string, tail string, starts_with_marker boolean, "
-    "ends_in_marker boolean, ends_line boolean, piece_count int",
+CHUNKS_PER_STRETCH = 64
+
+STRETCH = ("collection_id", "stretch_no")
+CHUNKS = Table("chunks", "collection_id bigint, stretch_no bigint, chunk_no bigint, log_text string")
+STRETCH_EDGES = Table(
+    "stretch_edges",
+    "collection_id bigint, stretch_no bigint, head string, tail string, starts_with_marker boolean, "
+    "ends_in_marker boolean, ends_line boolean, inner_records int, inner_db string",
+    replaced_by=STRETCH,
 )
-INNER_RECORDS = Table(
-    "inner_records",
-    "collection_id bigint, place struct<chunk_no: bigint, section: int, index: int>, used_db string, "
-    "valid boolean, query_id string, query_time_us bigint, ts timestamp_ntz",
+STRETCH_TOTALS = Table(
+    "stretch_totals",
+    "collection_id bigint, stretch_no bigint, used_db string, valid boolean, query_id string, query_count bigint, "
+    "total_time_us bigint, last_seen timestamp_ntz, place struct<chunk_no: bigint, section: int, index: int>",
+    replaced_by=STRETCH,
 )
 LOG_TOTALS = Table(
     "log_totals",
@@ -37,24 +43,27 @@ LOG_TOTALS = Table(
 
 def start_log_tail(chunks: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep totals per collection, database and shape. The store also holds raw log text, so it is private."""
-    store = Store(chunks.sparkSession, store_dir, [CHUNK_EDGES, INNER_RECORDS, LOG_TOTALS])
+    store = Store(chunks.sparkSession, store_dir, [CHUNKS, STRETCH_EDGES, STRETCH_TOTALS, LOG_TOTALS])
 
     def changes(batch: DataFrame) -> list[Change]:
-        fresh = materialize(batch.distinct().join(store.read(CHUNK_EDGES), slow_log.CHUNK, "left_anti"))
-        grown = fresh.select("collection_id")
-        new_edges = slow_log.chunk_edges(fresh)
-        new_records = materialize(_parsed(slow_log.inner_texts(fresh)))
-
-        edges = materialize(new_edges.unionByName(store.read(CHUNK_EDGES, within=grown)))
-        fits = slow_log.logs_fit(edges)
-        records = new_records.unionByName(store.read(INNER_RECORDS, within=grown))
-        totals = (
-            slow_log.in_log_order(records.unionByName(_parsed(slow_log.seam_texts(edges, fits))), fits)
-            .where("valid")
-            .groupBy("collection_id", "db", "query_id")
-            .agg(*count_and_time(), F.max("ts").alias("last_seen"))
+        arrived = materialize(
+            batch.selectExpr(
+                "collection_id", f"chunk_no DIV {CHUNKS_PER_STRETCH} AS stretch_no", "chunk_no", "log_text"
+            )
         )
-        return [Change(CHUNK_EDGES, new_edges), Change(INNER_RECORDS, new_records), Change(LOG_TOTALS, totals, grown)]
+        stretches, logs = arrived.select(*STRETCH).distinct(), arrived.select("collection_id")
+        edges, totals = _summarize_stretches(arrived.unionByName(store.read(CHUNKS, within=stretches)))
+
+        def with_unchanged(rows: DataFrame, table: Table) -> DataFrame:
+            return rows.unionByName(store.read(table, within=logs).join(stretches, list(STRETCH), "left_anti"))
+
+        log_totals = _log_totals(with_unchanged(edges, STRETCH_EDGES), with_unchanged(totals, STRETCH_TOTALS))
+        return [
+            Change(CHUNKS, arrived),
+            Change(STRETCH_EDGES, edges),
+            Change(STRETCH_TOTALS, totals, cleared=stretches),
+            Change(LOG_TOTALS, log_totals, cleared=logs),
+        ]
 
     return start_committing(chunks, store, changes, interval)
 
@@ -69,6 +78,41 @@ def stream_log_tail(
     return read_table(spark, output_dir, LOG_TOTALS)
 
 
-def _parsed(texts: DataFrame) -> DataFrame:
-    records = with_shape(slow_log.parse_records(texts))
-    return records.select("collection_id", "place", "used_db", "valid", "query_id", "query_time_us", "ts")
+def _summarize_stretches(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Treat each stretch as one large chunk, and return its edges and the totals of the records inside it.
+
+    A total takes the `place` of its last record. Those whose database is still unknown therefore come
+    first in their stretch, and the one that holds its last database comes last.
+    """
+    joined = materialize(
+        chunks.groupBy(*STRETCH)
+        .agg(F.expr("array_join(sort_array(collect_set((chunk_no, log_text))).log_text, '') AS log_text"))
+        .withColumnRenamed("stretch_no", "chunk_no")
+    )
+    totals = _summed(slow_log.inner_records(joined), F.col("chunk_no").alias("stretch_no"))
+    return materialize(slow_log.chunk_edges(joined).withColumnRenamed("chunk_no", "stretch_no")), materialize(totals)
+
+
+def _summed(records: DataFrame, scope: Column) -> DataFrame:
+    return (
+        with_shape(records)
+        .groupBy("collection_id", scope, "used_db", "valid", "query_id")
+        .agg(*count_and_time(), F.max("ts").alias("last_seen"), F.max("place").alias("place"))
+    )
+
+
+def _log_totals(edges: DataFrame, stretch_totals: DataFrame) -> DataFrame:
+    """Add the records that straddle stretches, carry the database forward, and sum each log."""
+    edges = materialize(edges.withColumnRenamed("stretch_no", "chunk_no"))
+    seams = slow_log.seam_texts(edges, collections_fit(edges))
+    straddling = _summed(slow_log.parse_records(seams), F.col("place").alias("record")).drop("record")
+    return (
+        slow_log.in_log_order(straddling.unionByName(stretch_totals.drop("stretch_no")))
+        .where("valid")
+        .groupBy("collection_id", "db", "query_id")
+        .agg(
+            F.expr("sum(query_count) AS query_count"),
+            F.expr("try_sum(total_time_us) AS total_time_us"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
+    )

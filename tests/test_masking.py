@@ -107,3 +107,9 @@ def test_audit_finds_what_masking_cannot(spark):
     masked = sanitize(frame(spark, "plan_files", [(1, "A.txt", text)]))
     leaks = audit_leaks(masked, frame(spark, "table_definitions", []))
     assert rows_of(leaks, "kind", "line_count", "first_line_no") == [("email", 1, 3), ("long_number", 1, 4)]
+
+
+def test_a_plan_that_is_not_utf8_is_still_masked(spark, tmp_path):
+    (tmp_path / "collection_id=1").mkdir()
+    (tmp_path / "collection_id=1" / "A.txt").write_bytes("n = 'größe' or größe".encode("latin-1"))
+    assert rows_of(sanitize_plan_folder(spark, tmp_path)) == [(1, "A.txt", "n = 'alpha' or alpha")]

@@ -50,3 +50,9 @@ def test_a_query_that_needs_no_shapes_computes_none(plan_of):
 
 def test_the_general_report_shuffles_each_input_once(plan_of):
     assert plan_of("general_info").count("Exchange hashpartitioning") == 3
+
+
+def test_the_text_inside_log_chunks_is_shuffled_once(plan_of):
+    exchanges = re.findall(r"Exchange hashpartitioning\(collection_id#\w+, (\w+)", plan_of("scan_slow_log"))
+    # One removes resent chunks; the other brings each chunk its first record number.
+    assert exchanges == ["chunk_no", "chunk_no"]

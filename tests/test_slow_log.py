@@ -109,3 +109,10 @@ def test_strict_mode_fails_before_publishing(spark, tmp_path):
 def test_broken_records_may_not_go_into_the_published_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="must not lie in the published folder"):
         digest_log_folder(spark, tmp_path, tmp_path / "out", tmp_path / "out" / "broken")
+
+
+def test_absurd_numbers_and_bytes_in_one_log_do_not_stop_the_others(spark, tmp_path):
+    logs = write_logs(tmp_path, {1: log_record(), 2: log_record(seconds="9000000000000") * 2})
+    (tmp_path / "collection_id=2" / "latin1.log").write_bytes(log_record("DO größe;").encode("latin-1"))
+    digest = digest_log_folder(spark, logs)
+    assert rows_of(digest, "collection_id", "total_time_us") == [(1, 1_500_000), (2, None), (2, 1_500_000)]

@@ -64,11 +64,11 @@ def is_explainable(shape: Column) -> Column:
 
 def table_struct(name: Column, default_db: Column) -> Column:
     """Split `table` or `db.table`, backticked or not, into struct<db, table_name>."""
-    db = F.regexp_extract(name, rf"\A({IDENTIFIER})\.", 1)
-    table = F.regexp_extract(name, rf"\A(?:{IDENTIFIER}\.)?({IDENTIFIER})", 1)
+    dotted = name.contains(".")
+    db = F.when(dotted, F.get(F.regexp_extract_all(name, F.lit(rf"\A({IDENTIFIER})\."), 1), 0))
+    table = F.when(dotted, F.regexp_replace(name, rf"\A{IDENTIFIER}\.", "")).otherwise(name)
     return F.struct(
-        F.when(db == "", default_db).otherwise(without_backticks(db)).alias("db"),
-        without_backticks(table).alias("table_name"),
+        F.coalesce(without_backticks(db), default_db).alias("db"), without_backticks(table).alias("table_name")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowfleet.filesystem import private_sibling, require_outside
+from slowfleet.functions.log_records import MARKER_IN_BANNER
 from slowfleet.operators.digest import anonymous_digest
 from slowfleet.operators.events import SHAPE, collections_fit, unique_events, with_shape
 from slowfleet.operators.slow_log import MEASURES, parse_records, record_texts
@@ -76,9 +77,12 @@ def digest_log_folder(
 
 
 def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
-    """Write shipped chunks back as one log per collection. A long log is rotated into several files between records."""
+    """Write shipped chunks back as one log per collection. A long log is rotated into several files between records.
+
+    Files are read by cutting at every marker, so one that a restart has turned into part of a banner is left out.
+    """
     texts, fits = record_texts(chunks)
-    records = file_records(texts, LOG_FILE, F.col("text"), F.col("place"))
+    records = file_records(texts, LOG_FILE, F.regexp_replace("text", MARKER_IN_BANNER, "\n"), F.col("place"))
     write_text_files(records if fits else materialize(records), log_dir, fits).count()
 
 

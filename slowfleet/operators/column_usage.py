@@ -61,12 +61,14 @@ def _slowest_texts(events: DataFrame) -> DataFrame:
     """One text per shape and `variant`: a shape may run in several databases, or name tables in another case."""
     slowest = (
         valid_events(events)
-        .groupBy(*SHAPE, F.struct("db", touched_tables()).alias("variant"))
+        .groupBy("query_id", "collection_id", F.struct("db", touched_tables()).alias("variant"))
         .agg(F.expr("min(struct(-query_time_us, event_id, sql_text)).sql_text AS sql_text"))
     )
     # No index serves a pattern that starts with a wildcard, so it is marked before the pattern is blanked.
     marked = F.regexp_replace("sql_text", r"""(?i)(?<!\w)like(?=\s*+['"][%_])""", "rlike")
-    return slowest.select(*SHAPE, "variant", "variant.db", blank_literals(marked).alias("text"))
+    # Without the numbers compared to, a shape's texts on different servers are mostly equal and are read only once.
+    text = F.regexp_replace(blank_literals(marked), r"([=<>]\s*+)[0-9][\w.]*+", "$1?")
+    return slowest.select(*SHAPE, "variant", "variant.db", text.alias("text"))
 
 
 def _find_mentions(text: Column) -> Column:

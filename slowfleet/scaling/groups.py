@@ -34,10 +34,9 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], weight: Column | None = Non
     return _large_keys(rows, keys, weight).isEmpty()
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
-    """Compute the rows once and separate the groups above the limit from the rest."""
-    rows = materialize(rows)
-    large_keys = materialize(_large_keys(rows, keys))
+def split_by_size(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> GroupsBySize:
+    """Separate the groups above the limit from the rest. The rows are read several times, so they should be stored."""
+    large_keys = materialize(_large_keys(rows, keys, weight))
     if large_keys.isEmpty():
         return GroupsBySize(rows, None)
     large_keys = broadcast_if_small(large_keys)

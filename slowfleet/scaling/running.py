@@ -61,7 +61,7 @@ def running(
     A caller that has shown from a cheaper table that every group fits one task says so with `fits`,
     and gets a lazy window. Otherwise the rows are computed and measured first.
     """
-    small, large = (rows, None) if fits else split_by_size(rows, keys)
+    small, large = (rows, None) if fits else split_by_size(materialize(rows), keys)
     window = _earlier_rows(keys, order)
     for folds in passes:
         small = small.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowfleet.filesystem import make_folder, open_with_arrow, qualified
-from slowfleet.scaling.groups import groups_fit, max_group_rows
+from slowfleet.scaling.groups import max_group_rows, split_by_size
 from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
 from slowfleet.scaling.running import running, sum_before
 
@@ -51,16 +51,16 @@ def write_text_files(records: DataFrame, folder: str, fits: bool = False) -> Dat
 
     A file too long for one task continues in `name_00000001.ext` and so on, and the parts
     concatenate in name order. Unless the caller knows that each file `fits`, the records are read
-    once more to find out. Each file is renamed into place when complete, so retried and
+    several times. Each file is renamed into place when complete, so retried and
     speculative tasks are harmless.
     """
     spark = records.sparkSession
     weight = F.expr(f"if(divisible, 1 + octet_length(text) DIV {BYTES_PER_ROW}, 0)")
-    if fits or groups_fit(records, FILE, weight):
-        records = records.withColumn("part", F.lit(0))
-    else:
-        records = running(records, FILE, ["position", "text"], {"part": sum_before(weight)})
-        records = records.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}"))
+    short, long = (records, None) if fits else split_by_size(records, FILE, weight)
+    records = short.withColumn("part", F.lit(0))
+    if long is not None:
+        measured = running(long, FILE, ["position", "text"], {"part": sum_before(weight)})
+        records = records.unionByName(measured.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}")))
     make_folder(spark, folder)
     writer = _FileWriter(qualified(spark, folder))
     return stream_groups(records.drop("divisible"), [*FILE, "part"], ["position", "text"], writer, WRITTEN_SCHEMA)

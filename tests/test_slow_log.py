@@ -116,3 +116,10 @@ def test_absurd_numbers_and_bytes_in_one_log_do_not_stop_the_others(spark, tmp_p
     (tmp_path / "collection_id=2" / "latin1.log").write_bytes(log_record("DO größe;").encode("latin-1"))
     digest = digest_log_folder(spark, logs)
     assert rows_of(digest, "collection_id", "total_time_us") == [(1, 1_500_000), (2, None), (2, 1_500_000)]
+
+
+def test_a_marker_swallowed_by_a_banner_starts_no_record(spark, tmp_path):
+    log = log_record("SELECT\n# User@Host: a/bin/mysqld, Version: 8.0.29. started with:\n1;") + log_record()
+    assert rows_of(scan_chunks(in_chunks(spark, log, 50)), "sql_text") == [("SELECT\n1;",), ("SELECT 1;",)]
+    restore_log_files(in_chunks(spark, log, 50), tmp_path)
+    assert rows_of(digest_log_folder(spark, tmp_path), "fingerprint", "query_count") == [("select ?", 2)]

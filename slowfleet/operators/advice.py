@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowfleet.functions.statements import backticked
-from slowfleet.operators.column_usage import resolve_columns, table_columns
+from slowfleet.operators.column_usage import resolve_columns
 from slowfleet.operators.events import SHAPE, TABLE, unique_events
 from slowfleet.operators.indexes import COLUMN_PREFIXES, list_indexes
 from slowfleet.operators.plan_analysis import by_shape
@@ -82,7 +82,6 @@ def _summed_figures() -> list[Column]:
 
 def _wished_indexes(events: DataFrame, definitions: DataFrame) -> DataFrame:
     """Return the ideal index of each shape on each of its defined tables."""
-    indexable = table_columns(definitions).where(~F.col("column_type").rlike(UNINDEXABLE_TYPES))
     usable = resolve_columns(events, definitions).where("comparison != 'other'")
 
     def columns(name: str, condition: str, order: str) -> Column:
@@ -90,7 +89,7 @@ def _wished_indexes(events: DataFrame, definitions: DataFrame) -> DataFrame:
         return F.expr(f"array_distinct(sort_array({listed}).column_name) AS {name}")
 
     roles = (
-        lookup(usable, indexable, [*TABLE, "column_name"], "left_semi")
+        usable.where(~F.col("column_type").rlike(UNINDEXABLE_TYPES))
         .groupBy(*TABLE, "query_id")
         .agg(
             columns("filtered", "usage = 'filter' AND comparison = 'equality'", "0"),

@@ -1,22 +1,17 @@
 """Which columns of which stored tables each query shape filters, joins, groups and sorts on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType
 
-from slowfleet.functions import column_mentions
 from slowfleet.functions.definitions import declared_columns, is_table, is_view
 from slowfleet.functions.statements import blank_literals
+from slowfleet.operators.column_mentions import column_mentions
 from slowfleet.operators.events import SHAPE, TABLE, touched_tables, valid_events
 from slowfleet.scaling.graphs import shortest_reach
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.python_tasks import ship_with_tasks
 from slowfleet.scaling.staging import materialize, spread
 
-COLUMN = [*TABLE, "column_key"]
-
-ship_with_tasks(column_mentions.__name__)
+TEXT_ID = "unhex(md5(text)) AS text_id"
 
 
 def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -25,120 +20,103 @@ def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
     `comparison` is equality, range or order where an index on the column could serve it, else
     other. A name is given to the nearest table in scope whose definition has it, and is then
     followed through views (`via_view`). Without a definition it is kept only if a single table can
-    own it, and `verified` is false. `position` orders a shape's mentions as they are written.
+    own it; it is then not `verified` and has no `column_type`. `position` is its place in the statement.
     """
-    catalog = materialize(_catalog(definitions))
-    lineage = _view_lineage(catalog)
-    used = _mentions(_slowest_texts(events), ["query_id", "variant"]).where("usage != 'output'")
-    resolved = _nearest_owners(used, ["query_id", "variant"], catalog)
+    statements = materialize(_slowest_texts(events).selectExpr("*", TEXT_ID))
+    defined = materialize(_described(definitions))
+    views = defined.where("in_view")
+    texts = statements.select("text_id", "text").unionAll(views.select("text_id", "text")).distinct()
+    mentions = materialize(column_mentions(texts))
+
+    outputs = mentions.where("usage = 'output'")
+    view_columns = outputs.groupBy("text_id").agg(
+        F.expr("collect_set(struct(detail AS column_name, string(NULL) AS column_type)) AS columns")
+    )
+    described_views = lookup(views.drop("columns"), view_columns, ["text_id"], "left")
+    catalog = defined.where("NOT in_view").unionByName(described_views).drop("text", "text_id")
+    named_views = views.selectExpr("collection_id", "db", "(db, table_name) AS view", "text_id")
+    lineage = _view_lineage(lookup(named_views, outputs, ["text_id"]), catalog)
+
+    used = lookup(statements.drop("text"), mentions.where("usage != 'output'"), ["text_id"])
     return (
-        lookup(resolved, lineage, COLUMN, "left")
+        lookup(_nearest_owners(used, ["query_id", "variant"], catalog), lineage, [*TABLE, "column_key"], "left")
         .where("in_view IS NOT TRUE OR base IS NOT NULL")
-        .selectExpr(
-            *SHAPE,
-            "usage",
-            "detail AS comparison",
-            "mention_no",
-            "base IS NOT NULL AS via_view",
-            "coalesce(base, struct(db, table_name, column_name, verified)) AS stored",
+        .withColumn("stored", F.coalesce("base", "owner"))
+        .groupBy(
+            *SHAPE, "stored.db", "stored.table_name", "stored.column_name", "usage", F.expr("detail AS comparison")
         )
-        .groupBy(*SHAPE, "stored.db", "stored.table_name", "stored.column_name", "usage", "comparison")
         .agg(
+            F.expr("max(stored.column_type) AS column_type"),
             F.expr("min(mention_no) + 1 AS position"),
-            F.expr("bool_and(via_view) AS via_view"),
-            F.expr("bool_and(stored.verified) AS verified"),
+            F.expr("bool_and(base IS NOT NULL) AS via_view"),
+            F.expr("max(stored.column_type) IS NOT NULL AS verified"),
         )
     )
 
 
-def table_columns(definitions: DataFrame) -> DataFrame:
-    """Return (collection_id, db, table_name, column_name, column_type) for the defined base tables."""
-    tables = spread(definitions.where(is_table(F.col("ddl"))), *TABLE)
-    return tables.select(*TABLE, F.inline(declared_columns(F.col("ddl")))).distinct()
-
-
 def _slowest_texts(events: DataFrame) -> DataFrame:
     """One text per shape and `variant`: a shape may run in several databases, or name tables in another case."""
     slowest = (
         valid_events(events)
-        .groupBy("query_id", "collection_id", F.struct("db", touched_tables()).alias("variant"))
+        .groupBy(*SHAPE, F.xxhash64("db", touched_tables()).alias("variant"), "db")
         .agg(F.expr("min(struct(-query_time_us, event_id, sql_text)).sql_text AS sql_text"))
     )
     # No index serves a pattern that starts with a wildcard, so it is marked before the pattern is blanked.
     marked = F.regexp_replace("sql_text", r"""(?i)(?<!\w)like(?=\s*+['"][%_])""", "rlike")
-    # Without the numbers compared to, a shape's texts on different servers are mostly equal and are read only once.
-    text = F.regexp_replace(blank_literals(marked), r"([=<>]\s*+)[0-9][\w.]*+", "$1?")
-    return slowest.select(*SHAPE, "variant", "variant.db", text.alias("text"))
-
-
-def _find_mentions(text: Column) -> Column:
-    return F.arrow_udf(column_mentions.mentions_of_batch, ArrayType(from_arrow_type(column_mentions.MENTION)))(text)
+    # Without numbers and lists of values, a shape's texts on different servers are mostly equal.
+    text = F.regexp_replace(blank_literals(marked), r"\([\s?,.0-9-]++\)", "(?)")
+    text = F.regexp_replace(F.regexp_replace(text, r"([=<>])\s*+[0-9?][\w.]*+", "$1 ?"), r"[\s;]++", " ")
+    return slowest.select(*SHAPE, "variant", "db", F.trim(text).alias("text"))
 
 
-def _mentions(texts: DataFrame, kept: list[str]) -> DataFrame:
-    found = texts.select("collection_id", *kept, "db", F.inline_outer(_find_mentions(F.col("text")))).where(
-        "usage IS NOT NULL"
+def _described(definitions: DataFrame) -> DataFrame:
+    """One row per defined table, with its `columns`, or view, with its `text`."""
+    ddl = F.col("ddl")
+    return (
+        spread(definitions.where(is_table(ddl) | is_view(ddl)), *TABLE)
+        .dropDuplicates(TABLE)
+        .select(
+            *TABLE,
+            is_view(ddl).alias("in_view"),
+            declared_columns(ddl).alias("columns"),
+            F.when(is_view(ddl), blank_literals(ddl)).alias("text"),
+        )
+        .selectExpr("*", TEXT_ID)
     )
-    return found.withColumn("db", F.coalesce("named_db", "db")).drop("named_db")
-
-
-def _catalog(definitions: DataFrame) -> DataFrame:
-    """One row per defined table or view, with its `column_names` and, for a view, the mentions behind them."""
-    defined = spread(definitions.where(is_table(F.col("ddl")) | is_view(F.col("ddl"))), *TABLE).distinct()
-    in_view = is_view(F.col("ddl"))
-    outputs = F.filter(_find_mentions(F.when(in_view, blank_literals(F.col("ddl")))), _is_output)
-    described = defined.select(*TABLE, "ddl", in_view.alias("in_view"), outputs.alias("outputs"))
-    names = F.when(F.col("in_view"), F.col("outputs.detail")).otherwise(declared_columns(F.col("ddl"))["column_name"])
-    return described.withColumn("column_names", names).drop("ddl")
-
-
-def _is_output(mention: Column) -> Column:
-    return mention["usage"] == "output"
 
 
 def _nearest_owners(mentions: DataFrame, statement: list[str], catalog: DataFrame) -> DataFrame:
     """Keep, of each mention's candidate tables, the nearest that have the column, or else the only undefined one."""
-    checked = lookup(mentions, catalog.drop("outputs"), TABLE, "left").selectExpr(
-        "* EXCEPT (column_names)", "get(filter(column_names, name -> lower(name) = column_key), 0) AS declared_name"
+    checked = lookup(mentions.withColumn("db", F.coalesce("named_db", "db")), catalog, TABLE, "left").selectExpr(
+        "* EXCEPT (columns)", "get(filter(columns, one -> lower(one.column_name) = column_key), 0) AS declared"
     )
     # A window holds the tables in scope of one name in one statement.
-    mention = Window.partitionBy("collection_id", *statement, "mention_no")
+    mention = Window.partitionBy("collection_id", *statement, "mention_no", "usage")
+    owner = """struct(db, table_name, coalesce(declared.column_name, column_key) AS column_name, declared.column_type,
+                      in_view IS TRUE AS in_view)"""
     return (
-        checked.where("declared_name IS NOT NULL OR in_view IS NULL")
-        .withColumns(
+        checked.withColumns(
             {
-                "nearest": F.min(F.expr("if(declared_name IS NULL, NULL, distance)")).over(mention),
-                "rivals": F.count("*").over(mention),
-                "verified": F.expr("declared_name IS NOT NULL"),
-                "column_name": F.coalesce("declared_name", "column_key"),
+                "nearest": F.min(F.expr("if(declared IS NULL, NULL, distance)")).over(mention),
+                "rivals": F.count_if(F.expr("declared IS NOT NULL OR in_view IS NULL")).over(mention),
             }
         )
-        .where("if(verified, distance = nearest, rivals = 1)")
+        .where("if(declared IS NULL, in_view IS NULL AND rivals = 1, distance = nearest)")
+        .withColumn("owner", F.expr(owner))
     )
 
 
-def _view_lineage(catalog: DataFrame) -> DataFrame:
+def _view_lineage(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Map each view column to the stored columns behind it (`base`), through nested views of any depth."""
-    outputs = (
-        catalog.selectExpr("collection_id", "struct(db, table_name) AS view", "inline(outputs)")
-        .withColumn("db", F.coalesce("named_db", "view.db"))
-        .drop("named_db")
-    )
-    edges = materialize(
-        _nearest_owners(outputs, ["view"], catalog).selectExpr(
-            "collection_id",
-            "struct(view.db, view.table_name, detail AS column_name, true AS verified, true AS in_view) AS source",
-            "struct(db, table_name, column_name, verified, in_view IS TRUE AS in_view) AS target",
-        )
+    edges = _nearest_owners(outputs, ["view"], catalog).selectExpr(
+        "collection_id",
+        "struct(view.*, detail AS column_name, string(NULL) AS column_type, true AS in_view) AS source",
+        "owner AS target",
     )
     return (
         shortest_reach(edges, ["collection_id"])
         .where("NOT target.in_view")
         .selectExpr(
-            "collection_id",
-            "source.db",
-            "source.table_name",
-            "source.column_name AS column_key",
-            "struct(target.db, target.table_name, target.column_name, target.verified) AS base",
+            "collection_id", "source.db", "source.table_name", "source.column_name AS column_key", "target AS base"
         )
     )

@@ -9,6 +9,7 @@ from slowfleet.operators.events import unique_events
 from slowfleet.operators.fleet_wide import with_server_name
 from slowfleet.operators.history import RUN, newest_runs
 from slowfleet.plans.inputs import Fleet
+from slowfleet.scaling.groups import broadcast_if_small
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
@@ -40,7 +41,9 @@ def publish_latest(runs: DataFrame, events: DataFrame, store_dir: str) -> None:
     store = Store(runs.sparkSession, store_dir, [LATEST_RUNS, LATEST_DIGEST])
     stored = store.read(LATEST_RUNS, within=runs.select("server_name"))
     winners = materialize(newest_runs(runs.select(*RUN).unionByName(stored)).join(runs, "collection_id", "left_semi"))
-    their_events = lookup(events, winners, ["collection_id"], "left_semi")
+    ids = winners.select("collection_id")
+    in_range = F.col("collection_id").between(*ids.agg(F.min("collection_id"), F.max("collection_id")).first())
+    their_events = lookup(events.where(in_range), broadcast_if_small(ids), ["collection_id"], "left_semi")
     digest = with_server_name(shape_totals(their_events, "fingerprint"), winners)
     store.commit(Change(LATEST_RUNS, winners), Change(LATEST_DIGEST, digest, cleared=winners))
 

@@ -65,7 +65,7 @@ def _slowest_texts(events: DataFrame) -> DataFrame:
     marked = F.regexp_replace("sql_text", r"""(?i)(?<!\w)like(?=\s*+['"][%_])""", "rlike")
     # Without numbers and lists of values, a shape's texts on different servers are mostly equal.
     text = F.regexp_replace(blank_literals(marked), r"\([\s?,.0-9-]++\)", "(?)")
-    text = F.regexp_replace(F.regexp_replace(text, r"([=<>])\s*+[0-9?][\w.]*+", "$1 ?"), r"[\s;]++", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"([=<>])\s*+[0-9?][\w.]*+", "$1 ?"), r"\s*?[\t\n\r]\s*+|;\z", " ")
     return slowest.select(*SHAPE, "variant", "db", F.trim(text).alias("text"))
 
 

@@ -21,6 +21,8 @@ BUCKET = ["collection_id", "bucket"]
 
 # Turns the session's row limit into the bytes of literals, and of plan text, that one task takes on.
 BYTES_PER_ROW = 40
+# The copies of one dictionary are made by few tasks, so they may add up to this many tasks' worth at most.
+MAX_DICTIONARY_COPIES = 64
 
 # What a value that escaped masking looks like.
 LEAK_PATTERNS = {
@@ -84,7 +86,8 @@ def mask_plans(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
         plans.selectExpr("collection_id", "octet_length(plan_text) AS text_bytes", "0 AS literal_bytes")
         .unionAll(dictionary.selectExpr("collection_id", "0", "octet_length(literal)"))
         .groupBy("collection_id")
-        .agg(F.expr(f"sum(text_bytes) DIV {limit} + 1 AS buckets"), F.expr(f"sum(literal_bytes) <= {limit} AS fits"))
+        .agg(F.expr(f"sum(text_bytes) DIV {limit} + 1 AS buckets"), F.sum("literal_bytes").alias("size"))
+        .withColumn("fits", F.expr(f"size <= {limit} AND size <= {limit * MAX_DICTIONARY_COPIES} / buckets"))
     )
     plans = lookup(plans.distinct(), sizes, ["collection_id"])
     plans = plans.withColumn("bucket", F.expr("pmod(xxhash64(file_name), buckets)"))

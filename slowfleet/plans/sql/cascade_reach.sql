@@ -2,7 +2,8 @@
 WITH RECURSIVE cascades AS MATERIALIZED (
     SELECT DISTINCT collection_id, [coalesce(nullif(named.db, ''), db), named.name] AS parent, [db, table_name] AS child
     FROM (
-        SELECT *, regexp_extract(line, ' REFERENCES (?:`([^`]+)`\.)?`([^`]+)`.* ON DELETE CASCADE', ['db', 'name']) AS named
+        SELECT *, regexp_extract(line, ' REFERENCES (?:`([^`]+)`\.)?`([^`]+)`.* ON DELETE CASCADE', ['db', 'name'])
+            AS named
         FROM definition_lines WHERE ltrim(line, ' ') LIKE 'CONSTRAINT %'
     )
     WHERE named.name <> ''

@@ -1,7 +1,8 @@
 -- uses: scan_plan_files
 SELECT DISTINCT * FROM (
     SELECT collection_id, unnest(regexp_extract_all(
-        if(regexp_matches(line, '^[[:space:]]*"') AND rest LIKE '"%"', regexp_replace(rest[2:-2], '\\(["\\])', '\1', 'g'), rest),
+        if(regexp_matches(line, '^[[:space:]]*"') AND rest LIKE '"%"',
+            regexp_replace(rest[2:-2], '\\(["\\])', '\1', 'g'), rest),
         '"([^"]*)"', 1)) AS literal
     FROM (
         SELECT *, regexp_replace(regexp_extract(line, ':[[:space:]]*(.*?)[[:space:]]*$', 1), ',$', '') AS rest

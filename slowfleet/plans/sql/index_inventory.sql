@@ -5,10 +5,12 @@ SELECT collection_id, db, table_name, if(parts.name = '', 'PRIMARY', parts.name)
         AS index_columns
 FROM (
     SELECT *, list_filter(range(1, length(parts.rest) + 1), lambda place:
-        length(replace(left(parts.rest, place), '(', '')) > length(replace(left(parts.rest, place), ')', '')))[1] AS closer
+        length(replace(left(parts.rest, place), '(', '')) > length(replace(left(parts.rest, place), ')', '')))[1]
+            AS closer
     FROM (
         SELECT *, regexp_extract(
-            line, '^ *(?:PRIMARY KEY|(?:(UNIQUE|FULLTEXT|SPATIAL) )?KEY `([^`]+)`) \((.*)', ['kind', 'name', 'rest']) AS parts
+            line, '^ *(?:PRIMARY KEY|(?:(UNIQUE|FULLTEXT|SPATIAL) )?KEY `([^`]+)`) \((.*)', ['kind', 'name', 'rest'])
+                AS parts
         FROM definition_lines WHERE ddl LIKE 'CREATE TABLE%'
     )
 )

@@ -1,5 +1,6 @@
 -- uses: shaped_events
-SELECT first(event_id ORDER BY ts, event_id) AS first_event_id, collection_id, thread_id, query_id, min(ts) AS started_at,
+SELECT first(event_id ORDER BY ts, event_id) AS first_event_id, collection_id, thread_id, query_id,
+    min(ts) AS started_at,
     count(*) AS query_count, sum(query_time_us)::BIGINT AS total_time_us
 FROM (
     SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY collection_id, thread_id ORDER BY ts, event_id) AS run_no

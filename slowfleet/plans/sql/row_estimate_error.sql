@@ -1,5 +1,6 @@
 -- uses: plan_table_access, query_digest, stats_sampling
-SELECT mode, sample_pages, count(*) AS plan_count, quantile_disc(greatest(planned / seen, seen / planned), 0.5) AS median_error,
+SELECT mode, sample_pages, count(*) AS plan_count, quantile_disc(greatest(planned / seen, seen / planned), 0.5)
+    AS median_error,
     quantile_disc(greatest(planned / seen, seen / planned), 0.95) AS p95_error
 FROM (
     SELECT digest.collection_id, greatest(estimated_rows, 1) AS planned, greatest(rows_examined_median, 1) AS seen

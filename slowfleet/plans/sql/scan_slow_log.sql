@@ -6,9 +6,11 @@ WITH log_lines AS (
         GROUP BY ALL
     )
 ), record_lines AS (
-    SELECT *, count(*) FILTER (line LIKE '# User@Host: %') OVER (PARTITION BY collection_id ORDER BY line_no) AS record_no
+    SELECT *, count(*) FILTER (line LIKE '# User@Host: %') OVER (PARTITION BY collection_id ORDER BY line_no)
+        AS record_no
     FROM log_lines
-    WHERE NOT (line LIKE '# Time:%' OR line LIKE '%started with:' OR line LIKE 'Tcp port: %' OR line LIKE 'Time %Argument')
+    WHERE NOT (line LIKE '# Time:%' OR line LIKE '%started with:' OR line LIKE 'Tcp port: %'
+        OR line LIKE 'Time %Argument')
     QUALIFY record_no > 0
 ), sectioned AS (
     SELECT *, min(line_no) FILTER (regexp_full_match(line, 'SET timestamp=[0-9]+;'))
@@ -38,7 +40,8 @@ WITH log_lines AS (
 )
 SELECT collection_id, record_no, make_timestamp(if(seconds < 253402300800, seconds, NULL) * 1000000) AS ts,
     last_value(used_db IGNORE NULLS) OVER (PARTITION BY collection_id ORDER BY record_no) AS db,
-    numbers[1] AS query_time_us, numbers[2] AS lock_time_us, numbers[3] AS rows_sent, numbers[4] AS rows_examined, sql_text,
+    numbers[1] AS query_time_us, numbers[2] AS lock_time_us, numbers[3] AS rows_sent, numbers[4] AS rows_examined,
+        sql_text,
     numbers IS NOT NULL AND coalesce(sql_text LIKE '%;', false) AS valid,
     CASE WHEN numbers IS NULL THEN 'unreadable measures' WHEN sql_text IS NULL THEN 'no timestamp line'
          WHEN NOT valid THEN 'statement cut short' END AS parse_error

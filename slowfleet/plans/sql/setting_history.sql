@@ -6,7 +6,8 @@ FROM (
         min(collected_at) AS valid_from, count(*) AS collection_count
     FROM (
         SELECT *, row_number() OVER (PARTITION BY server_name, name ORDER BY collected_at, collection_id) AS place,
-            row_number() OVER (PARTITION BY server_name, name, value ORDER BY collected_at, collection_id) AS place_of_value
+            row_number() OVER (PARTITION BY server_name, name, value ORDER BY collected_at, collection_id)
+                AS place_of_value
         FROM scan_variables JOIN collection_runs USING (collection_id)
     )
     GROUP BY server_name, name, value, place - place_of_value

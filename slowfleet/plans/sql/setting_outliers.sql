@@ -13,6 +13,7 @@ WITH held AS (
 SELECT server_name, name, is_mariadb, value, usual_value, usual_count, peer_count
 FROM held
 JOIN (
-    SELECT DISTINCT is_mariadb, name, value AS usual_value, holders AS usual_count FROM held WHERE holders > peer_count / 2
+    SELECT DISTINCT is_mariadb, name, value AS usual_value, holders AS usual_count FROM held
+    WHERE holders > peer_count / 2
 ) USING (is_mariadb, name)
 WHERE value <> usual_value

@@ -6,7 +6,8 @@ WITH RECURSIVE links AS MATERIALIZED (
     UNION
     SELECT query_id, far FROM reached JOIN links ON near = member
 )
-SELECT query_id, family_id, count(*) OVER same_family AS family_size, (sum(time_us) OVER same_family)::BIGINT AS family_time_us
+SELECT query_id, family_id, count(*) OVER same_family AS family_size,
+    (sum(time_us) OVER same_family)::BIGINT AS family_time_us
 FROM (SELECT query_id, min(member) AS family_id FROM reached GROUP BY ALL)
 JOIN (SELECT query_id, sum(query_time_us) AS time_us FROM shaped_events GROUP BY ALL) USING (query_id)
 WINDOW same_family AS (PARTITION BY family_id)

@@ -1,4 +1,5 @@
-SELECT *, upper(md5(fingerprint)) AS query_id, regexp_matches(fingerprint, '^(insert|replace|update|delete)') AS is_write
+SELECT *, upper(md5(fingerprint)) AS query_id, regexp_matches(fingerprint, '^(insert|replace|update|delete)')
+    AS is_write
 FROM (
     SELECT *, ${fingerprint_of_blanked_text} AS fingerprint
     FROM (

@@ -2,7 +2,8 @@
 WITH features AS (
     SELECT query_id, len(word_pairs) AS size, unnest(word_pairs) AS feature
     FROM (
-        SELECT query_id, list_distinct(list_transform(words, lambda word, place: word || ' ' || words[place + 1])) AS word_pairs
+        SELECT query_id, list_distinct(list_transform(words, lambda word, place: word || ' ' || words[place + 1]))
+            AS word_pairs
         FROM (SELECT DISTINCT query_id, regexp_extract_all(fingerprint, '\w+') AS words FROM shaped_events)
     )
 )

@@ -1,5 +1,6 @@
 -- uses: shaped_events, slow_log_audit
-SELECT collection_id, threshold_ms, count(*) FILTER (kept) AS kept_events, count(DISTINCT query_id) FILTER (kept) AS kept_shapes,
+SELECT collection_id, threshold_ms, count(*) FILTER (kept) AS kept_events,
+    count(DISTINCT query_id) FILTER (kept) AS kept_shapes,
     sum(if(kept, query_time_us, 0)) / nullif(sum(query_time_us), 0) AS kept_time_share,
     threshold_ms / 1000 < long_query_time AS below_configured
 FROM (

@@ -9,9 +9,12 @@ SELECT collection_id,
     coalesce(round_even(c['created_tmp_disk_tables'] / nullif(c['created_tmp_tables'], 0) * 100, 0), 0)
         AS tmp_tables_on_disk_perc,
     coalesce(round_even(selects / uptime * 100, 0) / 100, 0) AS select_rate,
-    coalesce(round_even(list_sum([c[p || 'insert'], c[p || 'insert_select']]) / uptime * 100, 0) / 100, 0) AS insert_rate,
-    coalesce(round_even(list_sum([c[p || 'delete'], c[p || 'delete_multi']]) / uptime * 100, 0) / 100, 0) AS delete_rate,
-    coalesce(round_even(list_sum([c[p || 'update'], c[p || 'update_multi']]) / uptime * 100, 0) / 100, 0) AS update_rate,
+    coalesce(round_even(list_sum([c[p || 'insert'], c[p || 'insert_select']]) / uptime * 100, 0) / 100, 0)
+        AS insert_rate,
+    coalesce(round_even(list_sum([c[p || 'delete'], c[p || 'delete_multi']]) / uptime * 100, 0) / 100, 0)
+        AS delete_rate,
+    coalesce(round_even(list_sum([c[p || 'update'], c[p || 'update_multi']]) / uptime * 100, 0) / 100, 0)
+        AS update_rate,
     coalesce(round_even(c['qcache_hits'] / nullif(selects, 0) * 100, 0), 0) AS qchit_ratio
 FROM (
     SELECT collection_id, c, nullif(c['uptime'], 0) AS uptime,

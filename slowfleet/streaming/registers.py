@@ -50,7 +50,7 @@ def start_shape_register(
             "query_time_us AS first_time_us",
         )
         order = ["first_seen", "first_event_id"]
-        earliest = materialize(_new_winners(with_server_name(sightings, runs), store, SHAPE_REGISTER, F.min, order))
+        earliest = materialize(_new_winners(sightings, runs, store, SHAPE_REGISTER, F.min, order))
         return [Change(SHAPE_REGISTER, earliest), Change(ANNOUNCEMENTS, earliest.where("is_new"))]
 
     return start_committing(events, store, changes, interval)
@@ -64,7 +64,7 @@ def start_current_settings(
 
     def changes(batch: DataFrame) -> list[Change]:
         order = ["fetched_at", "collection_id", "value"]
-        latest = _new_winners(with_server_name(batch, runs), store, CURRENT_SETTINGS, F.max, order)
+        latest = _new_winners(batch, runs, store, CURRENT_SETTINGS, F.max, order)
         return [Change(CURRENT_SETTINGS, latest)]
 
     return start_committing(successful_reads(reads), store, changes, interval)
@@ -93,12 +93,13 @@ def stream_current_settings(
 
 
 def _new_winners(
-    rows: DataFrame, store: Store, table: Table, best: Callable[[Column], Column], order: Sequence[str]
+    rows: DataFrame, runs: DataFrame, store: Store, table: Table, best: Callable[[Column], Column], order: Sequence[str]
 ) -> DataFrame:
     """Return the rows that beat the stored one for their key, and whether the key `is_new`."""
     key = list(table.replaced_by)
     entry = F.struct(*order, *[column for column in rows.columns if column not in (*key, *order)])
-    arrived = materialize(rows.groupBy(*key).agg(best(entry).alias("entry")))
+    per_collection = rows.groupBy("collection_id", key[-1]).agg(best(entry).alias("entry"))
+    arrived = materialize(with_server_name(per_collection, runs).groupBy(*key).agg(best(F.col("entry")).alias("entry")))
     stored = store.read(table, within=arrived.select(*key)).select(*key, entry.alias("entry"), entry.alias("stored"))
     return (
         arrived.unionByName(stored, allowMissingColumns=True)

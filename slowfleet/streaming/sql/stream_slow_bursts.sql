@@ -4,7 +4,8 @@ SELECT collection_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS
 FROM (
     SELECT *, count(*) FILTER (opens_burst) OVER (PARTITION BY collection_id ORDER BY ts, event_id) AS burst_no
     FROM (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY collection_id ORDER BY ts, event_id) + INTERVAL 60 SECOND AS opens_burst
+        SELECT *, ts > lag(ts) OVER (PARTITION BY collection_id ORDER BY ts, event_id) + INTERVAL 60 SECOND
+            AS opens_burst
         FROM shaped_events
     )
 )

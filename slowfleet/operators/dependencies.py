@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slowfleet.functions.definitions import cascade_parents, is_view
 from slowfleet.functions.statements import blank_literals, named_tables
-from slowfleet.operators.events import touched_tables, valid_events
+from slowfleet.operators.events import TABLE, touched_tables, valid_events
 from slowfleet.scaling.expressions import one_row_each
 from slowfleet.scaling.graphs import connected_components, shortest_reach
 from slowfleet.scaling.joins import lookup
@@ -15,7 +15,7 @@ from slowfleet.scaling.staging import materialize, spread
 def base_tables_of_views(definitions: DataFrame) -> DataFrame:
     """Follow each view through nested views to the names that are not views, with the fewest reads needed."""
     name = F.struct("db", "table_name")
-    reads = spread(definitions.where(is_view(F.col("ddl")))).select(
+    reads = spread(definitions.where(is_view(F.col("ddl"))), *TABLE).select(
         "collection_id",
         name.alias("source"),
         F.explode(named_tables(blank_literals(F.col("ddl")), F.col("db"))).alias("target"),
@@ -40,7 +40,7 @@ def base_tables_of_views(definitions: DataFrame) -> DataFrame:
 
 def delete_cascades(definitions: DataFrame) -> DataFrame:
     """Return every table that deleting from a table can reach through cascading foreign keys, with the least depth."""
-    cascades = spread(definitions.where(F.col("ddl").contains(" ON DELETE CASCADE"))).select(
+    cascades = spread(definitions.where(F.col("ddl").contains(" ON DELETE CASCADE")), *TABLE).select(
         "collection_id",
         F.explode(cascade_parents(F.col("ddl"), F.col("db"))).alias("source"),
         F.struct("db", "table_name").alias("target"),

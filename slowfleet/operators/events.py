@@ -31,7 +31,7 @@ def touched_tables() -> Column:
 
 
 def valid_events(events: DataFrame) -> DataFrame:
-    """Return the valid events with their shape. Resent copies remain, for work that they can't change."""
+    """Return the valid events with their shape. Resent copies may remain, for work that they can't change."""
     return with_shape(spread(events.where(IS_VALID), "event_id"))
 
 

@@ -37,7 +37,7 @@ ship_with_tasks(replacement.__name__)
 def selected_plans(plan_files: DataFrame) -> DataFrame:
     """Return the readable plans, leaving out the other files in a collection's folder.
 
-    Resent copies remain. Most steps remove them from a far smaller result, or aren't changed by them.
+    Resent copies may remain. Most steps remove them from a far smaller result, or aren't changed by them.
     """
     plans = plan_files.where(F.col("plan_text").isNotNull() & is_plan_file(F.col("file_name")))
     return spread(plans.select(*FILE, "plan_text"), *FILE)

@@ -49,7 +49,7 @@ class Fleet(Exports):
 
     @property
     def plans(self) -> DataFrame:
-        """The readable plan files, unmasked and with resent copies."""
+        """The readable plan files, unmasked and perhaps with resent copies."""
         return selected_plans(self.table("plan_files"))
 
     @property

@@ -6,7 +6,8 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_BYTES = "spark.slowfleet.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
@@ -43,12 +44,16 @@ def input_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *identity: str) -> DataFrame:
     """Give every core a share of a small input ahead of costly work on its text.
 
     A small file has too few row groups to occupy the cores. A large input already has enough
-    splits and is returned as it is, so its raw text is never shuffled for this purpose.
+    splits and is returned as it is, so its raw text is never shuffled for this purpose. Rows that
+    are equal in `identity` are copies. They would all meet in one task and are merged first, but
+    callers must still expect them, since a large input keeps its copies.
     """
-    if rows.isStreaming or input_bytes(rows) > SMALL_INPUT_BYTES:
+    spark = rows.sparkSession
+    if rows.isStreaming or input_bytes(rows) > int(spark.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES))):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    unique = rows.dropDuplicates(list(identity)) if identity else rows
+    return unique.repartition(spark.sparkContext.defaultParallelism, *identity)

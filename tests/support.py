@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 from slowfleet.operators.settings import KNOWN_SETTINGS
 from slowfleet.portable_sql import portable_sql
 from slowfleet.scaling.groups import MAX_GROUP_ROWS
+from slowfleet.scaling.staging import SMALL_INPUT_BYTES
 from slowfleet.sources.schemas import SCHEMAS
 from tests import brute_force
 
 # In New York the clocks skip from 02:00 to 03:00 on this day.
 START = datetime(2024, 3, 10, 1, 59)
 
-SPLIT_EVERYTHING = {MAX_GROUP_ROWS: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes a few rows take the paths that a very large input takes.
+SPLIT_EVERYTHING = {MAX_GROUP_ROWS: 3, SMALL_INPUT_BYTES: 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def at(seconds: float) -> datetime:

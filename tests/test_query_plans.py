@@ -5,16 +5,20 @@ import re
 import pytest
 
 from slowfleet.catalog import EXPORTED_TABLES, entry_points
+from slowfleet.scaling.staging import SMALL_INPUT_BYTES
 from slowfleet.session import session_settings
 
 QUERIES = entry_points(EXPORTED_TABLES)
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys, monkeypatch):
+def plan_of(spark, data_dir, capsys):
     """Return a query's plan as it would be for large input: nothing is spread or broadcast for being small."""
-    monkeypatch.setattr("slowfleet.scaling.staging.SMALL_INPUT_BYTES", 0)
-    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    large = {
+        SMALL_INPUT_BYTES: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 1000,
+    }
 
     def explain(name):
         with session_settings(spark, large):

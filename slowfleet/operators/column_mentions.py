@@ -39,12 +39,10 @@ def column_mentions(texts: DataFrame) -> DataFrame:
 
     name = ["scope", "qualifier", "column_key"]
     results = outputs.where(f"block = {TOP_BLOCK}").selectExpr("text_id", "pos", "'output'", "alias", *name)
-    listed = outputs.where("is_plain AND column_key != '*'").join(
-        subqueries.where("is_value_list"), ["text_id", "block"]
-    )
-    mentions = _uses(tokens, outputs).unionAll(results).unionAll(
-        listed.selectExpr("text_id", "pos", "'join'", "'equality'", *name)
-    )
+    value_lists = subqueries.where("is_value_list")
+    listed = outputs.where("is_plain AND column_key != '*'").join(value_lists, ["text_id", "block"])
+    joined_by_in = listed.selectExpr("text_id", "pos", "'join'", "'equality'", *name)
+    mentions = _uses(tokens, outputs).unionAll(results).unionAll(joined_by_in)
     return _candidate_tables(mentions.withColumn("distance", F.lit(0)), scopes, outputs)
 
 

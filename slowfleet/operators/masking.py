@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slowfleet.functions import replacement
 from slowfleet.functions.literals import condition_values, literal_code, single_quoted_values
 from slowfleet.functions.plan_text import is_plan_file
-from slowfleet.scaling.groups import max_group_rows
+from slowfleet.scaling.groups import broadcast_if_small, max_group_rows
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
 from slowfleet.scaling.staging import materialize, spread
@@ -89,6 +89,8 @@ def mask_plans(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(F.expr(f"sum(text_bytes) DIV {limit} + 1 AS buckets"), F.sum("literal_bytes").alias("size"))
         .withColumn("fits", F.expr(f"size <= {limit} AND size <= {limit * MAX_DICTIONARY_COPIES} / buckets"))
     )
+    all_fit = sizes.where("NOT fits").isEmpty()
+    sizes = broadcast_if_small(sizes)
     plans = lookup(plans.distinct(), sizes, ["collection_id"])
     plans = plans.withColumn("bucket", F.expr("pmod(xxhash64(file_name), buckets)"))
     dictionary = lookup(dictionary, sizes, ["collection_id"])
@@ -96,7 +98,7 @@ def mask_plans(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
     routed = dictionary.where("fits").selectExpr(
         "collection_id", "explode(sequence(0, buckets - 1)) AS bucket", "literal", "code"
     )
-    if not sizes.where("NOT fits").isEmpty():
+    if not all_fit:
         routed = routed.unionByName(_occurring_literals(plans.where("NOT fits"), dictionary.where("NOT fits")))
 
     work = routed.selectExpr(*BUCKET, "false AS is_plan", "literal AS name", "code AS content").unionAll(

@@ -1,7 +1,8 @@
 """Live registers that keep one winning row per server and name: first slow sightings, and current settings.
 
 Picking a least or greatest row gives the same answer for any order and any repeats, so these jobs
-need no state beyond the stored register itself.
+need no state beyond the stored register itself. Rows of collections that `runs` doesn't list when
+their batch is processed are left out, so a job that runs for long needs a `runs` that stays current.
 """
 
 from collections.abc import Callable, Sequence

@@ -47,6 +47,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just made removed when the application ends."""
+    filesystem, hadoop_path = _resolve(spark, own_folder)
+    filesystem.deleteOnExit(hadoop_path)
+
+
 def private_sibling(published_dir: str) -> str:
     """Return the default place for the raw values that belong to a published folder: beside it, not in it."""
     return f"{str(published_dir).rstrip('/')}-private"

@@ -36,21 +36,19 @@ def shortest_reach(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """From undirected edges (a, b) between strings, return (node, component) for every linked node.
+    """From undirected edges (a, b) between strings or numbers, return (node, component) for every linked node.
 
     Tasks contract bounded slices of the sorted edge list, so nodes whose names share a beginning,
     such as the tables of one collection, are mostly settled at once. A node that got different
     roots in different slices links those roots in a much smaller graph, which is solved the same
-    way. `component` is an arbitrary member.
+    way, until what is left fits one slice. `component` is an arbitrary member.
     """
+    edges = materialize(edges)
+    slice_edges = max_group_rows(edges.sparkSession)
+    if edges.count() <= slice_edges:
+        return _roots(edges.coalesce(1), slice_edges, seed).withColumnRenamed("root", "component")
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
-    contract = partial(_contract_slices, slice_edges=max_group_rows(edges.sparkSession))
-    roots = materialize(
-        both_ways.repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
-        .mapInArrow(contract, "node string, root string")
-    )
+    roots = _roots(both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b"), slice_edges, seed)
     labels = roots.groupBy("node").agg(F.min("root").alias("component"))
     links = materialize(
         lookup(roots, labels, ["node"]).where("root != component").selectExpr("root AS a", "component AS b")
@@ -62,6 +60,22 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     return materialize(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges (a, b) to a forest in which each node points at the least node connected to it."""
+    while (parent[a] != parent[b]).any():
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
+def _roots(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
+    contract = partial(_contract_slices, slice_edges=slice_edges)
+    return materialize(ranked.mapInArrow(contract, f"node {node_type}, root {node_type}"))
+
+
 def _contract_slices(batches: Iterator[pa.RecordBatch], slice_edges: int) -> Iterator[pa.RecordBatch]:
     held = None
     for batch in batches:
@@ -81,13 +95,7 @@ def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
     priority[codes] = np.concatenate([edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()])
     by_priority = np.argsort(priority)
     nodes = ends.dictionary.take(by_priority)
-    a, b = np.split(np.argsort(by_priority)[codes], 2)
-
-    parent = np.arange(len(nodes))
-    while (parent[a] != parent[b]).any():
-        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
+    parent = unite(np.arange(len(nodes)), *np.split(np.argsort(by_priority)[codes], 2))
     return pa.record_batch([nodes, nodes.take(parent)], names=["node", "root"])
 
 

@@ -6,6 +6,8 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slowfleet.filesystem import remove_at_exit
+
 SMALL_INPUT_BYTES = "spark.slowfleet.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
@@ -39,6 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for results that grow with the input: compressed, and reread column by column.
+
+    The table gets a new folder of its own, which goes when the application ends.
+    """
+    if rows not in _materialized:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "staged")
+        rows.write.parquet(folder, compression="zstd")
+        remove_at_exit(spark, folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+        _materialized.add(rows)
+    return rows
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Return Spark's estimate of the size of the rows; for a plain scan, the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

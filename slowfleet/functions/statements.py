@@ -1,17 +1,24 @@
 """What can be read from a statement's text: its shape, its tables and its LIKE patterns.
 
 All patterns use possessive quantifiers, so strings and lists of any length are matched without
-backtracking and without growing the JVM's stack.
+backtracking and without growing the JVM's stack. A text that is cut off can hold thousands of
+openers that nothing closes, each of which would send the search to its end. They are found in one
+pass beforehand and marked as dead.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SHORT_TEXT_BYTES = 1024
 IDENTIFIER = r"(?:\w++|`[^`]++`)"
 QUALIFIED_NAME = rf"{IDENTIFIER}(?:\.{IDENTIFIER})?"
 
+# The marks begin with a character that Unicode reserves for such use. One in the text itself is escaped.
+_MARK = "\uffff"
+_ESCAPED_MARK, _DEAD = f"{_MARK}+", f"{_MARK}!"
+
 _BACKTICKED = r"`[^`]*+`"
-_STRING = r"""'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+\""""
+_STRING = rf"""'(?!{_DEAD})(?:[^'\\]++|\\.|'')*+'|"(?!{_DEAD})(?:[^"\\]++|\\.|"")*+\""""
 _COMMENT = r"/\*(?:[^*]++|\*(?!/))*+\*/|(?:-- |#)[^\n]*+"
 
 # Each match starts where the last one ended and steps over whole tokens, so that a quote inside
@@ -30,13 +37,21 @@ _LIKE = r"(?<!\w)(?i:like)\s*+"
 _UP_TO_LIKE_OPERAND = (
     rf"""(?s)\G(?:[^'"`/#lL-]++|{_BACKTICKED}|{_COMMENT}|{_STRING}|(?!{_LIKE}(?:{_STRING})).)*+{_LIKE}({_STRING})"""
 )
+_UP_TO_DEAD_COMMENT = r"(?s)\G(?:\A.*\*(?=/))?+(?:[^/]++|/(?!\*))*+/(?=\*)"
+
+
+def up_to_dead_quote(quote: str) -> str:
+    """A pattern whose matches end in the escaped quotes after the last one that could close a string."""
+    closed = rf"(?:(?:[^{quote}\\]++|\\.|{quote}{quote})*+{quote})*+"
+    return rf"(?s)\G((?:\A{closed})?+(?:[^{quote}\\]++|\\[^{quote}]|{quote}{quote})*+\\){quote}"
 
 
 def blank_literals(sql_text: Column) -> Column:
     """Turn quoted strings into `?` and comments into a space. Case, names and unclosed openers stay."""
-    without_strings = F.regexp_replace(sql_text, _UP_TO_STRING, "$1?")
+    without_strings = F.regexp_replace(_marked(sql_text), _UP_TO_STRING, "$1?")
     may_have_comment = sql_text.contains("/*") | sql_text.contains("-- ") | sql_text.contains("#")
-    return F.when(may_have_comment, F.regexp_replace(without_strings, _UP_TO_COMMENT, "$1 ")).otherwise(without_strings)
+    without_comments = F.regexp_replace(without_strings, _UP_TO_COMMENT, "$1 ")
+    return _unmarked(F.when(may_have_comment, without_comments).otherwise(without_strings))
 
 
 def fingerprint(blanked: Column) -> Column:
@@ -83,8 +98,9 @@ def named_tables(blanked: Column, default_db: Column) -> Column:
 
 def like_patterns(sql_text: Column) -> Column:
     """The non-empty quoted strings that directly follow LIKE, as written and without their quotes."""
-    quoted = F.filter(F.regexp_extract_all(sql_text, F.lit(_UP_TO_LIKE_OPERAND), 1), lambda text: F.length(text) > 2)
-    return F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
+    operands = F.regexp_extract_all(_marked(sql_text), F.lit(_UP_TO_LIKE_OPERAND), 1)
+    quoted = F.filter(operands, lambda text: F.length(text) > 2)
+    return F.transform(quoted, lambda text: _unmarked(F.substring(text, 2, F.length(text) - 2)))
 
 
 def without_backticks(name: Column) -> Column:
@@ -95,3 +111,15 @@ def without_backticks(name: Column) -> Column:
 def backticked(name: Column) -> Column:
     """Quote a name for use in a command."""
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
+
+
+def _marked(sql_text: Column) -> Column:
+    """Mark the dead openers. The marks change no result, so a text too short to be slow is spared the search."""
+    marked = escaped = F.replace(sql_text, F.lit(_MARK), F.lit(_ESCAPED_MARK))
+    for pattern in (up_to_dead_quote("'"), up_to_dead_quote('"'), _UP_TO_DEAD_COMMENT):
+        marked = F.regexp_replace(marked, pattern, f"$0{_DEAD}")
+    return F.when(F.octet_length(sql_text) > SHORT_TEXT_BYTES, marked).otherwise(escaped)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(_DEAD)), F.lit(_ESCAPED_MARK), F.lit(_MARK))

@@ -1,8 +1,12 @@
 import hashlib
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from slowfleet.functions import statements
+from slowfleet.functions.literals import single_quoted_values
 from slowfleet.functions.statements import blank_literals, fingerprint, like_patterns, named_tables, query_id
 from tests import brute_force
 from tests.support import comparable, evaluate
@@ -26,7 +30,7 @@ TABLES = {
     "SELECT 1 FROM (SELECT 2) d": (),
 }
 FRAGMENTS = [*"'\"`\\#;,()? \n\t_.é", "''", "/*", "*/", "-- ", "-", "1", "0x", "e", "IN", "values", "(1,2)", "a"]
-FRAGMENTS += ["LIKE", " like '", ' like"']
+FRAGMENTS += ["LIKE", " like '", ' like"', "\\'", '\\"', "\uffff", "\uffff!", "\uffff+"]
 
 
 def shape(text):
@@ -38,6 +42,11 @@ def random_statements():
     return ["".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(20_000)]
 
 
+@pytest.fixture(params=[0, statements.SHORT_TEXT_BYTES], ids=["dead openers marked", "as short texts"])
+def any_text_length(request, monkeypatch):
+    monkeypatch.setattr(statements, "SHORT_TEXT_BYTES", request.param)
+
+
 def test_known_fingerprints(spark):
     assert evaluate(spark, shape, list(FINGERPRINTS)) == list(FINGERPRINTS.values())
 
@@ -46,12 +55,12 @@ def test_query_id_is_the_upper_case_md5(spark):
     assert evaluate(spark, query_id, ["größe ?"]) == [hashlib.md5("größe ?".encode()).hexdigest().upper()]
 
 
-def test_fingerprints_equal_a_character_by_character_scan(spark):
+def test_fingerprints_equal_a_character_by_character_scan(spark, any_text_length):
     texts = random_statements()
     assert evaluate(spark, shape, texts) == [brute_force.fingerprint(text) for text in texts]
 
 
-def test_like_patterns_equal_a_character_by_character_scan(spark):
+def test_like_patterns_equal_a_character_by_character_scan(spark, any_text_length):
     texts = random_statements()
     expected = [brute_force.like_patterns(text) for text in texts]
     assert evaluate(spark, like_patterns, texts) == expected
@@ -65,6 +74,21 @@ def test_very_long_strings_comments_and_lists_are_read_to_the_end(spark):
     assert evaluate(spark, shape, [text]) == ["insert into t values (?+) on duplicate key update a = ?"]
 
 
+@pytest.mark.parametrize(
+    "cut_off",
+    ["'" + "\\'k\\': " * 150_000, '"' + '\\"k\\": ' * 150_000, "'" + '\\"k\\": ' * 150_000, "/* " * 350_000],
+    ids=["single quotes", "double quotes", "json in a string", "comments"],
+)
+def test_a_megabyte_of_unclosed_openers_is_read_in_linear_time(spark, cut_off):
+    text = f"a LIKE 'x%' OR b = {cut_off}"
+    for function, expected in [(shape, f"a like ? or b = {cut_off.strip()}"), (like_patterns, ["x%"]), (single_quoted_values, ["x%"])]:
+        evaluate(spark, function, ["warm up"])
+        started = time.perf_counter()
+        assert evaluate(spark, function, [text]) == [expected]
+        # A quadratic search takes hours; the margin is for busy machines.
+        assert time.perf_counter() - started < 10
+
+
 def test_named_tables(spark):
     found = evaluate(spark, lambda text: named_tables(blank_literals(text), F.lit("shop")), list(TABLES))
     assert comparable(found) == tuple(TABLES.values())

@@ -12,7 +12,7 @@ from slowfleet import jobs, plans, streaming
 
 # The name of an entry point's second argument tells what kind of folder it reads.
 EXPORTED_TABLES = "input_dir"
-RAW_FILES = ("log_dir", "plan_dir")
+RAW_FILES = ("log_dir", "plan_dir", "archive_dir")
 
 
 def entry_points(*folder_kinds: str) -> dict[str, Callable[..., DataFrame]]:

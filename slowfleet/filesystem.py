@@ -1,5 +1,8 @@
-"""Small metadata calls on whichever Hadoop file system a path belongs to."""
+"""Small metadata calls on whichever Hadoop file system a path belongs to, and folders as Python tasks see them."""
 
+import posixpath
+import uuid
+from functools import cached_property
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -8,6 +11,8 @@ from pyspark.sql import SparkSession
 from slowfleet.scaling.python_tasks import ship_with_tasks
 
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The empty file that tells a folder meant for sharing.
+SHARED_MARKER = "_SHARED"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,6 +26,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Say whether there is a file or folder at the path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Say whether the path exists and is a folder."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -28,23 +39,51 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in a folder, or none if the folder doesn't exist."""
+    """Return the sorted names in a small folder, or none if the folder doesn't exist."""
     filesystem, hadoop_path = _resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Return the bytes in a file or below a folder, and the time at which it was last changed."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    changed_at = filesystem.getFileStatus(hadoop_path).getModificationTime()
+    return filesystem.getContentSummary(hadoop_path).getLength(), changed_at
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, hadoop_path = _resolve(spark, folder)
     filesystem.mkdirs(hadoop_path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears all at once, on object stores too."""
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a file or folder that has just been written its final name, which must be free."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if filesystem.exists(hadoop_path) or not filesystem.rename(_resolve(spark, finished)[1], hadoop_path):
+        raise FileExistsError(f"{path} could not be created; is another job writing there?")
+
+
+def create_marker(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a small file that appears all at once."""
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolve(spark, unfinished)
+    stream = filesystem.create(hadoop_path, False)
+    stream.write(content.encode())
+    stream.close()
+    put_in_place(spark, unfinished, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
     filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    stream = filesystem.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
@@ -54,18 +93,53 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 
 def private_sibling(published_dir: str) -> str:
-    """Return the default place for the raw values that belong to a published folder: beside it, not in it."""
+    """Return the default place for what belongs to a published folder but must not be shared: beside it."""
     return f"{str(published_dir).rstrip('/')}-private"
 
 
-def require_outside(spark: SparkSession, private_dir: str, published_dir: str) -> None:
-    """Refuse a folder for raw values that lies in a folder meant for sharing."""
-    if f"{qualified(spark, private_dir)}/".startswith(f"{qualified(spark, published_dir)}/"):
-        raise ValueError(f"{private_dir} holds raw values and must not lie in the published folder {published_dir}")
+def mark_as_shared(spark: SparkSession, folder: str) -> None:
+    """Create the folder if need be, and keep later jobs from putting raw values into it."""
+    if not exists(spark, f"{folder}/{SHARED_MARKER}"):
+        create_marker(spark, f"{folder}/{SHARED_MARKER}")
+
+
+def require_private(spark: SparkSession, private_dir: str, published_dir: str | None = None) -> None:
+    """Refuse a folder for raw values that lies in `published_dir`, or in any folder marked as shared."""
+    published = published_dir and qualified(spark, published_dir)
+    _, ancestor = _resolve(spark, qualified(spark, private_dir))
+    while ancestor is not None:
+        folder = ancestor.toString()
+        if folder == published or exists(spark, posixpath.join(folder, SHARED_MARKER)):
+            raise ValueError(f"{private_dir} holds raw values and must not lie in the published folder {folder}")
+        ancestor = ancestor.getParent()
+
+
+class TaskFolder:
+    """A folder for Python tasks, which can't use Hadoop's file systems. Each task opens Arrow's, once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.uri = qualified(spark, folder)
+
+    @property
+    def filesystem(self) -> fs.FileSystem:
+        """The file system that `path` refers to."""
+        return self._opened[0]
+
+    def path(self, *names: str) -> str:
+        """Return the path of something inside the folder."""
+        return posixpath.join(self._opened[1], *names)
+
+    def holds(self, name: str) -> bool:
+        """Say whether there is a file or folder at this relative path."""
+        return self.filesystem.get_file_info(self.path(name)).type != fs.FileType.NotFound
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        return open_with_arrow(self.uri)
 
 
 def open_with_arrow(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """Return Arrow's file system and path for a `qualified` path. Unlike Hadoop's, it also works in Python tasks."""
+    """Return Arrow's file system and path for a `qualified` path."""
     scheme, _, rest = qualified_path.partition(":")
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 

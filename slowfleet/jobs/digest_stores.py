@@ -4,33 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowfleet.functions.times import epoch_micros
-from slowfleet.operators.digest import count_and_time, seen_range, shape_totals
+from slowfleet.operators.digest import count_and_time, merged_count_and_time, seen_range, shape_totals
 from slowfleet.operators.events import unique_events
 from slowfleet.operators.fleet_wide import with_server_name
 from slowfleet.operators.history import RUN, newest_runs
 from slowfleet.plans.inputs import Fleet
 from slowfleet.scaling.groups import broadcast_if_small
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.staging import materialize, scratch_folder
+from slowfleet.scaling.staging import materialize, scratch_folder, stage
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sources.deliveries import in_batches
 
 LATEST_RUNS = Table(
-    "latest_runs", "collection_id bigint, server_name string, collected_at timestamp_ntz", replaced_by=("server_name",)
+    "latest_runs",
+    "collection_id bigint, server_name string, collected_at timestamp_ntz",
+    replaced_by=("server_name",),
+    partitioned_by="server_name",
 )
 LATEST_DIGEST = Table(
     "latest_digest",
     "server_name string, query_id string, collection_id bigint, fingerprint string, query_count bigint, "
     "total_time_us bigint",
     replaced_by=("server_name",),
+    partitioned_by="server_name",
 )
 DAILY_HISTORY = Table(
     "daily_history",
     "server_name string, event_day date, query_id string, query_count bigint, total_time_us bigint, "
     "max_time_us bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
     replaced_by=("server_name", "event_day", "query_id"),
+    partitioned_by="event_day",
 )
-MERGED_EVENTS = Table("merged_events", "event_id bigint, event_day date")
+MERGED_EVENTS = Table("merged_events", "event_id bigint, event_day date", partitioned_by="event_day")
 
 
 def publish_latest(runs: DataFrame, events: DataFrame, store_dir: str) -> None:
@@ -38,7 +43,7 @@ def publish_latest(runs: DataFrame, events: DataFrame, store_dir: str) -> None:
 
     The winning run is stored apart from its shapes, so that one without any still keeps older ones out.
     """
-    store = Store(runs.sparkSession, store_dir, [LATEST_RUNS, LATEST_DIGEST])
+    store = Store(runs.sparkSession, store_dir)
     stored = store.read(LATEST_RUNS, within=runs.select("server_name"))
     winners = materialize(newest_runs(runs.select(*RUN).unionByName(stored)).join(runs, "collection_id", "left_semi"))
     ids = winners.select("collection_id")
@@ -63,23 +68,22 @@ def merge_delivery(events: DataFrame, runs: DataFrame, store_dir: str) -> None:
     """Add a delivery's events to the days on which they ran, rewriting only the rows that they change.
 
     The ids of merged events are committed together with the history, so an event or a whole
-    delivery that comes again changes nothing. Both tables are read only for the delivery's range of
-    days, which Parquet's statistics turn into skipping the older files.
+    delivery that comes again changes nothing. Both tables are read only in the partitions of the
+    delivery's days.
     """
-    store = Store(events.sparkSession, store_dir, [DAILY_HISTORY, MERGED_EVENTS])
+    store = Store(events.sparkSession, store_dir)
     day = F.col("ts").cast("date")
-    same_days = F.col("event_day").between(*events.agg(F.min(day), F.max(day)).first())
+    merged_ids = store.read(MERGED_EVENTS, within=events.select(day.alias("event_day")))
     shaped = with_server_name(unique_events(events, "query_id", "ts", "query_time_us", day.alias("event_day")), runs)
-    fresh = materialize(shaped.join(store.read(MERGED_EVENTS).where(same_days), "event_id", "left_anti"))
+    fresh = stage(shaped.join(merged_ids, "event_id", "left_anti"))
 
     key = list(DAILY_HISTORY.replaced_by)
     added = fresh.groupBy(*key).agg(*count_and_time(), F.max("query_time_us").alias("max_time_us"), *seen_range())
     merged = (
-        added.unionByName(store.read(DAILY_HISTORY, within=added.select(*key)).where(same_days))
+        added.unionByName(store.read(DAILY_HISTORY, within=added.select(*key)))
         .groupBy(*key)
         .agg(
-            F.expr("sum(query_count) AS query_count"),
-            F.expr("sum(total_time_us) AS total_time_us"),
+            *merged_count_and_time(),
             F.expr("max(max_time_us) AS max_time_us"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),

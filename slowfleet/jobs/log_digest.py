@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowfleet.filesystem import private_sibling, require_outside
 from slowfleet.functions.log_records import MARKER_IN_BANNER
 from slowfleet.operators.digest import anonymous_digest
-from slowfleet.operators.events import SHAPE, collections_fit, unique_events, with_shape
+from slowfleet.operators.events import SHAPE, ByShape, stage_by_shape, valid_events, with_shape
 from slowfleet.operators.slow_log import MEASURES, parse_records, record_texts
 from slowfleet.plans.inputs import Fleet
-from slowfleet.scaling.staging import materialize, scratch_folder
+from slowfleet.scaling.staging import materialize, scratch_folder, stage
 from slowfleet.sinks.package_files import digest_file
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import Change, Store, Table
@@ -42,48 +41,50 @@ def digest_log_folder(
     """Digest the log files in `log_dir/collection_id=<n>/`, publish the digests and return what they hold.
 
     Broken records hold raw values and are stored in `private_dir` with their reason. With `strict`,
-    one of them fails the job before anything is published. The published table `log_summary` marks
-    the logs that gave no queries, and their earlier digests are withdrawn.
+    one of them fails the job before anything is published. The table `log_summary` there marks the
+    logs that gave no queries, and their earlier digests are withdrawn.
     """
-    output_dir = output_dir or scratch_folder(spark, "digests")
-    private_dir = private_dir or private_sibling(output_dir)
-    require_outside(spark, private_dir, output_dir)
-
-    records = materialize(
-        with_shape(parse_records(read_log_folders(spark, log_dir))).selectExpr(
-            *SHAPE,
-            "fingerprint",
-            "ts",
-            *MEASURES,
-            "valid",
-            "if(valid, NULL, struct(place.file_path, parse_error, text)) AS broken",
-        )
-    )
-    collections = list_collections(spark, log_dir)
-    broken = records.where("NOT valid").select("collection_id", "broken.*")
-    Store(spark, private_dir, [BROKEN_RECORDS]).commit(Change(BROKEN_RECORDS, broken, cleared=collections))
-    if strict and (example := broken.select("file_path", "parse_error").first()):
-        raise BrokenLogError(f"{example.file_path}: {example.parse_error}; all broken records are in {private_dir}")
+    publication = Publication(spark, output_dir or scratch_folder(spark, "digests"), private_dir)
+    collections = materialize(list_collections(spark, log_dir))
+    records = with_shape(parse_records(read_log_folders(spark, log_dir))).withColumn("text", F.expr("if(valid, NULL, text)"))
+    records, shapes = stage_by_shape(records, ["place", "ts", *MEASURES, "valid", "parse_error", "text"])
+    set_broken_aside(records, collections, publication.store)
+    if strict and (example := records.where("NOT valid").select("place.file_path", "parse_error").first()):
+        raise BrokenLogError(f"{': '.join(example)}; all broken records are in {publication.private_dir}")
 
     counts = records.groupBy("collection_id").agg(
         F.expr("count_if(valid) AS valid_records"), F.expr("count_if(NOT valid) AS broken_records")
     )
     summary = collections.join(counts, "collection_id", "left").fillna(0)
     summary = summary.withColumn("status", F.expr("if(valid_records > 0, 'ok', 'no_queries')"))
-    digest = materialize(anonymous_digest(records.where("valid"), collections_fit(records)))
-    publication = Publication(spark, output_dir, LOG_SUMMARY)
-    publication.publish(digest_file(digest), collections, Change(LOG_SUMMARY, summary))
+    digest = anonymous_digest(ByShape(records.where("valid").select(*SHAPE, "ts", *MEASURES), shapes))
+    publication.publish(digest_file(materialize(digest)), collections, Change(LOG_SUMMARY, summary))
     return read_digests(publication)
 
 
+def set_broken_aside(records: DataFrame, collections: DataFrame, private: Store) -> None:
+    """Replace the stored broken records of these collections with those among the records of their log files."""
+    broken = records.where("NOT valid").select("collection_id", "place.file_path", "parse_error", "text")
+    private.commit(Change(BROKEN_RECORDS, broken, cleared=collections))
+
+
 def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
     """Write shipped chunks back as one log per collection. A long log is rotated into several files between records.
 
     Files are read by cutting at every marker, so one that a restart has turned into part of a banner is left out.
     """
     texts, fits = record_texts(chunks)
+    empty = chunks.where("log_text = ''").selectExpr("collection_id", "log_text AS text").distinct()
+    texts = texts.unionByName(empty, allowMissingColumns=True)
     records = file_records(texts, LOG_FILE, F.regexp_replace("text", MARKER_IN_BANNER, "\n"), F.col("place"))
-    write_text_files(records if fits else materialize(records), log_dir, fits).count()
+    write_text_files(records if fits else stage(records), log_dir, fits).count()
+
+
+def restored_logs(fleet: Fleet) -> str:
+    """Restore the fleet's shipped logs in a scratch folder, and return its path."""
+    log_dir = scratch_folder(fleet.spark, "slow-logs")
+    restore_log_files(fleet.table("slow_log_chunks"), log_dir)
+    return log_dir
 
 
 def digest_slow_log_files(
@@ -94,16 +95,13 @@ def digest_slow_log_files(
     strict: bool = False,
 ) -> DataFrame:
     """Restore the shipped raw logs as files, and publish and return their digests as `digest_log_folder` does."""
-    log_dir = scratch_folder(spark, "slow-logs")
-    restore_log_files(Fleet(spark, input_dir).table("slow_log_chunks"), log_dir)
-    return digest_log_folder(spark, log_dir, output_dir, private_dir, strict)
+    return digest_log_folder(spark, restored_logs(Fleet(spark, input_dir)), output_dir, private_dir, strict)
 
 
 def write_digest_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the anonymous digest of the servers that ship their log as rows, and return what the files hold."""
     events = Fleet(spark, input_dir).events
-    shaped = unique_events(events, "query_id", "fingerprint", "ts", *MEASURES)
-    digest = materialize(anonymous_digest(shaped, collections_fit(events)))
+    digest = anonymous_digest(stage_by_shape(valid_events(events), ["event_id", "ts", *MEASURES]))
     publication = Publication(spark, output_dir or scratch_folder(spark, "digests"))
-    publication.publish(digest_file(digest), events)
+    publication.publish(digest_file(materialize(digest)), events)
     return read_digests(publication)

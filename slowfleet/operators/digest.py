@@ -1,4 +1,10 @@
-"""The digest: a collection's slow statements aggregated by shape, and the lists drawn from it."""
+"""The digest: a collection's slow statements aggregated by shape, and the lists drawn from it.
+
+An absurd number in one event never stops a query. A total that overflows is null, and so is any
+total that includes it; shares and ratios are computed from sums of doubles.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,15 +14,18 @@ from slowfleet.functions.statements import is_explainable
 from slowfleet.operators.events import (
     IS_VALID,
     SHAPE,
+    ByShape,
     collections_fit,
+    stage_by_shape,
     touched_tables,
     unique_events,
     valid_events,
 )
+from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.percentiles import Percentile, aggregate_with_percentiles
 from slowfleet.scaling.running import numbered
-from slowfleet.scaling.staging import materialize
+from slowfleet.scaling.staging import materialize, stage
 
 # The measures of an event, by the name that their digest columns start with.
 MEASURES = {
@@ -37,10 +46,20 @@ ANONYMOUS_DIGEST_COLUMNS = [field.split()[0] for field in ANONYMOUS_DIGEST_SCHEM
 
 
 def count_and_time() -> list[Column]:
-    """The aggregates `query_count` and `total_time_us`. A sum that overflows is null and stops nothing."""
+    """The aggregates `query_count` and `total_time_us`."""
     return [F.expr("count(*) AS query_count"), F.expr("try_sum(query_time_us) AS total_time_us")]
 
 
+def total_of_totals(column: str) -> Column:
+    """The sum of partial totals, which is null if any of them has overflowed."""
+    return F.expr(f"if(count({column}) = count(*), try_sum({column}), NULL)")
+
+
+def merged_count_and_time() -> list[Column]:
+    """The aggregates that add up rows of `count_and_time`."""
+    return [F.expr("sum(query_count) AS query_count"), total_of_totals("total_time_us").alias("total_time_us")]
+
+
 def seen_range() -> list[Column]:
     """The aggregates `first_seen` and `last_seen`."""
     return [F.expr("min(ts) AS first_seen"), F.expr("max(ts) AS last_seen")]
@@ -53,16 +72,14 @@ def slowest_event() -> Column:
 
 def full_digest(events: DataFrame) -> DataFrame:
     """Return each collection's shapes with six statistics per measure, a sample event and a rank by total time."""
-    fits = collections_fit(events)
     aggregates = [F.expr("count(*) AS query_count"), *seen_range(), slowest_event()]
     percentiles = {}
     for name, column in MEASURES.items():
         aggregates += [F.expr(f"{formula.format(column)} AS {name}_{label}") for label, formula in FORMULAS.items()]
         percentiles |= {f"{name}_{label}": Percentile(column, percent) for label, percent in PERCENTS.items()}
 
-    shaped = unique_events(events, "query_id", "fingerprint", "ts", *MEASURES.values())
-    digest = aggregate_with_percentiles(shaped, [*SHAPE, "fingerprint"], aggregates, percentiles, fits)
-    return with_time_rank(digest, "query_time_sum", fits).selectExpr(
+    shaped = stage_by_shape(valid_events(events), ["event_id", "ts", *MEASURES.values()])
+    return _ranked_digest(shaped, aggregates, percentiles, "query_time_sum").selectExpr(
         *SHAPE,
         "fingerprint",
         "query_count",
@@ -74,7 +91,7 @@ def full_digest(events: DataFrame) -> DataFrame:
     )
 
 
-def anonymous_digest(statements: DataFrame, fits: bool = False) -> DataFrame:
+def anonymous_digest(shaped: ByShape) -> DataFrame:
     """Return the shareable digest of shaped statements: statistics and ranks, but nothing about any one statement."""
     aggregates = [
         *count_and_time(),
@@ -86,14 +103,22 @@ def anonymous_digest(statements: DataFrame, fits: bool = False) -> DataFrame:
         F.expr("try_sum(rows_examined) AS total_rows_examined"),
     ]
     percentiles = {f"{label}_time_us": Percentile("query_time_us", percent) for label, percent in PERCENTS.items()}
-    narrow = statements.select(*SHAPE, "fingerprint", "ts", *MEASURES.values())
-    digest = aggregate_with_percentiles(narrow, [*SHAPE, "fingerprint"], aggregates, percentiles, fits)
-    return with_time_rank(digest, "total_time_us", fits).select("collection_id", *ANONYMOUS_DIGEST_COLUMNS)
+    digest = _ranked_digest(shaped, aggregates, percentiles, "total_time_us")
+    return digest.select("collection_id", *ANONYMOUS_DIGEST_COLUMNS)
+
+
+def _ranked_digest(shaped: ByShape, aggregates: list[Column], percentiles: Mapping[str, Percentile], total: str) -> DataFrame:
+    """Aggregate the numbers, then give each shape its fingerprint. A large collection of small shapes is not split."""
+    all_small = collections_fit(shaped.events)
+    shapes_fit = all_small or groups_fit(shaped.events, SHAPE)
+    figures = aggregate_with_percentiles(shaped.events, SHAPE, aggregates, percentiles, shapes_fit)
+    digest = figures.join(shaped.shapes.select(*SHAPE, "fingerprint").distinct(), SHAPE)
+    return with_time_rank(digest, total, all_small or collections_fit(shaped.shapes))
 
 
 def with_time_rank(digest: DataFrame, total: str, fits: bool) -> DataFrame:
     """Add `time_rank`, which numbers a collection's shapes by descending total and then by id."""
-    return numbered(digest, ["collection_id"], [F.desc(total), "query_id"], "time_rank", fits=fits)
+    return numbered(digest, ["collection_id"], [F.desc_nulls_first(total), "query_id"], "time_rank", fits=fits)
 
 
 def shape_totals(events: DataFrame, *attributes: str | Column) -> DataFrame:
@@ -113,7 +138,7 @@ def shape_medians(events: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def explain_statements(events: DataFrame, servers: DataFrame) -> DataFrame:
+def explain_statements(events: DataFrame, servers: DataFrame, as_json: bool = False) -> DataFrame:
     """Return an EXPLAIN of the slowest event of each shape on a supported server. It holds raw values."""
     slowest = (
         valid_events(events)
@@ -130,7 +155,7 @@ def explain_statements(events: DataFrame, servers: DataFrame) -> DataFrame:
         "sample.event_id AS sample_event_id",
         "sample.db",
         "major_version",
-        "concat('EXPLAIN ', sample.sql_text) AS explain_text",
+        f"concat('{'EXPLAIN FORMAT=JSON' if as_json else 'EXPLAIN'} ', sample.sql_text) AS explain_text",
     )
 
 
@@ -142,18 +167,19 @@ def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) ->
     digest = materialize(
         shaped.groupBy(*SHAPE, "fingerprint").agg(
             *count_and_time(),
-            F.expr("try_divide(sum(rows_examined), sum(rows_sent)) AS examined_per_sent"),
+            F.expr("sum(double(query_time_us)) AS time_us"),
+            F.expr("try_divide(sum(double(rows_examined)), sum(double(rows_sent))) AS examined_per_sent"),
             F.expr("sort_array(array_distinct(flatten(collect_set(table_names)))) AS table_names"),
         )
     )
     # Spark applies a limit on row_number before the shuffle too, so a large collection sends few rows.
-    by_time = Window.partitionBy("collection_id").orderBy(F.desc("total_time_us"), "query_id")
+    by_time = Window.partitionBy("collection_id").orderBy(F.desc_nulls_first("total_time_us"), "query_id")
     leaders = (
         digest.withColumn("time_rank", F.row_number().over(by_time))
         .where(f"time_rank <= {top}")
-        .withColumn("time_so_far", F.sum("total_time_us").over(by_time))
+        .withColumn("time_so_far", F.sum("time_us").over(by_time))
     )
-    totals = digest.groupBy("collection_id").agg(F.sum("total_time_us").alias("collection_time"))
+    totals = digest.groupBy("collection_id").agg(F.sum("time_us").alias("collection_time"))
     plans = (
         plan_files.where(F.col("file_name").endswith(PLAN_SUFFIX) & (F.col("plan_text") != ""))
         .select("collection_id", planned_query_id(F.col("file_name")).alias("query_id"), F.lit(True).alias("planned"))
@@ -169,7 +195,7 @@ def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) ->
             "fingerprint",
             "query_count",
             "total_time_us",
-            "try_divide(total_time_us, collection_time) AS time_share",
+            "try_divide(time_us, collection_time) AS time_share",
             "try_divide(time_so_far, collection_time) AS cumulative_share",
             "examined_per_sent",
             "table_names",
@@ -180,7 +206,7 @@ def costliest_shapes(events: DataFrame, plan_files: DataFrame, top: int = 10) ->
 
 def sample_per_shape(events: DataFrame, size: int = 5) -> DataFrame:
     """Draw the same `size` events of each shape on every run, weighted to add up to its count. It holds raw values."""
-    ids = materialize(unique_events(events, "query_id"))
+    ids = stage(unique_events(events, "query_id"))
     # Only ids are ranked, under a limit that Spark also applies before the shuffle; texts are fetched afterwards.
     by_hash = Window.partitionBy(*SHAPE).orderBy(F.md5(F.col("event_id").cast("string")), "event_id")
     drawn = ids.withColumn("sample_no", F.row_number().over(by_hash)).where(f"sample_no <= {size}")

@@ -1,15 +1,27 @@
 """Slow statements: which of them count, and what shape each has."""
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowfleet.functions.statements import blank_literals, fingerprint, named_tables, query_id
 from slowfleet.scaling.groups import groups_fit
-from slowfleet.scaling.staging import spread
+from slowfleet.scaling.staging import as_stored, spread, stage
 
 IS_VALID = "parse_error IS NULL AND sql_text IS NOT NULL AND ts IS NOT NULL AND query_time_us >= 0"
 SHAPE = ["collection_id", "query_id"]
 TABLE = ["collection_id", "db", "table_name"]
+STATEMENT_ID = ["source", "sample_no"]
+
+
+class ByShape(NamedTuple):
+    """Stored statements as ids and numbers, and apart from them the texts that all statements of a shape share."""
+
+    events: DataFrame
+    shapes: DataFrame
 
 
 def with_shape(statements: DataFrame) -> DataFrame:
@@ -45,6 +57,35 @@ def unique_events(events: DataFrame, *columns: str | Column) -> DataFrame:
     return narrow.dropDuplicates(["event_id"]) if events.isStreaming else narrow.distinct()
 
 
+def as_statements(events: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Return valid events and valid numbered log records alike, with their shape and `STATEMENT_ID`."""
+    columns = ["collection_id", "ts", "db", "query_time_us", "lock_time_us", "rows_sent", "rows_examined", "sql_text"]
+    parts = []
+    if events is not None:
+        valid = spread(events.where(IS_VALID), "event_id")
+        parts.append(valid.selectExpr(*columns, "'event' AS source", "event_id AS sample_no"))
+    if records is not None:
+        parts.append(records.where("valid").selectExpr(*columns, "'log' AS source", "record_no AS sample_no"))
+    return with_shape(reduce(DataFrame.unionByName, parts))
+
+
+def stage_by_shape(shaped: DataFrame, facts: Sequence[str], texts: Sequence[str] = ("fingerprint",)) -> ByShape:
+    """Fingerprint `with_shape` rows once and store them without repeats; their `facts` must include an id.
+
+    Each row is parted into one with its facts and one with its shape's `texts`. A single `distinct`
+    then removes resent copies, and reduces the texts to one row per shape before they are shuffled.
+    """
+    is_event = F.col("is_event")
+    halves = shaped.withColumn("is_event", F.explode(F.lit([True, False]))).select(
+        *SHAPE,
+        is_event,
+        *[F.when(is_event, F.col(name)).alias(name) for name in facts],
+        *[F.when(~is_event, F.col(name)).alias(name) for name in texts],
+    )
+    stored = stage(halves.distinct())
+    return ByShape(as_stored(stored.where(is_event).select(*SHAPE, *facts)), stored.where(~is_event).select(*SHAPE, *texts))
+
+
 def collections_fit(rows: DataFrame) -> bool:
     """Say whether each collection's rows fit one task, in which case every group within a collection does."""
     return groups_fit(rows, ["collection_id"])

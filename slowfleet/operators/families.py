@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slowfleet.operators.digest import total_of_totals
 from slowfleet.operators.events import unique_events, valid_events
 from slowfleet.scaling.graphs import connected_components
 from slowfleet.scaling.joins import lookup
@@ -33,7 +34,7 @@ def group_into_families(events: DataFrame, threshold: Fraction = MIN_SIMILARITY)
     of sharded tables is one node and its pairs are never listed.
     """
     shaped = unique_events(events, "query_id", "fingerprint", "query_time_us")
-    shapes = _with_features(shaped.groupBy("query_id", "fingerprint").agg(F.sum("query_time_us").alias("time_us")))
+    shapes = _with_features(shaped.groupBy("query_id", "fingerprint").agg(F.try_sum("query_time_us").alias("time_us")))
     members, links = _similar(shapes, threshold)
     components = connected_components(links.selectExpr("class_a AS a", "class_b AS b"))
     linked = lookup(members.selectExpr("id AS query_id", "class_id AS node"), components, ["node"])
@@ -45,7 +46,7 @@ def group_into_families(events: DataFrame, threshold: Fraction = MIN_SIMILARITY)
     families = labelled.groupBy("family").agg(
         F.expr("min(query_id) AS family_id"),
         F.expr("count(*) AS family_size"),
-        F.expr("sum(time_us) AS family_time_us"),
+        total_of_totals("time_us").alias("family_time_us"),
     )
     return lookup(labelled, families, ["family"]).select("query_id", "family_id", "family_size", "family_time_us")
 

@@ -57,9 +57,14 @@ def usage_by_index(indexes: DataFrame, accesses: DataFrame, events: DataFrame) -
         .agg(
             F.expr("count(*) AS plan_count"),
             F.expr("sum(query_count) AS query_count"),
-            F.expr("sum(total_time_us) AS total_time_us"),
+            F.expr("if(count(total_time_us) = count(query_count), try_sum(total_time_us), NULL) AS total_time_us"),
         )
     )
-    figures = ["plan_count", "query_count", "total_time_us"]
-    usage = lookup(indexes, served, named_index, "left").fillna(0, figures)
-    return usage.select(*TABLE, "index_name", "index_kind", *figures)
+    return lookup(indexes, served, named_index, "left").selectExpr(
+        *TABLE,
+        "index_name",
+        "index_kind",
+        "coalesce(plan_count, 0) AS plan_count",
+        "coalesce(query_count, 0) AS query_count",
+        "if(query_count IS NULL, 0, total_time_us) AS total_time_us",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slowfleet.functions.literals import literal_code
 from slowfleet.functions.statements import is_write, like_patterns
 from slowfleet.functions.text import unsigned_integer
-from slowfleet.operators.digest import count_and_time, shape_totals
+from slowfleet.operators.digest import count_and_time, merged_count_and_time, shape_totals, total_of_totals
 from slowfleet.operators.events import SHAPE, touched_tables, unique_events
 from slowfleet.operators.settings import audit_slow_log
 from slowfleet.scaling.expressions import one_row_each
@@ -14,7 +14,7 @@ from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.percentiles import Percentile, aggregate_with_percentiles
 from slowfleet.scaling.running import last_before, running, sum_before
-from slowfleet.scaling.staging import materialize
+from slowfleet.scaling.staging import stage
 
 SLOWEST_BUCKET = 7
 THRESHOLDS_MS = (100, 500, 1000, 2000, 5000, 10000)
@@ -37,15 +37,15 @@ def load_by_table(events: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT query_id) AS shape_count"),
             F.expr("count(*) AS query_count"),
             F.expr("count_if(is_write) AS write_count"),
-            F.expr("sum(query_time_us) AS total_time_us"),
-            F.expr("coalesce(sum(lock_time_us), 0) AS total_lock_us"),
+            F.expr("try_sum(query_time_us) AS total_time_us"),
+            F.expr("try_sum(coalesce(lock_time_us, 0)) AS total_lock_us"),
         )
     )
-    opens_tie = "if(total_time_us <=> previous_total, NULL, tables_before)"
+    opens_tie = "if(tables_before > 0 AND total_time_us <=> previous_total, NULL, tables_before)"
     ranked = running(
         load,
         ["collection_id"],
-        [F.desc("total_time_us"), "db", "table_name"],
+        [F.desc_nulls_first("total_time_us"), "db", "table_name"],
         {"tables_before": sum_before(F.lit(1)), "previous_total": last_before(F.col("total_time_us"))},
         {"tie_start": last_before(F.expr(opens_tie))},
     )
@@ -56,14 +56,14 @@ def load_by_client(events: DataFrame) -> DataFrame:
     """Return subtotals by collection (depth 0), database (1), user (2) and client host (3)."""
     levels = ["db", "user_name", "client_host"]
     shaped = unique_events(events, "query_id", *levels, "query_time_us", "rows_examined")
-    finest = shaped.groupBy(*SHAPE, *levels).agg(*count_and_time(), F.expr("sum(rows_examined) AS rows_examined"))
+    examined = F.expr("try_sum(coalesce(rows_examined, 0)) AS rows_examined")
+    finest = shaped.groupBy(*SHAPE, *levels).agg(*count_and_time(), examined)
     depths = [["collection_id", *levels[:depth]] for depth in range(len(levels) + 1)]
     totals = finest.groupingSets(depths, "collection_id", *levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-        F.expr("sum(query_count) AS query_count"),
         F.expr("count(DISTINCT query_id) AS shape_count"),
-        F.expr("sum(total_time_us) AS total_time_us"),
-        F.expr("coalesce(sum(rows_examined), 0) AS total_rows_examined"),
+        *merged_count_and_time(),
+        total_of_totals("rows_examined").alias("total_rows_examined"),
     )
     return totals.select(
         "collection_id", "depth", *levels, "query_count", "shape_count", "total_time_us", "total_rows_examined"
@@ -79,7 +79,7 @@ def latency_buckets(events: DataFrame) -> DataFrame:
 
 def unusually_slow_events(events: DataFrame, min_events: int = 10, deviations: int = 10) -> DataFrame:
     """Return the events that exceed their shape's median by more than `deviations` median absolute deviations."""
-    shaped = materialize(unique_events(events, "query_id", "query_time_us", "lock_time_us"))
+    shaped = stage(unique_events(events, "query_id", "query_time_us", "lock_time_us"))
     fits = groups_fit(shaped, SHAPE)
     counted = [F.expr("count(*) AS events")]
     medians = aggregate_with_percentiles(shaped, SHAPE, counted, {"median_us": Percentile("query_time_us", 50)}, fits)
@@ -118,13 +118,13 @@ def threshold_effect(events: DataFrame, servers: DataFrame) -> DataFrame:
     """Return what each collection's log would still hold at six values of `long_query_time`."""
     above = {threshold: f"query_time_us > {threshold * 1000}" for threshold in THRESHOLDS_MS}
     kept = ", ".join(
-        f"struct({threshold} AS threshold_ms, count_if({test}) AS events, sum(if({test}, query_time_us, 0)) AS time_us)"
+        f"struct({threshold} AS threshold_ms, count_if({test}) AS events, sum(if({test}, query_time_us, 0D)) time_us)"
         for threshold, test in above.items()
     )
     effect = (
         unique_events(events, "query_id", "query_time_us")
         .groupBy(*SHAPE)
-        .agg(F.expr("sum(query_time_us) AS all_time_us"), F.expr(f"array({kept}) AS kept"))
+        .agg(F.expr("sum(double(query_time_us)) AS all_time_us"), F.expr(f"array({kept}) AS kept"))
         .selectExpr("collection_id", "all_time_us", "inline(kept)")
         .groupBy("collection_id", "threshold_ms")
         .agg(
@@ -146,8 +146,8 @@ def sorting_pressure(events: DataFrame, servers_with_metrics: DataFrame) -> Data
         .groupBy("collection_id")
         .agg(
             F.expr("count_if(sorts) AS sorting_shapes"),
-            F.expr("sum(if(sorts, total_time_us, 0)) AS sorting_time_us"),
-            F.expr("sum(total_time_us) AS all_time_us"),
+            total_of_totals("if(sorts, total_time_us, 0)").alias("sorting_time_us"),
+            total_of_totals("total_time_us").alias("all_time_us"),
         )
     )
     temporary, heap = (unsigned_integer(F.col(name)) for name in ("tmp_table_size", "max_heap_table_size"))
@@ -158,6 +158,6 @@ def sorting_pressure(events: DataFrame, servers_with_metrics: DataFrame) -> Data
         "tmp_tables_on_disk_perc",
         "sort_merge_passes_per_sec",
         F.expr("coalesce(sorting_shapes, 0) AS sorting_shapes"),
-        F.expr("coalesce(sorting_time_us, 0) AS sorting_time_us"),
+        F.expr("if(sorting_shapes IS NULL, 0, sorting_time_us) AS sorting_time_us"),
         F.expr("try_divide(sorting_time_us, all_time_us) AS sorting_share"),
     )

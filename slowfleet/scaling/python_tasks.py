@@ -1,4 +1,4 @@
-"""Running a small Python function over many sorted groups, with Arrow transfer."""
+"""Running a small Python function over many rows or sorted groups, with Arrow transfer."""
 
 import itertools
 import sys
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 OUTPUT_BATCH_ROWS = 2048
+OUTPUT_BATCH_BYTES = 16 * 1024 * 1024
 
 GroupFunction = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
 
@@ -29,20 +30,45 @@ def stream_groups(
     share one Arrow batch. Callers choose keys that bound the work of a group.
     """
     width = len(keys)
+
+    def results(records: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in itertools.groupby(records, key=lambda row: row[:width]):
+            yield from function(key, (row[width:] for row in group))
+
+    others = [column for column in rows.columns if column not in keys]
+    ordered = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return _map_records(ordered, results, schema)
+
+
+def for_each_path(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Call `function(*row)` for rows that name files or folders. Such rows are tiny but slow, so all cores get some."""
+
+    def results(records: Iterator[tuple]) -> Iterator[tuple]:
+        for record in records:
+            yield from function(*record)
+
+    return _map_records(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), results, schema)
+
+
+def _map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        results = (
-            result
-            for key, group in itertools.groupby(records, key=lambda row: row[:width])
-            for result in function(key, (row[width:] for row in group))
-        )
-        while block := list(itertools.islice(results, OUTPUT_BATCH_ROWS)):
+        results = function(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while block := list(_next_block(results)):
             yield pa.record_batch([list(column) for column in zip(*block)], schema=arrow_schema)
 
-    others = [column for column in rows.columns if column not in keys]
-    return rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _next_block(results: Iterator[tuple]) -> Iterator[tuple]:
+    """Take rows until a batch is full. A row's bulky value, if it has one, is its last."""
+    size = 0
+    for row in itertools.islice(results, OUTPUT_BATCH_ROWS):
+        yield row
+        size += sys.getsizeof(row[-1])
+        if size >= OUTPUT_BATCH_BYTES:
+            return
 
 
 ship_with_tasks(__name__)

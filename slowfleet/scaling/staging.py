@@ -36,8 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
+        rows = as_stored(rows.checkpoint())
     return rows
 
 
@@ -51,8 +50,13 @@ def stage(rows: DataFrame) -> DataFrame:
         folder = scratch_folder(spark, "staged")
         rows.write.parquet(folder, compression="zstd")
         remove_at_exit(spark, folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-        _materialized.add(rows)
+        rows = as_stored(spark.read.schema(rows.schema).parquet(folder))
+    return rows
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Declare rows to be as cheap to read again as a stored table, so that they are not stored once more."""
+    _materialized.add(rows)
     return rows
 
 

@@ -20,7 +20,7 @@ PLANS_FOLDER = "plans"
 def report_files(reports: DataFrame) -> DataFrame:
     """One headerless CSV file per report, in the report's order."""
     record = text_line(csv_record(F.col("name"), F.col("value")))
-    return file_records(reports, F.concat("report", F.lit(REPORT_SUFFIX)), record, F.col("position"), divisible=False)
+    return file_records(reports, F.concat("report", F.lit(REPORT_SUFFIX)), record, F.col("position"), in_parts=False)
 
 
 def digest_file(digest: DataFrame) -> DataFrame:
@@ -28,14 +28,11 @@ def digest_file(digest: DataFrame) -> DataFrame:
     return file_records(digest, DIGEST_FILE, json_line(*ANONYMOUS_DIGEST_COLUMNS), F.col("time_rank"))
 
 
-def commands_file(script: DataFrame, line_no: Column | None = None) -> DataFrame:
-    """The schema script, in the given order or else sorted."""
-    return file_records(script, COMMANDS_FILE, text_line(F.col("command_text")), line_no)
-
-
-def table_list_file(tables: DataFrame, entry: Column, line_no: Column | None = None) -> DataFrame:
-    """One table per line, in the given order or else sorted."""
-    return file_records(tables.where(entry.isNotNull()), TABLE_LIST_FILE, text_line(entry), line_no)
+def script_files(script: DataFrame) -> DataFrame:
+    """The numbered lines of a schema script, and the list of their tables in the same order."""
+    contents = F.create_map(F.lit(COMMANDS_FILE), "command_text", F.lit(TABLE_LIST_FILE), "table_entry")
+    lines = script.select("collection_id", "line_no", F.explode(contents)).where("value IS NOT NULL")
+    return file_records(lines, F.col("key"), text_line(F.col("value")), F.col("line_no"))
 
 
 def definitions_file(tables: DataFrame) -> DataFrame:
@@ -53,9 +50,10 @@ def costs_file(costs: DataFrame) -> DataFrame:
         costs,
         F.when(has_row, COSTS_FILE).otherwise(NO_COSTS_FILE),
         F.when(has_row, json_line("cost_family", "source_table", "cost_fields")).otherwise(note),
+        in_parts=has_row,
     )
 
 
 def masked_plan_files(masked_plans: DataFrame) -> DataFrame:
     """Each masked plan under its own name."""
-    return file_records(masked_plans, F.col("file_name"), F.col("masked_text"), subfolder=PLANS_FOLDER)
+    return file_records(masked_plans, F.col("file_name"), F.col("masked_text"), subfolder=PLANS_FOLDER, in_parts=False)

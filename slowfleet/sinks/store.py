@@ -1,12 +1,12 @@
-"""Parquet tables that are updated in atomic commits, for jobs that must survive a stop at any moment.
+"""Partitioned Parquet tables that are updated in atomic commits, for jobs that must survive a stop at any moment.
 
-A commit writes new folders and then creates one marker file; readers ignore folders without a
-marker. Nothing is overwritten or deleted, so a reader never sees half a change, and a failed
+A commit writes new folders and then one marker file, which lists the folders that make up each
+partition. Nothing is overwritten or deleted, so a reader never sees half a change, and a failed
 attempt leaves the earlier state intact. A store has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slowfleet.filesystem import create_marker, list_names
+from slowfleet.filesystem import create_marker, exists, list_names, read_marker
 from slowfleet.scaling.joins import lookup
 
-COMMITS_BETWEEN_SNAPSHOTS = 24
-SNAPSHOT = "snapshot"
+# A partition's newest folders are merged when this many have been merged equally often, so that
+# a row is rewritten a number of times that grows only with the logarithm of the number of commits.
+FOLDERS_PER_MERGE = 8
+# The partition of a row, by the column that its table is partitioned by. New rows have recent ids and days.
+PARTITIONS = {
+    "collection_id": "collection_id DIV 1024",
+    "event_day": "unix_date(event_day) DIV 7",
+    "server_name": "pmod(xxhash64(server_name), 16)",
+}
 
 
 @dataclass(frozen=True)
@@ -28,6 +35,7 @@ class Table:
     name: str
     schema: str
     replaced_by: tuple[str, ...] = ()
+    partitioned_by: str = "collection_id"
 
 
 class Change(NamedTuple):
@@ -41,74 +49,119 @@ class Change(NamedTuple):
 class Store:
     """A folder of tables that change together."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.tables = tables
+        self._known_commits = 0
 
     def is_new(self) -> bool:
         """Say whether nothing has been committed yet."""
-        return not self._commits()
-
-    def has_committed(self, label: str) -> bool:
-        """Say whether a commit with this label has completed."""
-        return any(_label(commit) == label for commit in self._commits())
-
-    def commit(self, *changes: Change, label: str = "change") -> None:
-        """Apply all the changes or none. Now and then a snapshot follows, to keep reads short."""
-        self._write(changes, label)
-        if len(self._live_commits()) > COMMITS_BETWEEN_SNAPSHOTS:
-            self._write([Change(table, self.read(table)) for table in self.tables], SNAPSHOT)
+        return not self._count_commits()
+
+    def has_committed(self, batch_id: int) -> bool:
+        """Say whether this batch of a stream, or a later one, has been committed."""
+        return batch_id <= self._state()["batch_id"]
+
+    def commit(self, *changes: Change, batch_id: int | None = None) -> None:
+        """Apply all the changes or none. Only the partitions that they touch are written, or later merged."""
+        state, commit = self._state(), self._new_commit()
+        for change in changes:
+            partitions = state["tables"].setdefault(change.table.name, {})
+            for part in self._write(change.table, _as_stored(change, has_earlier_rows=bool(partitions)), commit):
+                partitions.setdefault(part, []).append({"commit": commit, "merges": 0})
+        self._save(state if batch_id is None else state | {"batch_id": batch_id}, commit)
+        for change in changes:
+            self._merge_folders(change.table)
 
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """Return a table's current rows; with `within`, only those matching it in its (key) columns."""
-        folder = f"{self.folder}/{table.name}"
-        written = set(list_names(self.spark, folder))
-        paths = [f"{folder}/commit={commit}" for commit in self._live_commits() if f"commit={commit}" in written]
-        if not paths:
+        """Return a table's current rows, or those that match `within` in its key columns, the partitioning one included."""
+        partitions = self._state()["tables"].get(table.name, {})
+        if within is not None and len(partitions) > 1:
+            wanted = within.selectExpr(f"string({PARTITIONS[table.partitioned_by]})").distinct().collect()
+            partitions = {part: partitions[part] for (part,) in wanted if part in partitions}
+        if not partitions:
             # The limit tells the optimizer that there are no rows, so it drops joins against them.
             return self.spark.createDataFrame([], table.schema).limit(0)
+        return self._newest_rows(table, partitions, within).where("NOT _cleared").drop("_cleared", "part")
 
-        schema = f"{table.schema}, _cleared boolean, commit string"
-        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    def unused_folders(self) -> list[str]:
+        """List the folders of failed attempts and those that have been merged into others."""
+        unused = []
+        for name, partitions in self._state()["tables"].items():
+            folder = f"{self.folder}/{name}"
+            commits = [f"{folder}/{commit}" for commit in list_names(self.spark, folder)]
+            written = {f"{commit}/{part}" for commit in commits for part in list_names(self.spark, commit) if "=" in part}
+            unused += written.difference(_paths(folder, partitions))
+        return sorted(unused)
+
+    def _newest_rows(self, table: Table, partitions: dict, within: DataFrame | None = None) -> DataFrame:
+        folder = f"{self.folder}/{table.name}"
+        reader = self.spark.read.schema(f"{table.schema}, _cleared boolean, commit string, part bigint")
+        rows = reader.option("basePath", folder).parquet(*_paths(folder, partitions))
         if within is not None:
             rows = lookup(rows, within.distinct(), within.columns, "left_semi")
-        if table.replaced_by and len(paths) > 1:
+        if table.replaced_by and any(len(folders) > 1 for folders in partitions.values()):
             newest = rows.groupBy(*table.replaced_by).agg(F.max("commit").alias("commit"))
             rows = lookup(rows, newest, newest.columns, "left_semi")
-        return rows.where("NOT _cleared").drop("_cleared", "commit")
-
-    def unused_folders(self) -> list[str]:
-        """List the folders of failed attempts and of commits before the last snapshot, for a retention job."""
-        live = {f"commit={commit}" for commit in self._live_commits()}
-        folders = [f"{self.folder}/{table.name}" for table in self.tables]
-        return [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder) if name not in live]
-
-    def _write(self, changes: Sequence[Change], label: str) -> None:
-        commit = f"{len(self._commits()):010d}_{uuid.uuid4().hex[:12]}_{label}"
-        for table, rows, cleared in changes:
-            fields = StructType.fromDDL(table.schema).fields
-            typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
-            rows = rows.selectExpr(*typed, "false AS _cleared")
-            if cleared is not None and not self.is_new():
-                markers = cleared.selectExpr(*table.replaced_by, "true AS _cleared").distinct()
-                rows = rows.unionByName(markers, allowMissingColumns=True)
-            rows.write.parquet(f"{self.folder}/{table.name}/commit={commit}")
-        create_marker(self.spark, f"{self.folder}/_commits/{commit}")
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/_commits")
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if _label(commit) == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        return rows.drop("commit")
+
+    def _merge_folders(self, table: Table) -> None:
+        state, commit = self._state(), self._new_commit()
+        partitions = state["tables"][table.name]
+        due = {
+            part: folders[-FOLDERS_PER_MERGE:]
+            for part, folders in partitions.items()
+            if len(folders) >= FOLDERS_PER_MERGE and folders[-FOLDERS_PER_MERGE]["merges"] <= folders[-1]["merges"]
+        }
+        if due:
+            for part in self._write(table, self._newest_rows(table, due), commit):
+                partitions[part][-FOLDERS_PER_MERGE:] = [{"commit": commit, "merges": due[part][-1]["merges"] + 1}]
+            self._save(state, commit)
+            self._merge_folders(table)
+
+    def _write(self, table: Table, rows: DataFrame, commit: str) -> list[str]:
+        folder = f"{self.folder}/{table.name}/commit={commit}"
+        rows.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        return [name.removeprefix("part=") for name in list_names(self.spark, folder) if name.startswith("part=")]
+
+    def _new_commit(self) -> str:
+        return f"{self._count_commits() + 1:010d}_{uuid.uuid4().hex[:12]}"
+
+    def _save(self, state: dict, commit: str) -> None:
+        create_marker(self.spark, self._marker(int(commit.partition("_")[0])), json.dumps(state))
+
+    def _state(self) -> dict:
+        if self.is_new():
+            return {"batch_id": -1, "tables": {}}
+        return json.loads(read_marker(self.spark, self._marker(self._known_commits)))
+
+    def _count_commits(self) -> int:
+        """Markers are numbered without gaps, so the last is found by probing and the folder is never listed."""
+        step = 1
+        while step:
+            found = exists(self.spark, self._marker(self._known_commits + step))
+            self._known_commits, step = (self._known_commits + step, step * 2) if found else (self._known_commits, step // 2)
+        return self._known_commits
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Return the current rows of one table of the store in a folder."""
-    return Store(spark, folder, [table]).read(table)
+    return Store(spark, folder).read(table)
+
+
+def _as_stored(change: Change, has_earlier_rows: bool) -> DataFrame:
+    table, rows, cleared = change
+    fields = StructType.fromDDL(table.schema).fields
+    typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
+    rows = rows.selectExpr(*typed, "false AS _cleared")
+    if cleared is not None and has_earlier_rows:
+        markers = cleared.selectExpr(*table.replaced_by, "true AS _cleared").distinct()
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+    return rows.withColumn("part", F.expr(PARTITIONS[table.partitioned_by]))
 
 
-def _label(commit: str) -> str:
-    return commit.split("_", 2)[2]
+def _paths(table_folder: str, partitions: dict) -> list[str]:
+    return [f"{table_folder}/commit={one['commit']}/part={part}" for part, folders in partitions.items() for one in folders]

@@ -2,18 +2,22 @@
 
 Spark's own writers name files themselves, but people and tools expect `general_info.csv` or a
 plan's original name. The files go through Arrow's file systems (mounted, HDFS, S3, GCS, Azure).
+
+A list that grows with the data is a folder of ordered parts at every size: `table_list.txt` is
+written as `table_list/part-00000000.txt` and so on.
 """
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slowfleet.filesystem import make_folder, open_with_arrow, qualified
+from slowfleet.filesystem import TaskFolder, make_folder
 from slowfleet.scaling.groups import max_group_rows, split_by_size
 from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
 from slowfleet.scaling.running import running, sum_before
@@ -21,7 +25,8 @@ from slowfleet.scaling.running import running, sum_before
 FILE = ["collection_id", "subfolder", "file_name"]
 WRITTEN_SCHEMA = "collection_id bigint, subfolder string, file_name string, path string, record_count bigint"
 BYTES_PER_ROW = 512
-MAX_NAME_BYTES = 200
+# The limit of most file systems.
+MAX_NAME_BYTES = 255
 
 
 def file_records(
@@ -30,11 +35,11 @@ def file_records(
     text: Column,
     position: Column | None = None,
     subfolder: str = "",
-    divisible: bool = True,
+    in_parts: bool | Column = True,
 ) -> DataFrame:
     """Describe file content: each row's `text`, line ending included, ordered by `position` and then by itself.
 
-    A file that is not `divisible` is never written in parts, so it must have a bounded number of rows.
+    A file that is not written `in_parts` must have a bounded number of rows.
     """
     return rows.select(
         "collection_id",
@@ -42,64 +47,58 @@ def file_records(
         F.lit(file_name).alias("file_name"),
         (F.lit(0) if position is None else position).alias("position"),
         text.alias("text"),
-        F.lit(divisible).alias("divisible"),
+        F.lit(in_parts).alias("in_parts"),
     )
 
 
-def write_text_files(records: DataFrame, folder: str, fits: bool = False) -> DataFrame:
-    """Return one row per file under `folder/collection_id=N/`; computing the rows writes the files.
+def write_text_files(records: DataFrame, folder: str, fits: bool = False, work_dir: str | None = None) -> DataFrame:
+    """Return one row per file or part under `folder/collection_id=N/`; computing the rows writes the files.
 
-    A file too long for one task continues in `name_00000001.ext` and so on, and the parts
-    concatenate in name order. Unless the caller knows that each file `fits`, the records are read
-    several times. Each file is renamed into place when complete, so retried and
-    speculative tasks are harmless.
+    Unless the caller knows that each list `fits` one task, the records are read several times. A
+    file is written in `work_dir` and renamed into place when complete, so retried and speculative
+    tasks are harmless.
     """
     spark = records.sparkSession
-    weight = F.expr(f"if(divisible, 1 + octet_length(text) DIV {BYTES_PER_ROW}, 0)")
+    weight = F.expr(f"if(in_parts, 1 + octet_length(text) DIV {BYTES_PER_ROW}, 0)")
     short, long = (records, None) if fits else split_by_size(records, FILE, weight)
-    records = short.withColumn("part", F.lit(0))
+    records = short.withColumn("part", F.when(F.col("in_parts"), 0))
     if long is not None:
         measured = running(long, FILE, ["position", "text"], {"part": sum_before(weight)})
         records = records.unionByName(measured.withColumn("part", F.expr(f"part DIV {max_group_rows(spark)}")))
-    make_folder(spark, folder)
-    writer = _FileWriter(qualified(spark, folder))
-    return stream_groups(records.drop("divisible"), [*FILE, "part"], ["position", "text"], writer, WRITTEN_SCHEMA)
-
-
-def stored_name(file_name: str, part: int = 0) -> str:
-    """Return the name on disk. What would leave the folder, hide the file or not fit is percent-encoded."""
-    name = "".join(quote(char, safe="") if char in "%/\\:" or char < " " else char for char in file_name)
-    if name[0] in "._":
-        name = f"%{ord(name[0]):02X}{name[1:]}"
-    stem, extension = posixpath.splitext(name)
-    if len(name.encode()) > MAX_NAME_BYTES:
-        stem = hashlib.sha256(name.encode()).hexdigest()
-    return f"{stem}_{part:08d}{extension}" if part else stem + extension
-
-
-class _FileWriter:
-    """Writes one file per call, opening the file system once per task."""
-
-    def __init__(self, folder_uri: str):
-        self.folder_uri = folder_uri
-        self.filesystem = None
-        self.folder = None
-
-    def __call__(self, key: tuple, records: Iterator[tuple]) -> Iterator[tuple]:
-        if self.filesystem is None:
-            self.filesystem, self.folder = open_with_arrow(self.folder_uri)
-        collection_id, subfolder, file_name, part = key
-        path = posixpath.join(f"collection_id={collection_id}", subfolder, stored_name(file_name, part))
-        parent = posixpath.dirname(f"{self.folder}/{path}")
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        self.filesystem.create_dir(parent)
-        count = 0
-        with self.filesystem.open_output_stream(unfinished, compression=None, buffer_size=65536) as stream:
-            for _, text in records:
-                stream.write(text.encode())
-                count += 1
-        self.filesystem.move(unfinished, f"{self.folder}/{path}")
-        yield collection_id, subfolder, file_name, path, count
+    work_dir = work_dir or f"{folder}/_unfinished"
+    make_folder(spark, work_dir)
+    write = partial(_write_file, TaskFolder(spark, folder), TaskFolder(spark, work_dir))
+    return stream_groups(records.drop("in_parts"), [*FILE, "part"], ["position", "text"], write, WRITTEN_SCHEMA)
+
+
+def stored_name(file_name: str) -> str:
+    """Return the name itself, unless no file can have it. Then a hash stands in for what is cut or replaced."""
+    encoded = file_name.encode()
+    if len(encoded) <= MAX_NAME_BYTES and not re.search(r"[/\0]|\A\.{0,2}\Z", file_name):
+        return file_name
+    ending = re.sub(r"[/\0]", "_", encoded[-MAX_NAME_BYTES // 2 :].decode(errors="ignore"))
+    return f"{hashlib.sha256(encoded).hexdigest().upper()}-{ending}"
+
+
+def parts_folder(file_name: str) -> str:
+    """Return the name of the folder that holds a list's parts."""
+    return posixpath.splitext(file_name)[0]
+
+
+def _write_file(folder: TaskFolder, work: TaskFolder, key: tuple, records: Iterator[tuple]) -> Iterator[tuple]:
+    collection_id, subfolder, file_name, part = key
+    name = stored_name(file_name)
+    if part is not None:
+        name = f"{parts_folder(name)}/part-{part:08d}{posixpath.splitext(name)[1]}"
+    path = posixpath.join(f"collection_id={collection_id}", subfolder, name)
+    unfinished, count = work.path(uuid.uuid4().hex), 0
+    with folder.filesystem.open_output_stream(unfinished, compression=None, buffer_size=65536) as stream:
+        for _, text in records:
+            stream.write(text.encode())
+            count += 1
+    folder.filesystem.create_dir(folder.path(posixpath.dirname(path)))
+    folder.filesystem.move(unfinished, folder.path(path))
+    yield collection_id, subfolder, file_name, path, count
 
 
 ship_with_tasks(__name__)

@@ -1,16 +1,27 @@
-"""Tables that arrive piece by piece: a live inbox of Parquet files, or an export cut back into its deliveries."""
+"""Tables that arrive piece by piece: a live inbox of files, or an export cut back into its deliveries."""
 
 import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from slowfleet.sources.exports import FORMAT_OPTIONS
 from slowfleet.sources.schemas import SCHEMAS
 
+DEFAULT_MAX_BATCH_BYTES = 8 * 1024**3
 
-def read_inbox(spark: SparkSession, table: str, inbox_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, oldest first, with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox_dir))
+
+def read_inbox(
+    spark: SparkSession, table: str, folder: str, file_format: str = "parquet", batch_bytes: int = DEFAULT_MAX_BATCH_BYTES
+) -> DataFrame:
+    """Stream the files that appear in a folder, oldest first, with the table's declared schema.
+
+    A batch takes at most `batch_bytes`, or one larger file. No file is too old to be picked up.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d", **FORMAT_OPTIONS[file_format]}
+    return spark.readStream.load(str(folder), file_format, schema, **options).select(*schema.names)
 
 
 def in_batches(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:

@@ -1,10 +1,11 @@
 """The folder of tables exported from a fleet."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slowfleet.filesystem import list_names
+from slowfleet.filesystem import is_folder, list_names, size_and_time
+from slowfleet.sinks.store import Table, read_table
 from slowfleet.sources.folders import read_plan_folders
 from slowfleet.sources.schemas import SCHEMAS
 
@@ -15,12 +16,21 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N"},
 }
+# The tables that the import jobs maintain, under the names of the exports that they add to.
+IMPORTED = {
+    "slow_events": Table("slow_events", f"{SCHEMAS['slow_events']}, record_no bigint", ("collection_id", "record_no")),
+    "table_definitions": Table(
+        "table_definitions", f"{SCHEMAS['table_definitions']}, packed_at timestamp_ntz", ("collection_id",)
+    ),
+    "cost_rows": Table("cost_rows", f"{SCHEMAS['cost_rows']}, packed_at timestamp_ntz", ("collection_id",)),
+}
 
 
 class Exports:
     """Reads `<table>.parquet`, `.orc`, `.json` or `.csv`, a file or a folder, with its declared schema.
 
-    Plans may instead lie as raw files in `plan_files/collection_id=<n>/`.
+    A folder `<table>` adds to that, or stands in for it: the raw files of `plan_files/collection_id=<n>/`,
+    or the rows that an import job has stored here.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,14 +38,33 @@ class Exports:
         self.folder = str(folder)
 
     def table(self, name: str) -> DataFrame:
-        """Return an exported table by its name in `SCHEMAS`."""
-        for file_format, options in FORMAT_OPTIONS.items():
-            if f"{name}.{file_format}" in self._entries:
-                path = f"{self.folder}/{name}.{file_format}"
-                return self.spark.read.load(path, file_format, SCHEMAS[name], **options)
+        """Return an exported table by its name in `SCHEMAS`, with the files that it has now."""
+        parts = [
+            self.spark.read.load(f"{self.folder}/{name}.{form}", form, SCHEMAS[name], **FORMAT_OPTIONS[form])
+            for form in self._formats(name)[:1]
+        ]
         if name == "plan_files" and name in self._entries:
-            return read_plan_folders(self.spark, f"{self.folder}/{name}")
-        raise FileNotFoundError(f"{self.folder} has no export of {name} as {', '.join(FORMAT_OPTIONS)}")
+            parts.append(read_plan_folders(self.spark, f"{self.folder}/{name}"))
+        if name in IMPORTED and name in self._entries:
+            parts.append(read_table(self.spark, self.folder, IMPORTED[name]).drop("record_no", "packed_at"))
+        if not parts:
+            raise FileNotFoundError(f"{self.folder} has no export of {name} as {', '.join(FORMAT_OPTIONS)}")
+        return reduce(DataFrame.unionByName, parts)
+
+    def inbox(self, name: str) -> tuple[str, str] | None:
+        """Return the path and format of a table that is just one folder of data files, which a stream can follow."""
+        for form in self._formats(name)[:1]:
+            if name not in self._entries and is_folder(self.spark, f"{self.folder}/{name}.{form}"):
+                return f"{self.folder}/{name}.{form}", form
+        return None
+
+    def version(self, name: str) -> str:
+        """Return a text that changes whenever the table's files do."""
+        entries = [entry for entry in self._entries if entry.partition(".")[0] in (name, "_commits")]
+        return "-".join(str(number) for entry in entries for number in size_and_time(self.spark, f"{self.folder}/{entry}"))
+
+    def _formats(self, name: str) -> list[str]:
+        return [form for form in FORMAT_OPTIONS if f"{name}.{form}" in self._entries]
 
     @cached_property
     def _entries(self) -> list[str]:

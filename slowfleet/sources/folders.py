@@ -1,63 +1,52 @@
-"""Raw files laid out as one `collection_id=<n>` folder per collection."""
+"""Raw files laid out as one `collection_id=<n>` folder per collection.
 
-import re
-from collections.abc import Iterator, Sequence
+Many small files are listed and read by the tasks. Spark's own readers would index them all on one
+machine, and would pass over empty files and those whose names start with `_` or `.`.
+"""
+
+import posixpath
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowfleet.filesystem import open_with_arrow, qualified
+from slowfleet.filesystem import TaskFolder, is_folder
 from slowfleet.functions.log_records import RECORD_MARKER
 from slowfleet.functions.plan_text import PLAN_SUFFIX
-from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
+from slowfleet.scaling.python_tasks import for_each_path, ship_with_tasks
 from slowfleet.session import session_settings
-from slowfleet.sources.schemas import SCHEMAS
 
-COLLECTION_FOLDER = re.compile("collection_id=(-?[0-9]+)")
 
+def list_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the `collection_id` and `path` of every collection folder, also of those without files."""
+    if not is_folder(spark, folder):
+        raise FileNotFoundError(f"{folder} is not a folder")
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path")
+    folders = for_each_path(top, partial(_list_folders, TaskFolder(spark, folder)), "path string")
+    return folders.select(_collection_of(F.concat("path", F.lit("/"))), "path").where("collection_id IS NOT NULL")
 
-def read_collection_files(
-    spark: SparkSession,
-    folders: Sequence[str],
-    name_glob: str,
-    file_format: str,
-    schema: str | None = None,
-    **options: str,
-) -> DataFrame:
-    """Read matching files below the folders, adding `collection_id`, `file_name`, `file_path` and `block_start`."""
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_glob, **options)
-    # By default Spark starts one listing task per collection folder.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, listing_tasks):
-        rows = reader.load([str(folder) for folder in folders], file_format, schema)
-    return rows.selectExpr(
-        f"try_cast(regexp_extract(_metadata.file_path, '.*/{COLLECTION_FOLDER.pattern}/') AS bigint) AS collection_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block_start",
-        "*",
-    ).where("collection_id IS NOT NULL")
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return (collection_id, path, file_name) for every file at any depth of a collection folder."""
+    list_below = partial(_list_files, TaskFolder(spark, folder))
+    return for_each_path(list_collections(spark, folder), list_below, "collection_id bigint, path string, file_name string")
 
-def list_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the `collection_id` of every collection folder, also of those whose files are all empty."""
-    filesystem, path = open_with_arrow(qualified(spark, folder))
-    matches = (COLLECTION_FOLDER.fullmatch(entry.base_name) for entry in filesystem.get_file_info(FileSelector(path)))
-    ids = pa.array([int(match[1]) for match in matches if match], pa.int64())
-    return spark.createDataFrame(pa.table({"collection_id": ids}))
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of the file at each row's `path` in the folder. Bytes that are not UTF-8 become U+FFFD."""
+    files = files.select("path", *files.drop("path").columns)
+    read = partial(_read_file, TaskFolder(files.sparkSession, folder))
+    return for_each_path(files, read, f"{files.schema.toNullable().toDDL()}, content string")
 
 
 def read_plan_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Return the `*.txt` files of each collection's folder in the form of the `plan_files` table."""
-    files = read_collection_files(spark, [folder], f"*{PLAN_SUFFIX}", "binaryFile")
-    with_text = files.selectExpr("collection_id", "file_name", "make_valid_utf8(string(content)) AS plan_text")
-    find_empty = partial(_empty_plans, qualified(spark, folder))
-    empty = stream_groups(list_collections(spark, folder), ["collection_id"], [], find_empty, SCHEMAS["plan_files"])
-    return with_text.unionByName(empty)
+    plans = list_files(spark, folder).where(F.col("file_name").endswith(PLAN_SUFFIX))
+    return read_files(plans, folder).selectExpr("collection_id", "file_name", "content AS plan_text")
 
 
 def read_log_folders(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
@@ -67,22 +56,43 @@ def read_log_folders(spark: SparkSession, folder: str, name_glob: str = "*") ->
     is torn and nothing is shuffled. A collection's files follow each other in name order and, like
     rotated logs, end between records. `place` sorts in log order.
     """
-    pieces = read_collection_files(spark, [folder], name_glob, "text", "value string", lineSep=f"\n{RECORD_MARKER}")
-    pieces = pieces.drop("file_name").withColumn("row", F.monotonically_increasing_id())
-    pieces = pieces.mapInArrow(_flag_file_starts, f"{pieces.schema.toDDL()}, opens_file boolean")
-    return pieces.select(
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_glob, lineSep=f"\n{RECORD_MARKER}")
+    # By default Spark starts one listing task per collection folder.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with session_settings(spark, listing_tasks):
+        pieces = reader.load(str(folder), "text", "value string")
+    pieces = pieces.select(
+        _collection_of(F.col("_metadata.file_path")),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    ).where("collection_id IS NOT NULL")
+    return pieces.mapInArrow(_flag_file_starts, f"{pieces.schema.toDDL()}, opens_file boolean").select(
         "collection_id",
         F.struct("file_path", "block_start", "row").alias("place"),
         F.when(F.col("opens_file"), F.col("value")).otherwise(F.concat(F.lit(RECORD_MARKER), "value")).alias("text"),
     )
 
 
-def _empty_plans(folder_uri: str, key: tuple, _: Iterator[tuple]) -> Iterator[tuple]:
-    """List a collection's plan files of zero bytes, which Spark's readers pass over."""
-    filesystem, folder = open_with_arrow(folder_uri)
-    for entry in filesystem.get_file_info(FileSelector(f"{folder}/collection_id={key[0]}", recursive=True)):
-        if entry.size == 0 and entry.base_name.endswith(PLAN_SUFFIX):
-            yield key[0], entry.base_name, ""
+def _collection_of(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?:.*/|\A)collection_id=(-?[0-9]+)/", 1).try_cast("bigint").alias("collection_id")
+
+
+def _list_folders(folder: TaskFolder, path: str) -> Iterator[tuple]:
+    entries = folder.filesystem.get_file_info(FileSelector(folder.path(path)))
+    return ((entry.base_name,) for entry in entries if not entry.is_file)
+
+
+def _list_files(folder: TaskFolder, collection_id: int, path: str) -> Iterator[tuple]:
+    for entry in folder.filesystem.get_file_info(FileSelector(folder.path(path), recursive=True)):
+        if entry.is_file:
+            yield collection_id, posixpath.relpath(entry.path, folder.path()), entry.base_name
+
+
+def _read_file(folder: TaskFolder, path: str, *others: object) -> Iterator[tuple]:
+    with folder.filesystem.open_input_file(folder.path(path)) as file:
+        yield path, *others, file.read().decode(errors="replace")
 
 
 def _flag_file_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,4 +19,8 @@ SCHEMAS = {
         "collection_id bigint, cost_family string, source_table string, "
         "cost_fields array<struct<field_name: string, field_value: string>>"
     ),
+    "column_stats": (
+        "collection_id bigint, db string, table_name string, column_name string, distinct_count bigint, "
+        "row_count bigint"
+    ),
 }

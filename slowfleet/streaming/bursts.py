@@ -1,15 +1,17 @@
 """Detecting incidents: bursts of slow statements on one server without a quiet minute between them.
 
 Events of the same clock minute always belong to the same burst, so they are summed per minute first.
-Bursts are then cut from at most one row per minute, however many events a server sends.
+Bursts are then cut from at most one row per minute, however many events a server sends. A batch
+reads those rows only for the days that its events, and the bursts next to them, lie on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slowfleet.filesystem import private_sibling
 from slowfleet.functions.times import MICROS_PER_SECOND, epoch_micros
-from slowfleet.operators.digest import count_and_time, seen_range
+from slowfleet.operators.digest import count_and_time, merged_count_and_time, seen_range
 from slowfleet.operators.events import unique_events
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import last_before, running
@@ -25,8 +27,9 @@ MINUTE = ["collection_id", "minute"]
 BURST = ["collection_id", "first_minute"]
 MINUTE_LOAD = Table(
     "minute_load",
-    "collection_id bigint, minute bigint, query_id string, query_count bigint, total_time_us bigint, "
+    "collection_id bigint, event_day date, minute bigint, query_id string, query_count bigint, total_time_us bigint, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz",
+    partitioned_by="event_day",
 )
 BURSTS = Table(
     "bursts",
@@ -38,12 +41,14 @@ BURSTS = Table(
 
 def start_burst_detection(events: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table of bursts. A late event may lengthen one or join two, which replaces what was stored for them."""
-    store = Store(events.sparkSession, store_dir, [MINUTE_LOAD, BURSTS])
+    store = Store(events.sparkSession, store_dir)
     minute = F.floor(epoch_micros(F.col("ts")) / (QUIET_SECONDS * MICROS_PER_SECOND)).alias("minute")
 
     def changes(batch: DataFrame) -> list[Change]:
-        added = materialize(batch.groupBy(*MINUTE, "query_id").agg(*count_and_time(), *seen_range()))
-        earlier = store.read(MINUTE_LOAD, within=added.select("collection_id"))
+        by_minute = batch.groupBy(*MINUTE, F.col("ts").cast("date").alias("event_day"), "query_id")
+        added = materialize(by_minute.agg(*count_and_time(), *seen_range()))
+        days = _days_in_reach(added, store.read(BURSTS, within=added.select("collection_id")))
+        earlier = store.read(MINUTE_LOAD, within=days)
         load = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         minutes = materialize(_minutes_of_changed_bursts(load))
         bursts = (
@@ -52,9 +57,8 @@ def start_burst_detection(events: DataFrame, store_dir: str, interval: str | Non
             .agg(
                 F.expr("min(first_seen) AS burst_start"),
                 F.expr("max(last_seen) AS burst_end"),
-                F.expr("sum(query_count) AS query_count"),
                 F.expr("count(DISTINCT query_id) AS shape_count"),
-                F.expr("sum(total_time_us) AS total_time_us"),
+                *merged_count_and_time(),
             )
         )
         superseded = minutes.selectExpr("collection_id", "minute AS first_minute")
@@ -73,11 +77,27 @@ def stream_slow_bursts(
 ) -> DataFrame:
     """Bring the table of bursts up to date with the exported events, and return it."""
     output_dir = output_dir or scratch_folder(spark, "bursts")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", private_sibling(output_dir), interval) as events:
         start_burst_detection(events, output_dir, interval).awaitTermination()
     return read_bursts(spark, output_dir)
 
 
+def _days_in_reach(added: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Return the (collection_id, event_day) that hold every event which the new ones could be joined to.
+
+    Such an event belongs to a stored burst, or to a run too short to be one, which lasts a few minutes at most.
+    """
+
+    def days(first: str, last: str) -> str:
+        return f"explode(sequence(unix_date(date({first})), unix_date(date({last})))) AS day"
+
+    margin = f"INTERVAL {QUIET_SECONDS * MIN_BURST_EVENTS} SECONDS"
+    near = added.selectExpr("collection_id", days(f"first_seen - {margin}", f"last_seen + {margin}")).distinct()
+    touched = bursts.selectExpr("*", days("burst_start", "burst_end")).join(near, near.columns, "left_semi")
+    spanned = touched.drop("day").distinct().selectExpr("collection_id", days("burst_start", "burst_end"))
+    return near.unionAll(spanned).selectExpr("collection_id", "date_from_unix_date(day) AS event_day")
+
+
 def _minutes_of_changed_bursts(load: DataFrame) -> DataFrame:
     """Return (collection_id, minute, first_minute) for the bursts that hold a new event."""
     minutes = load.groupBy(*MINUTE).agg(

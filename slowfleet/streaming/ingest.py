@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slowfleet.filesystem import private_sibling, require_outside
+from slowfleet.filesystem import mark_as_shared, private_sibling, require_private
 from slowfleet.operators.events import IS_VALID, unique_events
 from slowfleet.scaling.staging import scratch_folder
 from slowfleet.sources.exports import Exports
@@ -32,7 +32,8 @@ def start_ingest(
     Both tables use Spark's file sink, which makes a batch visible exactly once.
     """
     spark = events.sparkSession
-    require_outside(spark, private_dir, output_dir)
+    require_private(spark, private_dir, output_dir)
+    mark_as_shared(spark, output_dir)
     measures = ["query_time_us", "lock_time_us", "rows_sent", "rows_examined"]
     day = F.expr("CAST(ts AS date) AS event_day")
     accepted = unique_events(events, "ts", "db", *measures, "query_id", "fingerprint", F.expr(IS_LATE), day)
@@ -73,6 +74,7 @@ def stream_event_ingest(
     """Ingest the exported events as a stream, and return where each one went."""
     output_dir = output_dir or scratch_folder(spark, "events")
     private_dir = private_dir or private_sibling(output_dir)
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
+    require_private(spark, private_dir, output_dir)
+    with arriving(Exports(spark, input_dir), "slow_events", private_dir, interval) as events:
         await_all(start_ingest(events, output_dir, private_dir, interval))
     return read_routed_events(spark, output_dir, private_dir)

@@ -5,12 +5,13 @@ its totals per database and shape. A batch parses again only the stretches that
 log's totals then follow from the stored ones, without going back to the records seen before.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slowfleet.filesystem import private_sibling, require_private
 from slowfleet.operators import slow_log
-from slowfleet.operators.digest import count_and_time
+from slowfleet.operators.digest import count_and_time, merged_count_and_time
 from slowfleet.operators.events import collections_fit, with_shape
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.store import Change, Store, Table, read_table
@@ -18,12 +19,14 @@ from slowfleet.sources.exports import Exports
 from slowfleet.streaming.runner import arriving, start_committing
 
 CHUNKS_PER_STRETCH = 64
+# Small chunks of a stretch are parsed together, in pieces that exceed this size by less than one chunk.
+PIECE_BYTES = 4 * 1024 * 1024
 
 STRETCH = ("collection_id", "stretch_no")
 CHUNKS = Table("chunks", "collection_id bigint, stretch_no bigint, chunk_no bigint, log_text string")
 STRETCH_EDGES = Table(
     "stretch_edges",
-    "collection_id bigint, stretch_no bigint, head string, tail string, starts_with_marker boolean, "
+    "collection_id bigint, stretch_no bigint, chunk_no bigint, head string, tail string, starts_with_marker boolean, "
     "ends_in_marker boolean, ends_line boolean, inner_records int, inner_db string",
     replaced_by=STRETCH,
 )
@@ -43,14 +46,11 @@ LOG_TOTALS = Table(
 
 def start_log_tail(chunks: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep totals per collection, database and shape. The store also holds raw log text, so it is private."""
-    store = Store(chunks.sparkSession, store_dir, [CHUNKS, STRETCH_EDGES, STRETCH_TOTALS, LOG_TOTALS])
+    require_private(chunks.sparkSession, store_dir)
+    store = Store(chunks.sparkSession, store_dir)
 
     def changes(batch: DataFrame) -> list[Change]:
-        arrived = materialize(
-            batch.selectExpr(
-                "collection_id", f"chunk_no DIV {CHUNKS_PER_STRETCH} AS stretch_no", "chunk_no", "log_text"
-            )
-        )
+        arrived = materialize(batch.select("collection_id", _stretch_no(), "chunk_no", "log_text"))
         stretches, logs = arrived.select(*STRETCH).distinct(), arrived.select("collection_id")
         edges, totals = _summarize_stretches(arrived.unionByName(store.read(CHUNKS, within=stretches)))
 
@@ -73,24 +73,35 @@ def stream_log_tail(
 ) -> DataFrame:
     """Follow the exported log chunks in their order of delivery, and return the totals per database and shape."""
     output_dir = output_dir or scratch_folder(spark, "log-tail")
-    with arriving(Exports(spark, input_dir), "slow_log_chunks", output_dir, interval) as chunks:
+    with arriving(Exports(spark, input_dir), "slow_log_chunks", private_sibling(output_dir), interval) as chunks:
         start_log_tail(chunks, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, LOG_TOTALS)
 
 
+def _stretch_no() -> Column:
+    return F.expr(f"chunk_no DIV {CHUNKS_PER_STRETCH} AS stretch_no")
+
+
 def _summarize_stretches(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Treat each stretch as one large chunk, and return its edges and the totals of the records inside it.
+    """Treat each piece of a stretch as one chunk, and return its edges and the totals of the records inside it.
 
     A total takes the `place` of its last record. Those whose database is still unknown therefore come
-    first in their stretch, and the one that holds its last database comes last.
+    first in their piece, and the one that holds its last database comes last.
     """
-    joined = materialize(
-        chunks.groupBy(*STRETCH)
-        .agg(F.expr("array_join(sort_array(collect_set((chunk_no, log_text))).log_text, '') AS log_text"))
-        .withColumnRenamed("stretch_no", "chunk_no")
+    in_stretch = Window.partitionBy(*STRETCH).orderBy("chunk_no")
+    bytes_before = F.sum(F.octet_length("log_text")).over(in_stretch) - F.octet_length("log_text")
+    pieces = materialize(
+        chunks.withColumn("previous_no", F.lag("chunk_no").over(in_stretch))
+        .where("NOT previous_no <=> chunk_no")
+        .withColumn("piece", F.floor(bytes_before / PIECE_BYTES))
+        .groupBy(*STRETCH, "piece")
+        .agg(
+            F.expr("min(chunk_no) AS chunk_no"),
+            F.expr("array_join(sort_array(collect_list((chunk_no, log_text))).log_text, '') AS log_text"),
+        )
     )
-    totals = _summed(slow_log.inner_records(joined), F.col("chunk_no").alias("stretch_no"))
-    return materialize(slow_log.chunk_edges(joined).withColumnRenamed("chunk_no", "stretch_no")), materialize(totals)
+    edges, totals = slow_log.chunk_edges(pieces), _summed(slow_log.inner_records(pieces), F.col("chunk_no"))
+    return materialize(edges.select("*", _stretch_no())), materialize(totals.select("*", _stretch_no()).drop("chunk_no"))
 
 
 def _summed(records: DataFrame, scope: Column) -> DataFrame:
@@ -103,16 +114,12 @@ def _summed(records: DataFrame, scope: Column) -> DataFrame:
 
 def _log_totals(edges: DataFrame, stretch_totals: DataFrame) -> DataFrame:
     """Add the records that straddle stretches, carry the database forward, and sum each log."""
-    edges = materialize(edges.withColumnRenamed("stretch_no", "chunk_no"))
+    edges = materialize(edges.drop("stretch_no"))
     seams = slow_log.seam_texts(edges, collections_fit(edges))
     straddling = _summed(slow_log.parse_records(seams), F.col("place").alias("record")).drop("record")
     return (
         slow_log.in_log_order(straddling.unionByName(stretch_totals.drop("stretch_no")))
         .where("valid")
         .groupBy("collection_id", "db", "query_id")
-        .agg(
-            F.expr("sum(query_count) AS query_count"),
-            F.expr("try_sum(total_time_us) AS total_time_us"),
-            F.expr("max(last_seen) AS last_seen"),
-        )
+        .agg(*merged_count_and_time(), F.max("last_seen").alias("last_seen"))
     )

@@ -7,14 +7,14 @@ their raw text and rewritten under the same name, so no less masked copy stays i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slowfleet.filesystem import private_sibling, require_outside
+from slowfleet.filesystem import mark_as_shared, private_sibling, require_private
 from slowfleet.operators.masking import FILE, build_dictionary, mask_plans, numbered_lines, selected_plans
 from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.package_files import masked_plan_files
 from slowfleet.sinks.store import Change, Store, Table, read_table
 from slowfleet.sinks.text_files import write_text_files
 from slowfleet.sources.exports import Exports
-from slowfleet.sources.folders import read_plan_folders
+from slowfleet.sources.folders import read_files
 from slowfleet.streaming.runner import arriving, start_committing
 
 RAW_PLANS = Table("raw_plans", "collection_id bigint, file_name string, plan_text string")
@@ -29,11 +29,13 @@ def start_plan_masking(
 ) -> StreamingQuery:
     """Keep masked plans in `output_dir`, and the raw plans and their literals in `private_dir`."""
     spark = plan_files.sparkSession
-    require_outside(spark, private_dir, output_dir)
-    store = Store(spark, private_dir, [RAW_PLANS, LITERALS, PUBLISHED_PLANS])
+    require_private(spark, private_dir, output_dir)
+    mark_as_shared(spark, output_dir)
+    store = Store(spark, private_dir)
 
     def changes(batch: DataFrame) -> list[Change]:
-        new_plans = materialize(selected_plans(batch).distinct().join(store.read(RAW_PLANS), FILE, "left_anti"))
+        earlier = store.read(RAW_PLANS, within=batch.select("collection_id"))
+        new_plans = materialize(selected_plans(batch).distinct().join(earlier, FILE, "left_anti"))
         known = store.read(LITERALS, within=new_plans.select("collection_id"))
         found = build_dictionary(numbered_lines(new_plans))
         new_literals = materialize(found.join(known, ["collection_id", "literal"], "left_anti"))
@@ -44,7 +46,8 @@ def start_plan_masking(
         masked = masked.selectExpr("*", "sha2(masked_text, 256) AS checksum")
         published = store.read(PUBLISHED_PLANS, within=revealing)
         changed = materialize(masked.join(published, [*FILE, "checksum"], "left_anti"))
-        written = write_text_files(masked_plan_files(changed), output_dir, fits=True).join(changed, FILE)
+        files = write_text_files(masked_plan_files(changed), output_dir, fits=True, work_dir=f"{private_dir}/staging")
+        written = files.join(changed, FILE)
         return [Change(PUBLISHED_PLANS, written), Change(RAW_PLANS, new_plans), Change(LITERALS, new_literals)]
 
     return start_committing(plan_files, store, changes, interval)
@@ -52,11 +55,8 @@ def start_plan_masking(
 
 def read_masked_plans(spark: SparkSession, output_dir: str, private_dir: str) -> DataFrame:
     """Return (collection_id, file_name, masked_text) as the shared files hold it, empty files included."""
-    names = read_table(spark, private_dir, PUBLISHED_PLANS).selectExpr(
-        *FILE, "substring_index(path, '/', -1) AS on_disk"
-    )
-    texts = read_plan_folders(spark, output_dir).withColumnRenamed("file_name", "on_disk")
-    return names.join(texts, ["collection_id", "on_disk"]).selectExpr(*FILE, "plan_text AS masked_text")
+    files = read_table(spark, private_dir, PUBLISHED_PLANS).drop("checksum")
+    return read_files(files, output_dir).selectExpr(*FILE, "content AS masked_text")
 
 
 def stream_plan_masking(
@@ -69,6 +69,7 @@ def stream_plan_masking(
     """Mask the exported plans as a stream in which a collection's files come apart, and return the shared files."""
     output_dir = output_dir or scratch_folder(spark, "masked-plans")
     private_dir = private_dir or private_sibling(output_dir)
-    with arriving(Exports(spark, input_dir), "plan_files", output_dir, interval) as plan_files:
+    require_private(spark, private_dir, output_dir)
+    with arriving(Exports(spark, input_dir), "plan_files", private_dir, interval) as plan_files:
         start_plan_masking(plan_files, output_dir, private_dir, interval).awaitTermination()
     return read_masked_plans(spark, output_dir, private_dir)

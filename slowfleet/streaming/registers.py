@@ -1,111 +1,154 @@
 """Live registers that keep one winning row per server and name: first slow sightings, and current settings.
 
 Picking a least or greatest row gives the same answer for any order and any repeats, so these jobs
-need no state beyond the stored register itself. Rows of collections that `runs` doesn't list when
-their batch is processed are left out, so a job that runs for long needs a `runs` that stays current.
+need no state beyond their store. A row may arrive before its collection is registered. The winners
+of such collections wait in the store, and enter the register when their run appears.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slowfleet.filesystem import private_sibling
 from slowfleet.operators.events import valid_events
-from slowfleet.operators.fleet_wide import with_server_name
 from slowfleet.operators.settings import successful_reads
-from slowfleet.plans.inputs import Fleet
+from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize, scratch_folder
-from slowfleet.sinks.store import Change, Store, Table, read_table
-from slowfleet.streaming.runner import arriving, start_committing
+from slowfleet.sinks.store import Change, Store, Table
+from slowfleet.sources.exports import Exports
+from slowfleet.streaming.runner import POLL_SECONDS, arriving, start_committing
 
 SHAPE_REGISTER = Table(
     "shape_register",
     "server_name string, query_id string, fingerprint string, first_event_id bigint, collection_id bigint, "
     "first_seen timestamp_ntz, first_time_us bigint",
     replaced_by=("server_name", "query_id"),
+    partitioned_by="server_name",
 )
 ANNOUNCEMENTS = Table(
-    "announcements", "server_name string, query_id string, fingerprint string, first_seen timestamp_ntz"
+    "announcements",
+    "server_name string, query_id string, fingerprint string, collection_id bigint, first_seen timestamp_ntz",
 )
 CURRENT_SETTINGS = Table(
     "current_settings",
     "server_name string, name string, value string, collection_id bigint, fetched_at timestamp_ntz",
     replaced_by=("server_name", "name"),
+    partitioned_by="server_name",
 )
 
 
-def start_shape_register(
-    events: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the earliest slow event of each server and shape, and append each pair to `announcements` once."""
-    store = Store(events.sparkSession, store_dir, [SHAPE_REGISTER, ANNOUNCEMENTS])
-
-    def changes(batch: DataFrame) -> list[Change]:
-        sightings = valid_events(batch).selectExpr(
-            "collection_id",
-            "query_id",
-            "fingerprint",
-            "event_id AS first_event_id",
-            "ts AS first_seen",
-            "query_time_us AS first_time_us",
-        )
-        order = ["first_seen", "first_event_id"]
-        earliest = materialize(_new_winners(sightings, runs, store, SHAPE_REGISTER, F.min, order))
-        return [Change(SHAPE_REGISTER, earliest), Change(ANNOUNCEMENTS, earliest.where("is_new"))]
+@dataclass(frozen=True)
+class Contest:
+    """What a register keeps: of the `entrants` in each batch, the `best` by `order` for each key of `table`."""
+
+    table: Table
+    entrants: Callable[[DataFrame], DataFrame]
+    best: Callable[[Column], Column]
+    order: tuple[str, ...]
+    announcements: Table | None = None
+
+
+def _sightings(events: DataFrame) -> DataFrame:
+    return valid_events(events).selectExpr(
+        "collection_id",
+        "query_id",
+        "fingerprint",
+        "event_id AS first_event_id",
+        "ts AS first_seen",
+        "query_time_us AS first_time_us",
+    )
+
+
+FIRST_SIGHTINGS = Contest(SHAPE_REGISTER, _sightings, F.min, ("first_seen", "first_event_id"), ANNOUNCEMENTS)
+LATEST_READS = Contest(CURRENT_SETTINGS, successful_reads, F.max, ("fetched_at", "collection_id", "value"))
 
-    return start_committing(events, store, changes, interval)
 
+class Register:
+    """A contest's winners in a store. `runs` returns the collections that are registered at the time of the call."""
 
-def start_current_settings(
-    reads: DataFrame, runs: DataFrame, store_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the latest successful read of each server's settings. An older read that comes late changes nothing."""
-    store = Store(reads.sparkSession, store_dir, [CURRENT_SETTINGS])
+    def __init__(self, spark: SparkSession, contest: Contest, runs: Callable[[], DataFrame], store_dir: str):
+        self.contest = contest
+        self.runs = runs
+        self.store = Store(spark, store_dir)
+        self._waiting = Table("waiting", contest.table.schema, replaced_by=("collection_id",))
+        self._lock = threading.Lock()
 
-    def changes(batch: DataFrame) -> list[Change]:
-        order = ["fetched_at", "collection_id", "value"]
-        latest = _new_winners(batch, runs, store, CURRENT_SETTINGS, F.max, order)
-        return [Change(CURRENT_SETTINGS, latest)]
+    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Update the register after each batch, and announce each key once."""
+        return start_committing(rows, self.store, self._batch_changes, interval, self._lock)
 
-    return start_committing(successful_reads(reads), store, changes, interval)
+    def admit_waiting(self) -> None:
+        """Enter the waiting rows whose runs have appeared. Each batch does that too; this serves while none comes."""
+        with self._lock:
+            if not (admitted := self._waiting_rows(self.runs())).isEmpty():
+                self.store.commit(*self._changes(admitted))
+
+    def _batch_changes(self, batch: DataFrame) -> list[Change]:
+        rows = self.contest.entrants(batch)
+        concerned = self.runs().select("collection_id").unionAll(batch.select("collection_id"))
+        return self._changes(rows.unionByName(self._waiting_rows(concerned), allowMissingColumns=True))
+
+    def _waiting_rows(self, collections: DataFrame) -> DataFrame:
+        waiting = self.store.read(self._waiting).drop("server_name").withColumn("has_waited", F.lit(True))
+        return lookup(waiting, collections.select("collection_id").distinct(), ["collection_id"], "left_semi")
+
+    def _changes(self, rows: DataFrame) -> list[Change]:
+        contest, key = self.contest, self.contest.table.replaced_by
+        entry = F.struct(*contest.order, *sorted(set(rows.columns) - {*key, *contest.order, "has_waited"}))
+        per_collection = rows.groupBy("collection_id", key[-1]).agg(
+            contest.best(entry).alias("entry"), F.bool_or("has_waited").alias("has_waited")
+        )
+        servers = self.runs().select("collection_id", "server_name")
+        arrived = materialize(lookup(per_collection, servers, ["collection_id"], "left"))
+
+        known = arrived.where("server_name IS NOT NULL").select(*key, "entry")
+        stored = self.store.read(contest.table, within=known.select(*key))
+        winners = materialize(
+            known.unionByName(stored.select(*key, entry.alias("entry"), entry.alias("stored")), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(contest.best(F.col("entry")).alias("winner"), contest.best(F.col("stored")).alias("stored"))
+            .where("NOT winner <=> stored")
+            .selectExpr(*key, "winner.*", "stored IS NULL AS is_new")
+        )
+        unknown = arrived.where("server_name IS NULL").select(*key, "entry.*")
+        changes = [Change(contest.table, winners), Change(self._waiting, unknown, cleared=arrived.where("has_waited"))]
+        if contest.announcements:
+            changes.append(Change(contest.announcements, winners.where("is_new")))
+        return changes
 
 
 def stream_new_shapes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Update and return the register of when each shape first turned slow on each server."""
-    fleet = Fleet(spark, input_dir)
-    output_dir = output_dir or scratch_folder(spark, "shape-register")
-    with arriving(fleet, "slow_events", output_dir, interval) as events:
-        start_shape_register(events, fleet.runs, output_dir, interval).awaitTermination()
-    return read_table(spark, output_dir, SHAPE_REGISTER)
+    return _keep_register(Exports(spark, input_dir), "slow_events", FIRST_SIGHTINGS, output_dir, interval)
 
 
 def stream_current_settings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Bring every server's current settings up to date with the exported reads, and return them."""
-    fleet = Fleet(spark, input_dir)
-    output_dir = output_dir or scratch_folder(spark, "current-settings")
-    with arriving(fleet, "server_variables", output_dir, interval) as reads:
-        start_current_settings(reads, fleet.runs, output_dir, interval).awaitTermination()
-    return read_table(spark, output_dir, CURRENT_SETTINGS)
+    return _keep_register(Exports(spark, input_dir), "server_variables", LATEST_READS, output_dir, interval)
 
 
-def _new_winners(
-    rows: DataFrame, runs: DataFrame, store: Store, table: Table, best: Callable[[Column], Column], order: Sequence[str]
+def _keep_register(
+    exports: Exports, table: str, contest: Contest, output_dir: str | None, interval: str | None
 ) -> DataFrame:
-    """Return the rows that beat the stored one for their key, and whether the key `is_new`."""
-    key = list(table.replaced_by)
-    entry = F.struct(*order, *[column for column in rows.columns if column not in (*key, *order)])
-    per_collection = rows.groupBy("collection_id", key[-1]).agg(best(entry).alias("entry"))
-    arrived = materialize(with_server_name(per_collection, runs).groupBy(*key).agg(best(F.col("entry")).alias("entry")))
-    stored = store.read(table, within=arrived.select(*key)).select(*key, entry.alias("entry"), entry.alias("stored"))
-    return (
-        arrived.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(best(F.col("entry")).alias("winner"), best(F.col("stored")).alias("stored"))
-        .where("NOT winner <=> stored")
-        .selectExpr(*key, "winner.*", "stored IS NULL AS is_new")
-    )
+    output_dir = output_dir or scratch_folder(exports.spark, contest.table.name)
+    register = Register(exports.spark, contest, lambda: exports.table("collection_runs"), output_dir)
+    with arriving(exports, table, private_sibling(output_dir), interval) as rows:
+        query = register.start(rows, interval)
+    has_ended, admitted_version = False, None
+    try:
+        while not has_ended:
+            has_ended = query.awaitTermination(POLL_SECONDS)
+            if (version := exports.version("collection_runs")) != admitted_version:
+                register.admit_waiting()
+                admitted_version = version
+    finally:
+        query.stop()
+    return register.store.read(contest.table)

@@ -1,26 +1,28 @@
 """Starting streaming jobs, and feeding them from an exported table."""
 
-import math
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slowfleet.filesystem import is_folder, list_names, qualified
+from slowfleet.filesystem import create_marker, exists, put_in_place, qualified, read_marker, require_private, size_and_time
 from slowfleet.functions.times import epoch_micros
-from slowfleet.scaling.staging import input_bytes, shared_folder, spread
+from slowfleet.scaling.staging import spread
 from slowfleet.session import STATE_ON_DISK, session_settings
 from slowfleet.sinks.store import Change, Store
-from slowfleet.sources.deliveries import in_batches, read_inbox
+from slowfleet.sources.deliveries import DEFAULT_MAX_BATCH_BYTES, in_batches, read_inbox
 from slowfleet.sources.exports import Exports
 
-MIN_BATCHES = 3
+MAX_BATCH_BYTES = "spark.slowfleet.maxBatchBytes"
+STATE_PARTITIONS = "spark.slowfleet.statePartitions"
+
+DELIVERIES_PER_EXPORT = 3
+# A job that catches up commits at least this often, so that a stop never costs it all its work.
+MAX_BACKLOG_SHARE = 0.4
 POLL_SECONDS = 5
-INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
-MAX_STATE_PARTITIONS = 20_000
 # When each table's rows arrived. Plan files carry no time and are dealt out by name.
 ARRIVAL_TIMES = {"slow_events": "shipped_at", "slow_log_chunks": "shipped_at", "server_variables": "fetched_at"}
 
@@ -42,64 +44,73 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def start_committing(
-    stream: DataFrame, store: Store, changes: Callable[[DataFrame], list[Change]], interval: str | None
+    stream: DataFrame,
+    store: Store,
+    changes: Callable[[DataFrame], list[Change]],
+    interval: str | None,
+    lock: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
-    """Commit `changes(batch)` to the store once per batch, also when a restart runs a batch again."""
+    """Commit `changes(batch)` to the store once per batch, also when a restart runs a batch again.
+
+    A job that also writes to the store between batches shares a `lock` with them.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if store.has_committed(label):
-            # The batch must still be computed, or Spark would not save its operators' state.
-            batch.write.format("noop").mode("append").save()
-            return
         # Spark turns adaptive execution off for stateful streams, but the work on one batch needs its skew handling.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            store.commit(*changes(batch), label=label)
+        with lock, session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if store.has_committed(batch_id):
+                # The batch must still be computed, or Spark would not save its operators' state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store.commit(*changes(batch), batch_id=batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return start(writer, f"{store.folder}/_checkpoint", interval)
 
 
 @contextmanager
-def arriving(exports: Exports, table: str, output_dir: str, interval: str | None) -> Iterator[DataFrame]:
-    """Yield all rows of an exported table, unchanged, as a stream for the job in `output_dir`.
+def arriving(exports: Exports, table: str, private_dir: str, interval: str | None) -> Iterator[DataFrame]:
+    """Yield all rows of an exported table, unchanged, as a stream for the job that owns `private_dir`.
 
-    A folder of Parquet files is followed where it lies, so a later run reads only the new files. A
-    job that only catches up takes several batches, and an export with too few files for that is
-    first cut back into deliveries. A query keeps the layout of state that it starts with, so inside
-    the block that layout suits the table's size.
+    A folder is followed where it lies, whatever its format, partitioning and number of files. An
+    export that no stream can follow, such as a single file, is cut into deliveries in `private_dir`,
+    once per version of it. A query keeps the number of state partitions that it first starts with;
+    inside the block that is `STATE_PARTITIONS`, by default the number of cores.
     """
     spark = exports.spark
-    rows = exports.table(table)
-    inbox_dir = f"{exports.folder}/{table}.parquet"
-    if interval:
-        if not is_folder(spark, inbox_dir):
-            raise ValueError(f"To be followed at an interval, {inbox_dir} must be a folder")
-        stream = read_inbox(spark, table, inbox_dir)
-    else:
-        if _count_data_files(spark, inbox_dir) < MIN_BATCHES:
-            inbox_dir = _deliver(rows, table, output_dir)
-        stream = read_inbox(spark, table, inbox_dir, math.ceil(_count_data_files(spark, inbox_dir) / MIN_BATCHES))
-    with session_settings(spark, _state_settings(spark, input_bytes(rows))):
-        yield stream
-
-
-def _deliver(rows: DataFrame, table: str, output_dir: str) -> str:
-    """Write the rows in their order of arrival. The job's checkpoint names the inbox, so its place must not change."""
-    spark = rows.sparkSession
-    job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, output_dir))
-    inbox_dir = f"{shared_folder(spark)}/inbox-{job.hex}"
+    inbox = exports.inbox(table)
+    if interval and not inbox:
+        raise ValueError(f"To be followed at an interval, {table} must be exported as one folder of data files")
+    folder, file_format = inbox or (f"{private_dir}/inbox", "parquet")
+    _keep_to_one_source(spark, f"{private_dir}/_source", folder)
+    if not inbox:
+        _deliver(exports, table, folder)
+
+    batch_bytes = int(spark.conf.get(MAX_BATCH_BYTES, str(DEFAULT_MAX_BATCH_BYTES)))
+    if not interval:
+        batch_bytes = min(batch_bytes, int(size_and_time(spark, folder)[0] * MAX_BACKLOG_SHARE) + 1)
+    partitions = spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK}):
+        yield read_inbox(spark, table, folder, file_format, batch_bytes)
+
+
+def _keep_to_one_source(spark: SparkSession, marker: str, folder: str) -> None:
+    source = qualified(spark, folder)
+    if not exists(spark, marker):
+        create_marker(spark, marker, source)
+    elif (first_source := read_marker(spark, marker)) != source:
+        raise ValueError(f"This job has been following {first_source}; to follow {source}, give it a new output folder")
+
+
+def _deliver(exports: Exports, table: str, inbox_dir: str) -> None:
+    """Write the rows in their order of arrival, unless this version of them has been delivered."""
+    spark, rows = exports.spark, exports.table(table)
+    delivered = f"{inbox_dir}/version={exports.version(table)}"
+    if exists(spark, delivered):
+        return
+    require_private(spark, inbox_dir)
+    unfinished = f"{inbox_dir}/_{uuid.uuid4().hex}"
     arrival = epoch_micros(F.col(ARRIVAL_TIMES[table])) if table in ARRIVAL_TIMES else F.hash("file_name")
-    for delivery in in_batches(rows, arrival, MIN_BATCHES):
-        spread(delivery).write.mode("append").parquet(inbox_dir)
-    return inbox_dir
-
-
-def _state_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
-    needed = min(table_bytes // INPUT_BYTES_PER_STATE_PARTITION, MAX_STATE_PARTITIONS)
-    partitions = {"spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism)}
-    return partitions | STATE_ON_DISK if needed else partitions
-
-
-def _count_data_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
+    for delivery in in_batches(rows, arrival, DELIVERIES_PER_EXPORT):
+        spread(delivery).write.mode("append").parquet(unfinished)
+    put_in_place(spark, unfinished, delivered)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slowfleet.filesystem import private_sibling
 from slowfleet.operators.digest import count_and_time, seen_range, slowest_event
 from slowfleet.operators.events import SHAPE, unique_events
 from slowfleet.scaling.staging import scratch_folder
@@ -48,7 +49,7 @@ def start_load_windows(events: DataFrame, store_dir: str, interval: str | None =
         .agg(
             *count_and_time(),
             F.expr("max(query_time_us) AS max_time_us"),
-            F.expr("coalesce(sum(lock_time_us), 0) AS total_lock_us"),
+            F.expr("try_sum(coalesce(lock_time_us, 0)) AS total_lock_us"),
         )
     )
     return _start_storing(windows, LOAD_WINDOWS, store_dir, interval)
@@ -59,7 +60,7 @@ def stream_running_digest(
 ) -> DataFrame:
     """Bring the running digest up to date with the exported events, and return it."""
     output_dir = output_dir or scratch_folder(spark, "running-digest")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", private_sibling(output_dir), interval) as events:
         start_running_digest(events, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, RUNNING_DIGEST)
 
@@ -69,11 +70,11 @@ def stream_load_windows(
 ) -> DataFrame:
     """Bring each collection's sliding windows of load up to date with the exported events, and return them."""
     output_dir = output_dir or scratch_folder(spark, "load-windows")
-    with arriving(Exports(spark, input_dir), "slow_events", output_dir, interval) as events:
+    with arriving(Exports(spark, input_dir), "slow_events", private_sibling(output_dir), interval) as events:
         start_load_windows(events, output_dir, interval).awaitTermination()
     return read_table(spark, output_dir, LOAD_WINDOWS)
 
 
 def _start_storing(totals: DataFrame, table: Table, store_dir: str, interval: str | None) -> StreamingQuery:
-    store = Store(totals.sparkSession, store_dir, [table])
+    store = Store(totals.sparkSession, store_dir)
     return start_committing(totals, store, lambda changed: [Change(table, changed)], interval)

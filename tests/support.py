@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slowfleet.filesystem import SHARED_MARKER
 from slowfleet.operators.settings import KNOWN_SETTINGS
 from slowfleet.portable_sql import portable_sql
 from slowfleet.scaling.groups import MAX_GROUP_ROWS
@@ -117,12 +118,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, input_dir: str |
     assert table.column_names == [column[0] for column in cursor.description]
     actual, expected = Counter(comparable(table.to_pylist())), Counter(comparable(cursor.fetchall()))
     surplus, lacking = list(actual - expected), list(expected - actual)
-    assert (surplus[:3], lacking[:3]) == ([], [])
+    assert (surplus[:3], lacking[:3]) == ([], []), (surplus[:3], lacking[:3])
 
 
-def published_texts(publication) -> dict[str, str]:
-    """The content of each currently published file, by its path inside its release."""
-    files = publication.files().collect()
-    return {
-        row.path: Path(publication.folder, f"release={row.release}", row.path).read_bytes().decode() for row in files
-    }
+def write_logs(folder: Path, logs: dict[int, str]) -> str:
+    for collection, text in logs.items():
+        (folder / f"collection_id={collection}").mkdir(parents=True)
+        (folder / f"collection_id={collection}" / "slow.log").write_text(text)
+    return str(folder)
+
+
+def published_texts(folder: Path) -> dict[str, str]:
+    """Everything that someone who is handed the folder would find in it, by path."""
+    files = [path for path in sorted(folder.rglob("*")) if path.is_file() and SHARED_MARKER not in path.name]
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in files}

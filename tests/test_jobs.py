@@ -7,14 +7,22 @@ import pytest
 from slowfleet.cli import main
 from slowfleet.jobs.config_reports import export_config_reports
 from slowfleet.jobs.digest_stores import DAILY_HISTORY, LATEST_DIGEST, merge_delivery, publish_latest
-from slowfleet.jobs.review_package import collect_review_package, publish_collection
+from slowfleet.jobs.log_digest import BROKEN_RECORDS
+from slowfleet.jobs.plan_capture import write_plan_capture_scripts
+from slowfleet.jobs.review_package import (
+    collect_review_package,
+    complete_deferred_packages,
+    package_log_folder,
+    publish_collection,
+)
 from slowfleet.jobs.schema_collection import (
     collect_schema_info,
     finish_deferred_schemas,
     script_table_list,
     store_schema_info,
 )
-from slowfleet.plans.digests import query_digest
+from slowfleet.operators.masking import sanitize
+from slowfleet.plans.digests import explain_worklist, query_digest
 from slowfleet.plans.metrics import statement_rates
 from slowfleet.plans.schemas import schema_info
 from slowfleet.session import session_settings
@@ -31,7 +39,9 @@ from tests.support import (
     published_texts,
     rows_of,
     run,
+    shape_id,
     write_exports,
+    write_logs,
 )
 
 # A made-up value that must never reach a published file.
@@ -75,12 +85,14 @@ def test_review_packages_hold_everything_but_raw_values_and_are_replaced_as_a_wh
         (5, "db-5", "log_missing", *no_counts),
         (6, "db-6", "no_queries", *no_counts),
     ]
-    files = published_texts(Publication(spark, output))
+    files = published_texts(output)
     assert {path.partition("/")[0] for path in files} == {"collection_id=1", "collection_id=2"}
-    assert files["collection_id=1/table_list.txt"] == "`crm`.`gone`\n`shop`.`orders`\n"
+    assert files["collection_id=1/table_list/part-00000000.txt"] == "`crm`.`gone`\n`shop`.`orders`\n"
     assert files["collection_id=1/plans/B.txt"] == "alpha"
-    assert json.loads(files["collection_id=1/schema_info.json"])["ddl"] == ORDERS
-    assert [json.loads(line)["time_rank"] for line in files["collection_id=1/query_digest.json"].splitlines()] == [1, 2]
+    assert json.loads(files["collection_id=1/schema_info/part-00000000.json"])["ddl"] == ORDERS
+    digest = files["collection_id=1/query_digest/part-00000000.json"]
+    assert [json.loads(line)["time_rank"] for line in digest.splitlines()] == [1, 2]
+    assert files["collection_id=2/sql_commands/part-00000000.sql"] == "SHOW CREATE TABLE `shop`.`orders`\\G\n"
     assert not [path for path in output.rglob("*") if path.is_file() and SECRET.encode() in path.read_bytes()]
 
     tables |= {"plan_files": tables["plan_files"][:1], "log_files": tables["log_files"][:1]}
@@ -88,7 +100,71 @@ def test_review_packages_hold_everything_but_raw_values_and_are_replaced_as_a_wh
     remaining = {
         path: text for path, text in files.items() if path.startswith("collection_id=1/") and "B.txt" not in path
     }
-    assert published_texts(Publication(spark, output)) == remaining
+    assert published_texts(output) == remaining
+
+
+def test_an_off_peak_run_completes_deferred_packages_as_one_run_would_have(spark, tmp_path, stop_before_commit):
+    day, output = write_exports(tmp_path / "day", **small_fleet()), tmp_path / "out"
+    collect_review_package(spark, day, tmp_path / "at once", allow_refresh=True)
+    collect_review_package(spark, day, output)
+    completed = {path: path.stat().st_mtime_ns for path in (output / "collection_id=1").rglob("*")}
+
+    night = write_exports(tmp_path / "night", table_definitions=small_fleet()["table_definitions"])
+    with stop_before_commit():
+        complete_deferred_packages(spark, night, output)
+    for _ in range(2):
+        assert rows_of(complete_deferred_packages(spark, night, output))[:3] == [
+            (1, "completed", "completed", 1, 31, 2, 2, 2, 1, len(ORDERS), 2, 1),
+            (2, "deferred", "completed", 2, 31, 1, 1, 1, 1, len(ORDERS), 0, 0),
+            (3, "unsupported", "unsupported", *[None] * 9),
+        ]
+    assert published_texts(output) == published_texts(tmp_path / "at once")
+    assert {path: path.stat().st_mtime_ns for path in (output / "collection_id=1").rglob("*")} == completed
+
+
+def test_log_files_become_packages_and_rejected_collections_are_never_masked(spark, tmp_path, monkeypatch):
+    masked = []
+    monkeypatch.setattr("slowfleet.jobs.review_package.sanitize", lambda plans: masked.append(plans) or sanitize(plans))
+    log = log_record(f"SELECT * FROM orders WHERE a = '{SECRET}';", use="shop") + log_record(f"DO '{SECRET}")
+    logs = write_logs(tmp_path / "logs", {1: log, 2: "", 3: log})
+    contents = package_log_folder(spark, logs, write_exports(tmp_path / "in", **small_fleet()), tmp_path / "out")
+    assert rows_of(contents.where("part != 'report' AND collection_id IN (1, 2, 3, 5)")) == [
+        (1, "costs", "", "1"),
+        (1, "definition", "`shop`.`orders`", ORDERS),
+        (1, "digest", shape_id("SELECT * FROM orders WHERE a = ''"), "1 1500000"),
+        (1, "outcome", "", "completed"),
+        (1, "plan", "A.txt", "a = 'alpha'"),
+        (1, "plan", "B.txt", "alpha"),
+        (1, "script", "1", "SHOW CREATE TABLE `shop`.`orders`\\G"),
+        (1, "table", "1", "`shop`.`orders`"),
+        *[(2, "outcome", "", "no_queries"), (3, "outcome", "", "unsupported"), (5, "outcome", "", "log_missing")],
+    ]
+    assert SECRET not in str(published_texts(tmp_path / "out"))
+    assert SECRET in str(published_texts(tmp_path / "out-private" / "plan_capture"))
+    assert read_table(spark, tmp_path / "out-private", BROKEN_RECORDS).count() == 2
+    assert set(rows_of(*masked, "collection_id")) == {(1,)}
+
+
+def test_capture_scripts_end_every_statement_and_execute_none(spark, tmp_path):
+    # The DROP is made up, as something that a log could hold.
+    commented, stacked = " SELECT a -- why;\n", "SELECT 1; DROP TABLE t"
+    input_dir = write_exports(
+        tmp_path / "in",
+        collection_runs=[run(1), run(2)],
+        server_variables=complete_settings(1) + complete_settings(2, version="10.5.1-MariaDB", innodb_version="10.5.1"),
+        slow_events=[event(7, commented, query_time_us=1_500_000), event(8, stacked, db=None), event(9, "COMMIT")],
+    )
+    logs = write_logs(tmp_path / "logs", {1: log_record("SELECT a;"), 2: log_record("SELECT 5;", "1") + log_record()})
+    entries = write_plan_capture_scripts(spark, input_dir, tmp_path / "out", logs)
+    assert rows_of(entries, "collection_id", "position", "source", "sample_no", "db", "explain_text") == [
+        (1, 1, "event", 8, None, f"EXPLAIN FORMAT=JSON {stacked}"),
+        (1, 2, "event", 7, "shop", "EXPLAIN FORMAT=JSON SELECT a -- why"),
+        (2, 1, "log", 2, None, "EXPLAIN FORMAT=JSON SELECT 1"),
+    ]
+    mysql, mariadb = published_texts(tmp_path / "out").values()
+    assert f"USE `shop`;\ntee {shape_id(commented)}.txt\nEXPLAIN FORMAT=JSON SELECT a -- why\n\\G\nSHOW WARNINGS" in mysql
+    assert "DROP" not in mysql and mysql.count("OPTIMIZER_TRACE") == mysql.count("notee\n") == 2
+    assert "EXPLAIN EXTENDED SELECT 1" in mariadb and "EXTENDED" not in mysql
 
 
 def test_report_values_survive_the_csv_files(spark, tmp_path):
@@ -101,16 +177,16 @@ def test_report_values_survive_the_csv_files(spark, tmp_path):
 
     publication = Publication(spark, tmp_path / "out")
     assert rows_of(read_general_reports(publication), "collection_id", "query_cache_type") == list(enumerate(values))
-    files = published_texts(publication)
+    files = published_texts(tmp_path / "out")
     assert files["collection_id=0/optimizer_switch.csv"] == '"optimizer_switch","1"\n'
     assert files["collection_id=2/general_info.csv"].split("\n")[14] == '"query_cache_type","a,""b"""'
 
 
 def test_schema_files_list_deferred_tables_but_hold_no_definition_of_them(spark, tmp_path):
     collect_schema_info(spark, write_exports(tmp_path / "in", **small_fleet()), tmp_path / "out")
-    files = published_texts(Publication(spark, tmp_path / "out"))
-    assert files["collection_id=2/sql_commands.sql"] == "SHOW CREATE TABLE `shop`.`orders`\\G\n"
-    assert [path for path in files if path.endswith("schema_info.json")] == ["collection_id=1/schema_info.json"]
+    files = published_texts(tmp_path / "out")
+    assert files["collection_id=2/sql_commands/part-00000000.sql"] == "SHOW CREATE TABLE `shop`.`orders`\\G\n"
+    assert [path for path in files if "schema_info" in path] == ["collection_id=1/schema_info/part-00000000.json"]
 
 
 def test_scripts_and_table_lists_are_written_in_script_order(spark, tmp_path):
@@ -124,9 +200,9 @@ def test_scripts_and_table_lists_are_written_in_script_order(spark, tmp_path):
     script_table_list(
         spark, write_exports(tmp_path / "in", script_lines=[(1, line) for line in lines]), tmp_path / "out"
     )
-    assert published_texts(Publication(spark, tmp_path / "out")) == {
-        "collection_id=1/sql_commands.sql": f"{lines[2]}\n{lines[0]}\n{lines[1]}\n",
-        "collection_id=1/table_list.txt": "-- z\\G\nb\n",
+    assert published_texts(tmp_path / "out") == {
+        "collection_id=1/sql_commands/part-00000000.sql": f"{lines[2]}\n{lines[0]}\n{lines[1]}\n",
+        "collection_id=1/table_list/part-00000000.txt": "-- z\\G\nb\n",
     }
 
 
@@ -174,7 +250,7 @@ def test_command_line_runs_a_job_and_saves_its_result(spark, tmp_path, capsys):
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         main(["sanitize_plan_files", input_dir, "--output-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
-    assert len(published_texts(Publication(spark, tmp_path / "out"))) == 3
+    assert len(published_texts(tmp_path / "out")) == 3
     with pytest.raises(SystemExit):
         main(["--help"])
     assert "digest_log_folder" in capsys.readouterr().out
@@ -188,6 +264,7 @@ def test_options_limit_the_digest_allow_a_refresh_and_excuse_a_missing_query_cac
 
     assert (query_digest(spark, input_dir).count(), query_digest(spark, input_dir, top_n=1).count()) == (6, 5)
     assert (2, "found") in rows_of(schema_info(spark, input_dir, allow_refresh=True), "collection_id", "status")
+    assert explain_worklist(spark, input_dir, as_json=True).first().explain_text.startswith("EXPLAIN FORMAT=JSON SELECT")
     rates = statement_rates(spark, input_dir, missing_qcache_as_zero=True)
     assert (1, 0.9) in rows_of(rates, "collection_id", "select_rate")
 
@@ -195,7 +272,7 @@ def test_options_limit_the_digest_allow_a_refresh_and_excuse_a_missing_query_cac
 def test_the_listing_of_packages_matches_the_files(spark, any_group_size, tmp_path):
     listing = publish_collection(spark, write_exports(tmp_path / "in", **small_fleet()), tmp_path / "out")
     lines = Counter()
-    for path in tmp_path.glob("out/release=*/collection_id=1/**/*.*"):
-        lines[re.sub(r"_\d{8}", "", path.name)] += len(path.read_text().splitlines())
+    for path, text in published_texts(tmp_path / "out" / "collection_id=1").items():
+        lines[re.sub(r"plans/|/part-\d+", "", path)] += len(text.splitlines())
     assert dict(rows_of(listing.where("collection_id = 1"), "file_name", "record_count")) == lines
     assert rows_of(read_general_reports(Publication(spark, tmp_path / "out")), "max_sort_length") == [(1,), (1,)]

@@ -1,12 +1,11 @@
 import random
 
 from slowfleet.functions.literals import condition_values, literal_code, single_quoted_values
-from slowfleet.jobs.plan_sharing import sanitize_plan_folder
+from slowfleet.jobs.plan_sharing import sanitize_plan_files, sanitize_plan_folder
 from slowfleet.operators.masking import audit_leaks, sanitize
 from slowfleet.plans.execution_plans import scan_plan_files
-from slowfleet.sinks.publication import Publication
 from tests import brute_force
-from tests.support import evaluate, frame, published_texts, rows_of
+from tests.support import evaluate, frame, published_texts, rows_of, write_exports
 
 CODES = {
     "date": ["2022-07-20", "2022-07-20 08:09:04", "9999-99-99%"],
@@ -84,20 +83,30 @@ def test_a_very_long_literal_is_masked_wherever_it_stands(spark, any_group_size)
     assert masked_texts(spark, [[f"x = '{literal}'", f"bare {literal} end"]]) == ["x = 'alpha'", "bare alpha end"]
 
 
-def test_plan_folders_are_published_masked_under_their_own_names(spark, tmp_path):
+def test_plan_folders_give_what_the_table_gives_and_every_plan_keeps_its_name(spark, tmp_path):
     folder = tmp_path / "Raw 1" / "plan_files" / "collection_id=7"
     folder.mkdir(parents=True)
-    files = {"A1.txt": "n = 'bob'\r\n", "slow,late+.txt": "bob", "E.txt": "", "notes.txt": "'n'", "B.TXT": "'n'"}
+    bare = dict.fromkeys([".B2.txt", "50%A.txt", "C:1.txt", "L" * 210 + ".txt", "slow,late+.txt"], "bob")
+    files = {"_A1.txt": "n = 'bob'\r\n", **bare, "E.txt": "", "notes.txt": "'n'", "B.TXT": "'n'"}
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
-    lines = scan_plan_files(spark, tmp_path / "Raw 1")
-    assert rows_of(lines) == [(7, "A1.txt", 1, "n = 'bob'\r"), (7, "slow,late+.txt", 1, "bob")]
+    as_table = write_exports(tmp_path / "table", plan_files=[(7, *file) for file in files.items()])
+    lines = rows_of(scan_plan_files(spark, tmp_path / "Raw 1"))
+    assert lines == rows_of(scan_plan_files(spark, as_table)) and (7, "_A1.txt", 1, "n = 'bob'\r") in lines
 
     sanitize_plan_folder(spark, folder.parent, tmp_path / "shared 50%")
-    assert published_texts(Publication(spark, tmp_path / "shared 50%")) == {
-        "collection_id=7/plans/A1.txt": "n = 'alpha'\r\n",
-        "collection_id=7/plans/E.txt": "",
-        "collection_id=7/plans/slow,late+.txt": "alpha",
+    masked = {"_A1.txt": "n = 'alpha'\r\n", **dict.fromkeys(bare, "alpha"), "E.txt": ""}
+    assert published_texts(tmp_path / "shared 50%") == {f"collection_id=7/plans/{name}": masked[name] for name in masked}
+
+
+def test_a_value_that_a_later_run_masks_is_gone_from_the_shared_folder(spark, tmp_path):
+    first = [(1, "A1.txt", "to bob"), (1, "Withdrawn.txt", "bob"), (2, "A1.txt", "other")]
+    for number, files in enumerate([first, [(1, "A1.txt", "to bob"), (1, "B1.txt", "'bob'")]]):
+        sanitize_plan_files(spark, write_exports(tmp_path / str(number), plan_files=files), tmp_path / "out")
+    assert published_texts(tmp_path / "out") == {
+        "collection_id=1/plans/A1.txt": "to alpha",
+        "collection_id=1/plans/B1.txt": "'alpha'",
+        "collection_id=2/plans/A1.txt": "other",
     }
 
 

@@ -13,10 +13,9 @@ from slowfleet.operators.slow_log import (
     seam_texts,
 )
 from slowfleet.session import session_settings
-from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import read_table
 from slowfleet.sources.folders import read_log_folders
-from tests.support import START, frame, log_record, published_texts, rows_of
+from tests.support import START, frame, log_record, published_texts, rows_of, write_logs
 
 # A made-up log, corrupted on purpose: it begins inside a record, and two records are broken.
 LOG = (
@@ -44,13 +43,6 @@ def in_chunks(spark, log, size):
     return frame(spark, "slow_log_chunks", chunks[::-1] + chunks[::4])
 
 
-def write_logs(folder, logs):
-    for collection, text in logs.items():
-        (folder / f"collection_id={collection}").mkdir(parents=True)
-        (folder / f"collection_id={collection}" / "slow.log").write_text(text)
-    return str(folder)
-
-
 @pytest.mark.parametrize("size", [1, 13, 170, 10_000])
 def test_records_do_not_depend_on_where_chunks_are_cut(spark, any_group_size, size):
     assert rows_of(scan_chunks(in_chunks(spark, LOG, size))) == RECORDS
@@ -74,7 +66,7 @@ def test_files_give_the_same_records_however_they_are_split_or_compressed(spark,
 
 def test_restored_files_hold_the_shipped_log(spark, any_group_size, tmp_path):
     restore_log_files(in_chunks(spark, LOG, 100), tmp_path)
-    assert "".join(path.read_text() for path in sorted(tmp_path.glob("collection_id=1/slow*.log"))) == LOG
+    assert "".join(path.read_text() for path in sorted(tmp_path.glob("collection_id=1/slow/*.log"))) == LOG
 
 
 def test_digest_sets_broken_records_aside_and_reports_logs_without_queries(spark, tmp_path):
@@ -84,13 +76,13 @@ def test_digest_sets_broken_records_aside_and_reports_logs_without_queries(spark
     assert rows_of(digest, "fingerprint", "query_count", "median_time_us", "first_seen") == [
         ("select ?", 3, 1_500_000, TS)
     ]
-    assert rows_of(read_table(spark, tmp_path / "out", LOG_SUMMARY)) == [
+    assert rows_of(read_table(spark, tmp_path / "private", LOG_SUMMARY)) == [
         (1, "ok", 3, 2),
         (2, "no_queries", 0, 0),
         (3, "no_queries", 0, 0),
     ]
     assert read_table(spark, tmp_path / "private", BROKEN_RECORDS).count() == 2
-    (published,) = published_texts(Publication(spark, tmp_path / "out")).values()
+    (published,) = published_texts(tmp_path / "out").values()
     assert "no database yet" not in published and "unreadable" not in published
 
 

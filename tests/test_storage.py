@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from slowfleet.filesystem import TaskFolder, require_private
+from slowfleet.sinks import publication as publication_module
 from slowfleet.sinks import store as store_module
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import Change, Store, Table
@@ -11,82 +13,118 @@ from slowfleet.sinks.text_files import file_records, stored_name
 from slowfleet.sources.exports import FORMAT_OPTIONS, Exports
 from tests.support import at, frame, published_texts, rows_of
 
-PAIRS = "key string, value int"
-CURRENT = Table("current", PAIRS, replaced_by=("key",))
+PAIRS = "collection_id bigint, value int"
+CURRENT = Table("current", PAIRS, replaced_by=("collection_id",))
 LOG = Table("log", PAIRS)
 
 
-def publish(publication, files, covered):
+def collections(spark, *ids):
+    return frame(spark, "collection_id bigint", [(collection,) for collection in ids])
+
+
+def publish(publication, files, covered, in_parts=False):
     rows = frame(publication.spark, "collection_id bigint, name string, text string", files)
     text = F.when(F.col("text") == "fail", F.raise_error("stopped")).otherwise(F.col("text"))
-    collections = frame(publication.spark, "collection_id bigint", [(collection,) for collection in covered])
-    publication.publish(file_records(rows, F.col("name"), text), collections)
+    publication.publish(file_records(rows, F.col("name"), text, in_parts=in_parts), collections(rows.sparkSession, *covered))
+
+
+def folders_read(rows) -> set[Path]:
+    return {Path(path).parent for path in rows.inputFiles()}
 
 
 def test_commits_replace_by_key_clear_keys_and_append(spark, tmp_path):
-    store = Store(spark, tmp_path, [CURRENT, LOG])
+    store = Store(spark, tmp_path)
     assert store.read(CURRENT).collect() == []
-    first = frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)])
-    second = frame(spark, PAIRS, [("a", 6), (None, 7)])
+    first = frame(spark, PAIRS, [(1, 1), (1, 2), (2, 3), (3, 4), (-5000, 5)])
+    second = frame(spark, PAIRS, [(1, 6), (-5000, 7)])
     store.commit(Change(CURRENT, first), Change(LOG, first))
-    store.commit(Change(CURRENT, second, cleared=frame(spark, "key string", [("a",), ("b",)])), Change(LOG, second))
-    assert rows_of(store.read(CURRENT)) == [(None, 7), ("a", 6), ("c", 4)]
-    assert rows_of(store.read(LOG, within=frame(spark, "key string", [("a",)]))) == [("a", 1), ("a", 2), ("a", 6)]
+    store.commit(Change(CURRENT, second, cleared=collections(spark, 1, 2)), Change(LOG, second))
+    assert rows_of(store.read(CURRENT)) == [(-5000, 7), (1, 6), (3, 4)]
+    assert rows_of(store.read(LOG, within=collections(spark, 1))) == [(1, 1), (1, 2), (1, 6)]
 
 
 def test_a_commit_that_stops_halfway_changes_nothing(spark, tmp_path):
-    store = Store(spark, tmp_path, [CURRENT, LOG])
-    store.commit(Change(CURRENT, frame(spark, PAIRS, [("a", 1)])))
-    update = frame(spark, PAIRS, [("a", 2)])
+    store = Store(spark, tmp_path)
+    store.commit(Change(CURRENT, frame(spark, PAIRS, [(1, 1)])))
+    update = frame(spark, PAIRS, [(1, 2)])
     with pytest.raises(PySparkException, match="stopped"):
-        store.commit(
-            Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), label="x"
-        )
-    assert rows_of(store.read(CURRENT)) == [("a", 1)]
-    assert not store.has_committed("x") and store.unused_folders()
-
-
-def test_snapshots_keep_the_rows_and_shorten_reads(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMMITS_BETWEEN_SNAPSHOTS", 2)
-    store = Store(spark, tmp_path, [CURRENT, LOG])
-    for value, key in enumerate("abab"):
-        rows = frame(spark, PAIRS, [(key, value)])
-        store.commit(Change(CURRENT, rows), Change(LOG, rows), label=f"batch{value}")
-    assert rows_of(store.read(CURRENT)) == [("a", 2), ("b", 3)]
-    assert store.read(LOG).count() == 4 and store.has_committed("batch0")
-    assert len({Path(path).parent for path in store.read(LOG).inputFiles()}) == 2
-
-
-def test_publishing_again_replaces_only_the_covered_collections(spark, tmp_path):
-    publication = Publication(spark, tmp_path)
-    publish(
-        publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3]
-    )
+        store.commit(Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), batch_id=0)
+    assert rows_of(store.read(CURRENT)) == [(1, 1)]
+    assert not store.has_committed(0) and store.unused_folders()
+
+
+def test_batches_read_and_merge_only_their_own_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    store = Store(spark, tmp_path)
+    for batch_id, keys in enumerate([(1, 2, 3, 9000), (1,), (2,), (1,), (2,), (2,)]):
+        rows = frame(spark, PAIRS, [(key, batch_id) for key in keys])
+        cleared = collections(spark, 3) if batch_id == 4 else None
+        store.commit(Change(CURRENT, rows, cleared), Change(LOG, rows), batch_id=batch_id)
+
+    reopened = Store(spark, tmp_path)
+    assert rows_of(reopened.read(CURRENT)) == [(1, 3), (2, 5), (9000, 0)]
+    assert reopened.read(LOG).count() == 9 and reopened.has_committed(5) and not reopened.has_committed(6)
+    assert [folder.name for folder in folders_read(reopened.read(LOG, within=collections(spark, 1)))] == ["part=0"] * 2
+    assert len(list(tmp_path.glob("log/*/part=8"))) == 1
+
+
+def test_publishing_again_replaces_only_the_covered_collections(spark, tmp_path, stop_before_commit):
+    shared = tmp_path / "shared"
+    publication = Publication(spark, shared)
+    publish(publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3])
     publish(publication, [(1, "a.txt", "new")], [1, 2])
     with pytest.raises(PySparkException, match="stopped"):
         publish(publication, [(1, "a.txt", "newer"), (3, "a.txt", "fail")], [1, 3])
-
-    assert published_texts(publication) == {"collection_id=1/a.txt": "new", "collection_id=3/a.txt": "old"}
-    assert rows_of(publication.read("*.txt", "text", "text string")) == [(1, "a.txt", "new"), (3, "a.txt", "old")]
-    assert len(publication.unused_folders()) == 0
-    publish(publication, [(3, "a.txt", "new")], [3])
-    assert len(publication.unused_folders()) == 1
-
-
-def test_the_parts_of_a_long_file_concatenate_in_name_order(spark, any_group_size, tmp_path):
-    lines = [f"{number:03}\n" for number in range(40)]
-    publication = Publication(spark, tmp_path)
-    publish(publication, [(1, "list.txt", line) for line in reversed(lines)], [1])
-    assert "".join(text for _, text in sorted(published_texts(publication).items())) == "".join(lines)
-    assert rows_of(publication.record_counts()) == [(1, "", "list.txt", 40)]
-
-
-def test_file_names_from_the_data_cannot_leave_their_folder_or_collide():
-    names = ["../../A.txt", "/A.txt", "%2FA.txt", "_A.txt", ".A.txt", "A\0.txt", "A" * 300 + ".txt", "A" * 301 + ".txt"]
-    stored = [stored_name(name) for name in names]
-    assert len(set(stored)) == len(names)
-    assert all("/" not in name and name[0] not in "._" and name.isprintable() and len(name) < 255 for name in stored)
-    assert stored_name("slow,late größe.txt") == "slow,late größe.txt"
+    assert published_texts(shared) == {"collection_id=1/a.txt": "new", "collection_id=3/a.txt": "old"}
+
+    with stop_before_commit():
+        publish(publication, [(3, "c.txt", "new"), (3, "d.txt", "new")], [3])
+    assert sorted(published_texts(shared / "collection_id=3")) == ["c.txt", "d.txt"]
+    publish(publication, [(3, "c.txt", "new")], [3])
+    assert published_texts(shared) == {"collection_id=1/a.txt": "new", "collection_id=3/c.txt": "new"}
+    assert dict(rows_of(publication.read(F.lit(True)), "path", "content")) == published_texts(shared)
+    assert list(published_texts(tmp_path / "shared-private" / "history").values()).count("old") == 4
+
+
+@pytest.mark.parametrize("object_stores", [(), ("local",)], ids=["by renaming", "file by file"])
+def test_a_repeated_exchange_keeps_the_new_files(spark, tmp_path, monkeypatch, object_stores):
+    monkeypatch.setattr(publication_module, "OBJECT_STORES", object_stores)
+    for name in ("staging/c/plans/new.txt", "shared/c/old.txt"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("text")
+    folders = [TaskFolder(spark, tmp_path / name) for name in ("staging", "shared", "history")]
+    for _ in range(2):
+        list(publication_module._exchange_folder(*folders, "c", True))
+        assert list(published_texts(tmp_path / "shared")) == ["c/plans/new.txt"]
+    assert "c/old.txt" in published_texts(tmp_path / "history")
+
+
+def test_a_list_has_one_layout_at_every_size(spark, tmp_path):
+    lines = spark.range(100_060).selectExpr("if(id < 10, 1L, 2L) AS collection_id", "id", r"id || '\n' AS line")
+    publication = Publication(spark, tmp_path / "out")
+    publication.publish(file_records(lines, "list.txt", F.col("line"), F.col("id")), lines)
+    files = published_texts(tmp_path / "out")
+    assert list(files) == [
+        "collection_id=1/list/part-00000000.txt",
+        "collection_id=2/list/part-00000000.txt",
+        "collection_id=2/list/part-00000001.txt",
+    ]
+    assert "".join(files.values()).split() == list(map(str, range(100_060)))
+    assert rows_of(publication.record_counts()) == [(1, "", "list.txt", 10), (2, "", "list.txt", 100_050)]
+
+
+def test_no_job_puts_raw_values_into_another_jobs_shared_folder(spark, tmp_path):
+    publish(Publication(spark, tmp_path / "shared"), [], [])
+    with pytest.raises(ValueError, match="must not lie in the published folder"):
+        require_private(spark, f"{tmp_path}/shared/deep/inside")
+
+
+def test_only_names_that_no_file_can_have_are_changed():
+    unsafe = ["../../A.txt", "/A.txt", "..", "A\0.txt", "A" * 300 + ".txt", "é" * 301 + ".txt"]
+    safe = ["%2FA.txt", "_A.txt", ".A.txt", "a:b\\.txt", "slow,late größe.txt", "A" * 251 + ".txt"]
+    stored = [stored_name(name) for name in unsafe + safe]
+    assert len(set(stored)) == len(stored) and stored[len(unsafe) :] == safe
+    assert all("/" not in name and name != ".." and name.isprintable() and len(name.encode()) <= 255 for name in stored)
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)

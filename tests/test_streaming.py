@@ -1,10 +1,13 @@
 """Each delivery is followed by a fresh start of the job, so every test also restarts from a checkpoint."""
 
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
+from slowfleet.session import session_settings
 from slowfleet.sinks.store import Store, read_table
 from slowfleet.sources.deliveries import read_inbox
 from slowfleet.sources.exports import Exports
@@ -15,11 +18,14 @@ from slowfleet.streaming.plan_masking import read_masked_plans, start_plan_maski
 from slowfleet.streaming.registers import (
     ANNOUNCEMENTS,
     CURRENT_SETTINGS,
+    FIRST_SIGHTINGS,
+    LATEST_READS,
     SHAPE_REGISTER,
-    start_current_settings,
-    start_shape_register,
+    Register,
+    stream_current_settings,
+    stream_new_shapes,
 )
-from slowfleet.streaming.runner import arriving
+from slowfleet.streaming.runner import MAX_BATCH_BYTES, arriving
 from slowfleet.streaming.totals import (
     LOAD_WINDOWS,
     RUNNING_DIGEST,
@@ -30,6 +36,18 @@ from slowfleet.streaming.totals import (
 from tests.support import START, arrow_table, at, event, frame, log_record, rows_of, run
 
 
+def add_file(input_dir, table, rows):
+    """Add a file to an export that is a folder. It appears whole, as a running job needs it to."""
+    folder = input_dir / f"{table}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def batches_run(tmp_path):
+    return len(list(tmp_path.glob("store/_checkpoint/commits/[0-9]*")))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put rows into the inbox, and return a stream over it."""
@@ -98,7 +116,7 @@ def test_a_late_event_corrects_its_own_windows(spark, deliver, store):
 def test_an_earlier_sighting_replaces_the_entry_but_is_not_announced_again(spark, deliver, store):
     runs = frame(spark, "collection_runs", [run(1), run(2)])
     for rows in ([event(1), event(9, "COMMIT", collection_id=99)], [event(2, ts=at(-5), collection_id=2)], [event(3)]):
-        start_shape_register(deliver("slow_events", rows), runs, store).awaitTermination()
+        Register(spark, FIRST_SIGHTINGS, lambda: runs, store).start(deliver("slow_events", rows)).awaitTermination()
     assert rows_of(read_table(spark, store, SHAPE_REGISTER), "first_event_id", "collection_id") == [(2, 2)]
     assert rows_of(read_table(spark, store, ANNOUNCEMENTS), "server_name", "fingerprint") == [("db-1", "select ?")]
 
@@ -106,10 +124,41 @@ def test_an_earlier_sighting_replaces_the_entry_but_is_not_announced_again(spark
 def test_an_old_read_that_comes_late_overwrites_nothing(spark, deliver, store):
     runs = frame(spark, "collection_runs", [run(1), run(2)])
     for rows in ([(2, "A", "new", at(9))], [(1, "a", "old", START), (1, "b", "kept", START), (2, "b", None, at(9))]):
-        start_current_settings(deliver("server_variables", rows), runs, store).awaitTermination()
+        Register(spark, LATEST_READS, lambda: runs, store).start(deliver("server_variables", rows)).awaitTermination()
     assert rows_of(read_table(spark, store, CURRENT_SETTINGS), "name", "value") == [("a", "new"), ("b", "kept")]
 
 
+def test_rows_that_come_before_their_run_enter_the_register_after_a_restart(spark, store, tmp_path):
+    add_file(tmp_path, "collection_runs", [run(1, "a")])
+    for reads in ([(1, "x", "1", START), (2, "x", "new", at(9)), (2, "y", "kept", START)], [(2, "x", "old", START)]):
+        add_file(tmp_path, "server_variables", reads)
+    assert rows_of(stream_current_settings(spark, tmp_path, store), "server_name") == [("a",)]
+    add_file(tmp_path, "collection_runs", [run(2, "b")])
+    settings = rows_of(stream_current_settings(spark, tmp_path, store))
+    assert settings == [("a", "x", "1", 1, START), ("b", "x", "new", 2, at(9)), ("b", "y", "kept", 2, START)]
+
+
+def test_a_live_register_notices_a_run_that_is_registered_late(spark, store, tmp_path):
+    def wait_for(*servers):
+        deadline = time.monotonic() + 180
+        while rows_of(read_table(spark, store, ANNOUNCEMENTS), "server_name") != [(name,) for name in servers]:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    add_file(tmp_path, "collection_runs", [run(1, "a")])
+    add_file(tmp_path, "slow_events", [event(1), event(2, collection_id=2)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_new_shapes, spark, tmp_path, store, "1 second")
+        try:
+            wait_for("a")
+            add_file(tmp_path, "collection_runs", [run(2, "b")])
+            wait_for("a", "b")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "server_name", "first_event_id") == [("a", 1), ("b", 2)]
+
+
 def test_a_late_event_joins_two_bursts(spark, deliver, store):
     apart = [event(second, ts=at(second)) for second in (*range(10), *range(129, 139))]
     start_burst_detection(deliver("slow_events", apart), store).awaitTermination()
@@ -118,7 +167,16 @@ def test_a_late_event_joins_two_bursts(spark, deliver, store):
     assert rows_of(read_bursts(spark, store)) == [(1, START, at(138), 21, 2, 21_000_000)]
 
 
-def test_a_late_chunk_corrects_torn_records_and_the_database_after_it(spark, deliver, store):
+def test_a_late_event_lengthens_a_burst_that_began_days_before(spark, deliver, store):
+    minutes = 3 * 24 * 60
+    for rows in ([event(minute, ts=at(60 * minute)) for minute in range(minutes)], [event(minutes, ts=at(60 * minutes))]):
+        start_burst_detection(deliver("slow_events", rows), store).awaitTermination()
+    assert rows_of(read_bursts(spark, store), "burst_start", "query_count") == [(START, minutes + 1)]
+
+
+@pytest.mark.parametrize("piece_bytes", [100, 10_000])
+def test_a_late_chunk_corrects_torn_records_and_the_database_after_it(spark, deliver, store, monkeypatch, piece_bytes):
+    monkeypatch.setattr("slowfleet.streaming.log_tail.PIECE_BYTES", piece_bytes)
     torn = log_record("SELECT 1 FROM torn;", "3", use="second")
     texts = [log_record(use="first") + torn[:70], torn[70:-8], torn[-8:] + log_record() * 3]
     chunks = [(1, number, START, text) for number, text in enumerate(texts)]
@@ -146,18 +204,37 @@ def test_a_late_plan_gets_earlier_files_masked_again(spark, deliver, store, tmp_
     assert not [path for path in output.rglob("*") if path.is_file() and b"bob" in path.read_bytes()]
 
 
-@pytest.mark.parametrize("as_folder", [True, False])
-def test_running_a_stream_again_adds_what_has_arrived_since(spark, store, tmp_path, as_folder):
-    export = tmp_path / "slow_events.parquet"
-    for count in (4, 6):
-        events = [event(number) for number in range(count)]
-        if as_folder:
-            export.mkdir(exist_ok=True)
-            for number in range(len(list(export.iterdir())), count):
-                pq.write_table(arrow_table("slow_events", [events[number]]), export / f"{number}.parquet")
-        else:
-            pq.write_table(arrow_table("slow_events", events), export)
+def test_a_job_restarts_as_its_folder_grows_and_bounds_its_batches_by_bytes(spark, store, tmp_path):
+    for known, count in ((0, 1), (1, 2), (2, 5)):
+        for number in range(known, count):
+            add_file(tmp_path, "slow_events", [event(number)])
+        with session_settings(spark, {MAX_BATCH_BYTES: 1}):
+            assert rows_of(stream_running_digest(spark, tmp_path, store), "query_count") == [(count,)]
+        assert batches_run(tmp_path) == count
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_partitioned_folder_is_followed_without_a_copy(spark, store, tmp_path, file_format):
+    events = frame(spark, "slow_events", [event(1), event(2, collection_id=2)])
+    events.write.save(f"{tmp_path}/slow_events.{file_format}", file_format, partitionBy="collection_id")
+    for _ in range(2):
+        assert rows_of(stream_running_digest(spark, tmp_path, store), "collection_id", "query_count") == [(1, 1), (2, 1)]
+        assert batches_run(tmp_path) == 2
+    assert not list(tmp_path.glob("store-private/**/*.parquet"))
+
+
+def test_a_single_file_is_delivered_once_per_version(spark, store, tmp_path):
+    for count in (2, 3):
+        pq.write_table(arrow_table("slow_events", [event(number) for number in range(count)]), tmp_path / "slow_events.parquet")
         assert rows_of(stream_running_digest(spark, tmp_path, store), "query_count") == [(count,)]
+    batches = batches_run(tmp_path)
+    stream_running_digest(spark, tmp_path, store)
+    assert batches_run(tmp_path) == batches
+
+    (other := tmp_path / "other").mkdir()
+    add_file(other, "slow_events", [event(9)])
+    with pytest.raises(ValueError, match="has been following"):
+        stream_running_digest(spark, other, store)
 
 
 def test_a_live_job_follows_the_export_itself_however_few_files_it_has(spark, store, tmp_path):

@@ -5,19 +5,28 @@ not, by a code for its shape. Values that are never quoted, or that span lines,
 `audit_leaks` looks for what is left.
 """
 
+import itertools
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slowfleet.functions import replacement
 from slowfleet.functions.literals import condition_values, literal_code, single_quoted_values
 from slowfleet.functions.plan_text import is_plan_file
 from slowfleet.scaling.groups import broadcast_if_small, max_group_rows
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.python_tasks import ship_with_tasks, stream_groups
+from slowfleet.scaling.python_tasks import GroupFunction, ship_with_tasks, stream_groups
 from slowfleet.scaling.staging import materialize, spread
 
 FILE = ["collection_id", "file_name"]
 BUCKET = ["collection_id", "bucket"]
+BUCKET_SCHEMA = "collection_id bigint, bucket bigint"
+MASKED_SCHEMA = "collection_id bigint, file_name string, masked_text string"
 
 # Turns the session's row limit into the bytes of literals, and of plan text, that one task takes on.
 BYTES_PER_ROW = 40
@@ -91,21 +100,20 @@ def mask_plans(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     all_fit = sizes.where("NOT fits").isEmpty()
     sizes = broadcast_if_small(sizes)
-    plans = lookup(plans.distinct(), sizes, ["collection_id"])
+    plans = lookup(plans, sizes, ["collection_id"])
     plans = plans.withColumn("bucket", F.expr("pmod(xxhash64(file_name), buckets)"))
     dictionary = lookup(dictionary, sizes, ["collection_id"])
 
     routed = dictionary.where("fits").selectExpr(
         "collection_id", "explode(sequence(0, buckets - 1)) AS bucket", "literal", "code"
     )
-    if not all_fit:
-        routed = routed.unionByName(_occurring_literals(plans.where("NOT fits"), dictionary.where("NOT fits")))
-
     work = routed.selectExpr(*BUCKET, "false AS is_plan", "literal AS name", "code AS content").unionAll(
-        plans.selectExpr(*BUCKET, "true", "file_name", "plan_text")
+        plans.where("fits").selectExpr(*BUCKET, "true", "file_name", "plan_text")
     )
-    schema = "collection_id bigint, file_name string, masked_text string"
-    return stream_groups(work, BUCKET, ["is_plan"], replacement.mask_bucket, schema)
+    masked = stream_groups(work, BUCKET, ["is_plan"], replacement.mask_bucket, MASKED_SCHEMA)
+    if all_fit:
+        return masked
+    return masked.unionByName(_mask_by_routing(plans.where("NOT fits"), dictionary.where("NOT fits")))
 
 
 def audit_leaks(masked_plans: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -133,24 +141,47 @@ def _distinct_literals(lines: DataFrame, values: Column) -> DataFrame:
     return lines.select("collection_id", F.explode(values).alias("literal")).distinct()
 
 
-def _occurring_literals(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Find the literals that occur in each bucket with two equi-joins, never pairing literals with plans.
+def _mask_by_routing(plans: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Bring each bucket just the literals that occur in it, by two equi-joins that never pair literals with plans.
 
     The first join tells a bucket which of its short substrings start a literal, and how long such
-    literals are. The bucket cuts its text there, and the second join keeps the cuts that are
-    literals. Thousands of literals with one beginning, such as dates, cost a single cut.
+    literals are; a Bloom filter keeps nearly all others out of it. The bucket cuts its text there,
+    and the second join keeps the cuts that are literals. Thousands of literals with one beginning,
+    such as dates, cost a single cut. All three passes read one shuffle of the text.
     """
     widths = " ".join(f"WHEN length(literal) >= {width} THEN {width}" for width in replacement.ANCHOR_WIDTHS)
-    lengths = dictionary.groupBy("collection_id", F.expr(f"left(literal, CASE {widths} END) AS anchor")).agg(
-        F.expr("collect_set(length(literal)) AS lengths")
-    )
-    texts = plans.selectExpr(*BUCKET, "true AS is_plan", "plan_text AS text", "CAST(NULL AS array<int>) AS lengths")
-    key_schema = "collection_id bigint, bucket bigint"
-
-    substrings = stream_groups(texts, BUCKET, [], replacement.possible_anchors, f"{key_schema}, anchor string")
-    anchors = lookup(substrings, lengths, ["collection_id", "anchor"]).selectExpr(*BUCKET, "false", "anchor", "lengths")
-    cuts = stream_groups(
-        texts.unionAll(anchors), BUCKET, ["is_plan"], replacement.cuts_at_anchors, f"{key_schema}, digest binary"
-    )
+    by_anchor = dictionary.groupBy("collection_id", F.expr(f"left(literal, CASE {widths} END) AS anchor"))
+    lengths = materialize(by_anchor.agg(F.expr("collect_set(length(literal)) AS lengths")))
     digests = dictionary.selectExpr("collection_id", "unhex(md5(literal)) AS digest", "literal", "code")
-    return lookup(cuts, digests, ["collection_id", "digest"]).drop("digest")
+    for_each_bucket = partial(_beside_plans, plans.select(*BUCKET, "file_name", "plan_text"))
+
+    find_anchors = partial(replacement.possible_anchors, _anchor_filter(lengths))
+    nothing = plans.sparkSession.createDataFrame([], f"{BUCKET_SCHEMA}, name string, content string")
+    substrings = for_each_bucket(nothing, find_anchors, f"{BUCKET_SCHEMA}, anchor string")
+    anchors = lookup(substrings, lengths, ["collection_id", "anchor"])
+    cuts = for_each_bucket(anchors, replacement.cuts_at_anchors, f"{BUCKET_SCHEMA}, digest binary")
+    literals = lookup(cuts, digests, ["collection_id", "digest"]).drop("digest")
+    return for_each_bucket(literals, replacement.mask_bucket, MASKED_SCHEMA)
+
+
+def _anchor_filter(anchors: DataFrame) -> np.ndarray:
+    bit = F.arrow_udf(replacement.anchor_bits, "bigint")("anchor").alias("bit")
+    found = anchors.select(bit).groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(1L << int(bit & 63))")).toArrow()
+    words = np.zeros(1 << (replacement.LOG_FILTER_BITS - 6), np.int64)
+    words[found[0].to_numpy()] = found[1].to_numpy()
+    return words
+
+
+def _beside_plans(plans: DataFrame, patterns: DataFrame, function: GroupFunction, schema: str) -> DataFrame:
+    """Call a function of `replacement` for each bucket. Both tables have two columns after the bucket's."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(key: tuple, plan_rows: pa.Table, pattern_rows: pa.Table) -> pa.Table:
+        rows = itertools.chain.from_iterable(
+            zip(itertools.repeat(is_plan), side[-2].to_pylist(), side[-1].to_pylist())
+            for is_plan, side in ((False, pattern_rows), (True, plan_rows))
+        )
+        results = function(tuple(part.as_py() for part in key), rows)
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in results], arrow_schema)
+
+    return plans.groupBy(*BUCKET).cogroup(patterns.groupBy(*BUCKET)).applyInArrow(apply, schema)

@@ -3,26 +3,42 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from slowfleet.catalog import EXPORTED_TABLES, entry_points
+from slowfleet.operators.masking import sanitize
+from slowfleet.scaling.groups import MAX_GROUP_ROWS
 from slowfleet.scaling.staging import SMALL_INPUT_BYTES
 from slowfleet.session import session_settings
+from slowfleet.sources.exports import Exports
 
 QUERIES = entry_points(EXPORTED_TABLES)
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
-    """Return a query's plan as it would be for large input: nothing is spread or broadcast for being small."""
+def staged(monkeypatch):
+    """The DataFrames that a query stores on its way."""
+    stored, write, checkpoint = [], DataFrameWriter.parquet, DataFrame.checkpoint
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: stored.append(self._df) or write(self, *a, **k))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self: stored.append(self.select("*")) or checkpoint(self))
+    return stored
+
+
+@pytest.fixture
+def plan_of(spark, data_dir, capsys, staged):
+    """Return all of a query's plans as they would be for large input: nothing is spread or broadcast for being small."""
     large = {
         SMALL_INPUT_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.maxMetadataStringLength": 1000,
     }
 
-    def explain(name):
+    def explain(name, last_only=False):
         with session_settings(spark, large):
-            QUERIES[name](spark, data_dir / "sf0.001").explain()
+            result = QUERIES[name](spark, data_dir / "sf0.001")
+            for rows in [result] if last_only else [*staged, result]:
+                rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -42,6 +58,24 @@ def test_raw_statements_are_not_shuffled(plan_of, name):
     assert not re.search("(Exchange|Aggregate).*sql_text", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["query_digest", "fleet_query_ranking"])
+def test_stored_results_hold_a_fingerprint_once_per_shape_not_per_event(spark, data_dir, staged, name):
+    shapes = QUERIES["query_fingerprint"](spark, data_dir / "sf0.001").select("collection_id", "query_id").distinct().count()
+    with session_settings(spark, {MAX_GROUP_ROWS: 5}):
+        QUERIES[name](spark, data_dir / "sf0.001")
+    counts = [rows.where("fingerprint IS NOT NULL").count() for rows in staged if "fingerprint" in rows.columns]
+    assert max(counts) == shapes
+
+
+def test_large_dictionaries_are_routed_over_one_shuffle_of_the_plans(spark, data_dir):
+    with session_settings(spark, {MAX_GROUP_ROWS: 50, SMALL_INPUT_BYTES: 0}):
+        masked = sanitize(Exports(spark, data_dir / "sf0.001").table("plan_files"))
+        masked.collect()
+    final_plan = masked._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("FlatMapCoGroupsInArrow") == 3
+    assert len(re.findall("ReusedExchange.*plan_text", final_plan)) == 2
+
+
 def test_filters_and_column_lists_reach_the_scan(plan_of):
     plan = plan_of("latency_histogram")
     assert re.search(r"PushedFilters: .*IsNull\(parse_error\).*GreaterThanOrEqual\(query_time_us,0\)", plan)
@@ -57,6 +91,6 @@ def test_the_general_report_shuffles_each_input_once(plan_of):
 
 
 def test_the_text_inside_log_chunks_is_shuffled_once(plan_of):
-    exchanges = re.findall(r"Exchange hashpartitioning\(collection_id#\w+, (\w+)", plan_of("scan_slow_log"))
+    exchanges = re.findall(r"Exchange hashpartitioning\(collection_id#\w+, (\w+)", plan_of("scan_slow_log", True))
     # One removes resent chunks; the other brings each chunk its first record number.
     assert exchanges == ["chunk_no", "chunk_no"]

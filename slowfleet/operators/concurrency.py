@@ -14,9 +14,13 @@ from slowfleet.operators.events import collections_fit, touched_tables, unique_e
 from slowfleet.scaling.groups import groups_fit
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import last_before, min_before, running, sum_before
-from slowfleet.scaling.staging import materialize
+from slowfleet.scaling.staging import stage
 
 TIMELINE = ["collection_id", "timeline"]
+# An absurdly long statement ends at the greatest instant there is.
+END_US = f"coalesce(try_add(start_us, query_time_us), {2**63 - 1})"
+# Time is cut into buckets of 2^scale microseconds. A write takes the least scale at which it spans two at most.
+SCALE = "least(greatest(int(ceil(log2(query_time_us) / 4)) * 4, 20), 62)"
 
 
 def concurrency_peaks(events: DataFrame) -> DataFrame:
@@ -24,9 +28,7 @@ def concurrency_peaks(events: DataFrame) -> DataFrame:
     spans = unique_events(events.where("query_time_us > 0"), "ts", "query_time_us")
     changes = (
         spans.withColumn("start_us", epoch_micros(F.col("ts")))
-        .selectExpr(
-            "collection_id", "stack(2, start_us, 1, ts, start_us + query_time_us, -1, NULL) AS (at_us, step, ts)"
-        )
+        .selectExpr("collection_id", f"stack(2, start_us, 1, ts, {END_US}, -1, NULL) AS (at_us, step, ts)")
         .groupBy("collection_id", "at_us")
         .agg(F.expr("sum(step) AS step"), F.expr("max(ts) AS ts"))
     )
@@ -46,7 +48,7 @@ def lock_suspects(events: DataFrame, min_wait_us: int = 100_000) -> DataFrame:
     waiter probes the timeline of its most widely written table, and those of the sets that hold
     another of its tables but not that one. These share no write, so their counts add up.
     """
-    shaped = materialize(
+    shaped = stage(
         unique_events(
             events,
             "query_id",
@@ -59,7 +61,7 @@ def lock_suspects(events: DataFrame, min_wait_us: int = 100_000) -> DataFrame:
     )
     writes = shaped.where("holds_locks AND size(tables) > 0")
     waiters = shaped.where(f"lock_time_us >= {min_wait_us}")
-    probes = materialize(_probes(waiters, writes))
+    probes = stage(_probes(waiters, writes))
 
     timelines = f"array_append(transform(tables, one -> {_table_timeline('one')}), {_set_timeline('tables')})"
     posted = lookup(
@@ -90,7 +92,7 @@ def repeated_runs(events: DataFrame, max_pause_seconds: int = 5, min_length: int
         shaped.withColumn("start_us", epoch_micros(F.col("ts"))),
         connection,
         ["ts", "event_id"],
-        {"previous": last_before(F.expr("struct(query_id, start_us + query_time_us AS end_us)"))},
+        {"previous": last_before(F.expr(f"struct(query_id, {END_US} AS end_us)"))},
         {"open_run": last_before(F.expr(opener))},
         fits=groups_fit(threaded, connection),
     )
@@ -111,14 +113,19 @@ def _set_timeline(tables_sql: str) -> str:
 
 
 def _probes(waiters: DataFrame, writes: DataFrame) -> DataFrame:
-    """Return the timelines that each waiter looks at, and whether it stands on them itself."""
+    """Return the timelines that each waiter looks at, and whether it stands on them itself.
+
+    A waiter meets a set of tables only in the buckets of time in which that set is being written.
+    """
     table = ["collection_id", "shared_table"]
     table_sets = (
-        writes.groupBy("collection_id", F.col("tables").alias("table_set"))
-        .agg(F.expr("min(start_us) AS active_from"), F.expr("max(start_us + query_time_us) AS active_to"))
+        writes.withColumn("scale", F.expr(SCALE))
+        .withColumn("bucket", F.expr(f"explode(sequence(start_us >> scale, {END_US} >> scale))"))
+        .groupBy("collection_id", F.col("tables").alias("table_set"), "scale", "bucket")
+        .agg(F.expr("min(start_us) AS active_from"), F.expr(f"max({END_US}) AS active_to"))
         .withColumn("shared_table", F.explode("table_set"))
     )
-    set_counts = table_sets.groupBy(*table).agg(F.count("*").alias("sets"))
+    set_counts = table_sets.groupBy(*table).agg(F.count("*").alias("sets"), F.collect_set("scale").alias("scales"))
     widest = F.max(F.struct("sets", "shared_table")).over(Window.partitionBy("event_id"))["shared_table"]
     waits = lookup(waiters.withColumn("shared_table", F.explode("tables")), set_counts, table)
     waits = waits.withColumn("widest", widest)
@@ -127,8 +134,9 @@ def _probes(waiters: DataFrame, writes: DataFrame) -> DataFrame:
     on_tables = waits.where("shared_table = widest").selectExpr(
         *waiter, f"{_table_timeline('widest')} AS timeline", "holds_locks AS sees_itself"
     )
+    others = waits.where("shared_table != widest").withColumn("scale", F.explode("scales"))
     on_sets = (
-        lookup(waits.where("shared_table != widest"), table_sets, table)
+        lookup(others.withColumn("bucket", F.expr("start_us >> scale")), table_sets, [*table, "scale", "bucket"])
         .where("NOT array_contains(table_set, widest) AND start_us >= active_from AND start_us < active_to")
         .selectExpr(*waiter, f"{_set_timeline('table_set')} AS timeline", "false AS sees_itself")
     )
@@ -141,9 +149,7 @@ def _sweep_backwards(probes: DataFrame, writes: DataFrame) -> DataFrame:
     Going back in time, a write enters at its end and leaves at its start, in both cases after the
     probes of that instant. The oldest write that has entered is then the oldest one still running.
     """
-    steps = writes.selectExpr(
-        *TIMELINE, "event_id", "start_us", "stack(2, start_us + query_time_us, 1, start_us, -1) AS (at_us, step)"
-    )
+    steps = writes.selectExpr(*TIMELINE, "event_id", "start_us", f"stack(2, {END_US}, 1, start_us, -1) AS (at_us, step)")
     write = "struct(start_us, event_id)"
     swept = running(
         probes.selectExpr("*", "start_us AS at_us", "0 AS step").unionByName(steps, allowMissingColumns=True),

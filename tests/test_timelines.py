@@ -43,6 +43,19 @@ def test_a_pile_up_on_one_table_is_counted_without_pairing_its_statements(spark)
     assert rows_of(counts) == [(59_999, 1, 59_999), (59_999, 2, 1)]
 
 
+def test_waiters_on_two_hot_tables_meet_only_the_writes_of_their_own_time(spark):
+    one = frame(spark, "slow_events", [event(0, **WAITED)])
+    spread_out = one.selectExpr("explode(sequence(0L, 59999L)) AS event_id", "* EXCEPT (event_id)").withColumns(
+        {
+            "ts": F.expr("timestampadd(SECOND, event_id DIV 3, ts)"),
+            "sql_text": F.expr(
+                "if(event_id % 3 = 0, 'SELECT 1 FROM t1 JOIN t2', concat('UPDATE tmp_', event_id, ' JOIN t', event_id % 3))"
+            ),
+        }
+    )
+    assert rows_of(lock_suspects(spread_out).groupBy("suspect_count").count()) == [(0, 40_000), (2, 20_000)]
+
+
 def test_a_run_ends_at_another_shape_or_a_pause_of_over_five_seconds(spark):
     starts = [0, 6, 12, 18, 24, 30.000001, 31, 32, 33]
     events = [event(number, ts=at(start), thread_id=1) for number, start in enumerate(starts)]

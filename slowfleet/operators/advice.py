@@ -1,165 +1,172 @@
 """Proposing the few new indexes that would save a server the most slow time.
 
-The savings are estimates for ranking the proposals. They follow the usual rules of thumb: an index
-takes the columns compared for equality, then one range column or else the sort columns.
+An index narrows a statement's search by a factor: the product of the numbers of distinct values of
+its leading columns that the statement compares for equality, times three if a range column follows,
+and at most the table's rows. If the best existing index has the factor `baseline`, the statement
+saves the share 1 - baseline / factor of its time. The savings are estimates for ranking proposals.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slowfleet.functions.definitions import declared_columns, is_table
+from slowfleet.functions.index_search import RANGE_FACTOR, best_index
 from slowfleet.functions.statements import backticked
-from slowfleet.operators.column_usage import resolve_columns
+from slowfleet.operators.column_usage import VARIANT, columns_by_variant, variant
 from slowfleet.operators.events import SHAPE, TABLE, unique_events
-from slowfleet.operators.indexes import COLUMN_PREFIXES, list_indexes
-from slowfleet.operators.plan_analysis import by_shape
+from slowfleet.operators.fleet_wide import with_server_name
+from slowfleet.operators.history import RUN
+from slowfleet.operators.indexes import list_indexes
+from slowfleet.operators.plan_analysis import by_shape, is_full_scan
 from slowfleet.operators.tables import quoted_table
 from slowfleet.scaling.joins import lookup
+from slowfleet.scaling.python_tasks import stream_groups
 from slowfleet.scaling.staging import materialize
 
-MAX_INDEX_COLUMNS = 4
-MIN_TABLE_ROWS = 1000
-# The share of rows assumed to pass one comparison.
-EQUALITY_SELECTIVITY = 0.1
-RANGE_SELECTIVITY = 0.33
-# How much of the ideal saving is left to gain, by the access type in the captured plan.
-HEADROOM = {"ALL": 1.0, "index": 0.8, "index_merge": 0.4, "range": 0.25, "ref": 0.25}
-HEADROOM_WITHOUT_PLAN = 0.5
-# Types that a B-tree can't index in full.
-UNINDEXABLE_TYPES = "(?:text|blob|json|geometry)$"
+SERVER_TABLE = ["server_name", "db", "table_name"]
+UNKNOWN_DISTINCT_COUNT = 10
+# A text or blob column can be indexed only by a prefix. This length fits every version's limit on keys.
+PREFIX_LENGTH = 191
 
 
 def propose_indexes(
-    events: DataFrame, definitions: DataFrame, accesses: DataFrame, sizes: DataFrame, per_collection: int = 3
+    events: DataFrame,
+    runs: DataFrame,
+    definitions: DataFrame,
+    column_stats: DataFrame,
+    sizes: DataFrame,
+    accesses: DataFrame,
+    per_server: int = 3,
 ) -> DataFrame:
-    """Return each collection's best new indexes, with the load they would serve and the command that adds them.
+    """Return each server's best new indexes, each with the `saving_us` that it adds to those ranked before it.
 
-    Left out are indexes that an existing one already provides, lookups that a unique key already
-    answers, and tables that `sizes` shows to be small. A proposal that merely leads a longer one
-    is credited to that one.
+    All of a server's collections count, each with its own statistics, against the latest definition of
+    each table. A statement is credited to its best proposal only. Proposals end when none would add a microsecond.
     """
-    wishes = _without_existing(_wished_indexes(events, definitions), list_indexes(definitions))
-    valued = materialize(
-        _with_savings(wishes, events, accesses, sizes)
-        .where("saving_us > 0")
-        .groupBy(*TABLE, "index_columns")
-        .agg(F.expr("count(*) AS shape_count"), *_summed_figures())
-    )
-    extensions = (
-        valued.selectExpr("*", f"explode({COLUMN_PREFIXES}) AS prefix")
-        .groupBy(*TABLE, "prefix")
-        .agg(F.expr("max(struct(size(index_columns), saving_us, index_columns)).index_columns AS widest"))
-    )
-    merged = (
-        lookup(valued.withColumnRenamed("index_columns", "prefix"), extensions, [*TABLE, "prefix"])
-        .groupBy(*TABLE, F.col("widest").alias("index_columns"))
-        .agg(F.expr("sum(shape_count) AS shape_count"), *_summed_figures())
-    )
-    # Spark applies a limit on row_number before the shuffle too, so a large collection sends few rows.
-    by_saving = Window.partitionBy("collection_id").orderBy(F.desc("saving_us"), "db", "table_name", "index_columns")
-    column_list = F.array_join(F.transform("index_columns", backticked), ", ")
+    tables = materialize(_current_tables(definitions, runs))
+    timed = unique_events(events, "query_id", variant(), "query_time_us")
+    load = materialize(with_server_name(timed.groupBy(*VARIANT).agg(F.expr("sum(double(query_time_us)) time_us")), runs))
+    demands = _demands(columns_by_variant(events, definitions).join(load, VARIANT), tables, column_stats, sizes)
+
+    proposals = []
+    for rank in range(1, per_server + 1):
+        demands = materialize(demands)
+        chosen = materialize(_best_per_server(demands))
+        proposals.append(chosen.withColumn("advice_rank", F.lit(rank)))
+        demands = _after_adding(demands, chosen)
+
+    scans = by_shape(accesses).where(is_full_scan()).join(load, SHAPE)
+    scanned = scans.select("server_name", "table_name").distinct().withColumn("scanned", F.lit(True))
+    declared = F.expr("transform(chosen, key -> filter(columns, one -> lower(one.column_name) = key)[0])")
     return (
-        merged.withColumn("advice_rank", F.row_number().over(by_saving))
-        .where(f"advice_rank <= {per_collection}")
+        reduce(DataFrame.unionByName, proposals)
+        .join(tables, SERVER_TABLE)
+        .join(scanned, ["server_name", "table_name"], "left")
         .select(
-            "collection_id",
+            "server_name",
             "advice_rank",
             "db",
             "table_name",
-            "index_columns",
-            "shape_count",
-            "full_scan_shapes",
-            "query_count",
-            "total_time_us",
-            F.col("saving_us").alias("estimated_saving_us"),
-            F.format_string("ALTER TABLE %s ADD INDEX (%s)", quoted_table(), column_list).alias("command_text"),
+            declared["column_name"].alias("index_columns"),
+            "saving_us",
+            F.col("scanned").isNotNull().alias("scan_seen"),
+            _add_index_command(declared).alias("command_text"),
         )
     )
 
 
-def _summed_figures() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("full_scan_shapes", "query_count", "total_time_us", "saving_us")]
-
-
-def _wished_indexes(events: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Return the ideal index of each shape on each of its defined tables."""
-    usable = resolve_columns(events, definitions).where("comparison != 'other'")
-
-    def columns(name: str, condition: str, order: str) -> Column:
-        listed = f"collect_list(struct({order} AS place, column_name)) FILTER (WHERE {condition})"
-        return F.expr(f"array_distinct(sort_array({listed}).column_name) AS {name}")
-
-    roles = (
-        usable.where(~F.col("column_type").rlike(UNINDEXABLE_TYPES))
-        .groupBy(*TABLE, "query_id")
+def _current_tables(definitions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return each server's tables as last defined, with their `columns` and the column keys of their `indexes`."""
+    latest = (
+        lookup(definitions.where("ddl IS NOT NULL"), runs.select(*RUN), ["collection_id"])
+        .groupBy(*SERVER_TABLE)
+        .agg(F.expr("max(struct(collected_at, collection_id, ddl)) AS latest"))
+        .select(*SERVER_TABLE, "latest.*")
+    )
+    latest = materialize(latest.where(is_table(F.col("ddl"))))
+    keys = F.transform("index_columns", lambda entry: F.lower(F.regexp_replace(entry, r"(?:\(\d+\))?(?: DESC)?\z", "")))
+    b_trees = list_indexes(latest).where("index_kind NOT IN ('fulltext', 'spatial')")
+    indexes = b_trees.groupBy(*TABLE).agg(F.collect_list(keys).alias("indexes"))
+    return latest.join(indexes, TABLE, "left").select(*SERVER_TABLE, declared_columns(F.col("ddl")).alias("columns"), "indexes")
+
+
+def _demands(uses: DataFrame, tables: DataFrame, column_stats: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Return what each variant of a statement asks of each of its tables, with the fields of `index_search.Demand`."""
+    compared = uses.where("usage IN ('filter', 'join') AND comparison IN ('equality', 'range')")
+    current_name = "get(filter(columns.column_name, name -> lower(name) = lower(column_name)), 0)"
+    known = lookup(compared, tables, SERVER_TABLE).selectExpr(
+        "* EXCEPT (column_name, columns)",
+        f"if(verified, column_name, {current_name}) AS column_name",
+        f"lower({current_name}) AS key",
+    )
+    counted = column_stats.where("distinct_count > 0").select(*TABLE, "column_name", "distinct_count").distinct()
+    factor = f"double(coalesce(distinct_count, {UNKNOWN_DISTINCT_COUNT})) AS factor"
+    conditions = (
+        lookup(known, counted, [*TABLE, "column_name"], "left")
+        .groupBy(*VARIANT, *SERVER_TABLE, "time_us", "indexes")
         .agg(
-            columns("filtered", "usage = 'filter' AND comparison = 'equality'", "0"),
-            columns("joined", "usage = 'join' AND comparison = 'equality'", "0"),
-            columns("ranged", "usage = 'filter' AND comparison = 'range'", "position"),
-            columns("ordered", "usage IN ('group', 'sort')", "position"),
+            F.expr(f"sort_array(collect_set(struct(key, usage, comparison, {factor}))) AS conditions"),
+            # A table with filters of its own leads a join; one without is looked up by its join columns.
+            F.expr("if(bool_or(usage = 'filter'), 'filter', 'join') AS counted_usage"),
         )
     )
-    selectivity = f"pow({EQUALITY_SELECTIVITY}, size(equal)) * if(size(`trailing`) > 0, {RANGE_SELECTIVITY}, 1)"
-    # A table with filters of its own leads the join; one without is looked up by its join columns.
+    row_counts = column_stats.selectExpr(*TABLE, "row_count AS table_rows").unionByName(sizes).where("table_rows > 0")
+    usable = "filter(conditions, one -> one.key IS NOT NULL AND one.usage = counted_usage AND one.comparison = '{}')"
     return (
-        roles.withColumn("equal", F.expr("if(size(filtered) + size(ranged) > 0, filtered, joined)"))
-        .withColumn("trailing", F.expr("array_except(if(size(ranged) > 0, slice(ranged, 1, 1), ordered), equal)"))
-        .selectExpr(
-            *TABLE,
-            "query_id",
-            "equal",
-            f"slice(concat(equal, `trailing`), 1, {MAX_INDEX_COLUMNS}) AS index_columns",
-            f"{selectivity} AS selectivity",
+        lookup(conditions, row_counts.groupBy(*TABLE).agg(F.max("table_rows").alias("table_rows")), TABLE, "left")
+        .withColumns(
+            {
+                "equal": F.expr(usable.format("equality"))["key"],
+                "factors": F.expr(usable.format("equality"))["factor"],
+                "ranged": F.expr(usable.format("range"))["key"],
+                "table_rows": F.coalesce(F.col("table_rows").cast("double"), F.lit(float("inf"))),
+                "saved": F.lit(0.0),
+            }
         )
-        .where("size(index_columns) > 0")
+        .withColumn("baseline", F.greatest(F.array_max(F.transform("indexes", _factor)), F.lit(1.0)))
+        .drop("conditions", "counted_usage", "indexes")
     )
 
 
-def _without_existing(wishes: DataFrame, indexes: DataFrame) -> DataFrame:
-    existing = (
-        indexes.where("index_kind IN ('primary', 'unique', 'plain')")
-        .withColumn("names", F.transform("index_columns", lambda entry: F.regexp_replace(entry, r"\(\d+\)| DESC$", "")))
-        .groupBy(*TABLE)
-        .agg(F.expr("collect_list(struct(names, index_kind != 'plain' AS is_unique)) AS existing"))
-    )
-    equal_width = "least(size(equal), size(index_columns))"
-    provided = f"""exists(existing, other ->
-        other.is_unique AND size(array_except(other.names, equal)) = 0
-        OR index_columns = concat(
-            sort_array(slice(other.names, 1, {equal_width})),
-            slice(other.names, {equal_width} + 1, size(index_columns) - {equal_width})))"""
-    return lookup(wishes, existing, TABLE, "left").where(f"({provided}) IS NOT TRUE").drop("existing")
-
-
-def _with_savings(wishes: DataFrame, events: DataFrame, accesses: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Value each wish as the shape's working time, times the share of its reading that the index would avoid."""
-    shapes = (
-        unique_events(events, "query_id", "query_time_us", "lock_time_us", "rows_sent", "rows_examined")
-        .groupBy(*SHAPE)
-        .agg(
-            F.expr("count(*) AS query_count"),
-            F.expr("sum(query_time_us) AS total_time_us"),
-            F.expr("sum(greatest(query_time_us - greatest(lock_time_us, 0), 0)) AS working_us"),
-            F.expr("try_divide(sum(rows_sent), sum(rows_examined)) AS needed_share"),
-        )
-    )
-    choices = " ".join(f"WHEN '{access_type}' THEN {share}D" for access_type, share in HEADROOM.items())
-    planned = (
-        by_shape(accesses)
-        .where("access_type IS NOT NULL")
-        .groupBy(*SHAPE, "table_name")
-        .agg(
-            F.expr(f"max(CASE access_type {choices} ELSE 0D END) AS headroom"),
-            F.expr("bool_or(access_type = 'ALL') AS scans"),
-            F.expr("max(estimated_rows) FILTER (WHERE access_type = 'ALL') AS scanned_rows"),
-        )
-    )
-    evidence = wishes.join(shapes, SHAPE).join(planned, [*SHAPE, "table_name"], "left")
-    gain = f"coalesce(headroom, {HEADROOM_WITHOUT_PLAN}) * greatest(1 - greatest(selectivity, needed_share), 0)"
+def _factor(index: Column) -> Column:
+    """By how much an index with these column keys narrows the search of a demand."""
+
+    def step(so_far: Column, key: Column) -> Column:
+        distinct_values = F.get("factors", F.array_position("equal", key).cast("int") - 1)
+        narrowing = F.coalesce(distinct_values, F.when(F.array_contains("ranged", key), RANGE_FACTOR), F.lit(1))
+        further = F.struct((so_far["factor"] * narrowing).alias("factor"), distinct_values.isNotNull().alias("goes_on"))
+        return F.when(so_far["goes_on"], further).otherwise(so_far)
+
+    unindexed = F.struct(F.lit(1.0).alias("factor"), F.lit(True).alias("goes_on"))
+    return F.least(F.aggregate(index, unindexed, step)["factor"], "table_rows")
+
+
+def _best_per_server(demands: DataFrame) -> DataFrame:
+    """Search each table's distinct demands, which are few however many statements make them, and keep the best table."""
+    fields = ["equal", "factors", "ranged", "table_rows", "baseline", "saved"]
+    distinct = demands.groupBy(*SERVER_TABLE, *fields).agg(F.sum("time_us").alias("time_us"))
+    schema = "server_name string, db string, table_name string, chosen array<string>, saving_us double"
     return (
-        lookup(evidence, sizes, TABLE, "left")
-        .where(f"coalesce(table_rows, scanned_rows, {MIN_TABLE_ROWS}) >= {MIN_TABLE_ROWS}")
-        .withColumn("gain", F.expr(gain))
-        .withColumn("shape_gain", F.sum("gain").over(Window.partitionBy(*SHAPE)))
-        .withColumn("saving_us", F.expr("CAST(working_us * gain / greatest(shape_gain, 1) AS bigint)"))
-        .withColumn("full_scan_shapes", F.expr("int(scans IS TRUE)"))
+        stream_groups(distinct, SERVER_TABLE, fields, best_index, schema)
+        .where("saving_us >= 1")
+        .groupBy("server_name")
+        .agg(F.expr("min_by((db, table_name, chosen, saving_us), (-saving_us, db, table_name)) AS best"))
+        .select("server_name", "best.*")
     )
+
+
+def _after_adding(demands: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Raise the share `saved` of the statements that the chosen indexes serve, on all of their tables."""
+    share = 1 - F.col("baseline") / _factor(F.col("chosen"))
+    served = lookup(demands, chosen, SERVER_TABLE).select(*VARIANT, share.alias("share"))
+    return demands.join(served, VARIANT, "left").withColumn("saved", F.greatest("saved", "share")).drop("share")
+
+
+def _add_index_command(columns: Column) -> Column:
+    def key_part(column: Column) -> Column:
+        prefix = F.when(column["column_type"].rlike("(?:text|blob)$"), f"({PREFIX_LENGTH})")
+        return F.concat_ws("", backticked(column["column_name"]), prefix)
+
+    return F.format_string("ALTER TABLE %s ADD INDEX (%s)", quoted_table(), F.array_join(F.transform(columns, key_part), ", "))

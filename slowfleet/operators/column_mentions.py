@@ -8,27 +8,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slowfleet.operators.predicates import with_comparisons
 from slowfleet.operators.statement_tokens import ITEM, TOP_BLOCK, is_one_of, placed_tokens
 from slowfleet.scaling.staging import materialize
 
 SCOPE = ["text_id", "scope"]
-MENTION = ["text_id", "mention_no", "usage", "detail"]
+MENTION = ["text_id", "mention_no", "usage", "detail", "predicate", "operand"]
 COLUMN_NAME = [
     "lower(try_element_at(name, -2)) AS qualifier",
     "lower(nvl(try_element_at(name, -1), word)) AS column_key",
 ]
 
-# SQL's comparison operators, by what an index can do for them.
-EQUALITIES = "= <=> in is"
-RANGES = "< <= > >= between like"
-
 
 def column_mentions(texts: DataFrame) -> DataFrame:
     """From (text_id, text), return one row per column name and candidate table.
 
-    The columns are `MENTION`, `distance` (how many scopes further out the table stands), `named_db`,
-    `table_name` and `column_key`. `usage` is filter, join, group or sort, with the kind of comparison
-    as `detail`; or output, with the name of the statement's result column.
+    The columns are `MENTION`, `distance` (how many scopes further out the table stands), `reference`
+    (the entry of a FROM that leads to it), `named_db`, `table_name` and `column_key`. `usage` is
+    filter, join, group or sort, with the kind of comparison as `detail`; or output, with the name of
+    the statement's result column. It is `compare` where columns meet and only their tables can tell
+    a join from a filter.
     """
     tokens = materialize(placed_tokens(texts))
     subqueries = tokens.where("inner_block IS NOT NULL AND clause NOT IN ('from', 'with')").selectExpr(
@@ -37,13 +36,13 @@ def column_mentions(texts: DataFrame) -> DataFrame:
     outputs = materialize(_outputs(tokens))
     scopes = materialize(_sources(tokens).join(subqueries, ["text_id", "block"], "left"))
 
-    name = ["scope", "qualifier", "column_key"]
+    name = ["NULL", "NULL", "scope", "qualifier", "column_key"]
     results = outputs.where(f"block = {TOP_BLOCK}").selectExpr("text_id", "pos", "'output'", "alias", *name)
     value_lists = subqueries.where("is_value_list")
     listed = outputs.where("is_plain AND column_key != '*'").join(value_lists, ["text_id", "block"])
     joined_by_in = listed.selectExpr("text_id", "pos", "'join'", "'equality'", *name)
     mentions = _uses(tokens, outputs).unionAll(results).unionAll(joined_by_in)
-    return _candidate_tables(mentions.withColumn("distance", F.lit(0)), scopes, outputs)
+    return _candidate_tables(mentions.selectExpr("*", "0 AS distance", "int(NULL) AS reference"), scopes, outputs)
 
 
 def _outputs(tokens: DataFrame) -> DataFrame:
@@ -96,43 +95,33 @@ def _sources(tokens: DataFrame) -> DataFrame:
             "named_db",
             "table_name",
             "coalesce(inner_block, query_block) AS inner_block",
+            "item",
         )
         .groupBy(*SCOPE)
-        .agg(F.expr("collect_list((alias, named_db, table_name, inner_block)) AS sources"))
+        .agg(F.expr("collect_list((alias, named_db, table_name, inner_block, item)) AS sources"))
     )
     return tokens.select(*SCOPE, "block").distinct().join(sources, SCOPE, "left")
 
 
 def _uses(tokens: DataFrame, outputs: DataFrame) -> DataFrame:
     """Return the columns of conditions, groupings and sorts. An alias or ordinal stands for its select item."""
-    in_item = Window.partitionBy(*ITEM).orderBy("pos")
-    compares_next = is_one_of(f"{EQUALITIES} {RANGES}", "following")
-    operator = F.when(compares_next, F.col("following")).otherwise(F.col("previous"))
-    is_column_or_query = F.expr("is_column OR inner_block IS NOT NULL AND previous = 'in'")
-    operands = F.when(compares_next, F.lead(is_column_or_query, 2).over(in_item)).otherwise(
-        F.lag("is_column", 2).over(in_item)
-    )
-    compared = tokens.where("clause IN ('where', 'having', 'on', 'using', 'group', 'order')").withColumns(
-        {
-            "comparison": F.when(operator.isin(EQUALITIES.split()), "equality").when(
-                operator.isin(RANGES.split()), "range"
-            ),
-            "with_column": operands,
-            "is_whole_item": F.expr(
-                "clause IN ('group', 'order') AND previous = '' AND following IN ('', 'asc', 'desc')"
-            ),
-        }
+    compared = with_comparisons(tokens.where("clause IN ('where', 'having', 'on', 'using', 'group', 'order')"))
+    compared = compared.withColumn(
+        "is_whole_item", F.expr("clause IN ('group', 'order') AND previous = '' AND following IN ('', 'asc', 'desc')")
     )
     uses = compared.where("is_column OR is_whole_item").selectExpr(
         *SCOPE,
         *COLUMN_NAME,
         "is_column",
         "pos AS mention_no",
+        "predicate",
+        "operand",
         """CASE WHEN clause = 'group' THEN 'group' WHEN clause = 'order' THEN 'sort'
-                WHEN clause = 'using' OR with_column AND comparison IS NOT NULL THEN 'join'
+                WHEN clause = 'using' OR meets_query THEN 'join'
+                WHEN meets_column THEN 'compare'
                 ELSE 'filter' END AS usage""",
         """CASE WHEN is_whole_item THEN 'order' WHEN clause = 'using' THEN 'equality'
-                WHEN clause IN ('where', 'on') AND NOT is_alternative THEN comparison END AS detail""",
+                WHEN clause IN ('where', 'on') THEN comparison END AS detail""",
         "if(clause IN ('group', 'order', 'having') AND qualifier IS NULL, column_key, NULL) AS item_key",
     )
     select_items = outputs.selectExpr(
@@ -157,23 +146,23 @@ def _candidate_tables(pending: DataFrame, scopes: DataFrame, outputs: DataFrame)
     while True:
         looked_up = materialize(
             pending.join(scopes, SCOPE).selectExpr(
-                *MENTION, "distance", "qualifier", "column_key", "outer_scope", owners
+                *MENTION, "distance", "reference", "qualifier", "column_key", "outer_scope", owners
             )
         )
-        owned = looked_up.selectExpr(*MENTION, "distance", "column_key", "inline(owners)")
+        owned = looked_up.selectExpr(*MENTION, "distance", "reference", "column_key", "inline(owners)")
+        owned = owned.withColumn("reference", F.coalesce("reference", "item")).drop("item")
         found.append(owned.where("inner_block IS NULL").drop("alias", "inner_block"))
 
         goes_out = "outer_scope IS NOT NULL AND (qualifier IS NULL OR size(owners) = 0)"
         if looked_up.where(f"{goes_out} OR array_max(owners.inner_block) IS NOT NULL").isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
         outward = looked_up.where(goes_out).selectExpr(
-            *MENTION, "outer_scope AS scope", "qualifier", "column_key", "distance + 1 AS distance"
+            *MENTION, "outer_scope AS scope", "qualifier", "column_key", "distance + 1 AS distance", "reference"
         )
         inward = (
             owned.withColumn("output", F.expr("explode(array_distinct(array(column_key, '*')))"))
             .join(inner_columns, ["text_id", "inner_block", "output"])
-            .selectExpr(
-                *MENTION, "scope", "qualifier", "if(output = '*', column_key, inner_key) AS column_key", "distance"
-            )
+            .withColumn("column_key", F.expr("if(output = '*', column_key, inner_key)"))
+            .select(*pending.columns)
         )
         pending = outward.unionByName(inward).distinct()

@@ -1,6 +1,6 @@
 """Which columns of which stored tables each query shape filters, joins, groups and sorts on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowfleet.functions.definitions import declared_columns, is_table, is_view
@@ -12,6 +12,10 @@ from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import materialize, spread
 
 TEXT_ID = "unhex(md5(text)) AS text_id"
+VARIANT = [*SHAPE, "variant"]
+USE = ["db", "table_name", "column_name", "usage", "comparison"]
+
+_LIKE = r"""(?i)(?<!\w)like(?=\s*+['"]{})"""
 
 
 def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -22,6 +26,30 @@ def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
     followed through views (`via_view`). Without a definition it is kept only if a single table can
     own it; it is then not `verified` and has no `column_type`. `position` is its place in the statement.
     """
+    return _merged(_uses(events, definitions), SHAPE)
+
+
+def columns_by_variant(events: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Return the same as `resolve_columns` for each `variant` of a shape."""
+    return _merged(_uses(events, definitions), VARIANT)
+
+
+def variant() -> Column:
+    """Tells apart a shape's statements that use their columns differently: by database, tables or leading wildcards."""
+    first_characters = F.regexp_extract_all("sql_text", F.lit(_LIKE.format("([%_]?)")), 1)
+    return F.xxhash64("db", touched_tables(), F.transform(first_characters, lambda first: first != "")).alias("variant")
+
+
+def _merged(uses: DataFrame, statement: list[str]) -> DataFrame:
+    return uses.groupBy(*statement, *USE).agg(
+        F.expr("max(column_type) AS column_type"),
+        F.expr("min(mention_no) + 1 AS position"),
+        F.expr("bool_and(via_view) AS via_view"),
+        F.expr("max(column_type) IS NOT NULL AS verified"),
+    )
+
+
+def _uses(events: DataFrame, definitions: DataFrame) -> DataFrame:
     statements = materialize(_slowest_texts(events).selectExpr("*", TEXT_ID))
     defined = materialize(_described(definitions))
     views = defined.where("in_view")
@@ -38,31 +66,41 @@ def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
     lineage = _view_lineage(lookup(named_views, outputs, ["text_id"]), catalog)
 
     used = lookup(statements.drop("text"), mentions.where("usage != 'output'"), ["text_id"])
+    owned = _joins_or_filters(_nearest_owners(used, ["query_id", "variant"], catalog))
     return (
-        lookup(_nearest_owners(used, ["query_id", "variant"], catalog), lineage, [*TABLE, "column_key"], "left")
+        lookup(owned, lineage, [*TABLE, "column_key"], "left")
         .where("in_view IS NOT TRUE OR base IS NOT NULL")
         .withColumn("stored", F.coalesce("base", "owner"))
-        .groupBy(
-            *SHAPE, "stored.db", "stored.table_name", "stored.column_name", "usage", F.expr("detail AS comparison")
-        )
-        .agg(
-            F.expr("max(stored.column_type) AS column_type"),
-            F.expr("min(mention_no) + 1 AS position"),
-            F.expr("bool_and(base IS NOT NULL) AS via_view"),
-            F.expr("max(stored.column_type) IS NOT NULL AS verified"),
-        )
+        .selectExpr(*VARIANT, "stored.*", "usage", "detail AS comparison", "mention_no", "base IS NOT NULL AS via_view")
+    )
+
+
+def _joins_or_filters(owned: DataFrame) -> DataFrame:
+    """Columns that meet are joined if they have different table references. No index serves two that share one."""
+
+    def differs(column: str, *within: str) -> Column:
+        predicate = Window.partitionBy(*VARIANT, "predicate", *within)
+        return F.min(column).over(predicate) < F.max(column).over(predicate)
+
+    meet, are_joined = F.col("usage") == "compare", differs("reference")
+    is_served = are_joined & ~differs("operand", "reference")
+    return owned.withColumns(
+        {
+            "detail": F.when(meet & ~is_served, "other").otherwise(F.col("detail")),
+            "usage": F.when(meet & are_joined, "join").when(meet, "filter").otherwise(F.col("usage")),
+        }
     )
 
 
 def _slowest_texts(events: DataFrame) -> DataFrame:
-    """One text per shape and `variant`: a shape may run in several databases, or name tables in another case."""
+    """One text per shape and `variant`."""
     slowest = (
         valid_events(events)
-        .groupBy(*SHAPE, F.xxhash64("db", touched_tables()).alias("variant"), "db")
+        .groupBy(*SHAPE, variant(), "db")
         .agg(F.expr("min(struct(-query_time_us, event_id, sql_text)).sql_text AS sql_text"))
     )
     # No index serves a pattern that starts with a wildcard, so it is marked before the pattern is blanked.
-    marked = F.regexp_replace("sql_text", r"""(?i)(?<!\w)like(?=\s*+['"][%_])""", "rlike")
+    marked = F.regexp_replace("sql_text", _LIKE.format("[%_]"), "rlike")
     # Without numbers and lists of values, a shape's texts on different servers are mostly equal.
     text = F.regexp_replace(blank_literals(marked), r"\([\s?,.0-9-]++\)", "(?)")
     text = F.regexp_replace(F.regexp_replace(text, r"([=<>])\s*+[0-9?][\w.]*+", "$1 ?"), r"\s*?[\t\n\r]\s*+|;\z", " ")

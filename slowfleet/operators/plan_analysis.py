@@ -1,6 +1,6 @@
 """Execution plans as rows of table accesses, set against what the statements really cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowfleet.functions.plan_text import is_stored_table, planned_query_id, table_accesses
@@ -32,11 +32,16 @@ def attach_plans(events: DataFrame, masked_plans: DataFrame) -> DataFrame:
     )
 
 
+def is_full_scan() -> Column:
+    """Say whether an access reads the whole of a stored table."""
+    return (F.col("access_type") == "ALL") & is_stored_table(F.col("table_name"))
+
+
 def full_scans(events: DataFrame, accesses: DataFrame) -> DataFrame:
     """Rank each collection's whole-table reads by the total time of the shape that does them."""
     scans = (
         by_shape(accesses)
-        .where((F.col("access_type") == "ALL") & is_stored_table(F.col("table_name")))
+        .where(is_full_scan())
         .groupBy(*SHAPE, "table_name")
         .agg(F.max("estimated_rows").alias("estimated_rows"))
         .join(shape_totals(events, "fingerprint"), SHAPE)

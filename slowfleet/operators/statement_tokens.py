@@ -10,9 +10,10 @@ from slowfleet.functions.statements import without_backticks
 
 TOP_BLOCK = -1
 ITEM = ["text_id", "item"]
+OR_WORDS = "or xor ||"
 
 _NAME = r"(?:`[^`]++`|[\p{L}_][\p{L}\p{N}_$]*+)"
-_TOKEN = rf"{_NAME}(?:\.{_NAME})*+(?:\.\*)?|[@\w][\w.]*+|[<>=!]++|\S"
+_TOKEN = rf"{_NAME}(?:\.{_NAME})*+(?:\.\*)?|[@\w][\w.]*+|[<>=!]++|&&|\|\||\S"
 
 # SQL keywords: those that open a clause, those that open a new part of a query, and the rest that name nothing.
 _CLAUSE_WORDS = "with select from update where having group order using set into values limit for lock window duplicate"
@@ -110,7 +111,7 @@ def _with_clauses(tokens: DataFrame) -> DataFrame:
 
 def _with_alternatives(tokens: DataFrame) -> DataFrame:
     """Flag the tokens that are only one alternative of an OR, and so can't narrow a search by themselves."""
-    is_or = is_one_of("or xor")
+    is_or = is_one_of(OR_WORDS)
     flagged = tokens.withColumn("beside_or", F.bool_or(is_or).over(Window.partitionBy(*ITEM, "bracket")))
     at_top = F.bool_or(is_or & F.col("is_outermost")).over(Window.partitionBy(*ITEM))
     in_brackets = F.sum(F.expr("if(beside_or, step, 0)")).over(_in_order("item")) > 0

@@ -40,7 +40,7 @@ def schema_info(spark: SparkSession, input_dir: str, allow_refresh: bool = False
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """The columns, indexes and options that changed between a server's consecutive collections."""
     fleet = Fleet(spark, input_dir)
-    return history.changed_definitions(fleet.definitions, fleet.runs)
+    return history.changed_definitions(fleet.definitions, history.with_previous_run(fleet.runs))
 
 
 def view_base_tables(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def query_column_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def index_advice(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The three new indexes that would save each collection the most slow time, with the commands that add them."""
+    """The three new indexes that would save each server the most slow time, with the commands that add them."""
     fleet = Fleet(spark, input_dir)
-    sizes = costs.table_sizes(fleet.table("cost_rows"))
-    return advice.propose_indexes(fleet.events, fleet.definitions, fleet.accesses, sizes)
+    statistics, sizes = fleet.table("column_stats"), costs.table_sizes(fleet.table("cost_rows"))
+    return advice.propose_indexes(fleet.events, fleet.runs, fleet.definitions, statistics, sizes, fleet.accesses)

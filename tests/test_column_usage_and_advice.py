@@ -1,11 +1,13 @@
+import itertools
 import random
 
 import pytest
 
+from slowfleet.functions.index_search import TOLERANCE, Demand, best_index
 from slowfleet.operators.column_mentions import column_mentions
 from slowfleet.operators.column_usage import resolve_columns
 from slowfleet.plans.schemas import index_advice
-from tests.support import event, frame, rows_of, shape_id, write_exports
+from tests.support import event, frame, rows_of, run, shape_id, write_exports
 
 
 def table(name, columns, *indexes):
@@ -62,6 +64,25 @@ USES = {
     "SELECT * FROM circle WHERE x = 1": "",
     "SELECT * FROM unknown WHERE a = 1": "unknown.a filter equality",
     "SELECT * FROM unknown JOIN other WHERE a = 1": "",
+    "SELECT * FROM orders a JOIN orders b ON a.total = b.state LEFT JOIN users u ON (u.id = a.user_id + 1)": (
+        "orders.total join equality, orders.state join equality, users.id join equality, orders.user_id join other"
+    ),
+}
+# Conditions on orders, with each column's comparison and the index that they call for.
+CONDITIONS = {
+    "state + total = 5": ("state other, total other", None),
+    "NOT (total = 1)": ("total other", None),
+    "NOT 1 = total AND state NOT IN (1, 2) AND (id = 1) IS FALSE": ("total other, state other, id other", None),
+    "total IS NOT NULL": ("total range", "total"),
+    "CASE WHEN state = 1 AND id = 2 THEN total ELSE 0 END > 3": ("state other, id other, total other", None),
+    "state = total": ("state other, total other", None),
+    "(state, total) IN ((1,2),(3,4))": ("state equality, total equality", "state total"),
+    "((state = 1) AND (5 BETWEEN total AND 9)) && IF(id = 1, 2, 3)": ("state equality, total range, id other", "state total"),
+    "state = 1 || 'x' LIKE total": ("state other, total other", None),
+}
+USES |= {
+    f"SELECT * FROM orders WHERE {condition}": ", ".join(f"orders.{use.replace(' ', ' filter ')}" for use in uses.split(", "))
+    for condition, (uses, _) in CONDITIONS.items()
 }
 
 
@@ -96,44 +117,95 @@ def test_broken_and_deeply_nested_statements_never_raise(spark):
     assert [row for row in found if row[0] < 3] == [(0, "output", "t", "a"), (1, "filter", "q0", "a")]
 
 
-def test_advice_proposes_only_missing_indexes_and_merges_those_that_lead_others(spark, tmp_path):
-    seconds_by_statement = {
-        "SELECT * FROM orders WHERE total > 5 AND state = 1": 50,
-        "SELECT * FROM orders WHERE state = 2": 40,
-        "SELECT * FROM big WHERE town = 'x'": 10,
-        "SELECT * FROM orders WHERE state = 1 AND user_id = 2": 900,
-        "SELECT * FROM orders WHERE id = 1 AND total = 2": 900,
-        "SELECT * FROM orders WHERE note = 'x' AND DATE(created) = 1": 900,
-        "SELECT * FROM users WHERE email LIKE '%x'": 900,
+def test_a_shape_with_mixed_like_patterns_has_both_uses(spark):
+    events = [event(1, "DELETE FROM users WHERE town LIKE '%x'"), event(2, "DELETE FROM users WHERE town LIKE 'x%'")]
+    uses = resolve_columns(frame(spark, "slow_events", events), frame(spark, "table_definitions", []))
+    assert rows_of(uses, "column_name", "comparison") == [("town", "other"), ("town", "range")]
+
+
+@pytest.fixture(scope="module")
+def advice(spark, tmp_path_factory):
+    """The proposals (index columns, seconds saved, scan seen, command) of servers that each have their own workload."""
+    workloads = {
+        "mixed": {
+            "orders WHERE total > 5 AND state = 1": 60,
+            "orders WHERE state = 2": 40,
+            "big WHERE town = 'x'": 10,
+            "orders WHERE state = 1 AND user_id = 2": 900,
+            "users WHERE email LIKE '%x'": 900,
+            "users WHERE email LIKE 'x%'": 3,
+            "orders WHERE created > 1": 1,
+        },
+        "wide": {"orders WHERE user_id = 7 AND note = 'x' AND total = 1 AND created = 1 AND state = 1": 100},
+        "small table": {"orders WHERE state = 1 AND total = 1": 80},
+        "one statement": {"orders o, users u WHERE o.total = 1 AND u.town > 'x' AND u.email = o.state": 10},
+        **{condition: {f"orders WHERE {condition}": 1} for condition in CONDITIONS},
     }
+    statements = [(n, *statement) for n, workload in enumerate(workloads.values()) for statement in workload.items()]
     events = [
-        event(
-            collection * 100 + number,
-            text,
-            collection_id=collection,
-            query_time_us=seconds * 10**6,
-            rows_examined=10**6,
-        )
-        for collection in (1, 2)
-        for number, (text, seconds) in enumerate(seconds_by_statement.items())
-    ]
-    tiny = [
-        {"field_name": k, "field_value": v}
-        for k, v in (("db_name", "shop"), ("table_name", "orders"), ("cardinality", "9"))
+        event(number, f"SELECT * FROM {text}", collection_id=collection, query_time_us=seconds * 10**6)
+        for number, (collection, text, seconds) in enumerate([*statements, (99, "orders WHERE state = 5", 10)])
     ]
+    size = {"db_name": "shop", "table_name": "orders", "cardinality": "8"}
     input_dir = write_exports(
-        tmp_path,
-        slow_events=events,
+        tmp_path_factory.mktemp("advice"),
+        collection_runs=[*(run(n, name, day=1) for n, name in enumerate(workloads)), run(99, "small table")],
+        slow_events=events * 2,
         table_definitions=[
-            (collection, "shop", name, ddl) for collection in (1, 2) for name, ddl in DEFINITIONS.items()
+            *[(n, "shop", name, ddl) for n in range(len(workloads)) for name, ddl in DEFINITIONS.items()],
+            (99, "shop", "orders", table("orders", "id state", "  KEY `since_dropped` (`state`)")),
         ],
-        plan_files=[(1, shape_id(events[0]["sql_text"]) + ".txt", '"table_name": "orders",\n"access_type": "ALL"')],
-        cost_rows=[(2, "mariadb", "table_stats", tiny)],
+        plan_files=[(0, shape_id(events[0]["sql_text"]) + ".txt", '"table_name": "orders",\n"access_type": "ALL"')],
+        cost_rows=[(2, "mariadb", "table_stats", [{"field_name": k, "field_value": v} for k, v in size.items()])],
+        column_stats=[(1, "shop", "orders", "total", 0, 0), (2, "shop", "orders", "id", 1, 4), (99, "shop", "orders", "state", 2, None)],
     )
-    advice = index_advice(spark, input_dir)
-    assert rows_of(advice, "collection_id", "advice_rank", "command_text", "shape_count", "full_scan_shapes") == [
-        (1, 1, "ALTER TABLE `shop`.`orders` ADD INDEX (`state`, `total`)", 2, 1),
-        (1, 2, "ALTER TABLE `shop`.`users` ADD INDEX (`town`)", 1, 0),
-        (2, 1, "ALTER TABLE `shop`.`users` ADD INDEX (`town`)", 1, 0),
+    proposals = {name: [] for name in workloads}
+    for row in index_advice(spark, input_dir).orderBy("advice_rank").collect():
+        proposals[row.server_name].append((row.index_columns, round(row.saving_us / 1e6, 6), row.scan_seen, row.command_text))
+    return proposals
+
+
+def test_advice_ranks_missing_indexes_by_what_each_adds(advice):
+    assert advice["mixed"] == [
+        (["state", "total"], 60 * 29 / 30 + 40 * 9 / 10, True, "ALTER TABLE `shop`.`orders` ADD INDEX (`state`, `total`)"),
+        (["town"], 9, False, "ALTER TABLE `shop`.`users` ADD INDEX (`town`)"),
+        (["email"], 2, False, "ALTER TABLE `shop`.`users` ADD INDEX (`email`)"),
     ]
-    assert advice.where("estimated_saving_us NOT BETWEEN 1 AND total_time_us").isEmpty()
+    assert [proposal[:2] for proposal in advice["one statement"]] == [(["total"], 9)]
+
+
+def test_advice_keeps_every_column_and_counts_small_tables_and_earlier_collections(advice):
+    ((columns, saving, _, command),) = advice["wide"]
+    assert (sorted(columns), saving) == (["Created", "note", "state", "total", "user_id"], 99.9)
+    assert "`note`(191)" in command
+    assert [proposal[:2] for proposal in advice["small table"]] == [(["state"], 80 * 7 / 8 + 10 / 2)]
+
+
+@pytest.mark.parametrize("condition", CONDITIONS)
+def test_advice_proposes_only_indexes_that_a_condition_can_use(advice, condition):
+    assert [" ".join(columns) for columns, *_ in advice[condition]] == [*filter(None, [CONDITIONS[condition][1]])]
+
+
+def test_the_search_comes_within_its_tolerance_of_trying_every_index():
+    def saving(index, rows):
+        total = 0
+        for equal, factors, ranged, *rest in rows:
+            leading = list(itertools.takewhile(equal.__contains__, index))
+            factor = 3 if set(index[len(leading) :][:1]) & set(ranged) else 1
+            for column in leading:
+                factor *= factors[equal.index(column)]
+            total += Demand({}, [], *rest).gain(factor)
+        return total
+
+    rng = random.Random(4)
+    indexes = [index for width in range(1, 6) for index in itertools.permutations("abcde", width)]
+    for _ in range(150):
+        rows = [
+            (equal := rng.sample("abcde", rng.randrange(5)), rng.choices([1, 2, 10, 500], k=len(equal)))
+            + (rng.sample("abcde", rng.randrange(3)), rng.choice([20, 1e9]), rng.choice([1, 1, 15]))
+            + (rng.choice([0, 0, 0.8]), rng.randint(1, 100))
+            for _ in range(rng.randint(1, 8))
+        ]
+        ((columns, found),) = best_index((), iter(rows))
+        assert found == pytest.approx(saving(columns, rows))
+        assert found * TOLERANCE >= max(saving(index, rows) for index in indexes)

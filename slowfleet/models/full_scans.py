@@ -1,7 +1,5 @@
 """Which shapes probably read a whole table, learned from the shapes whose plans were captured."""
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,8 +11,6 @@ from slowfleet.operators.events import SHAPE, unique_events
 from slowfleet.operators.plan_analysis import by_shape
 from slowfleet.scaling.staging import materialize
 
-logger = logging.getLogger(__name__)
-
 # A quarter of the shapes, chosen by id, is kept for testing on every server alike.
 TEST_ID_DIGITS = "[0-3]"
 RIDGE = 0.001
@@ -83,13 +79,6 @@ def area_under_curve(scores: DataFrame) -> float | None:
     return None if test.isEmpty() else BinaryClassificationEvaluator().evaluate(test)
 
 
-def score_and_report(events: DataFrame, accesses: DataFrame) -> DataFrame:
-    """Return the scores, and log their quality on the test rows."""
-    scores = score_shapes(events, accesses)
-    logger.info("Full scan classifier: area under the ROC curve on test rows is %s", area_under_curve(scores))
-    return scores
-
-
 def _describe_shapes(events: DataFrame) -> DataFrame:
     shaped = unique_events(events, "query_id", "fingerprint", "query_time_us", "rows_sent", "rows_examined")
     statistics = [

@@ -5,8 +5,6 @@ explained by one offset per collection (its hardware) and one per shape on that
 offsets are tables joined by key, so the model grows with the fleet without being held in memory.
 """
 
-import logging
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,9 +13,7 @@ from pyspark.sql import functions as F
 from slowfleet.functions.statements import is_write
 from slowfleet.operators.events import SHAPE, unique_events
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.staging import materialize
-
-logger = logging.getLogger(__name__)
+from slowfleet.scaling.staging import stage
 
 HOLD_OUT_EVERY = 5
 WORK_MEASURES = ("rows_examined", "rows_sent", "lock_time_us")
@@ -34,7 +30,7 @@ def predict_held_out(events: DataFrame) -> DataFrame:
     logs = [f"log1p(greatest({measure}, 0))" for measure in WORK_MEASURES]
     flags = [f"double({flag})" for flag in ("is_write", *(f"{measure} IS NULL" for measure in WORK_MEASURES))]
     features = F.expr(f"array({', '.join([*logs, *(f'pow({log}, 2)' for log in logs), *flags])})")
-    examples = materialize(
+    examples = stage(
         shaped.select(
             "event_id",
             *SHAPE,
@@ -77,10 +73,3 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
         "sqrt(avg(pow(log_time - predicted_log_time, 2))) AS model_rmse",
         "sqrt(avg(pow(log_time - baseline, 2))) AS baseline_rmse",
     )
-
-
-def predict_and_report(events: DataFrame) -> DataFrame:
-    """Return the held-out predictions, and log their error beside the baseline's."""
-    predictions = materialize(predict_held_out(events))
-    logger.info("Query time model: %s", held_out_error(predictions).first().asDict())
-    return predictions.drop("baseline")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slowfleet.models.full_scans import score_and_report
+from slowfleet.models.full_scans import area_under_curve, score_shapes
+from slowfleet.models.quality import record_quality
 from slowfleet.operators import history, masking, plan_analysis
 from slowfleet.plans.inputs import Fleet
 
@@ -67,7 +68,12 @@ def row_estimate_error(spark: SparkSession, input_dir: str) -> DataFrame:
     return plan_analysis.estimate_errors(fleet.events, fleet.accesses, fleet.servers)
 
 
-def full_scan_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How likely each shape is to scan a whole table, which matters most for shapes without a plan."""
+def full_scan_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How likely each shape is to scan a whole table, which matters most for shapes without a plan.
+
+    The area under the ROC curve on the test rows is added to the table in `output_dir`.
+    """
     fleet = Fleet(spark, input_dir)
-    return score_and_report(fleet.events, fleet.accesses)
+    scores = score_shapes(fleet.events, fleet.accesses)
+    record_quality(spark, "full_scan_classifier", {"area_under_curve": area_under_curve(scores)}, output_dir)
+    return scores

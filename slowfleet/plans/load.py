@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slowfleet.models.query_time import predict_and_report
+from slowfleet.models.quality import record_quality
+from slowfleet.models.query_time import held_out_error, predict_held_out
 from slowfleet.operators import concurrency, workload
 from slowfleet.plans.inputs import Fleet
+from slowfleet.scaling.staging import stage
 
 
 def table_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -53,6 +55,11 @@ def repeated_query_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return concurrency.repeated_runs(Fleet(spark, input_dir).events)
 
 
-def query_time_model(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The time that held-out statements should have taken, as a baseline for unexplained slowness."""
-    return predict_and_report(Fleet(spark, input_dir).events)
+def query_time_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The time that held-out statements should have taken, as a baseline for unexplained slowness.
+
+    The model's error, and that of always predicting the mean, are added to the table in `output_dir`.
+    """
+    predictions = stage(predict_held_out(Fleet(spark, input_dir).events))
+    record_quality(spark, "query_time_model", held_out_error(predictions).first().asDict(), output_dir)
+    return predictions.drop("baseline")

@@ -135,3 +135,10 @@ def test_degenerate_input_gives_finite_numbers(spark, tmp_path, kind):
         result = entry_points(EXPORTED_TABLES)[name](spark, input_dir)
         numbers = [column for column, dtype in result.dtypes if dtype in ("int", "bigint", "double")]
         assert all(math.isfinite(value) for row in result.select(numbers).collect() for value in row), name
+
+
+def test_the_figures_of_each_fit_are_stored(spark, data_dir, tmp_path):
+    for name in ("query_time_model", "full_scan_classifier"):
+        entry_points(EXPORTED_TABLES)[name](spark, data_dir / "sf0.001", tmp_path)
+    figures = dict(rows_of(spark.read.parquet(str(tmp_path)), "figure", "value"))
+    assert figures["model_rmse"] < figures["baseline_rmse"] and 0 <= figures["area_under_curve"] <= 1

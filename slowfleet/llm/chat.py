@@ -49,7 +49,10 @@ def text_parts(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, costs: TokenCosts = TokenCosts(), trained_role: str = "assistant", segment_bytes: int = SEGMENT_BYTES
+    turns: DataFrame,
+    costs: TokenCosts = TokenCosts(),
+    trained_role: str = "assistant",
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
     """From rows (conv_id, turn, role, parts), return (conv_id, segment, whole, *FORMATTED).
 
@@ -69,7 +72,8 @@ def format_conversations(
     size = F.aggregate(part_bytes, F.lit(OVERHEAD_BYTES).cast("bigint"), lambda total, more: total + more)
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), parts.alias("parts"), size.alias("size"))
     order = [F.asc_nulls_last("turn"), "role", "parts"]
-    placed = running(rows, ["conv_id"], order, {"before": sum_before(F.col("size"))}, fits=groups_fit(turns, ["conv_id"]))
+    folds = {"before": sum_before(F.col("size"))}
+    placed = running(rows, ["conv_id"], order, folds, fits=groups_fit(turns, ["conv_id"]))
     segments = placed.groupBy("conv_id", F.expr(f"before DIV {segment_bytes}").alias("segment")).agg(
         (F.max(F.col("before") + F.col("size")) < segment_bytes).alias("whole"),
         F.sort_array(F.collect_list(F.struct("before", "role", "parts"))).alias("turns"),
@@ -87,7 +91,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """
     rows = formatted.withColumn("conv_id", F.col("conv_id").cast("bigint"))
     segmented = rows.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    whole, long = (part.mapInArrow(_audit_batches, from_arrow_schema(AUDIT)) for part in (rows.where("whole"), segmented))
+    schema = from_arrow_schema(AUDIT)
+    whole, long = (part.mapInArrow(_audit_batches, schema) for part in (rows.where("whole"), segmented))
     return whole.unionByName(long)
 
 
@@ -126,7 +131,8 @@ def _audit(conv_id: int | None, segments: Iterator[dict]) -> dict:
         totals["formatted_chars"] += len(text)
         totals["n_attachments"] += len(segment["attachments"])
         totals["attachment_tokens"] += segment["attachment_tokens"]
-    return {"conv_id": conv_id, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest(), **totals}
+    digests = {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
+    return {"conv_id": conv_id, **digests, **totals}
 
 
 ship_with_tasks(__name__)

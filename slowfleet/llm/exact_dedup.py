@@ -21,7 +21,8 @@ from slowfleet.scaling.staging import stage
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Return (doc_id, keep_id, group_size, kept, text_sha256) for every row. The texts are read once."""
-    digests = stage(docs.select("doc_id", _digest("text").alias("digest"), F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id().alias("row")
+    digests = stage(docs.select("doc_id", _digest("text").alias("digest"), row))
     possible, unique = BloomFilter.of_repeated_keys(digests, ["digest"]).split(digests)
     member = F.struct("doc_id", "row")
     groups = possible.groupBy("digest").agg(F.max(member).alias("keeper"), F.count("*").alias("group_size"))

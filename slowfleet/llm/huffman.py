@@ -76,7 +76,8 @@ class CanonicalCode:
         blocks = block_counts(sizes)
         sequence_starts = np.repeat(offsets[:-1], blocks)
         checkpoints = bit_offsets[sequence_starts + BLOCK_TOKENS * places_within(blocks)] - bit_offsets[sequence_starts]
-        return Encoded(words.astype(">u4").view(np.uint8)[: bit_offsets[-1] // 8], bit_offsets[offsets] // 8, checkpoints)
+        payload = words.astype(">u4").view(np.uint8)[: bit_offsets[-1] // 8]
+        return Encoded(payload, bit_offsets[offsets] // 8, checkpoints)
 
     def decode(self, encoded: Encoded, sizes: np.ndarray) -> np.ndarray:
         """Return the ids as uint32. All blocks advance together, each by one table lookup per step."""

@@ -33,7 +33,7 @@ POINTS_PER_STEP = 1 << 14
 
 
 def embedding(fingerprint: Column) -> Column:
-    """The bit count of each segment in unary (00, 01, 11), so that a Manhattan distance is one `bit_count` of an XOR."""
+    """Each segment's bit count in unary (00, 01, 11), so that a Manhattan distance is the bit count of an XOR."""
     low, high = fingerprint.bitwiseAND(LOW_BITS), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(LOW_BITS)
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
@@ -63,7 +63,8 @@ def _bounded_cells(points: DataFrame, fan_out: int, limit: int) -> Iterator[Data
         placed = (
             pending.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
             .withColumn("grid", F.col("grid") * fan_out + F.col("branch"))
-            .withColumn("cell", F.xxhash64(F.lit(len(masks)), "grid", F.expr(f"point & array({', '.join(masks)})[grid]")))
+            .withColumn("coordinates", F.expr(f"point & array({', '.join(masks)})[grid]"))
+            .withColumn("cell", F.xxhash64(F.lit(len(masks)), "grid", "coordinates"))
             .select(*columns, "grid")
         )
         crowded = stage(placed.groupBy("cell").count().where(F.col("count") > limit))
@@ -78,7 +79,8 @@ def _bounded_cells(points: DataFrame, fan_out: int, limit: int) -> Iterator[Data
     blocks = F.ceil(F.col("count") / limit)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     paired = pending.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    yield paired.withColumn("cell", F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))).select(*columns)
+    cell = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    yield paired.withColumn("cell", cell).select(*columns)
 
 
 def _grid_masks(fan_out: int) -> Iterator[list[str]]:
@@ -86,7 +88,9 @@ def _grid_masks(fan_out: int) -> Iterator[list[str]]:
     unused = [list(range(AXES))]
     while len(unused) * fan_out <= MAX_GRIDS and min(map(len, unused)) >= fan_out:
         unused = [
-            [axis for at, axis in enumerate(axes) if at % fan_out != branch] for axes in unused for branch in range(fan_out)
+            [axis for at, axis in enumerate(axes) if at % fan_out != branch]
+            for axes in unused
+            for branch in range(fan_out)
         ]
         masks = ~np.array([sum(0b11 << 2 * axis for axis in axes) for axes in unused], np.uint64)
         yield [f"{mask}L" for mask in masks.view(np.int64)]

@@ -95,12 +95,18 @@ def toxicity_model(docs: DataFrame, corpus_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, corpus_table(docs.sparkSession, corpus_dir, "labels").where(~_held_out()))
 
 
-def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and return (doc_id, start, n_tokens, ids_crc32) from them. The tokenizer is in TOKENIZER_DIR."""
+def write_and_verify_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, and return (doc_id, start, n_tokens, ids_crc32) as read back from them.
+
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+    """
     folder = output_dir or scratch_folder(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, Vocabulary(tokenizer_file, END_ID))
-    return read_token_files(docs.sparkSession, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    tokens = read_token_files(docs.sparkSession, folder)
+    return tokens.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def _held_out() -> Column:

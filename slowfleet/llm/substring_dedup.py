@@ -67,7 +67,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, crowded_by
     spans = F.coalesce("spans", F.array())
     kept = F.arrow_udf(_without_spans, "binary")(data, spans)
     kept_text = F.arrow_udf(_whole_characters, "string")(kept)
-    return unpacked(rows, n_bytes=F.length(data).cast("bigint"), removed_spans=spans, kept_bytes=kept, kept_text=kept_text)
+    n_bytes = F.length(data).cast("bigint")
+    return unpacked(rows, n_bytes=n_bytes, removed_spans=spans, kept_bytes=kept, kept_text=kept_text)
 
 
 def _repeated_ranges(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:

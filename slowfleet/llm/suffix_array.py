@@ -34,7 +34,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix in text order, return the suffix sorted just before it and the length that they share.
 
-    Where both follow the same symbol, the length is that of the previous position less one. Only the others are compared.
+    Where both follow the same symbol, the length is that of the previous position less one. Only
+    the others are compared.
     """
     positions = np.arange(len(text))
     before = np.empty_like(order)

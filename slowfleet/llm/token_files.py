@@ -121,7 +121,8 @@ def _write_files(
         header = struct.pack(HEADER, MAGIC, len(lengths), len(index), len(checkpoints) // 8)
         with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as stream:
             size = sum(map(stream.write, [header, lengths, index.tobytes(), checkpoints, payload]))
-        entry = {"file_name": name, "n_documents": len(index), "n_tokens": int(index["n_tokens"].sum()), "n_bytes": size}
+        n_tokens = int(index["n_tokens"].sum())
+        entry = {"file_name": name, "n_documents": len(index), "n_tokens": n_tokens, "n_bytes": size}
         yield pa.RecordBatch.from_pylist([entry])
 
 
@@ -162,7 +163,8 @@ def _read_file(stream: pa.NativeFile, first_token: int) -> Iterator[pa.RecordBat
         ids = code.decode(Encoded(read("u1", byte_offsets[-1]), byte_offsets, blocks), sizes[portion])
         doc_ids = pa.array(docs["doc_id"].copy(), mask=~docs["has_id"])
         id_bytes = binary_values(ids.astype("<u4", copy=False), 4 * offsets_of(sizes[portion]))
-        yield pa.record_batch([doc_ids, starts[portion], sizes[portion], id_bytes], ["doc_id", "start", "n_tokens", "ids"])
+        columns = [doc_ids, starts[portion], sizes[portion], id_bytes]
+        yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
 ship_with_tasks(__name__)

@@ -118,7 +118,10 @@ class _WordEncoder(_TextEncoder):
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower A-Z, then cut at white space and between a-z and a comma or full stop. Also return each text's first word."""
+    """Return the texts' words with A-Z lowered, and the number of each text's first word.
+
+    Words end at spaces and line feeds, and between a-z and a comma or full stop.
+    """
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     space = (data == ord(" ")) | (data == ord("\n"))
     letter = (data >= ord("a")) & (data <= ord("z"))

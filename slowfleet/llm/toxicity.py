@@ -85,7 +85,9 @@ def fit_toxicity(
     if len({(fold == CALIBRATION_FOLD, label) for fold, label in sizes}) == 4:
         training, calibrating = (training.where(f"fold {test} {CALIBRATION_FOLD}") for test in ("!=", "="))
     min_leaf = min(max(sum(sizes.values()) // 100, 1), 20)
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=min_leaf, maxBins=128, seed=0)
+    trees = GBTClassifier(
+        maxIter=n_trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=min_leaf, maxBins=128, seed=0
+    )
     fitted = trees.fit(training)
     calibration = IsotonicRegression(featuresCol="estimate", predictionCol="calibrated")
     return ToxicityModel(base_rate, lexicon, fitted, calibration.fit(_with_estimate(fitted, calibrating)))
@@ -130,7 +132,7 @@ def _lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> list[dic
 
 
 def _term_weight(toxic: Column, total: Column, base_rate: float) -> Column:
-    """The Wilson lower bound of the toxic share of a term's texts, scaled so that the base rate is 0 and certainty 1."""
+    """The Wilson lower bound of the toxic share of a term's texts, from 0 at the base rate to 1 at certainty."""
     z_squared = CONFIDENCE_Z**2
     margin = CONFIDENCE_Z * F.sqrt(F.try_divide(toxic * (total - toxic), total) + z_squared / 4)
     return ((toxic + z_squared / 2 - margin) / (total + z_squared) - base_rate) / (1 - base_rate)

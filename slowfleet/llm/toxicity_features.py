@@ -22,7 +22,7 @@ from slowfleet.scaling.python_tasks import ship_with_tasks
 INSULTS = """asshole bastard bitch bullshit cretin dickhead disgusting dumb dumbass fuck fucker fucking idiot idiotic
     imbecile jackass jerk loser moron pathetic prick scum scumbag shit slut stupid whore worthless""".split()
 # Second-person pronouns in English, French, German and Spanish.
-SECOND_PERSON = """you your yours yourself you're u ur tu toi vous votre du dich dir dein euch tú usted ustedes""".split()
+SECOND_PERSON = "you your yours yourself you're u ur tu toi vous votre du dich dir dein euch tú usted ustedes".split()
 # Signs that are written for letters to get past filters, and those that are put between letters.
 DISGUISE = str.maketrans("013457@$!", "oieastasi", "*._-")
 LOOKS_DISGUISED = r"\pL[013457@$!*]+\pL|^[013457@$]\pL\pL\pL|\pL[._-]\pL[._-]\pL|aaa|eee|iii|ooo|uuu"

@@ -189,7 +189,8 @@ def _record_row(member: memoryview) -> tuple:
         raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in (PAGE_ID, REFERS_TO_PAGE_ID))
     response_id = fields.get("WARC-Refers-To", fields["WARC-Record-ID"])
-    return page_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, response_id, payload, len(payload), digest
+    url, record_type = fields["WARC-Target-URI"], fields["WARC-Type"]
+    return page_id, url, record_type, refers_to, response_id, payload, len(payload), digest
 
 
 def _as_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -13,7 +13,9 @@ from tests.support import rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
-TRICKY = st.lists(st.sampled_from(["\\", "<", "/", "turn", ">", "\n", '"', "image 0>", '<turn role="a">', "%41", "😀"])).map("".join)
+TRICKY = st.lists(
+    st.sampled_from(["\\", "<", "/", "turn", ">", "\n", '"', "image 0>", '<turn role="a">', "%41", "😀"])
+).map("".join)
 
 
 def plain_turns(spark, rows):
@@ -30,7 +32,9 @@ def test_no_text_can_forge_a_marker(turns):
     for role, parts in turns:
         visitor.visit_turn(role, parts)
     formatted = "".join(visitor.pieces)
-    assert parse_turns(formatted) == [(role, "".join(getattr(part, "text", "") for part in parts)) for role, parts in turns]
+    assert parse_turns(formatted) == [
+        (role, "".join(getattr(part, "text", "") for part in parts)) for role, parts in turns
+    ]
     assert formatted.count("</turn>") == formatted.count("<turn") == len(turns)
     assert formatted.count("<image") == len(visitor.attachments)
 
@@ -51,7 +55,9 @@ def test_parts_become_ordered_placeholders_with_their_costs(spark):
         {"type": "audio", "seconds": float("nan")},
     ]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
-    (row,) = format_conversations(documents(spark, rows, f"conv_id bigint, turn int, role string, parts array<{PART}>")).collect()
+    (row,) = format_conversations(
+        documents(spark, rows, f"conv_id bigint, turn int, role string, parts array<{PART}>")
+    ).collect()
     assert row.text == (
         '<turn role="user">See <\\image 7><image 0><audio 1></turn>\n'
         '<turn role="assistant">😀 <document 2><\\/turn><document 3><audio 4></turn>\n'
@@ -76,7 +82,9 @@ def test_odd_and_long_conversations_read_back_exactly(spark, any_group_size):
         4: [(0, "assistant", "long " * 200_000), (1, "assistant", None)],
         None: [(5, "tool\n", "😀")],
     }
-    turns = plain_turns(spark, [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)])
+    turns = plain_turns(
+        spark, [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
+    )
     formatted = format_conversations(with_clashing_columns(turns), segment_bytes=2000)
     expected = []
     for conv_id, turns in conversations.items():

@@ -5,7 +5,14 @@ import pytest
 
 from slowfleet.llm.decontamination import contamination_report, drop_contaminated
 from slowfleet.llm.queries import benchmark_contamination
-from tests.llm.corpus import assert_clashing_columns_survive, assert_native, documents, in_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    assert_native,
+    documents,
+    in_order,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 BENCHMARK = "item_id bigint, text string"

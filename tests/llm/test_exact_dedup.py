@@ -6,7 +6,14 @@ from slowfleet.llm import bloom
 from slowfleet.llm.bloom import BloomFilter, sparse_join
 from slowfleet.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from slowfleet.llm.queries import exact_duplicates
-from tests.llm.corpus import assert_clashing_columns_survive, assert_native, documents, in_order, sql_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    assert_native,
+    documents,
+    in_order,
+    sql_rows,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 LONG = "long " * 400_000

@@ -2,7 +2,14 @@ import random
 
 from slowfleet.llm.line_dedup import remove_repeated_lines
 from slowfleet.llm.queries import repeated_lines
-from tests.llm.corpus import assert_clashing_columns_survive, assert_native, documents, in_order, sql_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    assert_native,
+    documents,
+    in_order,
+    sql_rows,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -32,7 +39,13 @@ def test_odd_rows(spark):
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows + [(5, "p\nq\nr")] * 2)))
     assert rows_of(result, "doc_id", "text", "n_lines", "removed_spans") == in_order(
         [
-            *[(None, "a\nb\nc", 3, ()), (1, "x\ny", 8, ((1, 7),)), (2, None, 0, ()), (3, "", 0, ()), (4, "a\nb", 2, ())],
+            *[
+                (None, "a\nb\nc", 3, ()),
+                (1, "x\ny", 8, ((1, 7),)),
+                (2, None, 0, ()),
+                (3, "", 0, ()),
+                (4, "a\nb", 2, ()),
+            ],
             *[(5, "p\nq\nr", 3, ()), (5, "p\nq\nr", 3, ()), (6, "z\n", 100_001, ((1, 100_000),))],
         ]
     )

@@ -44,7 +44,9 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, max_cell_poin
     for _ in range(400):
         values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 7))))
     # These have one bit in every segment, so that no grid can part them.
-    values += [0x5555555555555555 ^ sum(3 << 2 * axis for axis in rng.sample(range(12), rng.randint(1, 4))) for _ in range(40)]
+    values += [
+        0x5555555555555555 ^ sum(3 << 2 * axis for axis in rng.sample(range(12), rng.randint(1, 4))) for _ in range(40)
+    ]
     values = sorted({value - 2**63 for value in values})
 
     prints = frame(spark, "fingerprint bigint", [(value,) for value in values])
@@ -69,6 +71,8 @@ def test_empty_table(spark):
 def test_query_matches_brute_force(spark, data_dir):
     rows = pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist()
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in rows}
-    least = least_connected(list(prints), [(a, b) for a in prints for b in prints if distance(prints[a], prints[b]) <= 3])
+    least = least_connected(
+        list(prints), [(a, b) for a in prints for b in prints if distance(prints[a], prints[b]) <= 3]
+    )
     expected = [(doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in sorted(prints)]
     assert rows_of(near_duplicates(spark, str(data_dir / "sf0.01"))) == expected

@@ -37,18 +37,24 @@ def test_suffix_array_and_common_prefixes_match_sorting(monkeypatch, large_bucke
     fibonacci = [[1], [1, 2]]
     while len(fibonacci[-1]) < 300:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
-    randoms = [[rng.randint(1, symbols) for _ in range(rng.randrange(150))] for symbols in (2, 3, 250) for _ in range(30)]
+    randoms = [
+        [rng.randint(1, symbols) for _ in range(rng.randrange(150))] for symbols in (2, 3, 250) for _ in range(30)
+    ]
     for symbols in [[], [1] * 50, [2, 1] * 40, [3, 2, 1], *fibonacci, *randoms]:
         text = [*symbols, 0]
         order = suffixes.suffix_array(np.array(text, np.int16))
         assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
         before, shared = suffixes.permuted_common_prefixes(np.array(text), order)
         assert before[order[1:]].tolist() == order[:-1].tolist()
-        assert shared[:-1].tolist() == [len(os.path.commonprefix([text[at:], text[before[at] :]])) for at in range(len(symbols))]
+        assert shared[:-1].tolist() == [
+            len(os.path.commonprefix([text[at:], text[before[at] :]])) for at in range(len(symbols))
+        ]
 
 
 def test_borders_and_odd_rows(spark):
-    just_enough, too_short = (prose(seed, 80).encode("ascii", "ignore").decode()[:size] for seed, size in [(1, 200), (2, 199)])
+    just_enough, too_short = (
+        prose(seed, 80).encode("ascii", "ignore").decode()[:size] for seed, size in [(1, 200), (2, 199)]
+    )
     twice = prose(3, 40)
     rows = [
         *[(1, f"<{just_enough}>"), (2, f"é{just_enough}"), (3, f"[{too_short}]"), (4, f"({too_short})")],

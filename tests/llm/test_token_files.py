@@ -44,7 +44,9 @@ def test_limited_code_is_the_best_within_its_limit():
         code_lengths(counts, 2)
 
 
-@pytest.mark.parametrize("counts", [[0, 5], [1, 1, 0, 7], [2**n for n in range(40)]], ids=["one id", "few", "long codes"])
+@pytest.mark.parametrize(
+    "counts", [[0, 5], [1, 1, 0, 7], [2**n for n in range(40)]], ids=["one id", "few", "long codes"]
+)
 def test_round_trip_and_decoding_from_a_checkpoint(counts):
     code = CanonicalCode(code_lengths(np.array(counts), 24))
     sizes = np.array([3 * BLOCK_TOKENS + 1, 1, BLOCK_TOKENS, BLOCK_TOKENS - 1, 2])
@@ -52,7 +54,9 @@ def test_round_trip_and_decoding_from_a_checkpoint(counts):
     encoded = code.encode(ids, sizes)
     assert code.decode(encoded, sizes).tolist() == ids.tolist()
     third_block = Encoded(encoded.payload, encoded.byte_offsets[:2], encoded.checkpoints[2:3])
-    assert code.decode(third_block, np.array([BLOCK_TOKENS])).tolist() == ids[2 * BLOCK_TOKENS : 3 * BLOCK_TOKENS].tolist()
+    assert code.decode(
+        third_block, np.array([BLOCK_TOKENS])
+    ).tolist() == ids[2 * BLOCK_TOKENS : 3 * BLOCK_TOKENS].tolist()
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -60,7 +64,15 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name):
     rng = random.Random(5)
     pieces = [*"aZ'.,!1 \n\t\r\x0b\x1c\x85\xa0\x00éÉİΣ́K中😀", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=rng.randrange(20)))) for doc_id in range(-5, 1500)]
-    rows += [(None, "no id"), (2000, None), (2001, ""), (7, "again"), (7, "again"), (2002, prose(1, 50_000)), (2003, "x" * 9000)]
+    rows += [
+        (None, "no id"),
+        (2000, None),
+        (2001, ""),
+        (7, "again"),
+        (7, "again"),
+        (2002, prose(1, 50_000)),
+        (2003, "x" * 9000),
+    ]
     vocabulary = Vocabulary(tokenizer_path(name), END_ID)
     assert vocabulary.wordwise == (name == TOKENIZER_FILE)
     write_token_files(with_clashing_columns(documents(spark, rows)), str(tmp_path), vocabulary, file_bytes=20_000)

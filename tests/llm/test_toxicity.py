@@ -31,7 +31,9 @@ def test_features_worked_by_hand(spark):
         {
             **{"insult_density": 1 / 6, "word_lexicon_density": 0, "stem_lexicon_density": 0.3 / 6},
             **{"lexicon_density": 1.09 / 6, "strong_term_density": 1 / 6, "strong_terms": 1, "strongest_term": 1},
-            **{"second_person_density": 1 / 6, "addressed_terms": 1, "capital_rate": 4 / 26, "shouted_word_rate": 1 / 6},
+            **{
+                "second_person_density": 1 / 6, "addressed_terms": 1, "capital_rate": 4 / 26, "shouted_word_rate": 1 / 6
+            },
             **{"punctuation_rate": 2 / 26, "exclamation_rate": 2 / 6, "obfuscation_rate": 2 / 6, "obfuscated_terms": 1},
         }
     )

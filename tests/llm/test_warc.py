@@ -35,7 +35,13 @@ def archive(spark, tmp_path_factory):
 def test_round_trip_of_odd_pages(spark, archive):
     originals = {1: 9, None: 9, 2: 3, 0: 5}
     expected = [
-        (page_id, "revisit" if page_id in originals else "response", originals.get(page_id), text.encode(), digest(text))
+        (
+            page_id,
+            "revisit" if page_id in originals else "response",
+            originals.get(page_id),
+            text.encode(),
+            digest(text),
+        )
         for page_id, text in ((page_id, html or "") for page_id, _, html in PAGES)
     ]
     pages = read_pages(read_index(spark, str(archive)), str(archive))
@@ -44,7 +50,9 @@ def test_round_trip_of_odd_pages(spark, archive):
 
 def test_a_selected_revisit_brings_the_payload_of_its_response(spark, archive):
     selection = read_index(spark, str(archive)).where("url = 'http://a.example/'")
-    assert rows_of(read_pages(selection, str(archive)), "url", "payload") == [("http://a.example/", "<p>é</p>".encode())]
+    assert rows_of(
+        read_pages(selection, str(archive)), "url", "payload"
+    ) == [("http://a.example/", "<p>é</p>".encode())]
 
 
 def test_index_points_at_records_of_ordinary_gzip_files(spark, archive):
@@ -82,7 +90,12 @@ def test_query_describes_every_page(spark, data_dir):
     pages = pq.read_table(data_dir / "sf0.01" / "pages.parquet").sort_by("page_id").to_pydict()
     last = dict(zip(pages["html"], pages["page_id"]))
     expected = [
-        (page_id, len(html.encode()), digest(html), *(("response", None) if last[html] == page_id else ("revisit", last[html])))
+        (
+            page_id,
+            len(html.encode()),
+            digest(html),
+            *(("response", None) if last[html] == page_id else ("revisit", last[html])),
+        )
         for page_id, html in zip(pages["page_id"], pages["html"])
     ]
     assert rows_of(archived_pages(spark, str(data_dir / "sf0.01"))) == expected

@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet table of the one before. The token files go to `output_dir`."""
+    """Apply each stage to the Parquet table of the one before, from `documents` to token files in `output_dir`."""
     docs = corpus_table(spark, sf_dir, "documents")
     *preparations, (_, encode) = STAGES
     for _, prepare in preparations:

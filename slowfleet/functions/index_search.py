@@ -31,7 +31,8 @@ class Demand(NamedTuple):
 
     def greatest_gain(self) -> float:
         """The gain of an index that serves every condition."""
-        return self.gain(math.prod(sorted(self.equal.values())[-MAX_INDEX_COLUMNS:]) * RANGE_FACTOR ** bool(self.ranged))
+        equalities = math.prod(sorted(self.equal.values())[-MAX_INDEX_COLUMNS:])
+        return self.gain(equalities * RANGE_FACTOR if self.ranged else equalities)
 
 
 class _Index(NamedTuple):

@@ -46,7 +46,7 @@ def digest_log_folder(
     """
     publication = Publication(spark, output_dir or scratch_folder(spark, "digests"), private_dir)
     collections = materialize(list_collections(spark, log_dir))
-    records = with_shape(parse_records(read_log_folders(spark, log_dir))).withColumn("text", F.expr("if(valid, NULL, text)"))
+    records = with_shape(read_records(spark, log_dir))
     records, shapes = stage_by_shape(records, ["place", "ts", *MEASURES, "valid", "parse_error", "text"])
     set_broken_aside(records, collections, publication.store)
     if strict and (example := records.where("NOT valid").select("place.file_path", "parse_error").first()):
@@ -62,6 +62,11 @@ def digest_log_folder(
     return read_digests(publication)
 
 
+def read_records(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Parse the log files in `log_dir/collection_id=<n>/`. Only the broken records keep their `text`."""
+    return parse_records(read_log_folders(spark, log_dir)).withColumn("text", F.expr("if(valid, NULL, text)"))
+
+
 def set_broken_aside(records: DataFrame, collections: DataFrame, private: Store) -> None:
     """Replace the stored broken records of these collections with those among the records of their log files."""
     broken = records.where("NOT valid").select("collection_id", "place.file_path", "parse_error", "text")

@@ -40,7 +40,8 @@ def import_log_folder(spark: SparkSession, log_dir: str, output_dir: str) -> Dat
     if not changed.isEmpty():
         lowest_id = store.read(EVENTS).agg(F.min("event_id")).first()[0] or 0
         now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
-        store.commit(Change(EVENTS, _with_ids(changed, lowest_id).withColumn("shipped_at", F.coalesce("shipped_at", now))))
+        events = _with_ids(changed, lowest_id).withColumn("shipped_at", F.coalesce("shipped_at", now))
+        store.commit(Change(EVENTS, events))
     return store.read(EVENTS).select(*RECORD, "event_id", *CONTENT)
 
 

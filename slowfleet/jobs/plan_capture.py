@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from slowfleet.functions.plan_text import PLAN_SUFFIX
 from slowfleet.functions.statements import backticked, blank_literals, is_explainable
 from slowfleet.functions.text import strip_white_space
+from slowfleet.jobs.log_digest import read_records
 from slowfleet.operators.events import SHAPE, as_statements
-from slowfleet.operators.slow_log import in_log_order, parse_records, scan_chunks
+from slowfleet.operators.slow_log import in_log_order, scan_chunks
 from slowfleet.plans.inputs import Fleet
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import numbered
 from slowfleet.scaling.staging import materialize, scratch_folder, stage
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.text_files import file_records
-from slowfleet.sources.folders import read_log_folders
 
 SCRIPT_FILE = "capture_plans.sql"
 # MySQL 5.6 and 5.7 would cut a trace off at 16 KB.
@@ -36,7 +36,7 @@ def write_plan_capture_scripts(
     """
     fleet = Fleet(spark, input_dir)
     if log_dir:
-        records = in_log_order(stage(parse_records(read_log_folders(spark, log_dir)).drop("text")))
+        records = in_log_order(stage(read_records(spark, log_dir)))
     else:
         records = scan_chunks(fleet.table("slow_log_chunks"))
     output_dir = output_dir or scratch_folder(spark, "plan-capture")
@@ -44,7 +44,7 @@ def write_plan_capture_scripts(
 
 
 def publish_capture_scripts(statements: DataFrame, servers: DataFrame, private_dir: str) -> DataFrame:
-    """Replace the collections' scripts with an entry for the slowest statement of each shape, and return the entries."""
+    """Replace the collections' scripts, giving each shape an entry for its slowest statement; return the entries."""
     scripts = Publication(statements.sparkSession, private_dir, shared=False)
     slowest = statements.groupBy(*SHAPE).agg(
         F.expr("min(struct(-query_time_us, source, sample_no, db, sql_text)) AS sample"),

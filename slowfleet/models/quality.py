@@ -11,10 +11,13 @@ from slowfleet.scaling.staging import scratch_folder
 logger = logging.getLogger(__name__)
 
 
-def record_quality(spark: SparkSession, model: str, figures: Mapping[str, float | None], output_dir: str | None) -> None:
+def record_quality(
+    spark: SparkSession, model: str, figures: Mapping[str, float | None], output_dir: str | None
+) -> None:
     """Append rows (model, fitted_at, figure, value) to the Parquet table in `output_dir`, and log them."""
     output_dir = output_dir or scratch_folder(spark, "model-quality")
-    rows = [F.struct(F.lit(name).alias("figure"), F.lit(value).cast("double").alias("value")) for name, value in figures.items()]
+    values = F.array([F.lit(value).cast("double") for value in figures.values()])
+    rows = F.explode(F.map_from_arrays(F.lit(list(figures)), values)).alias("figure", "value")
     fitted = [F.lit(model).alias("model"), F.current_timestamp().alias("fitted_at")]
-    spark.range(1, numPartitions=1).select(*fitted, F.inline(F.array(rows))).write.parquet(str(output_dir), mode="append")
+    spark.range(1, numPartitions=1).select(*fitted, rows).write.parquet(str(output_dir), mode="append")
     logger.info("%s on held-out rows: %s, stored in %s", model, figures, output_dir)

@@ -47,7 +47,8 @@ def propose_indexes(
     """
     tables = materialize(_current_tables(definitions, runs))
     timed = unique_events(events, "query_id", variant(), "query_time_us")
-    load = materialize(with_server_name(timed.groupBy(*VARIANT).agg(F.expr("sum(double(query_time_us)) time_us")), runs))
+    totals = timed.groupBy(*VARIANT).agg(F.expr("sum(double(query_time_us)) AS time_us"))
+    load = materialize(with_server_name(totals, runs))
     demands = _demands(columns_by_variant(events, definitions).join(load, VARIANT), tables, column_stats, sizes)
 
     proposals = []
@@ -89,7 +90,8 @@ def _current_tables(definitions: DataFrame, runs: DataFrame) -> DataFrame:
     keys = F.transform("index_columns", lambda entry: F.lower(F.regexp_replace(entry, r"(?:\(\d+\))?(?: DESC)?\z", "")))
     b_trees = list_indexes(latest).where("index_kind NOT IN ('fulltext', 'spatial')")
     indexes = b_trees.groupBy(*TABLE).agg(F.collect_list(keys).alias("indexes"))
-    return latest.join(indexes, TABLE, "left").select(*SERVER_TABLE, declared_columns(F.col("ddl")).alias("columns"), "indexes")
+    columns = declared_columns(F.col("ddl")).alias("columns")
+    return latest.join(indexes, TABLE, "left").select(*SERVER_TABLE, columns, "indexes")
 
 
 def _demands(uses: DataFrame, tables: DataFrame, column_stats: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def _factor(index: Column) -> Column:
 
 
 def _best_per_server(demands: DataFrame) -> DataFrame:
-    """Search each table's distinct demands, which are few however many statements make them, and keep the best table."""
+    """Search each table's distinct demands, each standing for all statements that make it, and keep the best table."""
     fields = ["equal", "factors", "ranged", "table_rows", "baseline", "saved"]
     distinct = demands.groupBy(*SERVER_TABLE, *fields).agg(F.sum("time_us").alias("time_us"))
     schema = "server_name string, db string, table_name string, chosen array<string>, saving_us double"
@@ -169,4 +171,5 @@ def _add_index_command(columns: Column) -> Column:
         prefix = F.when(column["column_type"].rlike("(?:text|blob)$"), f"({PREFIX_LENGTH})")
         return F.concat_ws("", backticked(column["column_name"]), prefix)
 
-    return F.format_string("ALTER TABLE %s ADD INDEX (%s)", quoted_table(), F.array_join(F.transform(columns, key_part), ", "))
+    key_parts = F.array_join(F.transform(columns, key_part), ", ")
+    return F.format_string("ALTER TABLE %s ADD INDEX (%s)", quoted_table(), key_parts)

@@ -149,7 +149,8 @@ def _sweep_backwards(probes: DataFrame, writes: DataFrame) -> DataFrame:
     Going back in time, a write enters at its end and leaves at its start, in both cases after the
     probes of that instant. The oldest write that has entered is then the oldest one still running.
     """
-    steps = writes.selectExpr(*TIMELINE, "event_id", "start_us", f"stack(2, {END_US}, 1, start_us, -1) AS (at_us, step)")
+    enters_and_leaves = f"stack(2, {END_US}, 1, start_us, -1) AS (at_us, step)"
+    steps = writes.selectExpr(*TIMELINE, "event_id", "start_us", enters_and_leaves)
     write = "struct(start_us, event_id)"
     swept = running(
         probes.selectExpr("*", "start_us AS at_us", "0 AS step").unionByName(steps, allowMissingColumns=True),

@@ -107,7 +107,9 @@ def anonymous_digest(shaped: ByShape) -> DataFrame:
     return digest.select("collection_id", *ANONYMOUS_DIGEST_COLUMNS)
 
 
-def _ranked_digest(shaped: ByShape, aggregates: list[Column], percentiles: Mapping[str, Percentile], total: str) -> DataFrame:
+def _ranked_digest(
+    shaped: ByShape, aggregates: list[Column], percentiles: Mapping[str, Percentile], total: str
+) -> DataFrame:
     """Aggregate the numbers, then give each shape its fingerprint. A large collection of small shapes is not split."""
     all_small = collections_fit(shaped.events)
     shapes_fit = all_small or groups_fit(shaped.events, SHAPE)

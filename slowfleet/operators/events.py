@@ -83,7 +83,8 @@ def stage_by_shape(shaped: DataFrame, facts: Sequence[str], texts: Sequence[str]
         *[F.when(~is_event, F.col(name)).alias(name) for name in texts],
     )
     stored = stage(halves.distinct())
-    return ByShape(as_stored(stored.where(is_event).select(*SHAPE, *facts)), stored.where(~is_event).select(*SHAPE, *texts))
+    events = as_stored(stored.where(is_event).select(*SHAPE, *facts))
+    return ByShape(events, stored.where(~is_event).select(*SHAPE, *texts))
 
 
 def collections_fit(rows: DataFrame) -> bool:

@@ -43,7 +43,8 @@ def with_comparisons(tokens: DataFrame) -> DataFrame:
     before, after = F.col("previous") == F.col("operator"), F.col("following") == F.col("operator")
     is_whole_operand = is_visible & (_opens("previous") | before & ~is_one_of(ONE_SIDED, "operator"))
     is_whole_operand &= _closes("following") | after
-    is_row_member = F.col("in_row") & (F.col("hidden_by") == 1) & is_one_of("( ,", "previous") & is_one_of(", )", "following")
+    is_list_member = is_one_of("( ,", "previous") & is_one_of(", )", "following")
+    is_row_member = is_list_member & F.col("in_row") & (F.col("hidden_by") == 1)
     kind = F.when(F.col("is_not_null") | is_one_of(RANGES, "operator"), "range").when(
         is_one_of(EQUALITIES, "operator"), "equality"
     )
@@ -70,7 +71,8 @@ def _with_operands(tokens: DataFrame) -> DataFrame:
         }
     )
     hides = F.col("before_bracket").isNotNull() & ~(_opens("before_bracket") & _closes("after_bracket"))
-    step = F.when(hides, F.col("step")).otherwise(0) + F.expr("CASE word WHEN 'case' THEN 1 WHEN 'end' THEN -1 ELSE 0 END")
+    case_step = F.expr("CASE word WHEN 'case' THEN 1 WHEN 'end' THEN -1 ELSE 0 END")
+    step = F.when(hides, F.col("step")).otherwise(0) + case_step
     in_row = _opens("before_bracket") & is_one_of("= <=> in", "after_bracket")
     return bracketed.withColumns(
         {
@@ -87,5 +89,6 @@ def _with_predicates(tokens: DataFrame) -> DataFrame:
     is_visible = F.col("hidden_by") == 0
     keyword = F.when(is_visible & is_one_of(f"between {CONNECTIVES}"), F.col("word"))
     earlier_keyword = F.last(keyword, ignorenulls=True).over(in_item.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = tokens.withColumn("connects", is_visible & is_one_of(CONNECTIVES) & ~earlier_keyword.eqNullSafe("between"))
+    connects = is_visible & is_one_of(CONNECTIVES) & ~earlier_keyword.eqNullSafe("between")
+    flagged = tokens.withColumn("connects", connects)
     return flagged.withColumn("predicate", F.max(F.expr("if(connects, pos, item)")).over(in_item))

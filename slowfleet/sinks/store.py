@@ -74,7 +74,7 @@ class Store:
             self._merge_folders(change.table)
 
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """Return a table's current rows, or those that match `within` in its key columns, the partitioning one included."""
+        """Return a table's current rows; with `within`, which must have the partitioning column, those matching it."""
         partitions = self._state()["tables"].get(table.name, {})
         if within is not None and len(partitions) > 1:
             wanted = within.selectExpr(f"string({PARTITIONS[table.partitioned_by]})").distinct().collect()
@@ -90,7 +90,7 @@ class Store:
         for name, partitions in self._state()["tables"].items():
             folder = f"{self.folder}/{name}"
             commits = [f"{folder}/{commit}" for commit in list_names(self.spark, folder)]
-            written = {f"{commit}/{part}" for commit in commits for part in list_names(self.spark, commit) if "=" in part}
+            written = {f"{one}/{part}" for one in commits for part in list_names(self.spark, one) if "=" in part}
             unused += written.difference(_paths(folder, partitions))
         return sorted(unused)
 
@@ -140,7 +140,9 @@ class Store:
         step = 1
         while step:
             found = exists(self.spark, self._marker(self._known_commits + step))
-            self._known_commits, step = (self._known_commits + step, step * 2) if found else (self._known_commits, step // 2)
+            if found:
+                self._known_commits += step
+            step = step * 2 if found else step // 2
         return self._known_commits
 
     def _marker(self, number: int) -> str:
@@ -164,4 +166,6 @@ def _as_stored(change: Change, has_earlier_rows: bool) -> DataFrame:
 
 
 def _paths(table_folder: str, partitions: dict) -> list[str]:
-    return [f"{table_folder}/commit={one['commit']}/part={part}" for part, folders in partitions.items() for one in folders]
+    return [
+        f"{table_folder}/commit={one['commit']}/part={part}" for part, folders in partitions.items() for one in folders
+    ]

@@ -41,7 +41,7 @@ _ROW_COUNT = re.compile(r"(\d{1,18}) rows? in set\b")
 def read_dumped_rows(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Return (collection_id, path, packed_at, error, source, statement, fields) from `collection_id=<n>/*.tar.gz`.
 
-    Each archive also has one closing row without `source`. If that has an `error`, the archive's other rows are not whole.
+    Each archive also has one closing row without `source`. If that has an `error`, the others are not whole.
     """
     archives = list_files(spark, archive_dir).where(F.col("file_name").endswith(ARCHIVE_SUFFIX)).drop("file_name")
     rows = for_each_path(archives, partial(_read_archive, TaskFolder(spark, archive_dir)), ROWS_SCHEMA)

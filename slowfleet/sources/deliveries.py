@@ -13,7 +13,11 @@ DEFAULT_MAX_BATCH_BYTES = 8 * 1024**3
 
 
 def read_inbox(
-    spark: SparkSession, table: str, folder: str, file_format: str = "parquet", batch_bytes: int = DEFAULT_MAX_BATCH_BYTES
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    file_format: str = "parquet",
+    batch_bytes: int = DEFAULT_MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the files that appear in a folder, oldest first, with the table's declared schema.
 

@@ -61,7 +61,7 @@ class Exports:
     def version(self, name: str) -> str:
         """Return a text that changes whenever the table's files do."""
         entries = [entry for entry in self._entries if entry.partition(".")[0] in (name, "_commits")]
-        return "-".join(str(number) for entry in entries for number in size_and_time(self.spark, f"{self.folder}/{entry}"))
+        return "-".join("{}-{}".format(*size_and_time(self.spark, f"{self.folder}/{entry}")) for entry in entries)
 
     def _formats(self, name: str) -> list[str]:
         return [form for form in FORMAT_OPTIONS if f"{name}.{form}" in self._entries]

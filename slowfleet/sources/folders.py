@@ -33,7 +33,8 @@ def list_collections(spark: SparkSession, folder: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return (collection_id, path, file_name) for every file at any depth of a collection folder."""
     list_below = partial(_list_files, TaskFolder(spark, folder))
-    return for_each_path(list_collections(spark, folder), list_below, "collection_id bigint, path string, file_name string")
+    schema = "collection_id bigint, path string, file_name string"
+    return for_each_path(list_collections(spark, folder), list_below, schema)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:

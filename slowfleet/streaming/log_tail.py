@@ -101,7 +101,8 @@ def _summarize_stretches(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     edges, totals = slow_log.chunk_edges(pieces), _summed(slow_log.inner_records(pieces), F.col("chunk_no"))
-    return materialize(edges.select("*", _stretch_no())), materialize(totals.select("*", _stretch_no()).drop("chunk_no"))
+    edges, totals = (materialize(rows.select("*", _stretch_no())) for rows in (edges, totals))
+    return edges, totals.drop("chunk_no")
 
 
 def _summed(records: DataFrame, scope: Column) -> DataFrame:

@@ -107,8 +107,9 @@ class Register:
 
         known = arrived.where("server_name IS NOT NULL").select(*key, "entry")
         stored = self.store.read(contest.table, within=known.select(*key))
+        incumbents = stored.select(*key, entry.alias("entry"), entry.alias("stored"))
         winners = materialize(
-            known.unionByName(stored.select(*key, entry.alias("entry"), entry.alias("stored")), allowMissingColumns=True)
+            known.unionByName(incumbents, allowMissingColumns=True)
             .groupBy(*key)
             .agg(contest.best(F.col("entry")).alias("winner"), contest.best(F.col("stored")).alias("stored"))
             .where("NOT winner <=> stored")

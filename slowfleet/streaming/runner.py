@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slowfleet.filesystem import create_marker, exists, put_in_place, qualified, read_marker, require_private, size_and_time
+from slowfleet.filesystem import (
+    create_marker,
+    exists,
+    put_in_place,
+    qualified,
+    read_marker,
+    require_private,
+    size_and_time,
+)
 from slowfleet.functions.times import epoch_micros
 from slowfleet.scaling.staging import spread
 from slowfleet.session import STATE_ON_DISK, session_settings

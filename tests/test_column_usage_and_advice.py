@@ -77,11 +77,15 @@ CONDITIONS = {
     "CASE WHEN state = 1 AND id = 2 THEN total ELSE 0 END > 3": ("state other, id other, total other", None),
     "state = total": ("state other, total other", None),
     "(state, total) IN ((1,2),(3,4))": ("state equality, total equality", "state total"),
-    "((state = 1) AND (5 BETWEEN total AND 9)) && IF(id = 1, 2, 3)": ("state equality, total range, id other", "state total"),
+    "((state = 1) AND (5 BETWEEN total AND 9)) && IF(id = 1, 2, 3)": (
+        "state equality, total range, id other", "state total"
+    ),
     "state = 1 || 'x' LIKE total": ("state other, total other", None),
 }
 USES |= {
-    f"SELECT * FROM orders WHERE {condition}": ", ".join(f"orders.{use.replace(' ', ' filter ')}" for use in uses.split(", "))
+    f"SELECT * FROM orders WHERE {condition}": ", ".join(
+        f"orders.{use.replace(' ', ' filter ')}" for use in uses.split(", ")
+    )
     for condition, (uses, _) in CONDITIONS.items()
 }
 
@@ -157,17 +161,28 @@ def advice(spark, tmp_path_factory):
         ],
         plan_files=[(0, shape_id(events[0]["sql_text"]) + ".txt", '"table_name": "orders",\n"access_type": "ALL"')],
         cost_rows=[(2, "mariadb", "table_stats", [{"field_name": k, "field_value": v} for k, v in size.items()])],
-        column_stats=[(1, "shop", "orders", "total", 0, 0), (2, "shop", "orders", "id", 1, 4), (99, "shop", "orders", "state", 2, None)],
+        column_stats=[
+            (1, "shop", "orders", "total", 0, 0),
+            (2, "shop", "orders", "id", 1, 4),
+            (99, "shop", "orders", "state", 2, None),
+        ],
     )
     proposals = {name: [] for name in workloads}
     for row in index_advice(spark, input_dir).orderBy("advice_rank").collect():
-        proposals[row.server_name].append((row.index_columns, round(row.saving_us / 1e6, 6), row.scan_seen, row.command_text))
+        proposals[row.server_name].append(
+            (row.index_columns, round(row.saving_us / 1e6, 6), row.scan_seen, row.command_text)
+        )
     return proposals
 
 
 def test_advice_ranks_missing_indexes_by_what_each_adds(advice):
     assert advice["mixed"] == [
-        (["state", "total"], 60 * 29 / 30 + 40 * 9 / 10, True, "ALTER TABLE `shop`.`orders` ADD INDEX (`state`, `total`)"),
+        (
+            ["state", "total"],
+            60 * 29 / 30 + 40 * 9 / 10,
+            True,
+            "ALTER TABLE `shop`.`orders` ADD INDEX (`state`, `total`)",
+        ),
         (["town"], 9, False, "ALTER TABLE `shop`.`users` ADD INDEX (`town`)"),
         (["email"], 2, False, "ALTER TABLE `shop`.`users` ADD INDEX (`email`)"),
     ]

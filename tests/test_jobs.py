@@ -162,7 +162,7 @@ def test_capture_scripts_end_every_statement_and_execute_none(spark, tmp_path):
         (2, 1, "log", 2, None, "EXPLAIN FORMAT=JSON SELECT 1"),
     ]
     mysql, mariadb = published_texts(tmp_path / "out").values()
-    assert f"USE `shop`;\ntee {shape_id(commented)}.txt\nEXPLAIN FORMAT=JSON SELECT a -- why\n\\G\nSHOW WARNINGS" in mysql
+    assert f"USE `shop`;\ntee {shape_id(commented)}.txt\nEXPLAIN FORMAT=JSON SELECT a -- why\n\\G\nSHOW WARN" in mysql
     assert "DROP" not in mysql and mysql.count("OPTIMIZER_TRACE") == mysql.count("notee\n") == 2
     assert "EXPLAIN EXTENDED SELECT 1" in mariadb and "EXTENDED" not in mysql
 
@@ -264,7 +264,9 @@ def test_options_limit_the_digest_allow_a_refresh_and_excuse_a_missing_query_cac
 
     assert (query_digest(spark, input_dir).count(), query_digest(spark, input_dir, top_n=1).count()) == (6, 5)
     assert (2, "found") in rows_of(schema_info(spark, input_dir, allow_refresh=True), "collection_id", "status")
-    assert explain_worklist(spark, input_dir, as_json=True).first().explain_text.startswith("EXPLAIN FORMAT=JSON SELECT")
+    assert explain_worklist(
+        spark, input_dir, as_json=True
+    ).first().explain_text.startswith("EXPLAIN FORMAT=JSON SELECT")
     rates = statement_rates(spark, input_dir, missing_qcache_as_zero=True)
     assert (1, 0.9) in rows_of(rates, "collection_id", "select_rate")
 

@@ -96,7 +96,9 @@ def test_plan_folders_give_what_the_table_gives_and_every_plan_keeps_its_name(sp
 
     sanitize_plan_folder(spark, folder.parent, tmp_path / "shared 50%")
     masked = {"_A1.txt": "n = 'alpha'\r\n", **dict.fromkeys(bare, "alpha"), "E.txt": ""}
-    assert published_texts(tmp_path / "shared 50%") == {f"collection_id=7/plans/{name}": masked[name] for name in masked}
+    assert published_texts(tmp_path / "shared 50%") == {
+        f"collection_id=7/plans/{name}": masked[name] for name in masked
+    }
 
 
 def test_a_value_that_a_later_run_masks_is_gone_from_the_shared_folder(spark, tmp_path):

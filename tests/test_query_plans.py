@@ -20,14 +20,16 @@ QUERIES = entry_points(EXPORTED_TABLES)
 def staged(monkeypatch):
     """The DataFrames that a query stores on its way."""
     stored, write, checkpoint = [], DataFrameWriter.parquet, DataFrame.checkpoint
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: stored.append(self._df) or write(self, *a, **k))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, *a, **k: stored.append(self._df) or write(self, *a, **k)
+    )
     monkeypatch.setattr(DataFrame, "checkpoint", lambda self: stored.append(self.select("*")) or checkpoint(self))
     return stored
 
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys, staged):
-    """Return all of a query's plans as they would be for large input: nothing is spread or broadcast for being small."""
+    """Return all of a query's plans as for large input: nothing is spread or broadcast for being small."""
     large = {
         SMALL_INPUT_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -60,7 +62,9 @@ def test_raw_statements_are_not_shuffled(plan_of, name):
 
 @pytest.mark.parametrize("name", ["query_digest", "fleet_query_ranking"])
 def test_stored_results_hold_a_fingerprint_once_per_shape_not_per_event(spark, data_dir, staged, name):
-    shapes = QUERIES["query_fingerprint"](spark, data_dir / "sf0.001").select("collection_id", "query_id").distinct().count()
+    shapes = QUERIES["query_fingerprint"](
+        spark, data_dir / "sf0.001"
+    ).select("collection_id", "query_id").distinct().count()
     with session_settings(spark, {MAX_GROUP_ROWS: 5}):
         QUERIES[name](spark, data_dir / "sf0.001")
     counts = [rows.where("fingerprint IS NOT NULL").count() for rows in staged if "fingerprint" in rows.columns]

@@ -81,7 +81,9 @@ def test_very_long_strings_comments_and_lists_are_read_to_the_end(spark):
 )
 def test_a_megabyte_of_unclosed_openers_is_read_in_linear_time(spark, cut_off):
     text = f"a LIKE 'x%' OR b = {cut_off}"
-    for function, expected in [(shape, f"a like ? or b = {cut_off.strip()}"), (like_patterns, ["x%"]), (single_quoted_values, ["x%"])]:
+    for function, expected in [
+        (shape, f"a like ? or b = {cut_off.strip()}"), (like_patterns, ["x%"]), (single_quoted_values, ["x%"])
+    ]:
         evaluate(spark, function, ["warm up"])
         started = time.perf_counter()
         assert evaluate(spark, function, [text]) == [expected]

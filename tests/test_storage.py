@@ -25,7 +25,9 @@ def collections(spark, *ids):
 def publish(publication, files, covered, in_parts=False):
     rows = frame(publication.spark, "collection_id bigint, name string, text string", files)
     text = F.when(F.col("text") == "fail", F.raise_error("stopped")).otherwise(F.col("text"))
-    publication.publish(file_records(rows, F.col("name"), text, in_parts=in_parts), collections(rows.sparkSession, *covered))
+    publication.publish(
+        file_records(rows, F.col("name"), text, in_parts=in_parts), collections(rows.sparkSession, *covered)
+    )
 
 
 def folders_read(rows) -> set[Path]:
@@ -48,7 +50,9 @@ def test_a_commit_that_stops_halfway_changes_nothing(spark, tmp_path):
     store.commit(Change(CURRENT, frame(spark, PAIRS, [(1, 1)])))
     update = frame(spark, PAIRS, [(1, 2)])
     with pytest.raises(PySparkException, match="stopped"):
-        store.commit(Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), batch_id=0)
+        store.commit(
+            Change(CURRENT, update), Change(LOG, update.withColumn("value", F.raise_error("stopped"))), batch_id=0
+        )
     assert rows_of(store.read(CURRENT)) == [(1, 1)]
     assert not store.has_committed(0) and store.unused_folders()
 
@@ -71,7 +75,9 @@ def test_batches_read_and_merge_only_their_own_partitions(spark, tmp_path, monke
 def test_publishing_again_replaces_only_the_covered_collections(spark, tmp_path, stop_before_commit):
     shared = tmp_path / "shared"
     publication = Publication(spark, shared)
-    publish(publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3])
+    publish(
+        publication, [(1, "a.txt", "old"), (1, "b.txt", "old"), (2, "a.txt", "old"), (3, "a.txt", "old")], [1, 2, 3]
+    )
     publish(publication, [(1, "a.txt", "new")], [1, 2])
     with pytest.raises(PySparkException, match="stopped"):
         publish(publication, [(1, "a.txt", "newer"), (3, "a.txt", "fail")], [1, 3])

@@ -169,7 +169,9 @@ def test_a_late_event_joins_two_bursts(spark, deliver, store):
 
 def test_a_late_event_lengthens_a_burst_that_began_days_before(spark, deliver, store):
     minutes = 3 * 24 * 60
-    for rows in ([event(minute, ts=at(60 * minute)) for minute in range(minutes)], [event(minutes, ts=at(60 * minutes))]):
+    for rows in (
+        [event(minute, ts=at(60 * minute)) for minute in range(minutes)], [event(minutes, ts=at(60 * minutes))]
+    ):
         start_burst_detection(deliver("slow_events", rows), store).awaitTermination()
     assert rows_of(read_bursts(spark, store), "burst_start", "query_count") == [(START, minutes + 1)]
 
@@ -218,14 +220,18 @@ def test_a_partitioned_folder_is_followed_without_a_copy(spark, store, tmp_path,
     events = frame(spark, "slow_events", [event(1), event(2, collection_id=2)])
     events.write.save(f"{tmp_path}/slow_events.{file_format}", file_format, partitionBy="collection_id")
     for _ in range(2):
-        assert rows_of(stream_running_digest(spark, tmp_path, store), "collection_id", "query_count") == [(1, 1), (2, 1)]
+        assert rows_of(
+            stream_running_digest(spark, tmp_path, store), "collection_id", "query_count"
+        ) == [(1, 1), (2, 1)]
         assert batches_run(tmp_path) == 2
     assert not list(tmp_path.glob("store-private/**/*.parquet"))
 
 
 def test_a_single_file_is_delivered_once_per_version(spark, store, tmp_path):
     for count in (2, 3):
-        pq.write_table(arrow_table("slow_events", [event(number) for number in range(count)]), tmp_path / "slow_events.parquet")
+        pq.write_table(
+            arrow_table("slow_events", [event(number) for number in range(count)]), tmp_path / "slow_events.parquet"
+        )
         assert rows_of(stream_running_digest(spark, tmp_path, store), "query_count") == [(count,)]
     batches = batches_run(tmp_path)
     stream_running_digest(spark, tmp_path, store)

@@ -49,7 +49,8 @@ def test_waiters_on_two_hot_tables_meet_only_the_writes_of_their_own_time(spark)
         {
             "ts": F.expr("timestampadd(SECOND, event_id DIV 3, ts)"),
             "sql_text": F.expr(
-                "if(event_id % 3 = 0, 'SELECT 1 FROM t1 JOIN t2', concat('UPDATE tmp_', event_id, ' JOIN t', event_id % 3))"
+                "if(event_id % 3 = 0, 'SELECT 1 FROM t1 JOIN t2', "
+                "concat('UPDATE tmp_', event_id, ' JOIN t', event_id % 3))"
             ),
         }
     )

@@ -6,7 +6,18 @@ from typing import NamedTuple
 import pytest
 
 from slowfleet.catalog import EXPORTED_TABLES, entry_points
-from tests.support import START, at, comparable, complete_settings, event, rows_of, run, setting_reads, shape_id, write_exports
+from tests.support import (
+    START,
+    at,
+    comparable,
+    complete_settings,
+    event,
+    rows_of,
+    run,
+    setting_reads,
+    shape_id,
+    write_exports,
+)
 
 QUERIES = entry_points(EXPORTED_TABLES)
 CONCURRENT_QUERIES = 6
@@ -25,7 +36,7 @@ class Example(NamedTuple):
 
 
 def servers(*settings: dict, names: str = "abcdefgh") -> dict:
-    """Collections 1, 2, ... on consecutive days, each on the server of that letter, with MySQL 8.0 unless set otherwise."""
+    """Collections 1, 2, ... on consecutive days, each on the server of its letter, by default with MySQL 8.0."""
     reads = [setting_reads(n, **{"innodb_version": "8.0.1", **values}) for n, values in enumerate(settings, 1)]
     runs = [run(n + 1, names[n], day=n) for n in range(len(settings))]
     return {"collection_runs": runs, "server_variables": [read for some in reads for read in some]}
@@ -88,15 +99,25 @@ COST_ROWS = [
 INDEXED = table(
     "t",
     *["PRIMARY KEY (`id`)", "KEY `b` (`x`)", "KEY `a` (`x`)", "KEY `c` (`id`) COMMENT ')'", "KEY `c` (`z`)"],
-    *["UNIQUE KEY `u` (`y`(32), `x`)", "KEY `d` (`y`(32))", "FULLTEXT KEY `f` (`y`)", "KEY `e` (`y`)", "KEY `cut` (`x`"],
+    *[
+        "UNIQUE KEY `u` (`y`(32), `x`)",
+        "KEY `d` (`y`(32))",
+        "FULLTEXT KEY `f` (`y`)",
+        "KEY `e` (`y`)",
+        "KEY `cut` (`x`",
+    ],
+)
+ABSURD = events(
+    *took(HUGE, HUGE, sql_text="DELETE FROM t", rows_examined=HUGE, lock_time_us=HUGE), *took(5, collection_id=2)
 )
-ABSURD = events(*took(HUGE, HUGE, sql_text="DELETE FROM t", rows_examined=HUGE, lock_time_us=HUGE), *took(5, collection_id=2))
 
 EXAMPLES = [
     Example(
         "scan_counters",
         {
-            "status_counters": [(1, " Uptime ", "5"), (1, "UPTIME", " 7.5 "), (1, "a", "-1"), (1, "b", None), (2, "c", "9" * 20)],
+            "status_counters": [
+                (1, " Uptime ", "5"), (1, "UPTIME", " 7.5 "), (1, "a", "-1"), (1, "b", None), (2, "c", "9" * 20)
+            ],
             "statement_counters": [(1, "Statement/sql/select", 3), (1, "d", None)],
         },
         [(1, "statement/sql/select", 3), (1, "uptime", 7.5), (2, "c", 1e20)],
@@ -106,7 +127,12 @@ EXAMPLES = [
         servers(
             {"slow_query_log": "1", "long_query_time": " 0.5 ", "log_slow_admin_statements": "0", "log_output": "FILE"},
             {"slow_query_log": "ON", "log_slow_admin_statements": "OFF", "min_examined_row_limit": "9" * 19},
-            {"long_query_time": "1e3", "log_slow_slave_statements": "", "min_examined_row_limit": " 7", "slow_query_log_file": "/l "},
+            {
+                "long_query_time": "1e3",
+                "log_slow_slave_statements": "",
+                "min_examined_row_limit": " 7",
+                "slow_query_log_file": "/l ",
+            },
         ),
         [
             (1, True, 0.5, False, None, None, "FILE", None),
@@ -150,7 +176,9 @@ EXAMPLES = [
     ),
     Example(
         "setting_outliers",
-        servers({"x": "9"}, {"x": "1", "y": "1"}, {"x": "1", "y": "2"}, {"x": "1.0"}, {"x": "3", **MARIADB}, names="aabcd"),
+        servers(
+            {"x": "9"}, {"x": "1", "y": "1"}, {"x": "1", "y": "2"}, {"x": "1.0"}, {"x": "3", **MARIADB}, names="aabcd"
+        ),
         [("c", "x", False, "1.0", "1", 2, 3)],
     ),
     Example(
@@ -172,7 +200,9 @@ EXAMPLES = [
     Example(
         "sort_and_temp_pressure",
         {
-            **servers({"tmp_table_size": " 16", "max_heap_table_size": "8", "sort_buffer_size": "2M"}, {"tmp_table_size": "4"}),
+            **servers(
+                {"tmp_table_size": " 16", "max_heap_table_size": "8", "sort_buffer_size": "2M"}, {"tmp_table_size": "4"}
+            ),
             **events(*took(10, 20, sql_text="SELECT a ORDER  BY b"), *took(90, sql_text="SELECT ' group by '")),
             "status_counters": [(1, "Uptime", "4"), (1, "Sort_merge_passes", "1")],
         },
@@ -198,7 +228,9 @@ EXAMPLES = [
             (1, COMMIT, "commit", 1, START, START, 110, 110, 110, 110, 110, None, None, 6, 2),
         ],
     ),
-    Example("explain_worklist", DIGESTED | servers({}), [(1, SELECT, 1, "shop", "8.0", "EXPLAIN SELECT 'first' -- c\n")]),
+    Example(
+        "explain_worklist", DIGESTED | servers({}), [(1, SELECT, 1, "shop", "8.0", "EXPLAIN SELECT 'first' -- c\n")]
+    ),
     Example("explain_worklist", DIGESTED | servers({"innodb_version": "5.5.1"}), []),
     Example(
         "review_sheet",
@@ -210,7 +242,10 @@ EXAMPLES = [
             "plan_files": [plan(shape_id("DO x10"), ("t",)), plan(shape_id("DO x9"))],
         },
         [(1, 0.45, 0.45, 4.5, ("Z", "b"), False), (2, 0.1, 0.55, None, (), True)]
-        + [(rank, (12 - rank) / 100, so_far / 100, None, (), False) for rank, so_far in enumerate([64, 72, 79, 85, 90, 94, 97, 99], 3)],
+        + [
+            (rank, (12 - rank) / 100, so_far / 100, None, (), False)
+            for rank, so_far in enumerate([64, 72, 79, 85, 90, 94, 97, 99], 3)
+        ],
         "time_rank time_share cumulative_share examined_per_sent table_names has_plan",
     ),
     # The MD5s of 1 to 7 begin c4ca, c81e, eccb, a87f, e4da, 1679 and 8f14.
@@ -225,22 +260,38 @@ EXAMPLES = [
         servers({}, {}, names="aa")
         | events(
             *[{"sql_text": f"DO {name}", "query_time_us": time} for name, time in zip("abcd", [10, 11, 25, 7])],
-            *[{"sql_text": f"DO {name}", "query_time_us": time, "collection_id": 2} for name, time in zip("abce", [20, 23, 12, 8])],
+            *[
+                {"sql_text": f"DO {name}", "query_time_us": time, "collection_id": 2}
+                for name, time in zip("abce", [20, 23, 12, 8])
+            ],
         ),
-        [(0, 1, None, 7, "gone"), (1, 0, 8, None, "new"), (1, 1, 12, 25, "faster"), (1, 1, 20, 10, "steady"), (1, 1, 23, 11, "slower")],
+        [
+            (0, 1, None, 7, "gone"),
+            (1, 0, 8, None, "new"),
+            (1, 1, 12, 25, "faster"),
+            (1, 1, 20, 10, "steady"),
+            (1, 1, 23, 11, "slower"),
+        ],
         "query_count previous_count median_us previous_median_us verdict",
     ),
     Example(
         "regression_causes",
         {
-            **servers({"sort_buffer_size": "1", "log_output": "a"}, {"sort_buffer_size": "2", "log_output": "b"}, {}, names="aaa"),
+            **servers(
+                {"sort_buffer_size": "1", "log_output": "a"},
+                {"sort_buffer_size": "2", "log_output": "b"},
+                {},
+                names="aaa",
+            ),
             **events(
                 *took(10, sql_text="DELETE FROM t", rows_examined=5, lock_time_us=1),
                 *took(21, sql_text="DELETE FROM t", rows_examined=11, lock_time_us=7, collection_id=2),
                 *took(43, sql_text="DELETE FROM t", rows_examined=22, lock_time_us=18, collection_id=3),
             ),
             "table_definitions": [table("t", "`a` int"), table("t", "`b` int", collection=2)],
-            "plan_files": [plan(shape_id("DELETE FROM t"), ("t", kind), collection=n) for n, kind in [(1, "ref"), (2, "ALL")]],
+            "plan_files": [
+                plan(shape_id("DELETE FROM t"), ("t", kind), collection=n) for n, kind in [(1, "ref"), (2, "ALL")]
+            ],
         },
         [
             *[(2, "locks", "", 11), (2, "plan", "", 11), (2, "rows", "", 11), (2, "schema", "shop.t", 11)],
@@ -253,7 +304,10 @@ EXAMPLES = [
         servers({"innodb_version": "5.5.1"}, {}, names="aa")
         | events(
             *[{"sql_text": f"DO {name}", "query_time_us": time} for name, time in zip("abcd", [10, 10, 10, 0])],
-            *[{"sql_text": f"DO {name}", "query_time_us": time, "collection_id": 2} for name, time in zip("abcd", [20, 5, 80, 9])],
+            *[
+                {"sql_text": f"DO {name}", "query_time_us": time, "collection_id": 2}
+                for name, time in zip("abcd", [20, 5, 80, 9])
+            ],
         ),
         [("5.5", "8.0", 1, 3, 2, 1, 0)],
     ),
@@ -292,7 +346,9 @@ EXAMPLES = [
     ),
     Example(
         "slow_threshold_effect",
-        servers({"long_query_time": "1"}) | events(*took(500_000, 1_500_000), *took(3_000_000, sql_text="COMMIT"), {"collection_id": 9}),
+        servers({"long_query_time": "1"}) | events(
+            *took(500_000, 1_500_000), *took(3_000_000, sql_text="COMMIT"), {"collection_id": 9}
+        ),
         [
             *[(1, 100, 3, 2, 1, True), (1, 500, 2, 2, 0.9, True), (1, 1000, 2, 2, 0.9, False)],
             *[(1, 2000, 1, 1, 0.6, False), (1, 5000, 0, 0, 0, False), (1, 10000, 0, 0, 0, False)],
@@ -301,7 +357,13 @@ EXAMPLES = [
     Example(
         "fleet_query_ranking",
         servers({}, {}, {}, names="baa")
-        | events(*took(9), *took(1, 3, collection_id=2), *took(5, collection_id=3), *took(99, collection_id=9), *took(19, sql_text="COMMIT")),
+        | events(
+            *took(9),
+            *took(1, 3, collection_id=2),
+            *took(5, collection_id=3),
+            *took(99, collection_id=9),
+            *took(19, sql_text="COMMIT"),
+        ),
         [(SELECT, "select ?", 2, 3, 4, 18, 9, "a", 2), (COMMIT, "commit", 1, 1, 1, 19, 19, "b", 1)],
     ),
     Example(
@@ -323,7 +385,11 @@ EXAMPLES = [
     ),
     Example(
         "view_base_tables",
-        {"table_definitions": [view("v", "from w join t"), view("w", "from v join t join crm.u"), view("x", "from x"), table("t")]},
+        {
+            "table_definitions": [
+                view("v", "from w join t"), view("w", "from v join t join crm.u"), view("x", "from x"), table("t")
+            ]
+        },
         [
             *[("v", "crm", "u", 2, False), ("v", "shop", "t", 1, True)],
             *[("w", "crm", "u", 1, False), ("w", "shop", "t", 1, True)],
@@ -332,43 +398,81 @@ EXAMPLES = [
     ),
     Example(
         "cascade_reach",
-        {"table_definitions": [table("b", cascade("`crm`.`a`"), cascade("`c`")), table("c", cascade("`b`")), table("d", cascade("`c`", "UPDATE"))]},
+        {
+            "table_definitions": [
+                table("b", cascade("`crm`.`a`"), cascade("`c`")),
+                table("c", cascade("`b`")),
+                table("d", cascade("`c`", "UPDATE")),
+            ]
+        },
         [("crm", "a", "b", 1), ("crm", "a", "c", 2), ("shop", "b", "c", 1), ("shop", "c", "b", 1)],
         "db table_name reached_table depth",
     ),
     Example(
         "table_join_groups",
-        events(*[{"sql_text": f"SELECT 1 FROM {names}"} for names in ("b JOIN c", "c JOIN z.A", "d")], {"sql_text": "SELECT 1 FROM n JOIN shop.d", "db": None}),
-        [(1, "shop", "b", "shop", "b", 3), (1, "shop", "c", "shop", "b", 3), (1, "shop", "d", "shop", "d", 1), (1, "z", "A", "shop", "b", 3)],
+        events(
+            *[{"sql_text": f"SELECT 1 FROM {names}"} for names in ("b JOIN c", "c JOIN z.A", "d")],
+            {"sql_text": "SELECT 1 FROM n JOIN shop.d", "db": None},
+        ),
+        [
+            (1, "shop", "b", "shop", "b", 3),
+            (1, "shop", "c", "shop", "b", 3),
+            (1, "shop", "d", "shop", "d", 1),
+            (1, "z", "A", "shop", "b", 3),
+        ],
     ),
     Example(
         "index_inventory",
         {"table_definitions": [INDEXED] * 2},
         [
             *[("PRIMARY", "primary", ("id",)), ("a", "plain", ("x",)), ("b", "plain", ("x",)), ("c", "plain", ("id",))],
-            *[("d", "plain", ("y(32)",)), ("e", "plain", ("y",)), ("f", "fulltext", ("y",)), ("u", "unique", ("y(32)", "x"))],
+            *[
+                ("d", "plain", ("y(32)",)),
+                ("e", "plain", ("y",)),
+                ("f", "fulltext", ("y",)),
+                ("u", "unique", ("y(32)", "x")),
+            ],
         ],
         "index_name index_kind index_columns",
     ),
-    Example("redundant_indexes", {"table_definitions": [INDEXED]}, [("b", "a"), ("c", "PRIMARY"), ("d", "u")], "index_name covered_by"),
+    Example(
+        "redundant_indexes",
+        {"table_definitions": [INDEXED]},
+        [("b", "a"), ("c", "PRIMARY"), ("d", "u")],
+        "index_name covered_by",
+    ),
     Example(
         "index_usage",
         {
             **DIGESTED,
             "table_definitions": [table("t", "KEY `a` (`x`)", "KEY `b` (`y`)", "KEY `c` (`z`)")],
-            "plan_files": [plan(SELECT, ("t", "ref", "a"), ("t", "ref", "a"), ("u", "ref", "c")), plan("A1", ("t", "ref", "a"), ("t", "ref", "b"))],
+            "plan_files": [
+                plan(SELECT, ("t", "ref", "a"), ("t", "ref", "a"), ("u", "ref", "c")),
+                plan("A1", ("t", "ref", "a"), ("t", "ref", "b")),
+            ],
         },
         [("a", 2, 4, 110), ("b", 1, 0, 0), ("c", 0, 0, 0)],
         "index_name plan_count query_count total_time_us",
     ),
     Example(
         "query_plans",
-        DIGESTED | {"plan_files": [(1, f"{SELECT}.txt", "bare bob"), (1, "Other.txt", "'bob'"), (1, f"{COMMIT}.txt", None)]},
+        DIGESTED | {
+            "plan_files": [(1, f"{SELECT}.txt", "bare bob"), (1, "Other.txt", "'bob'"), (1, f"{COMMIT}.txt", None)]
+        },
         [(1, SELECT, "select ?", 4, 1, "bare alpha"), (1, COMMIT, "commit", 1, 2, None)],
     ),
     Example(
         "plan_table_access",
-        {"plan_files": [(1, "A.txt", '"key": "early"\n "table_name":"t",\r\n"key": 5\n"rows": "x"\n"rows_examined_per_scan": 7,\n"rows": 8\n"table_name": "u"\n"access_type": "ALL"')]},
+        {
+            "plan_files": [
+                (
+                    1,
+                    "A.txt",
+                    '"key": "early"\n "table_name":"t",\r\n"key": 5\n"rows": "x"\n"rows_examined_per_scan": 7,\n'
+                    '"rows": 8\n"table_name": "u"\n"access_type": "ALL"',
+                )
+            ]
+        },
         [(1, "A.txt", 1, "t", None, None, 7), (1, "A.txt", 2, "u", "ALL", None, None)],
     ),
     Example(
@@ -376,7 +480,14 @@ EXAMPLES = [
         {
             **DIGESTED,
             "plan_files": [
-                plan(SELECT, ("u", "ALL", None, 5), ("u", "ALL", None, 9), ("t", "ALL"), ("<derived2>", "ALL"), ("v", "ref")),
+                plan(
+                    SELECT,
+                    ("u", "ALL", None, 5),
+                    ("u", "ALL", None, 9),
+                    ("t", "ALL"),
+                    ("<derived2>", "ALL"),
+                    ("v", "ref"),
+                ),
                 plan("A1", ("t", "ALL")),
             ],
         },
@@ -397,7 +508,9 @@ EXAMPLES = [
         "row_estimate_error",
         {
             **servers({"innodb_stats_persistent": "1", "innodb_stats_persistent_sample_pages": "20"}),
-            **events(*[{"sql_text": f"DO {name}", "rows_examined": rows} for name, rows in zip("abcd", [0, 50, 7, None])]),
+            **events(
+                *[{"sql_text": f"DO {name}", "rows_examined": rows} for name, rows in zip("abcd", [0, 50, 7, None])]
+            ),
             "plan_files": [
                 *[plan(shape_id(f"DO {name}"), ("t", "ALL", None, rows)) for name, rows in zip("abd", [8, 20, 5])],
                 plan(shape_id("DO c"), ("t", "ALL", None, 7), ("u",)),
@@ -406,7 +519,12 @@ EXAMPLES = [
         [("persistent", 20, 2, 2.5, 8)],
     ),
     Example("review_sheet", ABSURD, [(1, None, 1), (2, 5, 1)], "collection_id total_time_us time_share"),
-    Example("load_rollup", ABSURD, [(1, None, None)] * 4 + [(2, 5, 0)] * 4, "collection_id total_time_us total_rows_examined"),
+    Example(
+        "load_rollup",
+        ABSURD,
+        [(1, None, None)] * 4 + [(2, 5, 0)] * 4,
+        "collection_id total_time_us total_rows_examined",
+    ),
     Example("table_load", ABSURD, [(1, "shop", "t", 1, 2, 2, None, None, 1)]),
     Example("fleet_query_ranking", ABSURD | servers({}, {}), [(None, 1), (5, 2)], "total_time_us fleet_rank"),
     Example("shape_families", ABSURD, [(None,), (5,)], "family_time_us"),
@@ -424,7 +542,9 @@ def results(request, spark, tmp_path_factory):
 
     selected = [item.callspec.params["number"] for item in request.session.items if item.function is test_example]
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
-    inputs = {number: write_exports(tmp_path_factory.mktemp("example"), **EXAMPLES[number].tables) for number in selected}
+    inputs = {
+        number: write_exports(tmp_path_factory.mktemp("example"), **EXAMPLES[number].tables) for number in selected
+    }
     yield {number: pool.submit(compute, EXAMPLES[number], input_dir) for number, input_dir in inputs.items()}
     pool.shutdown(cancel_futures=True)
 
@@ -435,7 +555,11 @@ def test_example(results, number):
 
 
 def test_peers_with_equal_metrics_get_equal_shares(spark, tmp_path):
-    waits = [(n, name, value) for n, count in enumerate("1139", 1) for name, value in [("Uptime", "1"), ("Innodb_log_waits", count)]]
+    waits = [
+        (n, name, value)
+        for n, count in enumerate("1139", 1)
+        for name, value in [("Uptime", "1"), ("Innodb_log_waits", count)]
+    ]
     input_dir = write_exports(tmp_path, **servers({}, {}, {}, {}, MARIADB), status_counters=waits)
     ranks = QUERIES["metric_peer_ranks"](spark, input_dir)
     assert ranks.count() == 50

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowfleet.filesystem import make_folder, open_with_arrow, qualified
+from slowfleet.filesystem import TaskFolder, exists, make_folder
 from slowfleet.llm.batches import binary_values, byte_sizes, flat_bytes, offsets_of, portions
 from slowfleet.llm.documents import KEY, key_columns, text_of
 from slowfleet.llm.huffman import CanonicalCode, Encoded, block_counts, code_lengths
@@ -56,11 +56,13 @@ def write_token_files(
     table, and must be enough to tell the ids in use apart.
     """
     spark = docs.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds a corpus")
     texts = spread(docs.select(*key_columns(), text_of().alias("text")))
     tokens = stage(vocabulary.tokenize(texts).withColumn("row", F.monotonically_increasing_id()))
     lengths = code_lengths(_id_counts(tokens, vocabulary.id_type, vocabulary.size), max_code_bits)
     make_folder(spark, folder)
-    write = partial(_write_files, folder_uri=qualified(spark, folder), lengths=lengths, file_bytes=file_bytes)
+    write = partial(_write_files, folder=TaskFolder(spark, folder), lengths=lengths, file_bytes=file_bytes)
     encoded = tokens.mapInArrow(partial(_encode, id_type=vocabulary.id_type, lengths=lengths), ENCODED_SCHEMA)
     files = encoded.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(write, FILES_SCHEMA)
     starts = {"start": sum_before(F.col("n_tokens"))}
@@ -72,7 +74,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return (doc_id, start, n_tokens, ids) per document: `start` tokens precede it, and `ids` are uint32 bytes."""
     manifest = spark.read.schema("file_name string, start bigint").parquet(f"{folder}/manifest")
     one_per_task = manifest.repartition(max(manifest.count(), 1))
-    return one_per_task.mapInArrow(partial(_read_files, folder_uri=qualified(spark, folder)), TOKENS_SCHEMA)
+    return one_per_task.mapInArrow(partial(_read_files, folder=TaskFolder(spark, folder)), TOKENS_SCHEMA)
 
 
 def _id_counts(tokens: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
@@ -108,10 +110,9 @@ def _encode(batches: Iterator[pa.RecordBatch], id_type: np.dtype, lengths: np.nd
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, lengths: np.ndarray, file_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: TaskFolder, lengths: np.ndarray, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Names sort in corpus order, and each attempt of a task has its own."""
-    filesystem, folder = open_with_arrow(folder_uri)
     for number, docs in enumerate(_file_contents(batches, file_bytes)):
         name = f"{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex[:12]}.tokens"
         index = np.empty(len(docs), DOCUMENT)
@@ -119,7 +120,7 @@ def _write_files(
         index["n_tokens"], index["n_bytes"] = docs["n_tokens"], byte_sizes(docs["payload"])
         (checkpoints, _), (payload, _) = flat_bytes(docs["checkpoints"]), flat_bytes(docs["payload"])
         header = struct.pack(HEADER, MAGIC, len(lengths), len(index), len(checkpoints) // 8)
-        with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+        with folder.filesystem.open_output_stream(folder.path(name), compression=None) as stream:
             size = sum(map(stream.write, [header, lengths, index.tobytes(), checkpoints, payload]))
         n_tokens = int(index["n_tokens"].sum())
         entry = {"file_name": name, "n_documents": len(index), "n_tokens": n_tokens, "n_bytes": size}
@@ -137,11 +138,10 @@ def _file_contents(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterat
         yield held
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = open_with_arrow(folder_uri)
+def _read_files(batches: Iterator[pa.RecordBatch], folder: TaskFolder) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entry in batch.to_pylist():
-            with filesystem.open_input_file(f"{folder}/{entry['file_name']}") as stream:
+            with folder.filesystem.open_input_file(folder.path(entry["file_name"])) as stream:
                 yield from _read_file(stream, entry["start"])
 
 

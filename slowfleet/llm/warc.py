@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from slowfleet.filesystem import make_folder, open_with_arrow, qualified
+from slowfleet.filesystem import TaskFolder, make_folder
 from slowfleet.llm.bloom import sparse_join
 from slowfleet.llm.documents import text_of
 from slowfleet.llm.warc_records import (
@@ -100,7 +100,7 @@ def write_archives(
     )
     make_folder(spark, folder)
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, folder_uri=qualified(spark, folder), date=date, file_bytes=file_bytes)
+    write = partial(_write_files, folder=TaskFolder(spark, folder), date=date, file_bytes=file_bytes)
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
 
 
@@ -118,7 +118,7 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
         selection.select("file_name", "offset", "length")
         .repartition(tasks + 1, "file_name", F.expr(f"offset DIV {MAX_READ_BYTES}"))
         .sortWithinPartitions("file_name", "offset")
-        .mapInArrow(partial(_read_ranges, folder_uri=qualified(spark, folder)), from_arrow_schema(RECORDS))
+        .mapInArrow(partial(_read_ranges, folder=TaskFolder(spark, folder)), from_arrow_schema(RECORDS))
     )
 
 
@@ -145,13 +145,12 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[in
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, date: str, file_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: TaskFolder, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = open_with_arrow(folder_uri)
     pages = (page for batch in batches for page in batch.to_pylist())
     for first_page in pages:
         name = f"pages-{uuid.uuid4().hex}.warc.gz"
-        with filesystem.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as stream:
+        with folder.filesystem.open_output_stream(folder.path(name), compression=None, buffer_size=1 << 20) as stream:
             entries = _fill_file(stream, name, itertools.chain([first_page], pages), date, file_bytes)
             for block in itertools.batched(entries, INDEX_ROWS_PER_BATCH):
                 yield _as_batch(block, INDEX)
@@ -171,11 +170,10 @@ def _fill_file(stream: pa.NativeFile, name: str, pages: Iterator[dict], date: st
             return
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = open_with_arrow(folder_uri)
+def _read_ranges(batches: Iterator[pa.RecordBatch], folder: TaskFolder) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
     for name, in_file in itertools.groupby(entries, key=itemgetter(0)):
-        with filesystem.open_input_file(f"{folder}/{name}") as file:
+        with folder.filesystem.open_input_file(folder.path(name)) as file:
             for ranges in coalesce_ranges((offset, offset + length) for _, offset, length in in_file):
                 first = ranges[0][0]
                 data = memoryview(file.read_at(ranges[-1][1] - first, first))

@@ -87,9 +87,11 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name):
     assert [row[0] for row in read] == [0, *itertools.accumulate(row[1] for row in read[:-1])]
 
 
-def test_empty_table(spark, tmp_path):
+def test_an_empty_corpus_can_be_read_but_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Vocabulary(tokenizer_path(), END_ID))
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    with pytest.raises(FileExistsError):
+        write_token_files(documents(spark, []), str(tmp_path), Vocabulary(tokenizer_path(), END_ID))
 
 
 def test_query_matches_the_library(spark, data_dir, tmp_path):

@@ -135,13 +135,8 @@ class TaskFolder:
 
     @cached_property
     def _opened(self) -> tuple[fs.FileSystem, str]:
-        return open_with_arrow(self.uri)
-
-
-def open_with_arrow(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """Return Arrow's file system and path for a `qualified` path."""
-    scheme, _, rest = qualified_path.partition(":")
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+        scheme, _, rest = self.uri.partition(":")
+        return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 ship_with_tasks(__name__)

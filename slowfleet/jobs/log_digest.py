@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowfleet.filesystem import remove_at_exit
 from slowfleet.functions.log_records import MARKER_IN_BANNER
 from slowfleet.operators.digest import anonymous_digest
 from slowfleet.operators.events import SHAPE, ByShape, stage_by_shape, valid_events, with_shape
@@ -86,9 +87,10 @@ def restore_log_files(chunks: DataFrame, log_dir: str) -> None:
 
 
 def restored_logs(fleet: Fleet) -> str:
-    """Restore the fleet's shipped logs in a scratch folder, and return its path."""
+    """Restore the fleet's shipped logs in a new scratch folder that lasts for this run, and return its path."""
     log_dir = scratch_folder(fleet.spark, "slow-logs")
     restore_log_files(fleet.table("slow_log_chunks"), log_dir)
+    remove_at_exit(fleet.spark, log_dir)
     return log_dir
 
 

@@ -60,7 +60,8 @@ class Exports:
 
     def version(self, name: str) -> str:
         """Return a text that changes whenever the table's files do."""
-        entries = [entry for entry in self._entries if entry.partition(".")[0] in (name, "_commits")]
+        stems = (name, "_commits") if name in self._entries else (name,)
+        entries = [entry for entry in self._entries if entry.partition(".")[0] in stems]
         return "-".join("{}-{}".format(*size_and_time(self.spark, f"{self.folder}/{entry}")) for entry in entries)
 
     def _formats(self, name: str) -> list[str]:

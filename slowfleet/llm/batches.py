@@ -2,12 +2,22 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from slowfleet.scaling.python_tasks import ship_with_tasks
+from slowfleet.session import session_settings
+
+SMALL_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Feed Python small batches inside the block. Workers are reused, and keep what memory their largest task took."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SMALL_BATCH_BYTES})
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

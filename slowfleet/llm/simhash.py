@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slowfleet.llm.batches import portions
+from slowfleet.llm.batches import portions, small_batches
 from slowfleet.llm.bloom import sparse_join
 from slowfleet.llm.documents import KEY, key_columns, lower_ascii, packed, text_of, unpacked
 from slowfleet.llm.popcount_join import spanning_links
@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     `component_id` is the smallest id in the group, and `representative` marks the document that has it.
     """
-    prints = stage(fingerprints(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        prints = stage(fingerprints(docs, shingle_words))
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(_rank()).alias("first"), F.count("*").alias("size")))
     components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     labelled = lookup(distinct, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")

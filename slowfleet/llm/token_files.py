@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowfleet.filesystem import TaskFolder, exists, make_folder
-from slowfleet.llm.batches import binary_values, byte_sizes, flat_bytes, offsets_of, portions
+from slowfleet.llm.batches import binary_values, byte_sizes, flat_bytes, offsets_of, portions, small_batches
 from slowfleet.llm.documents import KEY, key_columns, text_of
 from slowfleet.llm.huffman import CanonicalCode, Encoded, block_counts, code_lengths
 from slowfleet.llm.tokenization import Vocabulary
@@ -59,8 +59,9 @@ def write_token_files(
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus")
     texts = spread(docs.select(*key_columns(), text_of().alias("text")))
-    tokens = stage(vocabulary.tokenize(texts).withColumn("row", F.monotonically_increasing_id()))
-    lengths = code_lengths(_id_counts(tokens, vocabulary.id_type, vocabulary.size), max_code_bits)
+    with small_batches(spark):
+        tokens = stage(vocabulary.tokenize(texts).withColumn("row", F.monotonically_increasing_id()))
+        lengths = code_lengths(_id_counts(tokens, vocabulary.id_type, vocabulary.size), max_code_bits)
     make_folder(spark, folder)
     write = partial(_write_files, folder=TaskFolder(spark, folder), lengths=lengths, file_bytes=file_bytes)
     encoded = tokens.mapInArrow(partial(_encode, id_type=vocabulary.id_type, lengths=lengths), ENCODED_SCHEMA)

@@ -8,7 +8,7 @@ given the whole texts. The ids are the same either way.
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,9 @@ from slowfleet.scaling.staging import input_bytes
 BYTES_PER_STEP = 2 * 1024 * 1024
 # A task starts with an empty memory of words, so small splits are joined to this much stored input.
 INPUT_BYTES_PER_TASK = 128 * 1024 * 1024
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_WORD_BYTES = 32
+# Room for about a million words with their ids.
+MEMORY_BYTES = 32 * 1024 * 1024
+MEMORY_SLOTS = 1 << 22
 
 # The steps of a tokenizer that lower-cases, drops white space and parts letters from punctuation.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -93,28 +94,43 @@ class _WordEncoder(_TextEncoder):
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added_tokens = "|".join(re.escape(token.content) for token in added) or "^$"
-        self.remembered: dict[bytes, bytes] = {}
+        self.memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, first_words = _split_words(texts)
         distinct = words.dictionary_encode()
-        recall = self.remembered.get
-        ids = [recall(word) or self._learn(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        data, word_offsets = flat_bytes(pa.array(ids, pa.binary()).take(distinct.indices))
+        ids = self.memory.ids_of(distinct.dictionary, self._word_ids)
+        data, word_offsets = flat_bytes(ids.take(distinct.indices))
         encoded = binary_values(data, word_offsets[first_words])
         # Added tokens are recognised before lower-casing and splitting, so a text that may hold one is encoded whole.
         special = pc.match_substring_regex(texts, self.added_tokens, ignore_case=True)
         return pc.replace_with_mask(encoded, special, super().encode(texts.filter(special)))
 
-    def _learn(self, word: bytes) -> bytes:
-        if word.isalpha():
-            # The steps before the model leave a word of a-z as it is.
-            ids = array(self.type_code, [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        else:
-            ids = self._ids(word.decode(errors="replace"))
-        if len(self.remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self.remembered[word] = ids
-        return ids
+    def _word_ids(self, word: bytes) -> bytes:
+        if not word.isalpha():
+            return self._ids(word.decode(errors="replace"))
+        # The steps before the model leave a word of a-z as it is.
+        return array(self.type_code, [token.id for token in self.model.tokenize(word.decode())]).tobytes()
+
+
+class _WordMemory:
+    """Words and their ids in flat arrays, a quarter the size of a dict. Each hash slot points at its latest word."""
+
+    def __init__(self):
+        self.slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self.words = self.ids = pa.array([b""], pa.binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        values = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, values), np.int64, len(values)) % MEMORY_SLOTS
+        entries = self.slots[slots]
+        new = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
+        entries[new] = len(self.words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, pa.array(map(encode, values[new]), pa.binary())])
+        if self.words.nbytes + ids.nbytes <= MEMORY_BYTES:
+            self.slots[slots[new]] = entries[new]
+            self.words, self.ids = pa.concat_arrays([self.words, words.take(new)]), ids
+        return ids.take(entries)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -16,6 +16,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slowfleet.llm.batches import small_batches
 from slowfleet.llm.documents import packed, text_of, unpacked
 from slowfleet.llm.toxicity_features import distinct_terms, features
 from slowfleet.scaling.expressions import one_row_each
@@ -74,7 +75,8 @@ def fit_toxicity(
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    *fold_lexicons, lexicon = _lexicons(spread(examples), base_rate, max_terms)
+    with small_batches(docs.sparkSession):
+        *fold_lexicons, lexicon = _lexicons(spread(examples), base_rate, max_terms)
     folds = [
         examples.where(F.col("fold") == fold).select("fold", "label", features(F.col("text"), others).alias("values"))
         for fold, others in enumerate(fold_lexicons)

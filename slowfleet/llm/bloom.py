@@ -52,8 +52,11 @@ class BloomFilter:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the rows whose key may be in the filter, and those whose key certainly is not."""
-        words = F.broadcast(self.words) if self.fits_broadcast else self.words
-        probed = lookup(rows.withColumn("_word", _word(self.keys, self.size)), words, ["_word"], "left")
+        keyed = rows.withColumn("_word", _word(self.keys, self.size))
+        if self.fits_broadcast:
+            probed = keyed.join(F.broadcast(self.words), "_word", "left")
+        else:
+            probed = lookup(keyed, self.words, ["_word"], "left")
         passes = F.col("_bits").bitwiseAND(_mask(self.keys)).eqNullSafe(_mask(self.keys))
         return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 

@@ -29,7 +29,7 @@ from slowfleet.filesystem import TaskFolder, exists, make_folder
 from slowfleet.llm.batches import binary_values, byte_sizes, flat_bytes, offsets_of, portions, small_batches
 from slowfleet.llm.documents import KEY, key_columns, text_of
 from slowfleet.llm.huffman import CanonicalCode, Encoded, block_counts, code_lengths
-from slowfleet.llm.tokenization import Vocabulary
+from slowfleet.llm.tokenization import Vocabulary, tokenize
 from slowfleet.scaling.python_tasks import ship_with_tasks
 from slowfleet.scaling.running import running, sum_before
 from slowfleet.scaling.staging import spread, stage
@@ -60,7 +60,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds a corpus")
     texts = spread(docs.select(*key_columns(), text_of().alias("text")))
     with small_batches(spark):
-        tokens = stage(vocabulary.tokenize(texts).withColumn("row", F.monotonically_increasing_id()))
+        tokens = stage(tokenize(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
         lengths = code_lengths(_id_counts(tokens, vocabulary.id_type, vocabulary.size), max_code_bits)
     make_folder(spark, folder)
     write = partial(_write_files, folder=TaskFolder(spark, folder), lengths=lengths, file_bytes=file_bytes)

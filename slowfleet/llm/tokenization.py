@@ -9,6 +9,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -51,19 +52,21 @@ class Vocabulary:
         self.id_type = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
         self.wordwise = _encodes_words_alone(json.loads(self.definition))
 
-    def tokenize(self, rows: DataFrame) -> DataFrame:
-        """Replace the last column, a `text` that is never null, by `ids`: the bytes of an array of `id_type`."""
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_TASK)
-        schema = rows.drop("text").schema.add("ids", "binary")
-        return rows.coalesce(min(tasks, np.iinfo(np.int32).max)).mapInArrow(self._tokenize_batches, schema)
-
-    def _tokenize_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if self.wordwise else _TextEncoder)(self.definition, self.id_type)
-        end = np.array(self.end_id, self.id_type).tobytes()
-        for batch in batches:
-            for portion in portions(byte_sizes(batch["text"]), BYTES_PER_STEP):
-                ids = pc.binary_join_element_wise(encoder.encode(batch["text"][portion]), end, b"")
-                yield batch[portion].drop_columns("text").append_column("ids", ids)
+
+def tokenize(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the last column, a `text` that is never null, by `ids`: the bytes of an array of `id_type`."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_TASK)
+    schema = rows.drop("text").schema.add("ids", "binary")
+    return rows.coalesce(min(tasks, np.iinfo(np.int32).max)).mapInArrow(partial(_tokenize_batches, vocabulary), schema)
+
+
+def _tokenize_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = (_WordEncoder if vocabulary.wordwise else _TextEncoder)(vocabulary.definition, vocabulary.id_type)
+    end = np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
+    for batch in batches:
+        for portion in portions(byte_sizes(batch["text"]), BYTES_PER_STEP):
+            ids = pc.binary_join_element_wise(encoder.encode(batch["text"][portion]), end, b"")
+            yield batch[portion].drop_columns("text").append_column("ids", ids)
 
 
 def _encodes_words_alone(definition: dict) -> bool:

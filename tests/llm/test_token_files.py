@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from slowfleet.llm import tokenization
 from slowfleet.llm.huffman import BLOCK_TOKENS, CanonicalCode, Encoded, code_lengths
 from slowfleet.llm.queries import END_ID, TOKENIZER_FILE, encoded_tokens
 from slowfleet.llm.token_files import read_token_files, write_token_files
-from slowfleet.llm.tokenization import Vocabulary
+from slowfleet.llm.tokenization import Vocabulary, tokenize
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -87,6 +88,16 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name):
     assert [row[0] for row in read] == [0, *itertools.accumulate(row[1] for row in read[:-1])]
 
 
+def test_a_full_and_colliding_memory_of_words_gives_the_same_ids(spark, monkeypatch):
+    for name, value in {"MEMORY_SLOTS": 7, "MEMORY_BYTES": 2000, "BYTES_PER_STEP": 300}.items():
+        monkeypatch.setattr(tokenization, name, value)
+    rows = [(doc_id, prose(doc_id % 9, 20)) for doc_id in range(60)]
+    tokens = rows_of(tokenize(documents(spark, rows), Vocabulary(tokenizer_path(), END_ID)))
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    widened = [np.frombuffer(ids, np.uint16).astype("<u4").tobytes() for _, ids in tokens]
+    assert widened == [id_bytes(tokenizer, text) for _, text in rows]
+
+
 def test_an_empty_corpus_can_be_read_but_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Vocabulary(tokenizer_path(), END_ID))
     assert read_token_files(spark, str(tmp_path)).collect() == []

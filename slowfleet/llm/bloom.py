@@ -16,6 +16,8 @@ from slowfleet.scaling.staging import stage
 # Together these give about 1% false positives.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 3
+# With this many, half of all other keys pass, and a filter is no longer worth probing.
+MAX_KEYS_PER_WORD = 32
 # 32 MiB of word numbers and words.
 MAX_BROADCAST_WORDS = 1 << 21
 
@@ -30,9 +32,8 @@ class BloomFilter:
     stored: int
 
     @classmethod
-    def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "BloomFilter":
+    def of_keys(cls, rows: DataFrame, keys: Sequence[str], size: int) -> "BloomFilter":
         """A filter that passes every key of the stored rows."""
-        size = rows.count() // KEYS_PER_WORD + 1
         words = rows.groupBy(_word(keys, size).alias("_word")).agg(F.bit_or(_mask(keys)).alias("_bits"))
         return cls(keys, size, words, stored=size)
 
@@ -64,12 +65,13 @@ class BloomFilter:
 def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table that matches only some of the rows, and keep the others out of the shuffle.
 
-    A table whose filter would be too large to broadcast is joined plainly.
+    The filter never outgrows the limit for broadcasting. A table with too many keys even for that is joined plainly.
     """
-    bloom = BloomFilter.of_keys(table, keys)
-    if not bloom.fits_broadcast:
+    n_keys = table.count()
+    if n_keys > MAX_KEYS_PER_WORD * MAX_BROADCAST_WORDS:
         return lookup(rows, table, keys, how)
-    possible, unmatched = bloom.split(rows)
+    size = min(n_keys // KEYS_PER_WORD + 1, MAX_BROADCAST_WORDS)
+    possible, unmatched = BloomFilter.of_keys(table, keys, size).split(rows)
     joined = lookup(possible, table, keys, how)
     return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 

@@ -65,5 +65,6 @@ def test_filters_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch):
         return rows_of(duplicate_groups(docs)), rows_of(sparse_join(spark.range(100), table, ["id"], "left"))
 
     expected = results()
-    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", 0)
-    assert results() == expected
+    for limit in (1, 0):
+        monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", limit)
+        assert results() == expected

@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,7 @@ from tests.support import SPLIT_EVERYTHING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "4",
@@ -17,7 +17,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python tasks can't import the package, just as on a cluster's executors.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

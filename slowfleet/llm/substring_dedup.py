@@ -60,8 +60,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, crowded_by
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(*key_columns(), text_of().cast("binary").alias("data"), F.lit(1).cast("bigint").alias("copies"))
     anchor_lengths = sorted({min_bytes // 3 + 1, min_bytes - min_bytes // 12, min_bytes})
-    ranges = _repeated_ranges(spread(texts), min_bytes, anchor_lengths, crowded_bytes)
-    rows = sparse_join(packed(docs), stage(_maximal_spans(ranges)), KEY, "left")
+    repeats = stage(_repeated_spans(spread(texts), min_bytes, anchor_lengths, crowded_bytes))
+    rows = sparse_join(packed(docs), repeats, KEY, "left")
 
     data = text_of("row.text").cast("binary")
     spans = F.coalesce("spans", F.array())
@@ -71,8 +71,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, crowded_by
     return unpacked(rows, n_bytes=n_bytes, removed_spans=spans, kept_bytes=kept, kept_text=kept_text)
 
 
-def _repeated_ranges(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:
-    """From texts (*KEY, data, copies), return byte ranges (*KEY, start, end) that cover the repeated windows."""
+def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:
+    """From texts (*KEY, data, copies), return (*KEY, spans) with the maximal byte spans of repeated windows."""
     anchor_length, *longer_anchors = anchor_lengths
     passages = stage(_shared_passages(texts, length, anchor_length, crowded_bytes if longer_anchors else None))
     distinct = passages.groupBy(*PASSAGE, "home", "data").agg(F.sum("copies").alias("copies"))
@@ -85,9 +85,10 @@ def _repeated_ranges(texts: DataFrame, length: int, anchor_lengths: Sequence[int
     )
     if longer_anchors and passages.where("home IS NULL").count():
         crowded = stage(as_texts.where("home IS NULL").drop("home"))
-        ranges = ranges.unionByName(_repeated_ranges(crowded, length, longer_anchors, crowded_bytes))
-    in_passages = ranges.withColumnsRenamed(dict(zip(KEY, PASSAGE)))
-    return lookup(passages, in_passages, PASSAGE).selectExpr(*KEY, "offset + start AS start", "offset + end AS end")
+        in_crowded = _repeated_spans(crowded, length, longer_anchors, crowded_bytes)
+        ranges = ranges.unionByName(in_crowded.select(*KEY, F.inline("spans")))
+    placed = lookup(passages, ranges.withColumnsRenamed(dict(zip(KEY, PASSAGE))), PASSAGE)
+    return _maximal_spans(placed.selectExpr(*KEY, "offset + start AS start", "offset + end AS end"))
 
 
 def _shared_passages(texts: DataFrame, length: int, anchor_length: int, crowded_bytes: int | None) -> DataFrame:

@@ -19,7 +19,7 @@ from slowfleet.llm.bloom import sparse_join
 from slowfleet.llm.documents import KEY, key_columns, packed, text_of, unpacked
 from slowfleet.llm.templates import NAME, PLACEHOLDERS, with_template
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.staging import stage
+from slowfleet.scaling.staging import spread, stage
 
 ITEM = ["item_id", "item_hash", "item_words"]
 
@@ -48,7 +48,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     """
     item_windows = stage(_item_windows(benchmark, rules))
     widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window_words]
-    hits = sparse_join(_document_windows(docs, widths), item_windows, ["window"])
+    hits = sparse_join(_document_windows(spread(docs), widths), item_windows, ["window"])
     covered = F.expr("sequence(item_start, item_start + width - 1)")
     verbatim = F.expr("slice(found, 1, width) = expected")
     bindings = F.expr("transform(slots, slot -> struct(slot.kind, expected[slot.at] AS old, found[slot.at] AS new))")

@@ -6,13 +6,17 @@ document. An alignment counts only if its bindings are consistent: a value that
 replaced by one and the same value, and two people don't become one. Windows that match word for
 word, whatever their case and punctuation, always count.
 
+A preamble may stand in thousands of items and in a third of all documents. The windows of a
+document that occur in the benchmark at all are therefore taken as its excerpt, and each distinct
+excerpt is aligned with the items once, however many documents hold it and wherever they do.
+
 A null or empty text, in either table, matches nothing. Repeated rows get the same result, and
 null or repeated ids do not mix the matches of different texts.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowfleet.llm.bloom import sparse_join
@@ -22,6 +26,8 @@ from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.staging import spread, stage
 
 ITEM = ["item_id", "item_hash", "item_words"]
+# Two 64-bit hashes, since one would collide among the excerpts of a large corpus.
+EXCERPT = ["excerpt_a", "excerpt_b"]
 
 
 @dataclass(frozen=True)
@@ -46,24 +52,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
     `benchmark` has the columns `item_id` and `text`.
     """
-    item_windows = stage(_item_windows(benchmark, rules))
-    widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window_words]
-    hits = sparse_join(_document_windows(spread(docs), widths), item_windows, ["window"])
-    covered = F.expr("sequence(item_start, item_start + width - 1)")
-    verbatim = F.expr("slice(found, 1, width) = expected")
-    bindings = F.expr("transform(slots, slot -> struct(slot.kind, expected[slot.at] AS old, found[slot.at] AS new))")
-    alignments = hits.groupBy(*KEY, *ITEM, (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        _union(covered).alias("covered"),
-        _union(F.when(verbatim, covered)).alias("verbatim"),
-        _union(bindings).alias("bindings"),
-    )
-    accepted = F.when(_consistent(F.col("bindings")), F.col("covered")).otherwise(F.col("verbatim"))
-    return (
-        alignments.groupBy(*KEY, *ITEM)
-        .agg(F.size(_union(accepted)).alias("matched_words"), F.size(_union(F.col("verbatim"))).alias("verbatim_words"))
-        .where(F.col("matched_words") >= F.least(F.lit(rules.enough_words), rules.enough_share * F.col("item_words")))
-        .drop("item_hash")
-    )
+    holders, matches = _match_excerpts(docs, benchmark, rules)
+    return lookup(holders, matches, EXCERPT).drop(*EXCERPT)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -71,13 +61,12 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
 
     The last three describe the item of which the document holds the most words, the largest id on a tie.
     """
+    holders, matches = _match_excerpts(docs, benchmark, rules)
     changed = (F.col("matched_words") > F.col("verbatim_words")).alias("changed")
-    found = (
-        benchmark_matches(docs, benchmark, rules)
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("n_items"), F.max(F.struct("matched_words", "item_id", changed)).alias("best"))
+    found = matches.groupBy(*EXCERPT).agg(
+        F.count("*").alias("n_items"), F.max(F.struct("matched_words", "item_id", changed)).alias("best")
     )
-    return lookup(docs.select(*key_columns()), found, KEY, "left").selectExpr(
+    return lookup(docs.select(*key_columns()), lookup(holders, found, EXCERPT), KEY, "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -89,10 +78,51 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Return the documents that hold no benchmark item, with all their columns."""
-    contaminated = stage(benchmark_matches(docs, benchmark, rules).select(*KEY))
+    holders, matches = _match_excerpts(docs, benchmark, rules)
+    contaminated = stage(lookup(holders, matches.select(*EXCERPT).distinct(), EXCERPT).select(*KEY))
     return unpacked(sparse_join(packed(docs), contaminated, KEY, "left_anti"))
 
 
+def _match_excerpts(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
+    """Return the documents (*KEY, *EXCERPT) that have an excerpt, and the items that each distinct excerpt holds."""
+    item_windows = stage(_item_windows(benchmark, rules))
+    widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window_words]
+    known = item_windows.groupBy("window").agg(F.max("width").alias("width"))
+    windows = stage(_with_excerpt(sparse_join(_document_windows(spread(docs), widths), known, ["window"])))
+    holders = windows.where("start = 0").select(*KEY, *EXCERPT).distinct()
+    return holders, _held_items(lookup(windows.drop(*KEY).distinct(), item_windows, ["window"]), rules)
+
+
+def _with_excerpt(windows: DataFrame) -> DataFrame:
+    """Count the `start` of a document's windows from its first, and give them all the hashes of the whole set."""
+    document = Window.partitionBy(*KEY)
+    hashes = {name: F.bit_xor(F.xxhash64(F.lit(name), "start", "window", "found")).over(document) for name in EXCERPT}
+    return (
+        windows.select(*KEY, "start", "window", F.expr("slice(found, 1, width) AS found"))
+        .distinct()
+        .withColumn("start", F.col("start") - F.min("start").over(document))
+        .withColumns(hashes)
+    )
+
+
+def _held_items(hits: DataFrame, rules: MatchRules) -> DataFrame:
+    """From pairs of matching windows, return the items of which an excerpt's alignments cover enough."""
+    covered = F.expr("sequence(item_start, item_start + width - 1)")
+    bindings = F.expr("transform(slots, slot -> struct(slot.kind, expected[slot.at] AS old, found[slot.at] AS new))")
+    alignments = hits.groupBy(*EXCERPT, *ITEM, (F.col("start") - F.col("item_start")).alias("shift")).agg(
+        _union(covered).alias("covered"),
+        _union(F.when(F.col("found") == F.col("expected"), covered)).alias("verbatim"),
+        _union(bindings).alias("bindings"),
+    )
+    accepted = F.when(_consistent(F.col("bindings")), F.col("covered")).otherwise(F.col("verbatim"))
+    return (
+        alignments.groupBy(*EXCERPT, *ITEM)
+        .agg(F.size(_union(accepted)).alias("matched_words"), F.size(_union(F.col("verbatim"))).alias("verbatim_words"))
+        .where(F.col("matched_words") >= F.least(F.lit(rules.enough_words), rules.enough_share * F.col("item_words")))
+        .drop("item_hash")
+    )
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Each window of each item with its `expected` words and `slots`, under the hashes of its words and template."""
     texts = benchmark.select("item_id", text_of().alias("text")).distinct()

@@ -3,7 +3,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from slowfleet.llm.decontamination import contamination_report, drop_contaminated
+from slowfleet.llm import decontamination
+from slowfleet.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from slowfleet.llm.queries import benchmark_contamination
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -64,6 +65,30 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_preamble_of_many_items_and_documents_is_aligned_once(spark, monkeypatch):
+    preamble, n_items, n_windows = prose(700, 15), 40, 8
+    items = [(item_id, f"{preamble} question {prose(800 + item_id, 20)}") for item_id in range(n_items)]
+    rows = [(doc_id, f"{prose(doc_id, doc_id % 7)} {preamble} {prose(1000 + doc_id, 5)}") for doc_id in range(300)]
+    held_items, pairs = decontamination._held_items, []
+
+    def counting(hits, rules):
+        pairs.append(hits.count())
+        return held_items(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_held_items", counting)
+    result = contamination_report(documents(spark, rows), frame(spark, BENCHMARK, items))
+    assert rows_of(result, "doc_id", "n_items", "matched_words") == [(doc_id, n_items, 15) for doc_id, _ in rows]
+    assert pairs == [n_items * n_windows]
+
+
+def test_documents_with_one_template_keep_their_own_matches(spark):
+    changed, inconsistent = CASES["other values"][0], CASES["one name becomes two"][0]
+    rows = [(1, ORIGINAL), (2, f"see {ORIGINAL}"), (3, changed), (4, inconsistent), (5, f"{ORIGINAL} {ITEMS[1][1]}")]
+    matches = benchmark_matches(documents(spark, rows), frame(spark, BENCHMARK, ITEMS))
+    expected = [(1, 1, 26, 26), (2, 1, 26, 26), (3, 1, 26, 0), (5, 1, 26, 26), (5, 2, 5, 5)]
+    assert rows_of(matches, "doc_id", "item_id", "matched_words", "verbatim_words") == expected
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).collect() == []
     assert not contamination_report(documents(spark, [(1, ORIGINAL)]), frame(spark, BENCHMARK, [])).first().contaminated

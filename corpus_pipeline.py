@@ -15,8 +15,8 @@ from slowfleet.scaling.staging import stage
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
-    return toxicity_model(docs, sf_dir).drop_toxic(docs)
+    """Drop the documents that are more likely toxic than not. They need not be those that the labels describe."""
+    return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def repeated_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the `held_out` fifth."""
     docs = corpus_table(spark, corpus_dir, "documents")
-    scored = toxicity_model(docs, corpus_dir).score(docs.select("doc_id", "text"))
+    scored = toxicity_model(spark, corpus_dir).score(docs.select("doc_id", "text"))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -90,9 +90,10 @@ def encoded_tokens(spark: SparkSession, corpus_dir: str, output_dir: str | None
     return write_and_verify_tokens(corpus_table(spark, corpus_dir, "documents"), output_dir)
 
 
-def toxicity_model(docs: DataFrame, corpus_dir: str) -> ToxicityModel:
-    """Fit a model to the folder's labels, apart from those that are held out for measuring it."""
-    return fit_toxicity(docs, corpus_table(docs.sparkSession, corpus_dir, "labels").where(~_held_out()))
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
+    """Fit a model to the folder's labelled documents, apart from those that are held out for measuring it."""
+    docs, labels = (corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~_held_out()))
 
 
 def write_and_verify_tokens(

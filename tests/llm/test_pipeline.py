@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from slowfleet.llm.token_files import read_token_files
 from slowfleet.scaling.staging import stage
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tests.support import arrow_table, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, source string, score string, copy_no string, row string"
@@ -17,10 +17,14 @@ def write_corpus(folder, texts: dict, labels: list, items: list) -> str:
     return str(folder)
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
-    # Every fifth text ends in a made-up insult.
+def labelled_texts() -> tuple[dict, list]:
+    """Every fifth text ends in a made-up insult."""
     texts = {doc_id: prose(doc_id, 60) + " you idiot" * (doc_id % 5 == 0) for doc_id in range(100)}
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts]
+    return texts, [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts]
+
+
+def test_each_stage_takes_effect(spark, tmp_path):
+    texts, labels = labelled_texts()
     item, long = prose(500, 20), prose(501, 20_000)
     texts |= {101: long, 102: f"{long} more", 103: f"{prose(502, 40)} {item}", 104: None, 106: "", None: prose(503, 60)}
     folder = write_corpus(tmp_path, texts, labels, [(1, item)])
@@ -37,6 +41,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
 
+def test_toxicity_stage_filters_a_delivery_that_reuses_labelled_ids(spark, tmp_path):
+    folder = write_corpus(tmp_path, *labelled_texts(), [])
+    delivery = documents(spark, [(5, prose(600, 60)), (10, prose(601, 60)), (999, f"{prose(602, 60)} you idiot")])
+    assert rows_of(corpus_pipeline.filter_toxicity(spark, delivery, folder), "doc_id") == [(5,), (10,)]
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, [], []), str(tmp_path / "tokens")).collect() == []
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []

@@ -87,7 +87,7 @@ def _match_excerpts(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) ->
     """Return the documents (*KEY, *EXCERPT) that have an excerpt, and the items that each distinct excerpt holds."""
     item_windows = stage(_item_windows(benchmark, rules))
     widths = [row.width for row in item_windows.select("width").distinct().collect()] or [rules.window_words]
-    known = item_windows.groupBy("window").agg(F.max("width").alias("width"))
+    known = stage(item_windows.groupBy("window").agg(F.max("width").alias("width")))
     windows = stage(_with_excerpt(sparse_join(_document_windows(spread(docs), widths), known, ["window"])))
     holders = windows.where("start = 0").select(*KEY, *EXCERPT).distinct()
     return holders, _held_items(lookup(windows.drop(*KEY).distinct(), item_windows, ["window"]), rules)

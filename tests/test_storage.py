@@ -5,8 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from slowfleet.filesystem import TaskFolder, require_private
+from slowfleet.scaling.groups import MAX_GROUP_ROWS
+from slowfleet.session import session_settings
 from slowfleet.sinks import publication as publication_module
 from slowfleet.sinks import store as store_module
+from slowfleet.sinks import text_files
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import Change, Store, Table
 from slowfleet.sinks.text_files import file_records, stored_name
@@ -105,6 +108,30 @@ def test_a_repeated_exchange_keeps_the_new_files(spark, tmp_path, monkeypatch, o
     assert "c/old.txt" in published_texts(tmp_path / "history")
 
 
+def test_only_large_collections_are_renamed_file_by_file(spark, tmp_path, monkeypatch):
+    write_file = text_files._write_file
+
+    def write_marked(folder, work, key, records):
+        return write_file(folder, work, key, ((position, f"{text} by itself") for position, text in records))
+
+    monkeypatch.setattr(text_files, "_write_file", write_marked)
+    files = [(collection, name, name) for collection, names in ((1, "ab"), (2, "abc")) for name in names]
+    with session_settings(spark, {MAX_GROUP_ROWS: 80}):
+        publish(Publication(spark, tmp_path / "out"), files, [1, 2])
+    assert published_texts(tmp_path / "out/collection_id=1") == {"a": "a", "b": "b"}
+    assert published_texts(tmp_path / "out/collection_id=2") == {name: f"{name} by itself" for name in "abc"}
+
+
+@pytest.mark.parametrize("object_stores", [(), ("local",)], ids=["by renaming", "in place"])
+def test_a_repeated_task_leaves_the_same_folder(spark, tmp_path, monkeypatch, object_stores):
+    monkeypatch.setattr(text_files, "OBJECT_STORES", object_stores)
+    lines = frame(spark, "collection_id bigint, line string", [(1, "größe\n"), (1, "a\n")])
+    written = text_files.write_new_folders(file_records(lines, "list.txt", F.col("line")), str(tmp_path))
+    for _ in range(2):
+        assert rows_of(written, "path", "record_count") == [("collection_id=1/list/part-00000000.txt", 2)]
+        assert published_texts(tmp_path / "collection_id=1") == {"list/part-00000000.txt": "a\ngröße\n"}
+
+
 def test_a_list_has_one_layout_at_every_size(spark, tmp_path):
     lines = spark.range(100_060).selectExpr("if(id < 10, 1L, 2L) AS collection_id", "id", r"id || '\n' AS line")
     publication = Publication(spark, tmp_path / "out")

@@ -71,6 +71,13 @@ def test_stored_results_hold_a_fingerprint_once_per_shape_not_per_event(spark, d
     assert max(counts) == shapes
 
 
+def test_packages_split_table_names_once_per_shape_not_per_statement(spark, data_dir, staged, capsys):
+    QUERIES["publish_collection"](spark, data_dir / "sf0.001")
+    (statements,) = [rows for rows in staged if "is_event" in rows.columns]
+    statements.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_large_dictionaries_are_routed_over_one_shuffle_of_the_plans(spark, data_dir):
     with session_settings(spark, {MAX_GROUP_ROWS: 50, SMALL_INPUT_BYTES: 0}):
         masked = sanitize(Exports(spark, data_dir / "sf0.001").table("plan_files"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from slowfleet.operators.predicates import with_comparisons
 from slowfleet.operators.statement_tokens import ITEM, TOP_BLOCK, is_one_of, placed_tokens
-from slowfleet.scaling.staging import materialize
+from slowfleet.scaling.staging import materialize, tasks_for_text
 
+# A task holds its tokens once for each of about ten sorts, in some hundred times the bytes of their text.
+TASK_TEXT_BYTES = 512 * 1024
 SCOPE = ["text_id", "scope"]
 MENTION = ["text_id", "mention_no", "usage", "detail", "predicate", "operand"]
 COLUMN_NAME = [
@@ -29,7 +31,9 @@ def column_mentions(texts: DataFrame) -> DataFrame:
     the statement's result column. It is `compare` where columns meet and only their tables can tell
     a join from a filter.
     """
-    tokens = materialize(placed_tokens(texts))
+    texts = materialize(texts)
+    tasks = tasks_for_text(texts, "text", TASK_TEXT_BYTES)
+    tokens = materialize(placed_tokens(texts.repartition(tasks, "text_id"))).repartition(tasks, "text_id")
     subqueries = tokens.where("inner_block IS NOT NULL AND clause NOT IN ('from', 'with')").selectExpr(
         "text_id", "inner_block AS block", "scope AS outer_scope", "previous = 'in' AS is_value_list"
     )

@@ -1,6 +1,6 @@
 """Statements as rows of tokens, each placed in its subquery, clause and list item by window functions.
 
-Every window lies within one statement, so the tokens are shuffled once and no group outgrows a text.
+Every window lies within one statement, so texts partitioned by id need no shuffle and no group outgrows a text.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

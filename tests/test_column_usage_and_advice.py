@@ -2,11 +2,13 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from slowfleet.functions.index_search import TOLERANCE, Demand, best_index
 from slowfleet.operators.column_mentions import column_mentions
 from slowfleet.operators.column_usage import resolve_columns
 from slowfleet.plans.schemas import index_advice
+from slowfleet.scaling.staging import materialize
 from tests.support import event, frame, rows_of, run, shape_id, write_exports
 
 
@@ -175,6 +177,17 @@ def advice(spark, tmp_path_factory):
     return proposals
 
 
+def test_more_text_makes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    stored = []
+    module = "slowfleet.operators.column_mentions"
+    monkeypatch.setattr(f"{module}.materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    texts = spark.range(4000).selectExpr("id AS text_id", "'SELECT a FROM t WHERE b' || repeat('b', 1000) AS text")
+    assert column_mentions(texts).count() == 8000
+    (tokens,) = [rows for rows in stored if "token" in rows.columns]
+    texts_per_task = tokens.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_distinct("text_id"))
+    assert max(count for _, count in texts_per_task.collect()) < 650
+
+
 def test_advice_ranks_missing_indexes_by_what_each_adds(advice):
     assert advice["mixed"] == [
         (

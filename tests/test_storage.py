@@ -75,6 +75,18 @@ def test_batches_read_and_merge_only_their_own_partitions(spark, tmp_path, monke
     assert len(list(tmp_path.glob("log/*/part=8"))) == 1
 
 
+def test_the_tasks_that_list_a_table_do_not_grow_with_its_partitions(spark, tmp_path):
+    store, context = Store(spark, tmp_path), spark.sparkContext
+    store.commit(Change(CURRENT, frame(spark, PAIRS, [(key * 1024, key) for key in range(40)])))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    rows = store.read(CURRENT)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 40
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [context.defaultParallelism]
+
+
 def test_publishing_again_replaces_only_the_covered_collections(spark, tmp_path, stop_before_commit):
     shared = tmp_path / "shared"
     publication = Publication(spark, shared)

@@ -21,11 +21,13 @@ from slowfleet.operators.history import RUN
 from slowfleet.operators.indexes import list_indexes
 from slowfleet.operators.plan_analysis import by_shape, is_full_scan
 from slowfleet.operators.tables import quoted_table
+from slowfleet.scaling.expressions import computed_once
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.python_tasks import stream_groups
 from slowfleet.scaling.staging import materialize
 
 SERVER_TABLE = ["server_name", "db", "table_name"]
+DEMAND = ["equal", "factors", "ranged", "table_rows", "baseline", "saved"]
 UNKNOWN_DISTINCT_COUNT = 10
 # A text or blob column can be indexed only by a prefix. This length fits every version's limit on keys.
 PREFIX_LENGTH = 191
@@ -48,8 +50,11 @@ def propose_indexes(
     tables = materialize(_current_tables(definitions, runs))
     timed = unique_events(events, "query_id", variant(), "query_time_us")
     totals = timed.groupBy(*VARIANT).agg(F.expr("sum(double(query_time_us)) AS time_us"))
-    load = materialize(with_server_name(totals, runs))
-    demands = _demands(columns_by_variant(events, definitions).join(load, VARIANT), tables, column_stats, sizes)
+    load = with_server_name(totals, runs.select("collection_id", "server_name").distinct())
+    # A number stands for the variant from here on, since its hashes don't compress.
+    load = materialize(load.withColumn("statement_no", F.monotonically_increasing_id()))
+    conditions = _conditions(columns_by_variant(events, definitions)).join(load, VARIANT)
+    demands = _demands(conditions, tables, _statistics(column_stats, sizes))
 
     proposals = []
     for rank in range(1, per_server + 1):
@@ -94,42 +99,74 @@ def _current_tables(definitions: DataFrame, runs: DataFrame) -> DataFrame:
     return latest.join(indexes, TABLE, "left").select(*SERVER_TABLE, columns, "indexes")
 
 
-def _demands(uses: DataFrame, tables: DataFrame, column_stats: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Return what each variant of a statement asks of each of its tables, with the fields of `index_search.Demand`."""
-    compared = uses.where("usage IN ('filter', 'join') AND comparison IN ('equality', 'range')")
-    current_name = "get(filter(columns.column_name, name -> lower(name) = lower(column_name)), 0)"
-    known = lookup(compared, tables, SERVER_TABLE).selectExpr(
-        "* EXCEPT (column_name, columns)",
-        f"if(verified, column_name, {current_name}) AS column_name",
-        f"lower({current_name}) AS key",
-    )
-    counted = column_stats.where("distinct_count > 0").select(*TABLE, "column_name", "distinct_count").distinct()
-    factor = f"double(coalesce(distinct_count, {UNKNOWN_DISTINCT_COUNT})) AS factor"
-    conditions = (
-        lookup(known, counted, [*TABLE, "column_name"], "left")
-        .groupBy(*VARIANT, *SERVER_TABLE, "time_us", "indexes")
+def _conditions(uses: DataFrame) -> DataFrame:
+    """Return one row per variant and table, with the columns of its `equalities` and the keys of its `ranges`."""
+    counted = "filter(uses, one -> one.usage = counted_usage AND one.comparison = '{}')"
+    return (
+        uses.where("usage IN ('filter', 'join') AND comparison IN ('equality', 'range')")
+        .groupBy(*VARIANT, "db", "table_name")
         .agg(
-            F.expr(f"sort_array(collect_set(struct(key, usage, comparison, {factor}))) AS conditions"),
+            F.expr("collect_list(struct(column_name, verified, usage, comparison)) AS uses"),
             # A table with filters of its own leads a join; one without is looked up by its join columns.
             F.expr("if(bool_or(usage = 'filter'), 'filter', 'join') AS counted_usage"),
         )
+        .selectExpr(
+            "* EXCEPT (uses, counted_usage)",
+            f"transform({counted.format('equality')}, one -> (one.column_name, one.verified)) AS equalities",
+            f"transform({counted.format('range')}, one -> lower(one.column_name)) AS ranges",
+        )
     )
-    row_counts = column_stats.selectExpr(*TABLE, "row_count AS table_rows").unionByName(sizes).where("table_rows > 0")
-    usable = "filter(conditions, one -> one.key IS NOT NULL AND one.usage = counted_usage AND one.comparison = '{}')"
+
+
+def _statistics(column_stats: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Return one row per collection and table, with the known `counts` of distinct values and `table_rows`."""
     return (
-        lookup(conditions, row_counts.groupBy(*TABLE).agg(F.max("table_rows").alias("table_rows")), TABLE, "left")
+        column_stats.withColumnRenamed("row_count", "table_rows")
+        .unionByName(sizes, allowMissingColumns=True)
+        .groupBy(*TABLE)
+        .agg(
+            F.expr("collect_set((column_name, distinct_count)) FILTER (WHERE distinct_count > 0) AS counts"),
+            F.expr("max(table_rows) FILTER (WHERE table_rows > 0) AS table_rows"),
+        )
+    )
+
+
+def _demands(conditions: DataFrame, tables: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Return what each statement asks of each of its tables, with the fields of `index_search.Demand`.
+
+    A demand that no index could serve better than an existing one adds to no saving, and is left out.
+    """
+    compared = "filter(counts, one -> exists(equalities.column_name, name -> lower(name) = lower(one.column_name)))"
+    counted = lookup(conditions, statistics, TABLE, "left").withColumn("counts", F.expr(compared))
+    names = tables.selectExpr(*SERVER_TABLE, "columns.column_name AS column_names", "indexes")
+    product = "aggregate(factors, 1d, (so_far, factor) -> so_far * factor)"
+    demands = (
+        lookup(counted, names, SERVER_TABLE)
+        .withColumn("narrowing", F.sort_array(F.array_distinct(F.flatten(F.transform("equalities", _narrowing)))))
         .withColumns(
             {
-                "equal": F.expr(usable.format("equality"))["key"],
-                "factors": F.expr(usable.format("equality"))["factor"],
-                "ranged": F.expr(usable.format("range"))["key"],
+                "equal": F.col("narrowing.key"),
+                "factors": F.col("narrowing.factor"),
+                "ranged": F.sort_array(F.array_intersect("ranges", F.transform("column_names", F.lower))),
                 "table_rows": F.coalesce(F.col("table_rows").cast("double"), F.lit(float("inf"))),
                 "saved": F.lit(0.0),
             }
         )
-        .withColumn("baseline", F.greatest(F.array_max(F.transform("indexes", _factor)), F.lit(1.0)))
-        .drop("conditions", "counted_usage", "indexes")
+        .withColumn("baseline", computed_once(F.greatest(F.array_max(F.transform("indexes", _factor)), F.lit(1.0))))
+        .select("statement_no", *SERVER_TABLE, *DEMAND, "time_us")
     )
+    return demands.where(f"baseline < least({product} * if(size(ranged) > 0, {RANGE_FACTOR}, 1), table_rows)")
+
+
+def _narrowing(equality: Column) -> Column:
+    """An array with the (key, factor) of an equality's column, which is empty if the table no longer has it."""
+    key = F.lower(equality["column_name"])
+    current_name = F.get(F.filter("column_names", lambda name: F.lower(name) == key), 0)
+    counted_name = F.when(equality["verified"], equality["column_name"]).otherwise(current_name)
+    known = F.filter("counts", lambda one: one["column_name"] == counted_name)["distinct_count"]
+    counts = F.when(F.size(known) > 0, known).otherwise(F.lit([UNKNOWN_DISTINCT_COUNT]))
+    factors = F.transform(counts, lambda count: F.struct(key.alias("key"), count.cast("double").alias("factor")))
+    return F.filter(factors, lambda _: current_name.isNotNull())
 
 
 def _factor(index: Column) -> Column:
@@ -147,11 +184,10 @@ def _factor(index: Column) -> Column:
 
 def _best_per_server(demands: DataFrame) -> DataFrame:
     """Search each table's distinct demands, each standing for all statements that make it, and keep the best table."""
-    fields = ["equal", "factors", "ranged", "table_rows", "baseline", "saved"]
-    distinct = demands.groupBy(*SERVER_TABLE, *fields).agg(F.sum("time_us").alias("time_us"))
+    distinct = demands.groupBy(*SERVER_TABLE, *DEMAND).agg(F.sum("time_us").alias("time_us"))
     schema = "server_name string, db string, table_name string, chosen array<string>, saving_us double"
     return (
-        stream_groups(distinct, SERVER_TABLE, fields, best_index, schema)
+        stream_groups(distinct, SERVER_TABLE, DEMAND, best_index, schema)
         .where("saving_us >= 1")
         .groupBy("server_name")
         .agg(F.expr("min_by((db, table_name, chosen, saving_us), (-saving_us, db, table_name)) AS best"))
@@ -162,8 +198,9 @@ def _best_per_server(demands: DataFrame) -> DataFrame:
 def _after_adding(demands: DataFrame, chosen: DataFrame) -> DataFrame:
     """Raise the share `saved` of the statements that the chosen indexes serve, on all of their tables."""
     share = 1 - F.col("baseline") / _factor(F.col("chosen"))
-    served = lookup(demands, chosen, SERVER_TABLE).select(*VARIANT, share.alias("share"))
-    return demands.join(served, VARIANT, "left").withColumn("saved", F.greatest("saved", "share")).drop("share")
+    served = lookup(demands, chosen, SERVER_TABLE).select("statement_no", share.alias("share"))
+    shared = demands.join(served, "statement_no", "left")
+    return shared.withColumn("saved", F.greatest("saved", "share")).drop("share")
 
 
 def _add_index_command(columns: Column) -> Column:

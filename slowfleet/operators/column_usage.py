@@ -9,11 +9,13 @@ from slowfleet.operators.column_mentions import column_mentions
 from slowfleet.operators.events import SHAPE, TABLE, touched_tables, valid_events
 from slowfleet.scaling.graphs import shortest_reach
 from slowfleet.scaling.joins import lookup
-from slowfleet.scaling.staging import materialize, spread
+from slowfleet.scaling.staging import materialize, spread, stage, tasks_for_text
 
 TEXT_ID = "unhex(md5(text)) AS text_id"
 VARIANT = [*SHAPE, "variant"]
 USE = ["db", "table_name", "column_name", "usage", "comparison"]
+# The text of the statements whose columns one task resolves.
+TASK_STATEMENT_BYTES = 8 * 1024 * 1024
 
 _LIKE = r"""(?i)(?<!\w)like(?=\s*+['"]{})"""
 
@@ -30,8 +32,8 @@ def resolve_columns(events: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def columns_by_variant(events: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Return the same as `resolve_columns` for each `variant` of a shape."""
-    return _merged(_uses(events, definitions), VARIANT)
+    """Return the same as `resolve_columns` for each `variant` of a shape, partitioned by `VARIANT`."""
+    return _merged(_uses(events, definitions).repartition(*VARIANT), VARIANT)
 
 
 def variant() -> Column:
@@ -62,17 +64,19 @@ def _uses(events: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     described_views = lookup(views.drop("columns"), view_columns, ["text_id"], "left")
     catalog = defined.where("NOT in_view").unionByName(described_views).drop("text", "text_id")
-    named_views = views.selectExpr("collection_id", "db", "(db, table_name) AS view", "text_id")
-    lineage = _view_lineage(lookup(named_views, outputs, ["text_id"]), catalog)
 
     used = lookup(statements.drop("text"), mentions.where("usage != 'output'"), ["text_id"])
-    owned = _joins_or_filters(_nearest_owners(used, ["query_id", "variant"], catalog))
-    return (
-        lookup(owned, lineage, [*TABLE, "column_key"], "left")
-        .where("in_view IS NOT TRUE OR base IS NOT NULL")
-        .withColumn("stored", F.coalesce("base", "owner"))
-        .selectExpr(*VARIANT, "stored.*", "usage", "detail AS comparison", "mention_no", "base IS NOT NULL AS via_view")
-    )
+    # All windows lie within one statement, so they share this shuffle.
+    tasks = tasks_for_text(statements, "text", TASK_STATEMENT_BYTES)
+    candidates = _with_declared(used, catalog).repartition(tasks, *VARIANT)
+    owned = _joins_or_filters(_nearest_owners(candidates, ["query_id", "variant"]))
+    use = [*VARIANT, "usage", "comparison", "mention_no"]
+    owned = stage(owned.withColumnRenamed("detail", "comparison").select(*use, "column_key", "owner.*"))
+
+    of_views = owned.where("in_view")
+    lineage = _view_lineage(_needed_outputs(of_views, views, outputs), catalog)
+    followed = lookup(of_views, lineage, [*TABLE, "column_key"]).selectExpr(*use, "base.*", "true AS via_view")
+    return owned.where("NOT in_view").drop("column_key").withColumn("via_view", F.lit(False)).unionByName(followed)
 
 
 def _joins_or_filters(owned: DataFrame) -> DataFrame:
@@ -123,11 +127,15 @@ def _described(definitions: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_owners(mentions: DataFrame, statement: list[str], catalog: DataFrame) -> DataFrame:
-    """Keep, of each mention's candidate tables, the nearest that have the column, or else the only undefined one."""
-    checked = lookup(mentions.withColumn("db", F.coalesce("named_db", "db")), catalog, TABLE, "left").selectExpr(
+def _with_declared(mentions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to each mention's candidate tables the column as `declared` there, and `in_view`, null if undefined."""
+    return lookup(mentions.withColumn("db", F.coalesce("named_db", "db")), catalog, TABLE, "left").selectExpr(
         "* EXCEPT (columns)", "get(filter(columns, one -> lower(one.column_name) = column_key), 0) AS declared"
     )
+
+
+def _nearest_owners(checked: DataFrame, statement: list[str]) -> DataFrame:
+    """Keep, of each mention's candidate tables, the nearest that have the column, or else the only undefined one."""
     # A window holds the tables in scope of one name in one statement.
     mention = Window.partitionBy("collection_id", *statement, "mention_no", "usage")
     owner = """struct(db, table_name, coalesce(declared.column_name, column_key) AS column_name, declared.column_type,
@@ -144,9 +152,26 @@ def _nearest_owners(mentions: DataFrame, statement: list[str], catalog: DataFram
     )
 
 
+def _needed_outputs(uses: DataFrame, views: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Return the outputs that a use can lead to: those it names, and all of a view that another view reads."""
+    views = views.selectExpr(*TABLE, "(db, table_name) AS view", "text_id")
+    read_by_text = outputs.selectExpr("text_id", "named_db", "table_name AS read_name").distinct()
+    read_by_views = lookup(views, read_by_text, ["text_id"]).selectExpr(
+        "collection_id", "coalesce(named_db, db)", "read_name", "NULL", "true"
+    )
+    wanted = (
+        uses.selectExpr(*TABLE, "column_key", "false AS is_nested")
+        .unionAll(read_by_views)
+        .groupBy(*TABLE)
+        .agg(F.collect_set("column_key").alias("named"), F.bool_or("is_nested").alias("is_nested"))
+    )
+    needed = lookup(lookup(views, wanted, TABLE).drop("table_name"), outputs, ["text_id"])
+    return needed.where("is_nested OR array_contains(named, detail)")
+
+
 def _view_lineage(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Map each view column to the stored columns behind it (`base`), through nested views of any depth."""
-    edges = _nearest_owners(outputs, ["view"], catalog).selectExpr(
+    edges = _nearest_owners(_with_declared(outputs, catalog), ["view"]).selectExpr(
         "collection_id",
         "struct(view.*, detail AS column_name, string(NULL) AS column_type, true AS in_view) AS source",
         "owner AS target",

@@ -214,6 +214,24 @@ def test_advice_proposes_only_indexes_that_a_condition_can_use(advice, condition
     assert [" ".join(columns) for columns, *_ in advice[condition]] == [*filter(None, [CONDITIONS[condition][1]])]
 
 
+def test_advice_carries_on_only_the_view_columns_and_demands_that_matter(spark, tmp_path, monkeypatch):
+    stored = []
+    for module in ("slowfleet.operators.advice", "slowfleet.scaling.graphs"):
+        monkeypatch.setattr(f"{module}.materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    input_dir = write_exports(
+        tmp_path,
+        collection_runs=[run(1)],
+        slow_events=[event(1, "SELECT 1 FROM orders WHERE id = 1"), event(2, "SELECT 1 FROM narrow WHERE t = 1")],
+        table_definitions=[
+            (1, "shop", "orders", DEFINITIONS["orders"]),
+            (1, "shop", "narrow", view("narrow", "select `total` AS `t`,`state` AS `s` from `orders`")),
+        ],
+    )
+    assert rows_of(index_advice(spark, input_dir), "index_columns", "saving_us") == [(("total",), 900_000)]
+    assert {rows.count() for rows in stored if "baseline" in rows.columns} == {1}
+    assert {rows.count() for rows in stored if "depth" in rows.columns} == {1}
+
+
 def test_the_search_comes_within_its_tolerance_of_trying_every_index():
     def saving(index, rows):
         total = 0

@@ -10,10 +10,13 @@ from slowfleet.session import session_settings
 from slowfleet.sinks import publication as publication_module
 from slowfleet.sinks import store as store_module
 from slowfleet.sinks import text_files
+from slowfleet.sinks.package_files import definitions_file
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import Change, Store, Table
 from slowfleet.sinks.text_files import file_records, stored_name
 from slowfleet.sources.exports import FORMAT_OPTIONS, Exports
+from slowfleet.sources.folders import BLOCK_BYTES, read_files
+from slowfleet.sources.packages import read_definitions
 from tests.support import at, frame, published_texts, rows_of
 
 PAIRS = "collection_id bigint, value int"
@@ -158,6 +161,24 @@ def test_a_list_has_one_layout_at_every_size(spark, tmp_path):
     assert rows_of(publication.record_counts()) == [(1, "", "list.txt", 10), (2, "", "list.txt", 100_050)]
 
 
+def test_json_lists_are_read_back_in_small_blocks(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(publication_module, "read_files", lambda *given: read.append(read_files(*given)) or read[-1])
+    tables = [(1, "shop", f"t{number:04d}", "größe 😀\n" * 50) for number in range(1000)]
+    found = frame(spark, "table_definitions", tables).withColumn("status", F.lit("found"))
+    publication = Publication(spark, tmp_path / "out")
+    publication.publish(definitions_file(found), found)
+    assert rows_of(read_definitions(publication)) == tables
+    assert read[0].selectExpr("max(octet_length(content))").first()[0] < 2 * BLOCK_BYTES
+
+
+def test_blocks_keep_long_and_unfinished_lines_whole(spark, tmp_path):
+    lines = ["ab\n", "é" * 2 * BLOCK_BYTES + "\n", "end"]
+    (tmp_path / "list").write_bytes("".join(lines).encode())
+    blocks = read_files(frame(spark, "path string", [("list",)]), tmp_path, in_blocks=True)
+    assert [row.content for row in blocks.collect()] == lines
+
+
 def test_no_job_puts_raw_values_into_another_jobs_shared_folder(spark, tmp_path):
     publish(Publication(spark, tmp_path / "shared"), [], [])
     with pytest.raises(ValueError, match="must not lie in the published folder"):

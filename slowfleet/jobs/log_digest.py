@@ -14,7 +14,7 @@ from slowfleet.sinks.package_files import digest_file
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.store import Change, Store, Table
 from slowfleet.sinks.text_files import file_records, write_text_files
-from slowfleet.sources.folders import list_collections, read_log_folders
+from slowfleet.sources.folders import list_collections, log_sized_tasks, read_log_folders
 from slowfleet.sources.packages import read_digests
 
 LOG_FILE = "slow.log"
@@ -48,7 +48,8 @@ def digest_log_folder(
     publication = Publication(spark, output_dir or scratch_folder(spark, "digests"), private_dir)
     collections = materialize(list_collections(spark, log_dir))
     records = with_shape(read_records(spark, log_dir))
-    records, shapes = stage_by_shape(records, ["place", "ts", *MEASURES, "valid", "parse_error", "text"])
+    with log_sized_tasks(spark):
+        records, shapes = stage_by_shape(records, ["place", "ts", *MEASURES, "valid", "parse_error", "text"])
     set_broken_aside(records, collections, publication.store)
     if strict and (example := records.where("NOT valid").select("place.file_path", "parse_error").first()):
         raise BrokenLogError(f"{': '.join(example)}; all broken records are in {publication.private_dir}")
@@ -68,6 +69,12 @@ def read_records(spark: SparkSession, log_dir: str) -> DataFrame:
     return parse_records(read_log_folders(spark, log_dir)).withColumn("text", F.expr("if(valid, NULL, text)"))
 
 
+def staged_records(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Store the rows of `read_records`, for jobs that read them several times."""
+    with log_sized_tasks(spark):
+        return stage(read_records(spark, log_dir))
+
+
 def set_broken_aside(records: DataFrame, collections: DataFrame, private: Store) -> None:
     """Replace the stored broken records of these collections with those among the records of their log files."""
     broken = records.where("NOT valid").select("collection_id", "place.file_path", "parse_error", "text")

@@ -12,7 +12,7 @@ from slowfleet.scaling.running import running, sum_before
 from slowfleet.scaling.staging import stage
 from slowfleet.sinks.store import Change, Store
 from slowfleet.sources.exports import IMPORTED
-from slowfleet.sources.folders import read_log_folders
+from slowfleet.sources.folders import log_sized_tasks, read_log_folders
 
 EVENTS = IMPORTED["slow_events"]
 RECORD = list(EVENTS.replaced_by)
@@ -28,7 +28,8 @@ def import_log_folder(spark: SparkSession, log_dir: str, output_dir: str) -> Dat
     """
     require_private(spark, output_dir)
     store = Store(spark, output_dir)
-    parsed = stage(with_client(parse_records(read_log_folders(spark, log_dir))).drop("text"))
+    with log_sized_tasks(spark):
+        parsed = stage(with_client(parse_records(read_log_folders(spark, log_dir))).drop("text"))
     checksum = F.xxhash64(F.to_json(F.struct(*CONTENT)))
     stored = store.read(EVENTS, within=parsed.select("collection_id"))
     changed = stage(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from slowfleet.functions.plan_text import PLAN_SUFFIX
 from slowfleet.functions.statements import backticked, blank_literals, is_explainable
 from slowfleet.functions.text import strip_white_space
-from slowfleet.jobs.log_digest import read_records
+from slowfleet.jobs.log_digest import staged_records
 from slowfleet.operators.events import SHAPE, as_statements
 from slowfleet.operators.slow_log import in_log_order, scan_chunks
 from slowfleet.plans.inputs import Fleet
 from slowfleet.scaling.joins import lookup
 from slowfleet.scaling.running import numbered
-from slowfleet.scaling.staging import materialize, scratch_folder, stage
+from slowfleet.scaling.staging import materialize, scratch_folder
 from slowfleet.sinks.publication import Publication
 from slowfleet.sinks.text_files import file_records
 
@@ -36,7 +36,7 @@ def write_plan_capture_scripts(
     """
     fleet = Fleet(spark, input_dir)
     if log_dir:
-        records = in_log_order(stage(read_records(spark, log_dir)))
+        records = in_log_order(staged_records(spark, log_dir))
     else:
         records = scan_chunks(fleet.table("slow_log_chunks"))
     output_dir = output_dir or scratch_folder(spark, "plan-capture")

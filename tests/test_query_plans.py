@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from slowfleet.catalog import EXPORTED_TABLES, entry_points
+from slowfleet.jobs.log_digest import staged_records
 from slowfleet.operators.masking import sanitize
 from slowfleet.scaling.groups import MAX_GROUP_ROWS
 from slowfleet.scaling.staging import SMALL_INPUT_BYTES
 from slowfleet.session import session_settings
 from slowfleet.sources.exports import Exports
+from tests.support import log_record, write_logs
 
 QUERIES = entry_points(EXPORTED_TABLES)
 
@@ -78,6 +80,16 @@ def test_packages_split_table_names_once_per_shape_not_per_statement(spark, data
     assert "lambdafunction" not in capsys.readouterr().out
 
 
+def test_packages_and_capture_scripts_share_one_fingerprinting(plan_of):
+    assert plan_of("package_slow_log_files").count("(?+)") == 1
+
+
+def test_many_small_logs_share_a_task(spark, tmp_path):
+    records = staged_records(spark, write_logs(tmp_path, dict.fromkeys(range(300), log_record())))
+    assert records.count() == 300
+    assert len(records.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_large_dictionaries_are_routed_over_one_shuffle_of_the_plans(spark, data_dir):
     with session_settings(spark, {MAX_GROUP_ROWS: 50, SMALL_INPUT_BYTES: 0}):
         masked = sanitize(Exports(spark, data_dir / "sf0.001").table("plan_files"))
